@@ -29,10 +29,16 @@ from faultline.workspace import materialize
 # The kinds of variable field: placeholder name, then pattern and column type.
 _KINDS = {
     "time": (WRITTEN_TIMESTAMP, "timestamp"),
-    "id": (r"(?<=\[)\d+(?=\])", "bigint"),
-    "number": (rf"(?<!\w)(?>{WRITTEN_NUMBER})(?![A-Za-z_]*\d)", "double"),
+    "id": (r"\d+", "bigint"),
+    "number": (WRITTEN_NUMBER, "double"),
     "word": (r"\S+", "string"),
 }
+# Where the kinds that have a form of their own are recognised, in this order. Digits within a word are left alone.
+_MASKS = {
+    "time": WRITTEN_TIMESTAMP,
+    "id": r"(?<=\[)\d+(?=\])",
+    "number": rf"(?<!\w)(?>{WRITTEN_NUMBER})(?![A-Za-z_]*\d)",
+}
 _NORMALIZERS = {"timestamp": iso_separators, "double": decimal_point}
 _PLACEHOLDER = f"<({'|'.join(_KINDS)})>"
 _WORD = "<word>"
@@ -78,8 +84,8 @@ def _masked(line: Column) -> Column:
     # A line that spells out a placeholder itself must not be taken for one that has such a field.
     text = F.trim(F.regexp_replace(line, r"\s+", " "))
     text = F.regexp_replace(text, rf"(?<!\S)\S*{_PLACEHOLDER}\S*", _WORD)
-    for kind in ("time", "id", "number"):
-        text = F.regexp_replace(text, _KINDS[kind][0], f"<{kind}>")
+    for kind, pattern in _MASKS.items():
+        text = F.regexp_replace(text, pattern, f"<{kind}>")
     return text
 
 
@@ -99,9 +105,8 @@ def _generalisations(messages: DataFrame, min_variants: int) -> DataFrame:
     hash per word, where spelling out each context would be quadratic in the length of the message.
     """
     words = F.split("template", " ")
-    whole = F.aggregate(
-        F.transform(words, lambda word, place: F.xxhash64(place, word)), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)
-    )
+    hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, next_hash: so_far.bitwiseXOR(next_hash))
     # A template keeps at least as many telling words as variable ones, or unrelated messages would merge.
     has_room = 2 * (F.size(F.array_remove(words, _WORD)) - 1) >= F.size(words)
     slots = (
@@ -141,10 +146,10 @@ def _with_patterns(templates: DataFrame) -> DataFrame:
         """A field is named after the word before it, and found by that word and the punctuation in between."""
         lead_in = F.regexp_extract(F.get("texts", place), r"(?<![A-Za-z_])[A-Za-z_]++[^A-Za-z_]*+\z", 0)
         label = F.nullif(F.lower(F.regexp_extract(lead_in, "[A-Za-z_]+", 0)), F.lit(""))
-        is_time = kind == "time"
+        anchored = F.concat(F.lit("(?<![A-Za-z_])"), as_pattern(lead_in), patterns[kind])
         return F.struct(
-            F.when(is_time, "event_timestamp").otherwise(label).alias("name"),
-            F.concat(F.when(is_time, "").otherwise(F.concat(F.lit("(?<![A-Za-z_])"), as_pattern(lead_in))), patterns[kind]).alias("pattern"),
+            F.when(kind == "time", "event_timestamp").otherwise(label).alias("name"),
+            F.when(kind == "time", patterns[kind]).otherwise(anchored).alias("pattern"),
             types[kind].alias("data_type"),
         )
 

@@ -66,7 +66,7 @@ def archive_inbox(spark: SparkSession, inbox: str, archive: str) -> Archive:
 
 def record_outcomes(uploads: DataFrame, outcomes: Table) -> None:
     """Judge the uploads that ``outcomes`` has no record of, and add them to it."""
-    if outcomes.manifest().version:
+    if outcomes.exists():
         uploads = join_lookup(uploads, outcomes.read().select("upload_id"), ["upload_id"], "left_anti")
     outcomes.append(with_outcomes(uploads).select(*OUTCOME))
 

@@ -1,7 +1,7 @@
 -- uses: parsed_lines
 WITH lags AS (
     SELECT *, event_timestamp::DATE AS event_date,
-           floor((epoch_us(uploaded_at) - epoch_us(event_timestamp)) / 1e6)::BIGINT AS lag
+           date_diff('second', event_timestamp, date_trunc('second', uploaded_at)) AS lag
     FROM parsed_lines
     WHERE sensor_id IS NOT NULL AND event_timestamp IS NOT NULL
 ), ranked AS (

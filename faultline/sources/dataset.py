@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline import schemas
 from faultline.operators.enrich import Lookups
+from faultline.sources.day_table import DayTable
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,10 @@ class Dataset:
 
     @property
     def history(self) -> DataFrame:
-        """The equipment log so far."""
+        """The equipment log so far. A table that loads keep at ``<folder>/equipment_log_history`` comes first."""
+        table = DayTable(self.spark, f"{self.folder}/equipment_log_history")
+        if table.exists():
+            return table.read().select(*schemas.EQUIPMENT_LOG)
         return self._read("equipment_log_history", schemas.EQUIPMENT_LOG_SCHEMA)
 
     @property

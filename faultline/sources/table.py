@@ -73,6 +73,9 @@ class Table:
         names = [name for name in self._manifests.names() if name.endswith(".json")]
         return Manifest(**json.loads(self._manifests.read_text(max(names)))) if names else Manifest()
 
+    def exists(self) -> bool:
+        return self.manifest().version > 0
+
     def partitions(self) -> set[str | None]:
         return {_partition_of(folder) for folder in self.manifest().folders}
 

@@ -71,7 +71,7 @@ class NoticeLoader:
 
     def _due(self, uploads: DataFrame) -> DataFrame:
         announced = self.notices.read().select("upload_id").dropna().distinct()
-        if self.outcomes.manifest().version:
+        if self.outcomes.exists():
             announced = announced.join(self.outcomes.read(), "upload_id", "left_anti")
         announced = materialize(announced)
         # The range of ids reaches the scan, which then skips the content of most older uploads.

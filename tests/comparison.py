@@ -11,6 +11,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def arrow_table(ddl: str, rows: list[tuple]) -> pa.Table:
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times in UTC and without a zone."""
@@ -29,10 +42,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple],
     assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
 
 
-def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
+def run_sql(data_dir: str | Path, statement: str, **replaced_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
+        for name, table in replaced_tables.items():
+            connection.from_arrow(table).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -51,7 +66,7 @@ def _without_zone(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Exact values decide first, so that rounding noise cannot put two results in different orders."""
+    """Exact values decide first, so that floating-point noise cannot put two results in different orders."""
     exact = [None if isinstance(value, float) else value for value in row]
     return repr(exact), [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
 
