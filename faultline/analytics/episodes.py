@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.analytics.failures import dated, distinct_failures
@@ -31,26 +31,25 @@ def failure_spans(failures: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFram
 
 def merged_spans(spans: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     """Join each machine's spans that overlap or are at most ``gap`` apart."""
-    return _episodes(_with_episode_no(spans, gap)).drop("episode_no")
+    episodes = _with_episode_no(spans, gap).groupBy("equipment_id", "episode_no")
+    return episodes.agg(*(total.alias(name) for name, total in _episode_totals().items())).drop("episode_no")
 
 
 def failure_episodes(log: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     """One row per run of a machine's failures in which each follows the one before by at most ``gap``."""
-    spans = _with_episode_no(failure_spans(distinct_failures(log), gap), gap)
+    episode = Window.partitionBy("equipment_id", "episode_no")
+    cells = _with_episode_no(failure_spans(distinct_failures(log), gap), gap).withColumns(
+        {name: total.over(episode) for name, total in _episode_totals().items()}
+    )
     sensors = (
         dated(log)
         .groupBy("equipment_id", period_index("event_timestamp", gap).alias("cell"), "sensor_id")
         .agg(F.max(finite("temperature")).alias("temperature"))
     )
-    conditions = (
-        skew_join(sensors, spans, ["equipment_id", "cell"])
-        .groupBy("equipment_id", "episode_no")
-        .agg(F.count_distinct("sensor_id").alias("n_sensors"), F.max("temperature").alias("max_temperature"))
-    )
     return (
-        _episodes(spans)
-        .join(conditions, ["equipment_id", "episode_no"])
-        .select("equipment_id", "started_at", "ended_at", "episode_no", "n_failures", "n_sensors", "max_temperature")
+        skew_join(sensors, cells, ["equipment_id", "cell"])
+        .groupBy("equipment_id", "started_at", "ended_at", "episode_no", "n_failures")
+        .agg(F.count_distinct("sensor_id").alias("n_sensors"), F.max("temperature").alias("max_temperature"))
     )
 
 
@@ -62,9 +61,5 @@ def _with_episode_no(spans: DataFrame, gap: timedelta) -> DataFrame:
     return spans.withColumn("episode_no", starts).withColumn("episode_no", F.sum("episode_no").over(so_far))
 
 
-def _episodes(numbered_spans: DataFrame) -> DataFrame:
-    return numbered_spans.groupBy("equipment_id", "episode_no").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("n_failures").alias("n_failures"),
-    )
+def _episode_totals() -> dict[str, Column]:
+    return {"started_at": F.min("started_at"), "ended_at": F.max("ended_at"), "n_failures": F.sum("n_failures")}

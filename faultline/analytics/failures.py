@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import utc_day, utc_month
 from faultline.functions.measures import finite, per_measure
+from faultline.operators.groups import Groups, by_key_size, per_group
 from faultline.operators.joins import skew_join
-from faultline.operators.percentiles import exact_median
+from faultline.operators.percentiles import bracketed_percentiles, percentile_of_sorted
 from faultline.operators.windows import SlicedWindow
 from faultline.schemas import FAILURE, MEASURES
 from faultline.workspace import materialize
@@ -43,22 +44,34 @@ def memberships(equipment: DataFrame) -> DataFrame:
 
 def failure_events(log: DataFrame) -> DataFrame:
     """One row per failure, with the range and mean of each measure over its distinct readings."""
-    readings = dated(log).groupBy(*FAILURE, "sensor_id", *(finite(name).alias(name) for name in MEASURES)).count()
     statistics = {"min": F.min, "mean": F.mean, "max": F.max}
-    return readings.groupBy(*FAILURE).agg(
-        F.sum("count").alias("n_rows"),
-        F.count_distinct("sensor_id").alias("n_sensors"),
-        *(of(measure).alias(f"{name}_{measure}") for measure in MEASURES for name, of in statistics.items()),
-    )
+
+    def fold(rows: DataFrame, _: Groups) -> DataFrame:
+        readings = rows.groupBy(*FAILURE, "sensor_id", *(finite(name).alias(name) for name in MEASURES)).count()
+        return readings.groupBy(*FAILURE).agg(
+            F.sum("count").alias("n_rows"),
+            F.count_distinct("sensor_id").alias("n_sensors"),
+            *(of(measure).alias(f"{name}_{measure}") for measure in MEASURES for name, of in statistics.items()),
+        )
+
+    return per_group(dated(log), "equipment_id", fold)
 
 
 def failure_signatures(log: DataFrame) -> DataFrame:
     """Each failure with the median of its distinct finite values of each measure, or null if it has none."""
-    values = materialize(dated(log).select(*FAILURE, per_measure(measured=finite)).distinct())
-    medians = exact_median(values, [*FAILURE, "measure"], "measured", "median")
-    return medians.groupBy(*FAILURE).agg(
-        *(F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in MEASURES)
-    )
+
+    def from_sets(rows: DataFrame) -> DataFrame:
+        sets = rows.groupBy(*FAILURE).agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in MEASURES))
+        return sets.withColumns({name: percentile_of_sorted(F.col(name), 0.5) for name in MEASURES})
+
+    def from_brackets(rows: DataFrame) -> DataFrame:
+        values = materialize(rows.select(*FAILURE, per_measure(measured=F.col)).distinct())
+        medians = bracketed_percentiles(values, [*FAILURE, "measure"], "measured", {"median": 0.5})
+        return medians.groupBy(*FAILURE).pivot("measure", list(MEASURES)).max("median")
+
+    # Adding zero turns -0.0 into 0.0, which a set would otherwise keep as a second value.
+    values = dated(log).select(*FAILURE, *((finite(name) + 0.0).alias(name) for name in MEASURES))
+    return by_key_size(values, FAILURE, small=from_sets, large=from_brackets)
 
 
 def failure_rollup(log: DataFrame) -> DataFrame:
@@ -68,14 +81,15 @@ def failure_rollup(log: DataFrame) -> DataFrame:
     """
 
     def per_machine(*group: str) -> DataFrame:
-        days = distinct_failures(log, *group).groupBy(*group, "equipment_id", utc_month("event_timestamp").alias("month"))
-        periods = days.count().withColumn("period", F.explode(F.array("month", F.lit("all"))))
+        month = utc_month("event_timestamp").alias("month")
+        months = distinct_failures(log, *group).groupBy(*group, "equipment_id", month).count()
+        periods = months.withColumn("period", F.explode(F.array("month", F.lit("all"))))
         return periods.groupBy(*group, "equipment_id", "period").agg(F.sum("count").alias("n_failures"))
 
     counts = (F.sum("n_failures").alias("n_failures"), F.count("*").alias("n_equipment"))
     cell = ["group_name", "equipment_id", "period"]
-    level = F.when(F.grouping("equipment_id") == 1, "group").otherwise("equipment")
-    groups = per_machine("group_name").groupingSets([cell, ["group_name", "period"]], *cell).agg(level.alias("level"), *counts)
+    level = F.when(F.grouping("equipment_id") == 1, "group").otherwise("equipment").alias("level")
+    groups = per_machine("group_name").groupingSets([cell, ["group_name", "period"]], *cell).agg(level, *counts)
     total = per_machine().groupBy("period").agg(F.lit("total").alias("level"), *counts)
     return groups.unionByName(total, allowMissingColumns=True).select("level", *cell, "n_failures", "n_equipment")
 
@@ -86,7 +100,8 @@ def top_failing_equipment(log: DataFrame, equipment: DataFrame, n_places: int =
     n_all = counts.agg(F.sum("n_failures")).scalar()
     ranking = (F.desc("n_failures"), "equipment_id")
     leaders = counts.orderBy(*ranking).limit(n_places)
-    codes = equipment.join(leaders, "equipment_id", "left_semi").groupBy("equipment_id").agg(F.min("code").alias("code"))
+    entries = equipment.join(leaders, "equipment_id", "left_semi")
+    codes = entries.groupBy("equipment_id").agg(F.min("code").alias("code"))
     podium = Window.orderBy(*ranking)
     return leaders.join(codes, "equipment_id", "left").select(
         F.row_number().over(podium).alias("place"),
@@ -129,9 +144,8 @@ def without_gaps(days: DataFrame, first: date, last: date) -> DataFrame:
     """Every group in ``days`` with one row for each day from ``first`` to ``last``, counting 0 where it had none."""
     in_range = F.when(F.col("event_date").between(first, last), F.struct("event_date", "n_failures"))
     calendars = days.groupBy("group_name").agg(F.map_from_entries(F.collect_list(in_range)).alias("calendar"))
-    return calendars.withColumn("event_date", F.explode(F.sequence(F.lit(first), F.lit(last)))).select(
-        "group_name", "event_date", F.coalesce(F.try_element_at("calendar", "event_date"), F.lit(0)).alias("n_failures")
-    )
+    every_day = calendars.withColumn("event_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return every_day.withColumn("n_failures", F.zeroifnull(F.try_element_at("calendar", "event_date"))).drop("calendar")
 
 
 def group_failure_trend(log: DataFrame, first: date, last: date) -> DataFrame:

@@ -11,8 +11,8 @@ from faultline.analytics.failures import dated, distinct_failures
 from faultline.analytics.reliability import with_next_failure
 from faultline.analytics.sensors import highest_values
 from faultline.functions.measures import finite, per_measure
-from faultline.operators.joins import join_lookup, pair_join, skew_join, with_group_totals
-from faultline.operators.windows import timeline
+from faultline.operators.groups import Groups, per_group
+from faultline.operators.joins import join_lookup, skew_join, with_group_totals
 from faultline.schemas import FAILURE, MEASURES
 from faultline.workspace import materialize
 
@@ -26,14 +26,17 @@ def expected_sensors(sensor_map: DataFrame) -> DataFrame:
 def peak_sensors(log: DataFrame, n_places: int = 3) -> DataFrame:
     """Per machine and measure, the sensors that most often ran hottest or shook hardest in a failure."""
     strength = {"temperature": finite("temperature"), "vibration": F.abs(finite("vibration"))}
-    values = dated(log).groupBy(*FAILURE, "sensor_id").agg(*(F.max(strength[name]).alias(name) for name in MEASURES))
-    counts = (
-        with_group_totals(values, FAILURE, *(F.max(name).alias(f"{name}_peak") for name in MEASURES))
-        .select(*MOUNTED_SENSOR, per_measure(is_peak=lambda name: F.col(name) == F.col(f"{name}_peak")))
-        .groupBy(*MOUNTED_SENSOR, "measure")
-        .agg(F.count_if("is_peak").alias("n_peaks"), F.count("is_peak").alias("n_failures"))
-        .where(F.col("n_peaks") > 0)
-    )
+
+    def count_peaks(rows: DataFrame, groups: Groups) -> DataFrame:
+        values = rows.groupBy(*FAILURE, "sensor_id").agg(*(F.max(strength[name]).alias(name) for name in MEASURES))
+        return (
+            groups.with_totals(values, FAILURE, **{f"{name}_peak": F.max(name) for name in MEASURES})
+            .select(*MOUNTED_SENSOR, per_measure(is_peak=lambda name: F.col(name) == F.col(f"{name}_peak")))
+            .groupBy(*MOUNTED_SENSOR, "measure")
+            .agg(F.count_if("is_peak").alias("n_peaks"), F.count("is_peak").alias("n_failures"))
+        )
+
+    counts = per_group(dated(log), "equipment_id", count_peaks).where(F.col("n_peaks") > 0)
     # Spark applies a limit on the row number before the shuffle too, so the window sees few rows per machine.
     place = F.row_number().over(Window.partitionBy("equipment_id", "measure").orderBy(F.desc("n_peaks"), "sensor_id"))
     ranked = counts.select("equipment_id", "measure", place.alias("place"), "sensor_id", "n_peaks", "n_failures")
@@ -42,23 +45,13 @@ def peak_sensors(log: DataFrame, n_places: int = 3) -> DataFrame:
 
 def incomplete_failures(log: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """The failures for which not all of the machine's mapped sensors reached the log, and which did not."""
-    logged = dated(log).select(*FAILURE, "sensor_id", F.lit(True).alias("is_logged"))
-    expected = join_lookup(distinct_failures(log), expected_sensors(sensor_map), ["equipment_id"])
-    sensors = (
-        expected.withColumn("is_logged", F.lit(False))
-        .unionByName(logged)
-        .groupBy(*FAILURE, "sensor_id")
-        .agg((~F.every("is_logged")).alias("is_expected"), (~F.some("is_logged")).alias("is_missing"))
-    )
-    missing = F.sort_array(F.collect_list(F.when(F.col("is_missing"), F.col("sensor_id"))))
+    sensors = with_group_totals(expected_sensors(sensor_map), ["equipment_id"], n_expected=F.count("*"))
+    expected = join_lookup(distinct_failures(log), sensors, ["equipment_id"])
+    ids = F.sort_array(F.collect_list("sensor_id")).cast("array<string>")
     return (
-        sensors.groupBy(*FAILURE)
-        .agg(
-            F.count_if("is_expected").alias("n_expected"),
-            F.count_if("is_missing").alias("n_missing"),
-            F.array_join(missing.cast("array<string>"), ",").alias("missing_sensors"),
-        )
-        .where(F.col("n_missing") > 0)
+        expected.join(distinct_failures(log, "sensor_id"), [*FAILURE, "sensor_id"], "left_anti")
+        .groupBy(*FAILURE, "n_expected")
+        .agg(F.count("*").alias("n_missing"), F.array_join(ids, ",").alias("missing_sensors"))
     )
 
 
@@ -68,9 +61,13 @@ def silent_sensors(log: DataFrame, sensor_map: DataFrame, min_missed: int = 3) -
     A sensor's last report is itself a failure of its machine. Numbering the failures once therefore
     tells how many each sensor missed, without comparing every sensor with every failure.
     """
+
+    def numbered(rows: DataFrame, groups: Groups) -> DataFrame:
+        linked = with_next_failure(rows, groups)
+        return groups.timeline(["equipment_id"]).with_running_total(linked, F.lit(1), "failure_no", "n_all")
+
     failures = materialize(distinct_failures(log))
-    numbered = timeline(["equipment_id"]).with_running_total(with_next_failure(failures), F.lit(1), "failure_no", "n_all")
-    since_report = numbered.select(
+    since_report = per_group(failures, "equipment_id", numbered).select(
         "equipment_id",
         F.col("event_timestamp").alias("last_reported"),
         F.col("next_failure").alias("first_missed"),
@@ -93,17 +90,12 @@ def silent_sensors(log: DataFrame, sensor_map: DataFrame, min_missed: int = 3) -
 def sensor_correlations(log: DataFrame, min_shared: int = 10) -> DataFrame:
     """Pearson's correlation between any two channels of a machine that share ``min_shared`` instants.
 
-    A channel is one measure of one sensor. The correlation is null if a channel is constant there.
+    A channel is one measure of one sensor. The correlation is null if a channel is constant there. Values
+    meet only within one failure, and their products are summed up in the task that forms them.
     """
-    instants = with_group_totals(highest_values(log, *MOUNTED_SENSOR), MOUNTED_SENSOR, F.count("*").alias("n"))
-    values = materialize(instants.where(F.col("n") >= min_shared).drop("n"))
-
-    def side(name: str) -> DataFrame:
-        own = (F.col(measure).alias(f"{measure}_{name}") for measure in MEASURES)
-        return values.select(*FAILURE, F.col("sensor_id").alias(f"sensor_{name}"), *own)
 
     def channel_pair(measure_a: str, measure_b: str) -> Column:
-        a, b = F.col(f"{measure_a}_a"), F.col(f"{measure_b}_b")
+        a, b = F.col(measure_a), F.col("partner")[measure_b]
         return F.struct(
             F.lit(measure_a).alias("measure_a"),
             F.lit(measure_b).alias("measure_b"),
@@ -111,11 +103,19 @@ def sensor_correlations(log: DataFrame, min_shared: int = 10) -> DataFrame:
             F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))).alias("correlation"),
         )
 
+    def correlate(rows: DataFrame, groups: Groups) -> DataFrame:
+        values = groups.with_totals(highest_values(rows, *MOUNTED_SENSOR), MOUNTED_SENSOR, n_instants=F.count("*"))
+        frequent = values.where(F.col("n_instants") >= min_shared)
+        return (
+            groups.with_partners(frequent, FAILURE, F.struct("sensor_id", *MEASURES))
+            .withColumns({"sensor_a": F.col("sensor_id"), "sensor_b": F.col("partner.sensor_id")})
+            .where(F.col("sensor_a") <= F.col("sensor_b"))
+            .groupBy("equipment_id", "sensor_a", "sensor_b")
+            .agg(F.inline(F.array(*(channel_pair(*measures) for measures in product(MEASURES, repeat=2)))))
+        )
+
     return (
-        pair_join(side("a"), side("b"), FAILURE)
-        .where(F.col("sensor_a") <= F.col("sensor_b"))
-        .groupBy("equipment_id", "sensor_a", "sensor_b")
-        .agg(F.inline(F.array(*(channel_pair(*measures) for measures in product(MEASURES, repeat=2)))))
+        per_group(log, "equipment_id", correlate)
         .where((F.col("sensor_a") < F.col("sensor_b")) | (F.col("measure_a") < F.col("measure_b")))
         .where(F.col("n_shared") >= min_shared)
         .select("equipment_id", "sensor_a", "measure_a", "sensor_b", "measure_b", "n_shared", "correlation")

@@ -30,8 +30,8 @@ def shared_sensor_clusters(sensor_map: DataFrame) -> DataFrame:
     clusters = components_via_links(pairs, "equipment_id", "sensor_id").withColumnRenamed("component", "cluster_id")
     owners = pairs.groupBy("sensor_id").agg(F.min("equipment_id").alias("equipment_id"))
     machines = materialize(clusters.join(owners.groupBy("equipment_id").count(), "equipment_id", "left"))
-    sizes = (F.count("*").alias("n_equipment"), F.sum("count").alias("n_sensors"))
-    return with_group_totals(machines, ["cluster_id"], *sizes).select("equipment_id", "cluster_id", "n_equipment", "n_sensors")
+    sized = with_group_totals(machines, ["cluster_id"], n_equipment=F.count("*"), n_sensors=F.sum("count"))
+    return sized.select("equipment_id", "cluster_id", "n_equipment", "n_sensors")
 
 
 def co_failing_equipment(log: DataFrame, equipment: DataFrame, within: timedelta = TOGETHER) -> DataFrame:
@@ -42,19 +42,22 @@ def co_failing_equipment(log: DataFrame, equipment: DataFrame, within: timedelta
     failures = materialize(distinct_failures(log))
     pairs = _close_pairs(failures, equipment, within)
     for side in "ab":
-        pairs = skew_join(pairs, failure_counts(failures).toDF(f"equipment_{side}", f"n_all_{side}"), [f"equipment_{side}"])
+        totals = failure_counts(failures).toDF(f"equipment_{side}", f"n_all_{side}")
+        pairs = skew_join(pairs, totals, [f"equipment_{side}"])
     strength = (F.col("n_close_a") + F.col("n_close_b")) / (F.col("n_all_a") + F.col("n_all_b"))
     return pairs.select("equipment_a", "equipment_b", "n_close_a", "n_close_b", strength.alias("strength"))
 
 
-def co_failure_clusters(log: DataFrame, equipment: DataFrame, within: timedelta = TOGETHER, min_close: int = 3) -> DataFrame:
+def co_failure_clusters(
+    log: DataFrame, equipment: DataFrame, within: timedelta = TOGETHER, min_close: int = 3
+) -> DataFrame:
     """The sets of machines that are linked, directly or through others, by ``min_close`` close failures each way."""
     pairs = _close_pairs(distinct_failures(log), equipment, within)
     links = materialize(
         pairs.where(F.least("n_close_a", "n_close_b") >= min_close).select("equipment_a", "equipment_b").toDF("a", "b")
     )
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    members = with_group_totals(connected_components(links), ["component"], F.count("*").alias("n_equipment"))
+    members = with_group_totals(connected_components(links), ["component"], n_equipment=F.count("*"))
     return members.join(degrees, "node").select(
         F.col("node").alias("equipment_id"),
         F.col("component").alias("cluster_id"),
@@ -121,8 +124,9 @@ def _close_pairs(failures: DataFrame, equipment: DataFrame, within: timedelta) -
     is_a = F.col("equipment_id") < F.col("other")
     return (
         _count_meetings(failures, equipment, within, is_close)
-        .groupBy(F.least("equipment_id", "other").alias("equipment_a"), F.greatest("equipment_id", "other").alias("equipment_b"))
-        .agg(F.max(F.when(is_a, F.col("n"))).alias("n_close_a"), F.max(F.when(~is_a, F.col("n"))).alias("n_close_b"))
+        .groupBy(F.least("equipment_id", "other"), F.greatest("equipment_id", "other"))
+        .agg(F.max(F.when(is_a, F.col("n"))), F.max(F.when(~is_a, F.col("n"))))
+        .toDF("equipment_a", "equipment_b", "n_close_a", "n_close_b")
     )
 
 
@@ -165,20 +169,19 @@ def _parent_links(failures: DataFrame, equipment: DataFrame, within: timedelta)
     own_slice = period_index("event_timestamp", slice_length)
     slices = F.sequence(own_slice, period_index(shifted("event_timestamp", within), slice_length))
     in_order = Window.partitionBy("group_name", "slice").orderBy("event_timestamp", F.desc("equipment_id"))
-    before_run = F.when(F.col("best.equipment_id") != F.col("equipment_id"), F.col("best"))
+    best_if_another = F.when(F.col("best.equipment_id") != F.col("equipment_id"), F.col("best"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     choices = (
         candidates.withColumn("slice", F.explode(slices))
         .withColumn("best", F.lag(F.struct(*FAILURE)).over(in_order))
-        .withColumn("best_of_another", F.last(before_run, ignorenulls=True).over(earlier))
+        .withColumn("best_of_another", F.last(best_if_another, ignorenulls=True).over(earlier))
         .where((F.col("slice") == own_slice) & (F.col("best.event_timestamp") < F.col("event_timestamp")))
         .select("group_name", "event_timestamp", "best", "best_of_another")
     )
-    parent = F.when(F.col("best.equipment_id") != F.col("equipment_id"), F.col("best")).otherwise(F.col("best_of_another"))
     delay = elapsed_micros("parent.event_timestamp", "event_timestamp")
     return (
         skew_join(placed, choices, ["group_name", "event_timestamp"])
-        .withColumn("parent", parent)
+        .withColumn("parent", F.coalesce(best_if_another, "best_of_another"))
         .where(delay <= micros(within))
         .groupBy(F.struct(*FAILURE).alias("node"))
         .agg(F.min_by("parent", F.struct(delay, "parent.equipment_id")).alias("parent"))

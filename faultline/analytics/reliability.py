@@ -10,35 +10,37 @@ from pyspark.sql import functions as F
 
 from faultline.analytics.failures import distinct_failures, memberships
 from faultline.functions.clock import DAY, HOUR, SECOND, elapsed_micros, instant, micros, whole_periods
-from faultline.operators.joins import join_lookup, skew_join
-from faultline.operators.percentiles import exact_median
-from faultline.operators.windows import timeline
+from faultline.operators.groups import Groups, per_group
+from faultline.operators.joins import join_lookup
 from faultline.workspace import materialize
 
 # Newton's method doubles the correct digits with each step, so the step after one this small is not needed.
 _LAST_STEP = 1e-6
 
 
-def with_next_failure(failures: DataFrame) -> DataFrame:
+def with_next_failure(failures: DataFrame, groups: Groups) -> DataFrame:
     """Add ``next_failure``, the time of the same machine's following failure, or null."""
-    return timeline(["equipment_id"]).with_neighbours(failures, F.col("event_timestamp"), after="next_failure")
+    return groups.timeline(["equipment_id"]).with_neighbours(failures, F.col("event_timestamp"), after="next_failure")
 
 
 def time_between_failures(log: DataFrame) -> DataFrame:
     """Per machine, the mean, exact median and longest time in seconds from one failure to the next."""
     gap = elapsed_micros("event_timestamp", "next_failure") / micros(SECOND)
-    gaps = materialize(with_next_failure(distinct_failures(log)).withColumn("gap", gap).drop("next_failure"))
-    return exact_median(
-        gaps,
-        ["equipment_id"],
-        "gap",
-        "median_gap",
-        n_failures=F.count("*"),
-        first_failure=F.min("event_timestamp"),
-        last_failure=F.max("event_timestamp"),
-        mean_gap=F.mean("gap"),
-        max_gap=F.max("gap"),
-    ).select("equipment_id", "n_failures", "first_failure", "last_failure", "mean_gap", "median_gap", "max_gap")
+
+    def summarise(failures: DataFrame, groups: Groups) -> DataFrame:
+        return groups.percentiles(
+            with_next_failure(failures, groups).withColumn("gap", gap),
+            ["equipment_id"],
+            "gap",
+            {"median_gap": 0.5},
+            n_failures=F.count("*"),
+            first_failure=F.min("event_timestamp"),
+            last_failure=F.max("event_timestamp"),
+            mean_gap=F.mean("gap"),
+            max_gap=F.max("gap"),
+        ).select("equipment_id", "n_failures", "first_failure", "last_failure", "mean_gap", "median_gap", "max_gap")
+
+    return per_group(distinct_failures(log), "equipment_id", summarise, sized_by=log)
 
 
 def group_spells(log: DataFrame, equipment: DataFrame, until: datetime) -> DataFrame:
@@ -47,7 +49,7 @@ def group_spells(log: DataFrame, equipment: DataFrame, until: datetime) -> DataF
     A machine's last spell has not ``ended``; it is measured up to ``until``.
     """
     failures = distinct_failures(log.where(F.col("event_timestamp") < instant(until)))
-    spells = with_next_failure(failures).select(
+    spells = per_group(failures, "equipment_id", with_next_failure, sized_by=log).select(
         "equipment_id",
         elapsed_micros("event_timestamp", F.coalesce("next_failure", instant(until))).alias("micros"),
         F.isnotnull("next_failure").alias("ended"),
@@ -117,7 +119,7 @@ def _newton_step(spells: DataFrame, fits: DataFrame) -> DataFrame:
     relative = F.col("log_hours") - F.col("longest")
     weight = F.exp(shape * relative)
     sums = (
-        skew_join(spells, fits.select("group_name", *state), ["group_name"])
+        join_lookup(spells, fits.select("group_name", *state), ["group_name"])
         .groupBy("group_name")
         .agg(
             *(F.first(name).alias(name) for name in state),
@@ -138,6 +140,7 @@ def _newton_step(spells: DataFrame, fits: DataFrame) -> DataFrame:
         }
     )
     is_inside = (F.col("proposed") > F.col("too_low")) & (F.col("proposed") < F.col("too_high"))
-    following = F.when(F.col("settled") | is_inside, F.col("proposed")).otherwise((F.col("too_low") + F.col("too_high")) / 2)
+    middle = (F.col("too_low") + F.col("too_high")) / 2
+    following = F.when(F.col("settled") | is_inside, F.col("proposed")).otherwise(middle)
     log_weight = F.log(F.col("weight") / F.col("n_failed")) + (following - shape) * F.col("mean")
     return bracketed.withColumns({"shape": following, "scale_hours": F.exp(F.col("longest") + log_weight / following)})

@@ -6,6 +6,7 @@ machine it is stored under. That makes them indifferent to repeated loads and sh
 
 from __future__ import annotations
 
+import operator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,11 +15,8 @@ from pyspark.sql import functions as F
 from faultline.analytics.failures import dated
 from faultline.functions.clock import DAY, WEEK, elapsed_micros, micros, period_index
 from faultline.functions.measures import finite, per_measure
-from faultline.operators.joins import join_lookup, with_group_totals
-from faultline.operators.percentiles import exact_median, exact_percentiles
-from faultline.operators.windows import timeline
+from faultline.operators.groups import Groups, per_group
 from faultline.schemas import MEASURES
-from faultline.workspace import materialize
 
 CHANNEL = ("sensor_id", "measure")
 
@@ -42,19 +40,23 @@ def sensor_points(log: DataFrame) -> DataFrame:
 
 def sensor_profiles(log: DataFrame) -> DataFrame:
     """The distribution of each sensor's distinct readings, per measure, with exact percentiles."""
-    readings = log.select("sensor_id", "event_timestamp", *(finite(name).alias(name) for name in MEASURES)).distinct()
-    return exact_percentiles(
-        materialize(readings.drop("event_timestamp")).select("sensor_id", per_measure(measured=F.col)),
-        CHANNEL,
-        "measured",
-        {"median_value": 0.5, "p95_value": 0.95},
-        n_values=F.count("measured"),
-        n_missing=F.count_if(F.isnull("measured")),
-        min_value=F.min("measured"),
-        max_value=F.max("measured"),
-        mean_value=F.mean("measured"),
-        std_value=F.stddev("measured"),
-    )
+
+    def profile(rows: DataFrame, groups: Groups) -> DataFrame:
+        readings = rows.select("sensor_id", "event_timestamp", *(finite(name).alias(name) for name in MEASURES))
+        return groups.percentiles(
+            readings.distinct().select("sensor_id", per_measure(measured=F.col)),
+            CHANNEL,
+            "measured",
+            {"median_value": 0.5, "p95_value": 0.95},
+            n_values=F.count("measured"),
+            n_missing=F.count_if(F.isnull("measured")),
+            min_value=F.min("measured"),
+            max_value=F.max("measured"),
+            mean_value=F.mean("measured"),
+            std_value=F.stddev("measured"),
+        )
+
+    return per_group(log, "sensor_id", profile)
 
 
 def sensor_outliers(log: DataFrame, threshold: float = 3.5, min_points: int = 10) -> DataFrame:
@@ -62,17 +64,19 @@ def sensor_outliers(log: DataFrame, threshold: float = 3.5, min_points: int = 10
 
     The score rests on the sensor's median and median absolute deviation, which spikes cannot inflate.
     """
-    points = materialize(sensor_points(log))
-    levels = exact_median(points, CHANNEL, "measured", "median_value", n_points=F.count("*"))
-    levels = materialize(levels.where(F.col("n_points") >= min_points).drop("n_points"))
     deviation = F.col("measured") - F.col("median_value")
-    distances = join_lookup(points, levels, CHANNEL).withColumn("distance", F.abs(deviation))
-    spreads = exact_median(distances, CHANNEL, "distance", "mad", median_value=F.min("median_value"))
-    return (
-        join_lookup(points, materialize(spreads.where(F.col("mad") > 0)), CHANNEL)
-        .withColumn("score", F.try_divide(_MAD_PER_SIGMA * deviation, "mad"))
-        .where(F.abs("score") > threshold)
-    )
+
+    def score(rows: DataFrame, groups: Groups) -> DataFrame:
+        points = groups.with_median(sensor_points(rows), CHANNEL, F.col("measured"), "median_value")
+        points = groups.with_median(points, CHANNEL, F.abs(deviation), "mad")
+        return (
+            groups.with_totals(points, CHANNEL, n_points=F.count("*"))
+            .withColumn("score", F.try_divide(_MAD_PER_SIGMA * deviation, "mad"))
+            .where((F.col("n_points") >= min_points) & (F.abs("score") > threshold))
+            .drop("n_points")
+        )
+
+    return per_group(log, "sensor_id", score)
 
 
 def rolling_baseline(log: DataFrame, span: timedelta = WEEK) -> DataFrame:
@@ -83,11 +87,7 @@ def rolling_baseline(log: DataFrame, span: timedelta = WEEK) -> DataFrame:
     end of the previous block from that offset on. Each point is echoed into the following block, where
     both parts are running aggregates. A sensor's blocks are independent, so they spread over tasks.
     """
-    placed = sensor_points(log).select(
-        "*",
-        F.pmod(F.unix_micros("event_timestamp"), F.lit(micros(span))).alias("offset"),
-        F.explode(F.array(F.lit(False), F.lit(True))).alias("is_echo"),
-    )
+    offset = F.pmod(F.unix_micros("event_timestamp"), F.lit(micros(span)))
     block = Window.partitionBy(*CHANNEL, "block").rowsBetween(Window.unboundedPreceding, -1)
     parts = {
         "start": (F.when(~F.col("is_echo"), F.col("measured")), block.orderBy("offset", "is_echo")),
@@ -100,65 +100,77 @@ def rolling_baseline(log: DataFrame, span: timedelta = WEEK) -> DataFrame:
     }
     n_baseline = F.col("start_count") + F.col("end_count")
     total = F.zeroifnull("start_sum") + F.zeroifnull("end_sum")
-    return (
-        placed.withColumn("block", period_index("event_timestamp", span) + F.col("is_echo").cast("int"))
-        .withColumns(running)
-        .where(~F.col("is_echo"))
-        .select(
-            *CHANNEL,
-            "event_timestamp",
-            "measured",
-            n_baseline.alias("n_baseline"),
-            F.try_divide(total, n_baseline).alias("baseline_mean"),
-            F.greatest("start_max", "end_max").alias("baseline_max"),
+
+    def roll(rows: DataFrame, _: Groups) -> DataFrame:
+        return (
+            sensor_points(rows)
+            .select("*", offset.alias("offset"), F.explode(F.lit([False, True])).alias("is_echo"))
+            .withColumn("block", period_index("event_timestamp", span) + F.col("is_echo").cast("int"))
+            .withColumns(running)
+            .where(~F.col("is_echo"))
         )
+
+    return per_group(log, "sensor_id", roll).select(
+        *CHANNEL,
+        "event_timestamp",
+        "measured",
+        n_baseline.alias("n_baseline"),
+        F.try_divide(total, n_baseline).alias("baseline_mean"),
+        F.greatest("start_max", "end_max").alias("baseline_max"),
     )
 
 
 def sensor_drift(log: DataFrame, min_points: int = 3) -> DataFrame:
     """The least-squares slope of each sensor's points per day, and how much of their variation it explains."""
     # Times are counted from the sensor's last instant, as the distance from 1970 would cost precision.
-    instants = with_group_totals(highest_values(log, "sensor_id"), ["sensor_id"], F.max("event_timestamp").alias("last"))
     days = elapsed_micros("last", "event_timestamp") / micros(DAY)
-    points = instants.select("sensor_id", days.alias("days"), per_measure(measured=F.col)).dropna(subset="measured")
     varies = F.min("measured") < F.max("measured")
-    return (
-        points.groupBy(*CHANNEL)
-        .agg(
-            F.count("*").alias("n_points"),
-            F.when(varies, F.regr_slope("measured", "days")).otherwise(0.0).alias("slope_per_day"),
-            F.when(varies, F.regr_r2("measured", "days")).alias("r_squared"),
+
+    def fit(rows: DataFrame, groups: Groups) -> DataFrame:
+        return (
+            groups.with_totals(highest_values(rows, "sensor_id"), ["sensor_id"], last=F.max("event_timestamp"))
+            .select("sensor_id", days.alias("days"), per_measure(measured=F.col))
+            .dropna(subset="measured")
+            .groupBy(*CHANNEL)
+            .agg(
+                F.count("*").alias("n_points"),
+                F.when(varies, F.regr_slope("measured", "days")).otherwise(0.0).alias("slope_per_day"),
+                F.when(varies, F.regr_r2("measured", "days")).alias("r_squared"),
+            )
         )
-        .where(F.col("n_points") >= min_points)
-    )
+
+    return per_group(log, "sensor_id", fit).where(F.col("n_points") >= min_points)
 
 
 def stuck_sensors(log: DataFrame, min_points: int = 5) -> DataFrame:
     """The stretches of at least ``min_points`` consecutive points with one and the same value."""
-    numbered = timeline(CHANNEL).with_run_numbers(
-        sensor_points(log), F.col("measured"), lambda previous, value: previous == value, "run_no", "n_runs"
-    )
-    return (
-        numbered.groupBy(*CHANNEL, "run_no")
-        .agg(
+
+    def runs(rows: DataFrame, groups: Groups) -> DataFrame:
+        numbered = groups.timeline(CHANNEL).with_run_numbers(
+            sensor_points(rows), F.col("measured"), operator.eq, number="run_no", total="n_runs"
+        )
+        return numbered.groupBy(*CHANNEL, "run_no").agg(
             F.min("event_timestamp").alias("started_at"),
             F.max("event_timestamp").alias("ended_at"),
             F.min("measured").alias("stuck_value"),
             F.count("*").alias("n_points"),
             F.some(F.col("run_no") == F.col("n_runs")).alias("ongoing"),
         )
-        .where(F.col("n_points") >= min_points)
-        .drop("run_no")
-    )
+
+    return per_group(log, "sensor_id", runs).where(F.col("n_points") >= min_points).drop("run_no")
 
 
 def filled_holes(log: DataFrame) -> DataFrame:
     """For each instant at which a sensor logged without a value, one interpolated from its nearest points."""
     point = F.when(F.isnotnull("measured"), F.struct(F.col("event_timestamp").alias("at"), "measured"))
-    holes = timeline(CHANNEL).with_neighbours(points_and_holes(log), point, before="previous", after="next")
+
+    def holes(rows: DataFrame, groups: Groups) -> DataFrame:
+        placed = groups.timeline(CHANNEL).with_neighbours(points_and_holes(rows), point, "previous", "next")
+        return placed.where(F.isnull("measured"))
+
     progress = elapsed_micros("previous.at", "event_timestamp") / elapsed_micros("previous.at", "next.at")
     between = F.col("previous.measured") + (F.col("next.measured") - F.col("previous.measured")) * progress
-    return holes.where(F.isnull("measured")).select(
+    return per_group(log, "sensor_id", holes).select(
         *CHANNEL,
         "event_timestamp",
         F.col("previous.at").alias("previous_at"),

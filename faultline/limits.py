@@ -23,10 +23,10 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.faultline.broadcastBytes", 64 << 20)
 
 # The most rows of one group that a task holds in memory; larger groups are worked on in parts.
-GROUP_ROWS = Limit("spark.faultline.groupRows", 100_000)
+GROUP_ROWS = Limit("spark.faultline.groupRows", 50_000)
 
-# The most matches that one task produces for a single key of a many-to-many join.
-PAIRS_PER_TASK = Limit("spark.faultline.pairsPerTask", 4_000_000)
+# The most pairs that one task handles for a single key: matches of a join, or edges of a graph.
+PAIRS_PER_TASK = Limit("spark.faultline.pairsPerTask", 1_000_000)
 
 # Plain uploads larger than this are read by several tasks.
 SPLIT_BYTES = Limit("spark.faultline.splitBytes", 128 << 20)

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from faultline.analytics.machines import MOUNTED_SENSOR
 from faultline.analytics.sensors import highest_values
 from faultline.functions.clock import instant
-from faultline.operators.joins import join_lookup, skew_join, with_group_totals
-from faultline.operators.percentiles import exact_median
+from faultline.functions.measures import finite
+from faultline.operators.groups import Groups, per_group
 from faultline.schemas import FAILURE
-from faultline.workspace import materialize
 
 # Witnesses are summed as whole thousandths of a degree. Taking a sensor's own share out of an integer
 # sum is exact, so no trace of its reading remains in its estimate.
 _UNITS_PER_DEGREE = 1000
 
-# A witness that puts the machine this far outside the levels seen in training is a spike or a fault code.
+# A reading beyond these percentiles of the training data, by this share of their distance, is taken for a
+# spike or a fault code and is no witness.
 _PLAUSIBLE_SHARES = [0.01, 0.99]
 _PLAUSIBLE_MARGIN = 0.25
 
@@ -32,32 +32,32 @@ def virtual_temperatures(log: DataFrame, cutoff: datetime) -> DataFrame:
     a witness to the level, and the estimate is their mean plus the sensor's own offset. Without a
     witness it is the sensor's ``usual`` value.
     """
-    points = materialize(
-        highest_values(log, *MOUNTED_SENSOR).select(*FAILURE, "sensor_id", F.col("temperature").alias("measured"))
-    )
     is_training = F.col("event_timestamp") < instant(cutoff)
-    training = points.where(is_training & F.isnotnull("measured"))
-    levels = exact_median(training, FAILURE, "measured", "level", n_sensors=F.count("*"))
-    levels = materialize(levels.where(F.col("n_sensors") > 1))
-    deviations = skew_join(training, levels, FAILURE).withColumn("deviation", F.col("measured") - F.col("level"))
-    sensors = exact_median(training, MOUNTED_SENSOR, "measured", "usual").join(
-        exact_median(deviations, MOUNTED_SENSOR, "deviation", "offset"), list(MOUNTED_SENSOR), "left"
-    )
+    trained = F.when(is_training, F.col("measured"))
+    deviation = F.when(F.col("n_trained") > 1, trained - F.col("level"))
+    is_plausible = F.col("measured").between(*_plausible_range(log.where(is_training)))
+    witness = F.when(is_plausible, F.rint((F.col("measured") - F.col("offset")) * _UNITS_PER_DEGREE)).try_cast("long")
+
+    def with_witnesses(rows: DataFrame, groups: Groups) -> DataFrame:
+        points = highest_values(rows, *MOUNTED_SENSOR).withColumnRenamed("temperature", "measured").drop("vibration")
+        points = groups.with_median(points, FAILURE, trained, "level")
+        points = groups.with_totals(points, FAILURE, n_trained=F.count(trained))
+        points = groups.with_median(points, MOUNTED_SENSOR, deviation, "offset")
+        points = groups.with_median(points, MOUNTED_SENSOR, trained, "usual")
+        later = points.where(~is_training & F.isnotnull("usual")).withColumn("witness", witness)
+        return groups.with_totals(later, FAILURE, sum_of_all=F.try_sum("witness"), n_of_all=F.count("witness"))
 
-    low, high = levels.approxQuantile("level", _PLAUSIBLE_SHARES, 0.0001) or (0.0, 0.0)
-    margin = _PLAUSIBLE_MARGIN * (high - low)
-    implied_level = F.col("measured") - F.col("offset")
-    witness = F.when(implied_level.between(low - margin, high + margin), F.rint(implied_level * _UNITS_PER_DEGREE))
-    later = join_lookup(points.where(~is_training), materialize(sensors), MOUNTED_SENSOR)
-    heard = with_group_totals(
-        later.withColumn("witness", witness.try_cast("long")),
-        FAILURE,
-        F.try_sum("witness").alias("sum_of_all"),
-        F.count("witness").alias("n_of_all"),
-    )
     level_by_others = F.try_divide(
         F.try_subtract("sum_of_all", F.zeroifnull("witness")),
         (F.col("n_of_all") - F.isnotnull("witness").cast("int")) * _UNITS_PER_DEGREE,
     )
-    estimate = F.coalesce(level_by_others + F.col("offset"), "usual")
-    return heard.select(*MOUNTED_SENSOR, "event_timestamp", "measured", "usual", estimate.alias("estimate"))
+    estimate = F.coalesce(level_by_others + F.col("offset"), "usual").alias("estimate")
+    heard = per_group(log, "equipment_id", with_witnesses)
+    return heard.select(*MOUNTED_SENSOR, "event_timestamp", "measured", "usual", estimate)
+
+
+def _plausible_range(training: DataFrame) -> tuple[float, float]:
+    temperatures = training.select(finite("temperature").alias("temperature"))
+    low, high = temperatures.approxQuantile("temperature", _PLAUSIBLE_SHARES, 0.001) or (0.0, 0.0)
+    margin = _PLAUSIBLE_MARGIN * (high - low)
+    return low - margin, high + margin

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("target"))
     for merge in reversed(merges):
         labels = _follow(merge, "target", labels)
-    return with_group_totals(materialize(labels), ["target"], F.min("node").alias("component")).drop("target")
+    return with_group_totals(materialize(labels), ["target"], component=F.min("node")).drop("target")
 
 
 def components_via_links(pairs: DataFrame, node: str, link: str) -> DataFrame:
@@ -38,9 +38,10 @@ def components_via_links(pairs: DataFrame, node: str, link: str) -> DataFrame:
 
     A link's nodes are tied to the lowest of them, which takes one edge per node and not one per pair.
     """
-    spokes = with_group_totals(pairs, [link], F.min(node).alias("a")).select("a", F.col(node).alias("b"))
+    spokes = with_group_totals(pairs, [link], a=F.min(node)).select("a", F.col(node).alias("b"))
     labels = connected_components(spokes).withColumnRenamed("node", node)
-    return pairs.select(node).distinct().join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    nodes = pairs.select(node).distinct().join(labels, node, "left")
+    return nodes.withColumn("component", F.coalesce("component", node))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

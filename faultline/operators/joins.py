@@ -59,17 +59,17 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     just before or after the join silently turns that off. Joining on the key's hash as well gives
     the join a partitioning of its own, so both conditions always hold.
     """
-    key_hash = F.xxhash64(*on)
-    joined = left.withColumn("_key_hash", key_hash).join(right.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (left, right))
+    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without gathering the group in one task.
 
     The keys must not be null.
     """
-    return skew_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    totals = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in aggregates.items()))
+    return skew_join(rows, totals, keys)
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultline import limits
 from faultline.operators.expand import ship_with_tasks
+from faultline.operators.groups import by_key_size
 from faultline.operators.joins import skew_join, with_group_totals
 from faultline.workspace import materialize
 
@@ -24,20 +25,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     ``tolerance`` of its value.
 
     All edges of a node must have the same block. Convergence takes over a hundred steps, so blocks of at
-    most ``limits.GROUP_ROWS`` edges are iterated inside one task each. Larger ones use a join per step.
+    most ``limits.PAIRS_PER_TASK`` edges are iterated inside one task each. Larger ones use a join per step.
     """
-    sized = with_group_totals(edges, ["source"], F.sum("weight").alias("outflow"))
-    sized = materialize(sized.select("block", "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")))
-    large = sized.groupBy("block").count().where(F.col("count") > limits.GROUP_ROWS.of(edges.sparkSession))
-    large = materialize(large.select("block"))
-    scores = (
-        skew_join(sized, large, ["block"], "left_anti")
-        .groupBy("block")
-        .applyInArrow(ship_with_tasks(lambda block: _rank_in_task(block, damping, tolerance)), "node bigint, score double")
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    edges = with_group_totals(edges, ["source"], outflow=F.sum("weight"))
+    edges = materialize(edges.select("block", "source", "target", share))
+    rank_block = ship_with_tasks(lambda block: _rank_in_task(block, damping, tolerance))
+    return by_key_size(
+        edges,
+        ["block"],
+        small=lambda part: part.groupBy("block").applyInArrow(rank_block, "node bigint, score double"),
+        large=lambda part: _rank_by_joins(materialize(part.drop("block")), damping, tolerance),
+        limit=limits.PAIRS_PER_TASK,
     )
-    if large.isEmpty():
-        return scores
-    return scores.union(_rank_by_joins(materialize(skew_join(sized, large, ["block"], "left_semi")), damping, tolerance))
 
 
 def _rank_in_task(edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
@@ -59,7 +59,7 @@ def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFr
         gains, parts = scores.select("node", "gain"), scores.withColumn("gain", F.lit(0.0))
         for steps_left in reversed(range(_STEPS_PER_PASS)):
             flows = skew_join(edges, gains.withColumnRenamed("node", "source"), ["source"])
-            gains = flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("gain") * F.col("share")).alias("gain"))
+            gains = flows.groupBy("target").agg(F.sum(F.col("gain") * F.col("share"))).toDF("node", "gain")
             parts = parts.union(gains.select("node", "gain", F.lit(0.0) if steps_left else "gain"))
         scores = materialize(parts.groupBy("node").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")))
     return scores.drop("gain")

@@ -1,33 +1,36 @@
-"""Exact percentiles per group in bounded memory.
+"""Exact percentiles.
 
-Spark's own exact percentile holds all values of a group in one task. Here that is done only for
-groups of at most ``limits.GROUP_ROWS`` rows. For a larger group, a quantile sketch first finds two
-values that are certain to enclose the percentile. The values outside them are merely counted, so a
-group of n rows needs memory in the order of the square root of n.
+The percentile for share p is interpolated at position p * (n - 1) of a group's n sorted non-null values,
+and is null if there are none. Values must be finite.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline import limits
 from faultline.operators.joins import join_lookup
 from faultline.workspace import materialize
 
 
-def exact_percentiles(
+def percentile_of_sorted(values: Column, share: float) -> Column:
+    """The percentile of a sorted array."""
+    return _interpolated(lambda rank: F.get(values, rank.cast("int")), F.size(values), share)
+
+
+def bracketed_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], **aggregates: Column
 ) -> DataFrame:
-    """One row per group with a column for each of ``shares`` and of the further ``aggregates``.
+    """One row per group, of any size, with the further ``aggregates`` and a column for each of ``shares``.
 
-    The percentile for share p is interpolated at position p * (n - 1) of the group's n sorted non-null
-    values, and null if there are none. Values must be finite and keys must not be null.
+    Spark's own exact percentile holds all values of a group in one task. Here a quantile sketch first
+    finds two values that are certain to enclose the percentile. The values outside them are merely
+    counted, so n rows need memory in the order of the square root of n. The rows are read three times,
+    and their keys must not be null.
     """
-    bounded = _with_bounds(rows, keys, value, shares)
     measured = F.col(value)
     gathered = {"_n": F.count(measured)}
     for name in shares:
@@ -38,38 +41,31 @@ def exact_percentiles(
             f"_{name}_n_low": F.count_if(measured <= low),
             f"_{name}_between": F.sort_array(F.collect_list(F.when((measured > low) & (measured < high), measured))),
         }
+    bounded = join_lookup(rows, materialize(_brackets(rows, keys, value, shares)), keys)
     groups = bounded.groupBy(*keys).agg(*(column.alias(name) for name, column in (gathered | aggregates).items()))
-    return groups.select(*keys, *aggregates, *(_interpolate(name, share).alias(name) for name, share in shares.items()))
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, **aggregates: Column) -> DataFrame:
-    return exact_percentiles(rows, keys, value, {name: 0.5}, **aggregates)
-
-
-def _with_bounds(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Add, for each percentile, a value not above it and one not below it. They are infinite in small groups."""
-    unbounded = {f"_{name}_low": -math.inf for name in shares} | {f"_{name}_high": math.inf for name in shares}
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_n"))
-    large = sizes.where(F.col("_n") > limits.GROUP_ROWS.of(rows.sparkSession))
-    smallest, largest = large.agg(F.min("_n"), F.max("_n")).first()
-    if largest is None:
-        return rows.withColumns({name: F.lit(bound) for name, bound in unbounded.items()})
-
-    # The sketch misplaces a value by at most 1 / accuracy of the group. The margin is twice that,
-    # plus the two ranks between which the percentile is interpolated.
-    accuracy = 4 * math.isqrt(largest)
-    margin = 2 / accuracy + 2 / smallest
-    edges = [max(share - margin, 0.0) for share in shares.values()] + [min(share + margin, 1.0) for share in shares.values()]
-    sketch = F.percentile_approx(value, edges, accuracy)
-    bounds = (
-        join_lookup(rows, materialize(large.select(*keys)), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(*(sketch[index].alias(name) for index, name in enumerate(unbounded)))
+    percentiles = (_interpolated(_in_bracket(name), F.col("_n"), share).alias(name) for name, share in shares.items())
+    return groups.select(*keys, *aggregates, *percentiles)
+
+
+def _brackets(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Per group and percentile, a value that is not above it and one that is not below it."""
+    # The sketch misplaces a value by at most 1 / accuracy of its group. The margin is twice that, and as
+    # much again for the two ranks between which the percentile lies. In a group with fewer values than
+    # the accuracy those two ranks take more room, so it is not narrowed down at all.
+    accuracy = 4 * math.isqrt(rows.count() + 1)
+    margin = 4 / accuracy
+    edges = {f"_{name}_low": (max(share - margin, 0.0), -math.inf) for name, share in shares.items()}
+    edges |= {f"_{name}_high": (min(share + margin, 1.0), math.inf) for name, share in shares.items()}
+    sketch = F.percentile_approx(value, [share for share, _ in edges.values()], accuracy)
+    return rows.groupBy(*keys).agg(
+        *(
+            F.when(F.count(value) > accuracy, sketch[index]).otherwise(unbounded).alias(name)
+            for index, (name, (_, unbounded)) in enumerate(edges.items())
+        )
     )
-    return join_lookup(rows, materialize(bounds), keys, "left").fillna(unbounded)
 
 
-def _interpolate(name: str, share: float) -> Column:
+def _in_bracket(name: str) -> Callable[[Column], Column]:
     def at_rank(rank: Column) -> Column:
         index, between = rank - F.col(f"_{name}_n_low"), F.col(f"_{name}_between")
         return (
@@ -78,8 +74,12 @@ def _interpolate(name: str, share: float) -> Column:
             .otherwise(F.col(f"_{name}_high"))
         )
 
-    position = (F.col("_n") - 1) * share
+    return at_rank
+
+
+def _interpolated(at_rank: Callable[[Column], Column], n_values: Column, share: float) -> Column:
+    position = (n_values - 1) * share
     fraction = position - F.floor(position)
     lower, upper = at_rank(F.floor(position)), at_rank(F.ceil(position))
     blended = F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
-    return F.when(F.col("_n") > 0, blended)
+    return F.when(n_values > 0, blended)

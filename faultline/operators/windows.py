@@ -1,14 +1,9 @@
-"""Window functions that do not put all rows of a key into one task.
-
-Each key's rows are cut into consecutive slices. An ordinary window runs inside every slice, a second
-one runs over one summary row per slice, and the summaries carry the result across the cuts.
-"""
+"""Window functions over ordered rows, in a plain form and in one for keys with very many rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,109 +11,127 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import WEEK, period_index
 from faultline.operators.joins import skew_join
 
+# Says from the values of two consecutive rows whether the second belongs to the run of the first.
+Continues = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
-class SlicedWindow:
-    """The rows of each ``keys`` in the order of ``order``.
+class OrderedWindow:
+    """The rows of each value of ``keys``, sorted by ``order``, in one task.
 
-    Attributes:
-        keys: Columns without nulls. With none, the window spans the whole table.
-        order: Columns without nulls that tell the rows of one key apart.
-        slice_by: An expression that never falls as ``order`` rises.
+    The keys must not be null, and ``order`` must tell the rows of a key apart.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_by: Column
 
     def with_neighbours(
         self, rows: DataFrame, value: Column, before: str | None = None, after: str | None = None
     ) -> DataFrame:
         """Add the nearest non-null ``value`` among the earlier rows as ``before``, among the later as ``after``."""
-        sliced = self._sliced(rows, value)
-        place = F.when(F.col("_value").isNotNull(), self._place())
-        sides = [side for side in ((before, F.max_by, F.asc), (after, F.min_by, F.desc)) if side[0]]
-
-        edges = self._summarise(sliced, *(edge("_value", place).alias(f"_{name}") for name, edge, _ in sides))
-        carried = edges.withColumns(
-            {f"_{name}": _nearest(f"_{name}", self._across(direction)) for name, _, direction in sides}
-        )
-        local = sliced.withColumns({name: _nearest("_value", self._within(direction)) for name, _, direction in sides})
-        merged = (F.coalesce(name, f"_{name}").alias(name) for name, _, _ in sides)
-        return self._attach(local, carried).select(*rows.columns, *merged)
+        return rows.withColumns({name: self._nearest(value, side) for name, side in _sides(before, after)})
 
     def with_running_total(self, rows: DataFrame, weight: Column, running: str, total: str) -> DataFrame:
         """Add the sum of ``weight`` up to and including each row, and its sum over all rows of the key."""
-        sliced = self._sliced(rows, weight)
-        carried = self._summarise(sliced, F.sum("_value").alias("_sum")).withColumns(
-            {
-                "_offset": F.sum("_sum").over(_so_far(self._across())) - F.col("_sum"),
-                total: F.sum("_sum").over(_throughout(self._across())),
-            }
-        )
-        local = sliced.withColumn(running, F.sum("_value").over(_so_far(self._within())))
-        overall = (F.col(running) + F.col("_offset")).alias(running)
-        return self._attach(local, carried).select(*rows.columns, overall, total)
+        return rows.withColumns({running: self._sum_so_far(weight), total: self._sum_of_all(weight)})
 
     def with_run_numbers(
-        self, rows: DataFrame, value: Column, continues: Callable[[Column, Column], Column], number: str, total: str
+        self, rows: DataFrame, value: Column, continues: Continues, number: str, total: str
     ) -> DataFrame:
-        """Number the runs of each key from 1, and add how many the key has.
+        """Number the runs of each key from 1, and add how many the key has."""
+        marked = rows.withColumn(number, self._starts_run(value, value, continues))
+        return marked.withColumns({number: self._sum_so_far(number), total: self._sum_of_all(number)})
+
+    def _spec(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def _nearest(self, value: Column | str, side: str) -> Column:
+        skipping_nulls = F.call_function(side, value, F.lit(1), F.lit(None), F.lit(True))
+        return skipping_nulls.over(self._spec())
+
+    def _sum_so_far(self, weight: Column | str) -> Column:
+        return F.sum(weight).over(self._spec().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-        A row belongs to the run of the row before it if ``continues(previous value, its value)``.
-        """
+    def _sum_of_all(self, weight: Column | str) -> Column:
+        return F.sum(weight).over(self._spec().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-        def starts_run(previous: Column, current: str) -> Column:
-            return F.when(previous.isNotNull() & continues(previous, F.col(current)), 0).otherwise(1)
+    def _starts_run(self, opens_with: Column, closes_with: Column, continues: Continues) -> Column:
+        previous = F.lag(closes_with).over(self._spec())
+        return F.when(continues(previous, opens_with), 0).otherwise(1)
 
-        local = (
-            self._sliced(rows, value)
-            .withColumn("_starts", starts_run(F.lag("_value").over(self._within()), "_value"))
-            .withColumn(number, F.sum("_starts").over(_so_far(self._within())))
+
+@dataclass(frozen=True)
+class SlicedWindow(OrderedWindow):
+    """The same functions without all rows of a key in one task. With no keys, they span the whole table.
+
+    ``slice_by`` cuts each key's rows into slices, and must never fall as ``order`` rises. A plain window
+    runs inside every slice, a second one over one summary row per slice, and the summaries carry the
+    result across the cuts. The rows are read twice.
+    """
+
+    slice_by: Column
+
+    def with_neighbours(
+        self, rows: DataFrame, value: Column, before: str | None = None, after: str | None = None
+    ) -> DataFrame:
+        sliced, sides = self._sliced(rows), _sides(before, after)
+        place = F.when(value.isNotNull(), self._place())
+        ends = {"lag": F.max_by(value, place), "lead": F.min_by(value, place)}
+        carried = self._summarise(sliced, **{f"_{name}": ends[side] for name, side in sides}).withColumns(
+            {f"_{name}": self._across._nearest(f"_{name}", side) for name, side in sides}
         )
+        local = self._within.with_neighbours(sliced, value, before, after)
+        merged = (F.coalesce(name, f"_{name}").alias(name) for name, _ in sides)
+        return local.join(carried, self._within.keys).select(*rows.columns, *merged)
+
+    def with_running_total(self, rows: DataFrame, weight: Column, running: str, total: str) -> DataFrame:
+        sliced = self._sliced(rows)
+        local = sliced.withColumn(running, self._within._sum_so_far(weight))
+        summaries = self._summarise(sliced, _local=F.sum(weight), _added=F.sum(weight))
+        return self._continued(local, summaries, running, total).select(*rows.columns, running, total)
+
+    def with_run_numbers(
+        self, rows: DataFrame, value: Column, continues: Continues, number: str, total: str
+    ) -> DataFrame:
+        local = self._within.with_run_numbers(self._sliced(rows), value, continues, number, total).drop(total)
         summaries = self._summarise(
-            local,
-            F.min_by("_value", self._place()).alias("_first"),
-            F.max_by("_value", self._place()).alias("_last"),
-            F.max(number).alias("_n_local"),
+            local, _first=F.min_by(value, self._place()), _last=F.max_by(value, self._place()), _local=F.max(number)
         )
-        n_started = F.col("_n_local") - 1 + starts_run(F.lag("_last").over(self._across()), "_first")
-        carried = summaries.withColumn("_n_started", n_started).withColumns(
-            {
-                "_offset": F.sum("_n_started").over(_so_far(self._across())) - F.col("_n_local"),
-                total: F.sum("_n_started").over(_throughout(self._across())),
-            }
-        )
-        overall = (F.col(number) + F.col("_offset")).alias(number)
-        return self._attach(local, carried).select(*rows.columns, overall, total)
+        n_started = F.col("_local") - 1 + self._across._starts_run(F.col("_first"), F.col("_last"), continues)
+        continued = self._continued(local, summaries.withColumn("_added", n_started), number, total)
+        return continued.select(*rows.columns, number, total)
 
-    def _sliced(self, rows: DataFrame, value: Column) -> DataFrame:
-        return rows.withColumns({"_slice": self.slice_by, "_value": value})
+    @property
+    def _within(self) -> OrderedWindow:
+        return OrderedWindow([*self.keys, "_slice"], self.order)
 
-    def _place(self) -> Column:
-        return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
+    @property
+    def _across(self) -> OrderedWindow:
+        return OrderedWindow(self.keys, ["_slice"])
 
-    def _summarise(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
-        return sliced.groupBy(*self.keys, "_slice").agg(*aggregates)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", self.slice_by)
 
-    def _attach(self, sliced: DataFrame, carried: DataFrame) -> DataFrame:
-        return sliced.join(carried, [*self.keys, "_slice"])
+    def _place(self) -> Column:
+        return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
 
-    def _within(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*map(direction, self.order))
+    def _summarise(self, sliced: DataFrame, **aggregates: Column) -> DataFrame:
+        return sliced.groupBy(*self._within.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
 
-    def _across(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(direction("_slice"))
+    def _continued(self, local: DataFrame, summaries: DataFrame, counter: str, total: str) -> DataFrame:
+        """Shift a counter that ends at ``_local`` in each slice, so that it ends at the sum of ``_added`` so far."""
+        offsets = self._across.with_running_total(summaries, F.col("_added"), "_reached", total).select(
+            *self._within.keys, (F.col("_reached") - F.col("_local")).alias("_offset"), total
+        )
+        return local.join(offsets, self._within.keys).withColumn(counter, F.col(counter) + F.col("_offset"))
 
 
-def timeline(
-    keys: Sequence[str], time: str = "event_timestamp", ties: Sequence[str] = (), slice_length: timedelta = WEEK
-) -> SlicedWindow:
-    """Each key's rows in time order.
+def sliced_timeline(keys: Sequence[str], time: str = "event_timestamp", ties: Sequence[str] = ()) -> SlicedWindow:
+    """Each key's rows in time order, a week at a time.
 
     Log times are whole seconds, so a week holds at most 604,800 instants however much a sensor chatters.
     """
-    return SlicedWindow(keys, [time, *ties], period_index(time, slice_length))
+    return SlicedWindow(keys, [time, *ties], period_index(time, WEEK))
 
 
 def join_as_of(
@@ -129,23 +142,17 @@ def join_as_of(
     That is the version with the latest ``since`` not after ``at``; of several, the highest id. Probes
     and versions are sorted into one sequence, so the work is their sum and not their product.
     """
-    events = (
-        versions.select(*keys, F.col(since).alias(at), F.lit(False).alias("_is_probe"), F.col(version_id).alias("_id"))
-        .unionByName(probes.select(*keys, at, F.lit(True).alias("_is_probe")), allowMissingColumns=True)
+    instants = (
+        versions.select(*keys, F.col(since).alias(at), version_id)
+        .unionByName(probes.select(*keys, at), allowMissingColumns=True)
         .dropna(subset=[*keys, at])
-        .distinct()
+        .groupBy(*keys, at)
+        .agg(F.max(version_id).alias(version_id))
     )
-    in_force = timeline(keys, at, ["_is_probe", "_id"]).with_neighbours(events, F.col("_id"), before=version_id)
-    return skew_join(probes, in_force.where("_is_probe").select(*keys, at, version_id), [*keys, at], "left")
-
-
-def _nearest(name: str, window: WindowSpec) -> Column:
-    return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = sliced_timeline(keys, at).with_neighbours(instants, F.col(version_id), before="_earlier")
+    in_force = in_force.select(*keys, at, F.coalesce(version_id, "_earlier").alias(version_id))
+    return skew_join(probes, in_force, [*keys, at], "left")
 
 
-def _throughout(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _sides(before: str | None, after: str | None) -> list[tuple[str, str]]:
+    return [(name, side) for name, side in ((before, "lag"), (after, "lead")) if name]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators.enrich import Lookups
 from faultline.operators.joins import join_lookup, skew_join
-from faultline.operators.windows import join_as_of, timeline
+from faultline.operators.windows import join_as_of, sliced_timeline
 from faultline.schemas import MACHINE
 from faultline.sources.exports import LookupExports
 from faultline.sources.table import Table
@@ -74,10 +74,10 @@ def assignment_periods(exports: LookupExports) -> DataFrame:
     """
     pairs = materialize(exports.sensor_pairs())
     export = F.struct(*_EXPORT)
-    versions = timeline(["sensor_id"], "uploaded_at", ["file_id"]).with_neighbours(
+    versions = sliced_timeline(["sensor_id"], "uploaded_at", ["file_id"]).with_neighbours(
         pairs.select("sensor_id", *_EXPORT).distinct(), export, before="previous", after="next"
     )
-    runs = timeline(["sensor_id", "equipment_id"], "uploaded_at", ["file_id"]).with_run_numbers(
+    runs = sliced_timeline(["sensor_id", "equipment_id"], "uploaded_at", ["file_id"]).with_run_numbers(
         materialize(skew_join(pairs, versions, ["sensor_id", *_EXPORT])),
         F.struct("file_id", F.col("previous.file_id").alias("follows")),
         lambda earlier, later: later.follows == earlier.file_id,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.fields import SENSOR, TIMESTAMP
 from faultline.operators.enrich import UNKNOWN_EQUIPMENT, UNMAPPED_SENSOR, Lookups
-from faultline.operators.joins import join_lookup, pair_join, skew_join
+from faultline.operators.joins import join_lookup, pair_join
 from faultline.operators.parse import dated_readings, parse_lines
 from faultline.schemas import UPLOAD
 from faultline.workspace import materialize

@@ -107,8 +107,8 @@ class Archive:
         versions = with_group_totals(
             listed.withColumn("archive_path", F.concat_ws("/", "status", "run_date", "file_name")),
             ["archive_path"],
-            F.count("*").alias("n_versions"),
-            F.max(version).alias("latest"),
+            n_versions=F.count("*"),
+            latest=F.max(version),
         )
         return versions.withColumn("is_current", version == F.col("latest")).drop("latest")
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from faultline import limits
 from faultline.operators.graph import components_via_links, connected_components, forest_roots
-from faultline.operators.percentiles import exact_percentiles
-from faultline.operators.windows import SlicedWindow, join_as_of
+from faultline.operators.groups import per_group
+from faultline.operators.windows import OrderedWindow, SlicedWindow, join_as_of
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import frame, settings, utc
 
@@ -31,8 +31,10 @@ def sequence(spark):
     return frame(spark, "key bigint, place bigint, value bigint", [*rows, (9, 0, None)])
 
 
-@pytest.fixture(params=[1, 7, 1000], ids=lambda size: f"slices of {size}")
+@pytest.fixture(params=[1, 7, None], ids=lambda size: f"slices of {size}" if size else "unsliced")
 def window(request, spark):
+    if request.param is None:
+        return OrderedWindow(["key"], ["place"])
     return SlicedWindow(["key"], ["place"], F.floor(F.col("place") / request.param))
 
 
@@ -91,7 +93,9 @@ def test_percentiles_are_exact_whatever_the_size_and_shape_of_a_group(spark, gro
     shares = {"lowest": 0.0, "median": 0.5, "p95": 0.95, "highest": 1.0}
     with settings(spark, {limits.GROUP_ROWS.key: str(group_rows)}):
         values = frame(spark, "name string, value double", rows).repartition(7)
-        result = exact_percentiles(values, ["name"], "value", shares, n=F.count("value"))
+        result = per_group(
+            values, "name", lambda rows, how: how.percentiles(rows, ["name"], "value", shares, n=F.count("value"))
+        )
     expected = [(name, len(values), *np.quantile(values, list(shares.values()))) for name, values in groups.items()]
     assert_rows(result, [*expected, ("none", 0, None, None, None, None)], tolerance=1e-14)
 
