@@ -54,7 +54,7 @@ def failure_events(log: DataFrame) -> DataFrame:
             *(of(measure).alias(f"{name}_{measure}") for measure in MEASURES for name, of in statistics.items()),
         )
 
-    return per_group(dated(log), "equipment_id", fold)
+    return per_group(dated(log), ["equipment_id"], fold)
 
 
 def failure_signatures(log: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def without_gaps(days: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def group_failure_trend(log: DataFrame, first: date, last: date) -> DataFrame:
-    """Each group's failures on every day from ``first`` to ``last``, with its last seven days against the seven before."""
+    """Each group's failures on every day from ``first`` to ``last``, and its last week against the one before."""
     calendar = Window.partitionBy("group_name").orderBy("event_date")
     return (
         without_gaps(group_days(log), first - timedelta(days=13), last)

@@ -36,7 +36,7 @@ def peak_sensors(log: DataFrame, n_places: int = 3) -> DataFrame:
             .agg(F.count_if("is_peak").alias("n_peaks"), F.count("is_peak").alias("n_failures"))
         )
 
-    counts = per_group(dated(log), "equipment_id", count_peaks).where(F.col("n_peaks") > 0)
+    counts = per_group(dated(log), ["equipment_id"], count_peaks).where(F.col("n_peaks") > 0)
     # Spark applies a limit on the row number before the shuffle too, so the window sees few rows per machine.
     place = F.row_number().over(Window.partitionBy("equipment_id", "measure").orderBy(F.desc("n_peaks"), "sensor_id"))
     ranked = counts.select("equipment_id", "measure", place.alias("place"), "sensor_id", "n_peaks", "n_failures")
@@ -67,7 +67,7 @@ def silent_sensors(log: DataFrame, sensor_map: DataFrame, min_missed: int = 3) -
         return groups.timeline(["equipment_id"]).with_running_total(linked, F.lit(1), "failure_no", "n_all")
 
     failures = materialize(distinct_failures(log))
-    since_report = per_group(failures, "equipment_id", numbered).select(
+    since_report = per_group(failures, ["equipment_id"], numbered).select(
         "equipment_id",
         F.col("event_timestamp").alias("last_reported"),
         F.col("next_failure").alias("first_missed"),
@@ -115,7 +115,7 @@ def sensor_correlations(log: DataFrame, min_shared: int = 10) -> DataFrame:
         )
 
     return (
-        per_group(log, "equipment_id", correlate)
+        per_group(log, ["equipment_id"], correlate)
         .where((F.col("sensor_a") < F.col("sensor_b")) | (F.col("measure_a") < F.col("measure_b")))
         .where(F.col("n_shared") >= min_shared)
         .select("equipment_id", "sensor_a", "measure_a", "sensor_b", "measure_b", "n_shared", "correlation")

@@ -40,7 +40,7 @@ def time_between_failures(log: DataFrame) -> DataFrame:
             max_gap=F.max("gap"),
         ).select("equipment_id", "n_failures", "first_failure", "last_failure", "mean_gap", "median_gap", "max_gap")
 
-    return per_group(distinct_failures(log), "equipment_id", summarise, sized_by=log)
+    return per_group(distinct_failures(log), ["equipment_id"], summarise, sized_by=log)
 
 
 def group_spells(log: DataFrame, equipment: DataFrame, until: datetime) -> DataFrame:
@@ -49,7 +49,7 @@ def group_spells(log: DataFrame, equipment: DataFrame, until: datetime) -> DataF
     A machine's last spell has not ``ended``; it is measured up to ``until``.
     """
     failures = distinct_failures(log.where(F.col("event_timestamp") < instant(until)))
-    spells = per_group(failures, "equipment_id", with_next_failure, sized_by=log).select(
+    spells = per_group(failures, ["equipment_id"], with_next_failure, sized_by=log).select(
         "equipment_id",
         elapsed_micros("event_timestamp", F.coalesce("next_failure", instant(until))).alias("micros"),
         F.isnotnull("next_failure").alias("ended"),

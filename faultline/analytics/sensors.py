@@ -56,7 +56,7 @@ def sensor_profiles(log: DataFrame) -> DataFrame:
             std_value=F.stddev("measured"),
         )
 
-    return per_group(log, "sensor_id", profile)
+    return per_group(log, ["sensor_id"], profile)
 
 
 def sensor_outliers(log: DataFrame, threshold: float = 3.5, min_points: int = 10) -> DataFrame:
@@ -76,7 +76,7 @@ def sensor_outliers(log: DataFrame, threshold: float = 3.5, min_points: int = 10
             .drop("n_points")
         )
 
-    return per_group(log, "sensor_id", score)
+    return per_group(log, ["sensor_id"], score)
 
 
 def rolling_baseline(log: DataFrame, span: timedelta = WEEK) -> DataFrame:
@@ -110,7 +110,7 @@ def rolling_baseline(log: DataFrame, span: timedelta = WEEK) -> DataFrame:
             .where(~F.col("is_echo"))
         )
 
-    return per_group(log, "sensor_id", roll).select(
+    return per_group(log, ["sensor_id"], roll).select(
         *CHANNEL,
         "event_timestamp",
         "measured",
@@ -139,7 +139,7 @@ def sensor_drift(log: DataFrame, min_points: int = 3) -> DataFrame:
             )
         )
 
-    return per_group(log, "sensor_id", fit).where(F.col("n_points") >= min_points)
+    return per_group(log, ["sensor_id"], fit).where(F.col("n_points") >= min_points)
 
 
 def stuck_sensors(log: DataFrame, min_points: int = 5) -> DataFrame:
@@ -157,7 +157,7 @@ def stuck_sensors(log: DataFrame, min_points: int = 5) -> DataFrame:
             F.some(F.col("run_no") == F.col("n_runs")).alias("ongoing"),
         )
 
-    return per_group(log, "sensor_id", runs).where(F.col("n_points") >= min_points).drop("run_no")
+    return per_group(log, ["sensor_id"], runs).where(F.col("n_points") >= min_points).drop("run_no")
 
 
 def filled_holes(log: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def filled_holes(log: DataFrame) -> DataFrame:
 
     progress = elapsed_micros("previous.at", "event_timestamp") / elapsed_micros("previous.at", "next.at")
     between = F.col("previous.measured") + (F.col("next.measured") - F.col("previous.measured")) * progress
-    return per_group(log, "sensor_id", holes).select(
+    return per_group(log, ["sensor_id"], holes).select(
         *CHANNEL,
         "event_timestamp",
         F.col("previous.at").alias("previous_at"),

@@ -10,5 +10,7 @@ SELECT h.*, p.event_timestamp AS previous_at, n.event_timestamp AS next_at,
            n.measured
        ) AS filled
 FROM holes AS h
-ASOF LEFT JOIN points AS p ON p.sensor_id = h.sensor_id AND p.measure = h.measure AND h.event_timestamp > p.event_timestamp
-ASOF LEFT JOIN points AS n ON n.sensor_id = h.sensor_id AND n.measure = h.measure AND h.event_timestamp < n.event_timestamp
+ASOF LEFT JOIN points AS p
+    ON p.sensor_id = h.sensor_id AND p.measure = h.measure AND h.event_timestamp > p.event_timestamp
+ASOF LEFT JOIN points AS n
+    ON n.sensor_id = h.sensor_id AND n.measure = h.measure AND h.event_timestamp < n.event_timestamp

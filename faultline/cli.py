@@ -8,11 +8,12 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.catalogue import all_queries
-from faultline.functions.fields import STANDARD_FIELDS, TOLERANT_FIELDS
+from faultline.functions.fields import STANDARD_FIELDS, TOLERANT_FIELDS, Field, fields_from_json
 from faultline.plans import maintenance, views
 from faultline.plans.inbox import ingest_inbox, rebuild_from_archive
 from faultline.plans.ingest import ingest_batch
@@ -37,7 +38,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         options.sensor_map,
         options.equipment,
         options.table,
-        fields=TOLERANT_FIELDS if options.tolerant else STANDARD_FIELDS,
+        fields=options.fields,
         further_attributes=options.further_attributes,
     )
 
@@ -82,7 +83,13 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite the equipment log without duplicate rows and small files."""
-    return maintenance.compact(DayTable(spark, options.table), options.days)
+    return maintenance.compact(DayTable(spark, options.table), options.days, options.keep_duplicates)
+
+
+def unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that the equipment log no longer needs. Nothing is removed."""
+    for folder in DayTable(spark, options.table).unused_folders():
+        print(folder)
 
 
 def read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -101,6 +108,11 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.data_dir)
 
 
+def log_format(name_or_file: str) -> Sequence[Field]:
+    known = {"standard": STANDARD_FIELDS, "tolerant": TOLERANT_FIELDS}
+    return known.get(name_or_file) or fields_from_json(Path(name_or_file).read_text(encoding="utf-8"))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faultline", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine and not on a cluster")
@@ -114,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     logs.add_argument("logs", nargs="+", help="log files, folders or glob patterns")
     arrivals.add_argument("folder", help="where uploads arrive")
     arrivals.add_argument("--every", type=int, metavar="SECONDS", help="keep running, and look for uploads this often")
-    result.add_argument("--save-to", metavar="FOLDER", help="write the whole result as Parquet; else its start is shown")
+    result.add_argument("--save-to", metavar="FOLDER", help="write the result as Parquet instead of showing it")
 
     def add(command: Command, *shared: argparse.ArgumentParser, **details) -> argparse.ArgumentParser:
         text = command.__doc__
@@ -123,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     own = add(ingest, logs, lookups, table)
-    own.add_argument("--tolerant", action="store_true", help="also read the level, decimal commas and other date forms")
+    own.add_argument("--fields", type=log_format, default="standard", help="standard, tolerant or a JSON file")
     own.add_argument("--further-attributes", action="store_true", help="carry every machine attribute into the table")
 
     add(inbox, arrivals, lookups, table).add_argument("--archive", required=True, help="where uploads are kept")
@@ -139,13 +151,17 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("archive")
     own.add_argument("--include-replaced", action="store_true", help="also load uploads replaced on the same day")
 
-    add(compact, table, result).add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="only these days")
+    own = add(compact, table, result)
+    own.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="only these days")
+    own.add_argument("--keep-duplicates", action="store_true", help="only merge small files")
+
+    add(unused, table)
 
     own = add(read, table, result)
     own.add_argument("start", type=datetime.fromisoformat, help="included; UTC unless it names a zone")
     own.add_argument("end", type=datetime.fromisoformat, help="excluded")
 
-    add(sql, logs, lookups, result).add_argument("--statement", default=views.EQUIPMENT_LOG_SQL)
+    add(sql, logs, lookups, result).add_argument("--statement", help="by default, the join of the three views")
 
     listing = "\n".join(f"  {name:28}{inspect.getdoc(function)}" for name, function in all_queries().items())
     own = add(query, result, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -6,6 +6,7 @@ them do not matter. A field that is missing or broken is null; no line can fail
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -87,3 +88,12 @@ TOLERANT_FIELDS = (
     written_number("temperature", ignore_case=True),
     written_number("vibration", ignore_case=True),
 )
+
+
+def fields_from_json(text: str) -> list[Field]:
+    """The fields in a JSON array of objects with ``name``, ``pattern`` and ``data_type``.
+
+    Their numbers may have a decimal comma, and their timestamps slashes or a 'T'.
+    """
+    normalizers = {"timestamp": iso_separators, "double": decimal_point}
+    return [Field(**entry, normalize=normalizers.get(entry.get("data_type"))) for entry in json.loads(text)]

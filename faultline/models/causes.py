@@ -17,6 +17,7 @@ from faultline.schemas import FAILURE, MEASURES
 from faultline.workspace import materialize
 
 _EXAMPLES_PER_TASK = 250_000
+_FOREST = {"numTrees": 15, "maxDepth": 6, "minInstancesPerNode": 3, "featureSubsetStrategy": "all"}
 
 # Stands in for a missing measure. It is far from real values, so trees can split those failures off.
 _MISSING = -1e9
@@ -46,9 +47,10 @@ def classify_causes(log: DataFrame, labels: DataFrame, cutoff: datetime, seed: i
     cause, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if n_examples:
         # The forest samples by position. A fixed layout makes it depend on the examples and nothing else.
-        examples = examples.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK), *FAILURE).sortWithinPartitions(*FAILURE)
+        n_tasks = math.ceil(n_examples / _EXAMPLES_PER_TASK)
+        examples = examples.repartition(n_tasks, *FAILURE).sortWithinPartitions(*FAILURE)
         indexer = StringIndexer(inputCol="labelled_cause", outputCol="label").fit(examples)
-        forest = RandomForestClassifier(numTrees=15, maxDepth=6, minInstancesPerNode=3, featureSubsetStrategy="all", seed=seed)
+        forest = RandomForestClassifier(seed=seed, **_FOREST)
         later = forest.fit(indexer.transform(examples)).transform(later)
         cause = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))

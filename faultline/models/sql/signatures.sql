@@ -1,5 +1,6 @@
 -- uses: finite_history
-SELECT equipment_id, event_timestamp, median(DISTINCT temperature) AS temperature, median(DISTINCT vibration) AS vibration
+SELECT equipment_id, event_timestamp,
+       median(DISTINCT temperature) AS temperature, median(DISTINCT vibration) AS vibration
 FROM finite_history AS h
 WHERE event_timestamp IS NOT NULL
 GROUP BY ALL

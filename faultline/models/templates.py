@@ -7,21 +7,14 @@ agree in everything but that word. Messages are grouped by hash for this, never
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.fields import (
-    STANDARD_FIELDS,
-    WRITTEN_NUMBER,
-    WRITTEN_TIMESTAMP,
-    Field,
-    decimal_point,
-    iso_separators,
-)
+from faultline.functions.fields import STANDARD_FIELDS, WRITTEN_NUMBER, WRITTEN_TIMESTAMP, Field
 from faultline.operators.joins import skew_join
 from faultline.operators.parse import parse_lines
 from faultline.workspace import materialize
@@ -39,7 +32,6 @@ _MASKS = {
     "id": r"(?<=\[)\d+(?=\])",
     "number": rf"(?<!\w)(?>{WRITTEN_NUMBER})(?![A-Za-z_]*\d)",
 }
-_NORMALIZERS = {"timestamp": iso_separators, "double": decimal_point}
 _PLACEHOLDER = f"<({'|'.join(_KINDS)})>"
 _WORD = "<word>"
 
@@ -55,7 +47,7 @@ def learn_templates(lines: DataFrame, min_variants: int = 5) -> DataFrame:
     """One row per template of ``lines``, which is complete: every line belongs to exactly one.
 
     A template has its ``n_lines``, when it was seen, an ``example``, a ``line_pattern`` that matches all
-    its lines and its proposed ``fields``, each with a name, pattern and type. A word becomes a field if
+    its lines and its proposed ``fields``, as JSON for ``fields_from_json``. A word becomes a field if
     it takes ``min_variants`` different values in messages that are otherwise the same.
     """
     messages = materialize(
@@ -75,11 +67,6 @@ def learn_templates(lines: DataFrame, min_variants: int = 5) -> DataFrame:
     return _with_patterns(messages)
 
 
-def as_fields(proposals: Iterable[Row]) -> list[Field]:
-    """A template's proposed fields, ready for ``parse_lines``."""
-    return [Field(row.name, row.pattern, row.data_type, normalize=_NORMALIZERS.get(row.data_type)) for row in proposals]
-
-
 def _masked(line: Column) -> Column:
     # A line that spells out a placeholder itself must not be taken for one that has such a field.
     text = F.trim(F.regexp_replace(line, r"\s+", " "))
@@ -153,6 +140,9 @@ def _with_patterns(templates: DataFrame) -> DataFrame:
             types[kind].alias("data_type"),
         )
 
+    def is_first_of_its_name(field: Column, place: Column) -> Column:
+        return F.array_position("proposals.name", field["name"]) == place + 1
+
     pieces = F.zip_with("texts", "kinds", lambda text, kind: F.concat_ws("", as_pattern(text), patterns[kind]))
     return (
         templates.withColumns(
@@ -162,8 +152,6 @@ def _with_patterns(templates: DataFrame) -> DataFrame:
         .select(
             *templates.columns,
             F.concat(F.lit(r"\A\s*"), F.array_join(pieces, ""), F.lit(r"\s*\z")).alias("line_pattern"),
-            F.filter(
-                "proposals", lambda field, place: F.array_position("proposals.name", field["name"]) == place + 1
-            ).alias("fields"),
+            F.to_json(F.filter("proposals", is_first_of_its_name)).alias("fields"),
         )
     )

@@ -52,7 +52,7 @@ def virtual_temperatures(log: DataFrame, cutoff: datetime) -> DataFrame:
         (F.col("n_of_all") - F.isnotnull("witness").cast("int")) * _UNITS_PER_DEGREE,
     )
     estimate = F.coalesce(level_by_others + F.col("offset"), "usual").alias("estimate")
-    heard = per_group(log, "equipment_id", with_witnesses)
+    heard = per_group(log, ["equipment_id"], with_witnesses)
     return heard.select(*MOUNTED_SENSOR, "event_timestamp", "measured", "usual", estimate)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.fields import STANDARD_FIELDS, Field
-from faultline.operators.joins import column, join_lookup, skew_join
+from faultline.functions.names import column
+from faultline.operators.joins import join_lookup, skew_join
 from faultline.operators.parse import parse_lines
 
 # Why a line gives no equipment log row.

@@ -46,8 +46,3 @@ def expand_rows(
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.mapInArrow(ship_with_tasks(run), schema)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out small rows that each stand for much work. Adaptive execution would pack them into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

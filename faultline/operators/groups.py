@@ -114,13 +114,16 @@ def by_key_size(
 
 
 def per_group(
-    rows: DataFrame, key: str, analyse: Callable[[DataFrame, Groups], DataFrame], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    analyse: Callable[[DataFrame, Groups], DataFrame],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Run an analysis that treats each value of ``key`` on its own. All its groupings should include ``key``."""
+    """Run an analysis that treats each value of ``keys`` on its own. All its groupings must include the keys."""
     return by_key_size(
         rows,
-        [key],
-        small=lambda part: analyse(part.repartition(key), WholeGroups()),
+        keys,
+        small=lambda part: analyse(part.repartition(*keys), WholeGroups()),
         large=lambda part: analyse(part, SplitGroups()),
         sized_by=sized_by,
     )

@@ -11,34 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from faultline import limits
+from faultline.operators.sizing import fits_broadcast, spread
 from faultline.workspace import materialize
 
-_SLOT_BYTES = 8
-_ROW_OVERHEAD_BYTES = 24
-
-
-def column(name: str) -> Column:
-    """The column with exactly this name, which may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """The memory that ``rows`` take in a hash table, counted from the data and not estimated."""
-    row_bytes = sum((_value_bytes(field) for field in rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _value_bytes(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, ArrayType | MapType | StructType):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, StringType | BinaryType):
-        return F.lit(_SLOT_BYTES)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _SLOT_BYTES
-
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a lookup to a much larger table, without shuffling the latter if that can be done safely.
@@ -46,7 +23,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The lookup is measured first. It is broadcast if it is within ``limits.BROADCAST_BYTES``, and
     goes through ``skew_join`` otherwise.
     """
-    if measured_bytes(lookup) <= limits.BROADCAST_BYTES.of(facts.sparkSession):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return skew_join(facts, lookup.hint("merge"), on, how)
 
@@ -79,19 +56,16 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     of each key are counted first. A key with more than ``limits.PAIRS_PER_TASK`` is salted: its left
     rows are dealt out to lanes, and its right rows copied to each lane. Both sides are read twice.
     """
-    spark = left.sparkSession
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    n_lanes = F.least(n_left, F.ceil(n_left / limits.PAIRS_PER_TASK.of(spark) * n_right))
+    n_lanes = F.least(n_left, F.ceil(n_left / limits.PAIRS_PER_TASK.of(left.sparkSession) * n_right))
     crowded = materialize(sides.groupBy(*on).agg(n_lanes.alias("_n_lanes")).where(F.col("_n_lanes") > 1))
     if crowded.isEmpty():
         return skew_join(left, right, on)
 
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
         salted = join_lookup(rows, crowded, on, "left").withColumn("_lane", lane).drop("_n_lanes")
-        return salted.repartition(n_tasks, *on, "_lane")
+        return spread(salted, *on, "_lane")
 
     lanes = F.coalesce("_n_lanes", F.lit(1))
     dealt = in_lanes(left, F.pmod(F.xxhash64(*left.columns), lanes))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import WEEK, period_index
-from faultline.operators.joins import skew_join
+from faultline.workspace import materialize
 
 # Says from the values of two consecutive rows whether the second belongs to the run of the first.
 Continues = Callable[[Column, Column], Column]
@@ -66,7 +66,7 @@ class SlicedWindow(OrderedWindow):
 
     ``slice_by`` cuts each key's rows into slices, and must never fall as ``order`` rises. A plain window
     runs inside every slice, a second one over one summary row per slice, and the summaries carry the
-    result across the cuts. The rows are read twice.
+    result across the cuts.
     """
 
     slice_by: Column
@@ -110,7 +110,7 @@ class SlicedWindow(OrderedWindow):
         return OrderedWindow(self.keys, ["_slice"])
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", self.slice_by)
+        return materialize(rows).withColumn("_slice", self.slice_by)
 
     def _place(self) -> Column:
         return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
@@ -134,25 +134,5 @@ def sliced_timeline(keys: Sequence[str], time: str = "event_timestamp", ties: Se
     return SlicedWindow(keys, [time, *ties], period_index(time, WEEK))
 
 
-def join_as_of(
-    probes: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str, version_id: str
-) -> DataFrame:
-    """Add to each probe the ``version_id`` that was in force for its keys at the time ``at``, or null.
-
-    That is the version with the latest ``since`` not after ``at``; of several, the highest id. Probes
-    and versions are sorted into one sequence, so the work is their sum and not their product.
-    """
-    instants = (
-        versions.select(*keys, F.col(since).alias(at), version_id)
-        .unionByName(probes.select(*keys, at), allowMissingColumns=True)
-        .dropna(subset=[*keys, at])
-        .groupBy(*keys, at)
-        .agg(F.max(version_id).alias(version_id))
-    )
-    in_force = sliced_timeline(keys, at).with_neighbours(instants, F.col(version_id), before="_earlier")
-    in_force = in_force.select(*keys, at, F.coalesce(version_id, "_earlier").alias(version_id))
-    return skew_join(probes, in_force, [*keys, at], "left")
-
-
 def _sides(before: str | None, after: str | None) -> list[tuple[str, str]]:
     return [(name, side) for name, side in ((before, "lag"), (after, "lead")) if name]

@@ -1,4 +1,4 @@
-"""Working through an inbox: judge each upload, load it, archive it and record its outcome."""
+"""Working through an inbox: check each upload, load it, archive it and record its outcome."""
 
 from __future__ import annotations
 
@@ -27,7 +27,9 @@ def outcome_table(archive: Archive) -> Table:
     return Table(archive.spark, f"{archive.uri}/outcomes", partition_by="status")
 
 
-def ingest_inbox(spark: SparkSession, inbox: str, sensor_map: str, equipment: str, output: str, archive: str) -> DayTable:
+def ingest_inbox(
+    spark: SparkSession, inbox: str, sensor_map: str, equipment: str, output: str, archive: str
+) -> DayTable:
     """Load the readable uploads in ``inbox``, and move all of them to ``archive`` under their outcome.
 
     A run first writes down the uploads that it claims. Appending their rows is the point of no return.
@@ -65,13 +67,15 @@ def archive_inbox(spark: SparkSession, inbox: str, archive: str) -> Archive:
 
 
 def record_outcomes(uploads: DataFrame, outcomes: Table) -> None:
-    """Judge the uploads that ``outcomes`` has no record of, and add them to it."""
+    """Check the uploads that ``outcomes`` has no record of, and add them to it."""
     if outcomes.exists():
         uploads = join_lookup(uploads, outcomes.read().select("upload_id"), ["upload_id"], "left_anti")
     outcomes.append(with_outcomes(uploads).select(*OUTCOME))
 
 
-def rebuild_from_archive(archive: Archive, lookups: Lookups, table: DayTable, include_replaced: bool = False) -> DataFrame:
+def rebuild_from_archive(
+    archive: Archive, lookups: Lookups, table: DayTable, include_replaced: bool = False
+) -> DataFrame:
     """Replace ``table`` by the rows of the processed uploads, and count per day what it got and what not.
 
     Only the current upload of each archive path is loaded. ``n_lost`` counts the rows of those that an

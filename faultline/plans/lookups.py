@@ -6,14 +6,16 @@ others. Of two exports the one with the later ``uploaded_at``, then the higher `
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.as_of import join_as_of
 from faultline.operators.enrich import Lookups
+from faultline.operators.groups import Groups, per_group
 from faultline.operators.joins import join_lookup, skew_join
-from faultline.operators.windows import join_as_of, sliced_timeline
 from faultline.schemas import MACHINE
 from faultline.sources.exports import LookupExports
 from faultline.sources.table import Table
@@ -72,25 +74,25 @@ def assignment_periods(exports: LookupExports) -> DataFrame:
 
     ``valid_to`` is the time of the sensor's first export after the run, or null while it lasts.
     """
-    pairs = materialize(exports.sensor_pairs())
-    export = F.struct(*_EXPORT)
-    versions = sliced_timeline(["sensor_id"], "uploaded_at", ["file_id"]).with_neighbours(
-        pairs.select("sensor_id", *_EXPORT).distinct(), export, before="previous", after="next"
-    )
-    runs = sliced_timeline(["sensor_id", "equipment_id"], "uploaded_at", ["file_id"]).with_run_numbers(
-        materialize(skew_join(pairs, versions, ["sensor_id", *_EXPORT])),
-        F.struct("file_id", F.col("previous.file_id").alias("follows")),
-        lambda earlier, later: later.follows == earlier.file_id,
-        number="run_no",
-        total="n_runs",
-    )
-    periods = runs.groupBy("sensor_id", "equipment_id", "run_no").agg(
-        F.min_by("file_id", export).alias("file_id"),
-        F.min("uploaded_at").alias("valid_from"),
-        F.max_by("next.uploaded_at", export).alias("valid_to"),
-        F.count("*").alias("n_versions"),
-    )
-    return periods.drop("run_no")
+    pair = ["sensor_id", "equipment_id"]
+    next_export_at = F.when(F.col("next.file_id") != F.col("file_id"), F.col("next.uploaded_at"))
+
+    def periods(pairs: DataFrame, groups: Groups) -> DataFrame:
+        by_sensor = groups.timeline(["sensor_id"], "uploaded_at", ["file_id", "equipment_id"])
+        pairs = by_sensor.with_run_numbers(pairs, F.col("file_id"), operator.eq, "version_no", "n_versions")
+        pairs = by_sensor.with_neighbours(pairs, F.struct(*_EXPORT), after="next")
+        pairs = groups.with_totals(pairs, ["sensor_id", "file_id"], superseded_at=F.max(next_export_at))
+        runs = groups.timeline(pair, "uploaded_at", ["file_id"]).with_run_numbers(
+            pairs, F.col("version_no"), lambda earlier, later: later == earlier + 1, "run_no", "n_runs"
+        )
+        return runs.groupBy(*pair, "run_no").agg(
+            F.min_by("file_id", "version_no").alias("file_id"),
+            F.min("uploaded_at").alias("valid_from"),
+            F.max_by("superseded_at", "version_no").alias("valid_to"),
+            F.count("*").alias("n_versions"),
+        )
+
+    return per_group(exports.sensor_pairs(), ["sensor_id"], periods).drop("run_no")
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ class LookupHistory:
 
         The history is resolved once per sensor and upload time, and not once per reading.
         """
-        probes = readings.select("sensor_id", "uploaded_at").dropna().distinct()
+        probes = materialize(readings.select("sensor_id", "uploaded_at").dropna().distinct())
         pairs = self.initial.sensor_map.select("equipment_id", "sensor_id")
         mapped = _in_force(probes, "sensor_id", pairs, self.exports.sensor_pairs())
         catalog = _in_force(mapped, "equipment_id", self.initial.equipment.select(*MACHINE), self.exports.machines())

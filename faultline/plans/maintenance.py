@@ -69,7 +69,7 @@ def upsert_readings(table: DayTable, rows: DataFrame, undated: Table) -> None:
             F.max(F.struct(*_CORRECTION_ORDER, *MEASURES)).alias("winner"),
             F.every(F.col("origin") == "inserted").alias("is_new"),
         )
-        origin = F.when(F.col("is_new"), "inserted").when(F.isnull("winner.uploaded_at"), "history").otherwise("updated")
+        origin = F.when(F.col("is_new"), "inserted").when(F.isnull("winner.line_no"), "history").otherwise("updated")
         return winners.select(*READING_KEY, "winner.*", origin.alias("origin"))
 
     table.ensure_columns(incoming)
@@ -106,10 +106,10 @@ def is_restated() -> Column:
     return F.col("original").isNotNull() & (F.col("original") != F.struct("code", "group_name"))
 
 
-def compact(table: DayTable, days: Partitions | None = None) -> DataFrame:
-    """Rewrite some or all days without duplicate rows and in few, evenly sized files, and report on each."""
+def compact(table: DayTable, days: Partitions | None = None, keep_duplicates: bool = False) -> DataFrame:
+    """Rewrite some or all days in few, evenly sized files and without duplicate rows, and report on each."""
     before = table.read(days)
-    table.rewrite(lambda stored: stored.distinct(), days)
+    table.rewrite(lambda stored: stored if keep_duplicates else stored.distinct(), days)
     files = table.read(days).groupBy("event_date", F.input_file_name()).agg(F.count("*").alias("n_after"))
     sides = before.groupBy("event_date").agg(F.count("*").alias("n_before")).unionByName(
         files.select("event_date", "n_after"), allowMissingColumns=True

@@ -29,7 +29,7 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_equipment_log(spark, data_dir, views.VIEW_SIZES_SQL)
 
 
-def sql_equipment_log(spark: SparkSession, data_dir: str, statement: str = views.EQUIPMENT_LOG_SQL) -> DataFrame:
+def sql_equipment_log(spark: SparkSession, data_dir: str, statement: str | None = None) -> DataFrame:
     """The answer to a SQL statement over the parsed logs and the lookups; by default, the equipment log."""
     data = Dataset(spark, data_dir)
     return views.run_sql(data.log_lines, data.lookups, statement)

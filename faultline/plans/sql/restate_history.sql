@@ -1,6 +1,7 @@
 -- uses: history
 WITH settled AS (
-    SELECT *, true AS found FROM (SELECT DISTINCT * FROM equipment) QUALIFY count(*) OVER (PARTITION BY equipment_id) = 1
+    SELECT *, true AS found FROM (SELECT DISTINCT * FROM equipment)
+    QUALIFY count(*) OVER (PARTITION BY equipment_id) = 1
 )
 SELECT equipment_id,
        CASE WHEN found THEN s.code ELSE h.code END AS code,

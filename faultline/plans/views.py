@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 
 from faultline.operators.enrich import Lookups
 from faultline.operators.parse import parse_lines
+from faultline.operators.sizing import fits_broadcast
 
-EQUIPMENT_LOG_SQL = """
+_EQUIPMENT_LOG_SQL = """
 WITH catalog AS (
     SELECT machine.*, mapping.sensor_id
     FROM equipment_sensors AS mapping
     JOIN equipment AS machine ON machine.equipment_id = mapping.equipment_id
 )
-SELECT catalog.*, reading.event_timestamp, reading.temperature, reading.vibration
+SELECT {hint} catalog.*, reading.event_timestamp, reading.temperature, reading.vibration
 FROM cleaned_logs AS reading
 JOIN catalog ON catalog.sensor_id = reading.sensor_id
 """
@@ -32,7 +33,15 @@ def register_views(lines: DataFrame, lookups: Lookups) -> None:
     lookups.equipment.createOrReplaceTempView("equipment")
 
 
-def run_sql(lines: DataFrame, lookups: Lookups, statement: str = EQUIPMENT_LOG_SQL) -> DataFrame:
+def equipment_log_statement(lookups: Lookups) -> str:
+    """The statement that joins the three views.
+
+    Spark overestimates the size of the joined lookups and would shuffle the logs, so they are measured here.
+    """
+    return _EQUIPMENT_LOG_SQL.format(hint="/*+ BROADCAST(catalog) */" if fits_broadcast(lookups.catalog()) else "")
+
+
+def run_sql(lines: DataFrame, lookups: Lookups, statement: str | None = None) -> DataFrame:
     """Answer a SQL statement over the three views; by default, the one that gives the equipment log."""
     register_views(lines, lookups)
-    return lines.sparkSession.sql(statement)
+    return lines.sparkSession.sql(statement or equipment_log_statement(lookups))

@@ -49,9 +49,8 @@ def parse_quality_daily(lines: DataFrame, fields: Sequence[Field] = STANDARD_FIE
 def misread_measurements(lines: DataFrame) -> DataFrame:
     """The measurements that the standard patterns lose, or read as another number than the one written."""
     standard = {field.name: field for field in (TEMPERATURE, VIBRATION)}
-    values = lines.select(
-        *LINE, per_measure(parsed=lambda name: standard[name].parse(), written=lambda name: written_number(name).parse())
-    )
+    both = per_measure(parsed=lambda name: standard[name].parse(), written=lambda name: written_number(name).parse())
+    values = lines.select(*LINE, both)
     misread = F.col("written").isNotNull() & ~F.col("parsed").eqNullSafe(F.col("written"))
     return values.where(misread).withColumn("kind", F.when(F.isnull("parsed"), "lost").otherwise("wrong"))
 

@@ -80,8 +80,7 @@ class LookupExports:
 
     def sensor_pairs(self) -> DataFrame:
         """The distinct pairs of a machine and a sensor in each valid sensor map."""
-        complete = F.filter("pairs", lambda pair: pair.equipment_id.isNotNull() & pair.sensor_id.isNotNull())
-        return self._files.select("file_id", "uploaded_at", F.inline(complete)).distinct()
+        return self.sensor_lines().dropna().distinct()
 
     def machine_objects(self) -> DataFrame:
         """Every object of the valid equipment exports, with its ``place`` and a map of its further ``attributes``."""
@@ -97,10 +96,9 @@ class LookupExports:
         return self._last_objects("equipment_id")
 
     def _last_objects(self, *keys: str) -> DataFrame:
-        last = F.max_by(
-            F.struct("file_id", "uploaded_at", *MACHINE, "attributes"), F.struct("uploaded_at", "file_id", "place")
-        )
-        return self.machine_objects().dropna(subset="equipment_id").groupBy(*keys).agg(last.alias("last")).select("last.*")
+        machine = F.struct("file_id", "uploaded_at", *MACHINE, "attributes")
+        last = F.max_by(machine, F.struct("uploaded_at", "file_id", "place")).alias("last")
+        return self.machine_objects().dropna(subset="equipment_id").groupBy(*keys).agg(last).select("last.*")
 
 
 def _with_pairs(files: DataFrame) -> DataFrame:

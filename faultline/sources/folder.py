@@ -31,6 +31,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

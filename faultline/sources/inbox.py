@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import utc_day
-from faultline.operators.expand import expand_rows, spread
+from faultline.operators.expand import expand_rows
 from faultline.operators.joins import with_group_totals
+from faultline.operators.sizing import spread
 from faultline.sources.folder import Folder
 from faultline.sources.objects import list_folder, move_if_unchanged
 from faultline.sources.uploads import FAILED, PROCESSED, with_checksums
@@ -90,10 +91,13 @@ class Archive:
 
     def store(self, outcomes: DataFrame) -> int:
         """Move listed uploads that have their outcome into the archive, and return how many are there."""
-        target = F.concat_ws("/", F.lit(self.uri), "status", "run_date", stamped_name())
-        moves = spread(outcomes.select("path", "n_bytes", "modified_ns", target.alias("target")), "path")
-        moved = expand_rows(moves, lambda move: [{"stored": move_if_unchanged(move, move["target"])}], "stored boolean")
-        return moved.where("stored").count()
+
+        def move(upload: dict) -> Iterator[dict]:
+            yield {"stored": move_if_unchanged(upload, upload["folder"], upload["name"])}
+
+        targets = {"folder": F.concat_ws("/", F.lit(self.uri), "status", "run_date"), "name": stamped_name()}
+        moves = spread(outcomes.withColumns(targets), "path")
+        return expand_rows(moves, move, "stored boolean").where("stored").count()
 
     def uploads(self, status: str) -> DataFrame:
         """Every upload on one side of the archive, with its ``archive_path``: status, run date and name.
@@ -103,7 +107,7 @@ class Archive:
         listed = list_uploads(self.spark, f"{self.uri}/{status}").withColumns(
             {"status": F.lit(status), "run_date": utc_day("uploaded_at")}
         )
-        version = F.struct("uploaded_at", "upload_id")
+        version = F.struct("uploaded_at", "upload_id", "path")
         versions = with_group_totals(
             listed.withColumn("archive_path", F.concat_ws("/", "status", "run_date", "file_name")),
             ["archive_path"],

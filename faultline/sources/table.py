@@ -68,10 +68,18 @@ class Table:
         self.partition_by = partition_by
         self.file_format = file_format
         self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._latest = Manifest()
 
     def manifest(self) -> Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return Manifest(**json.loads(self._manifests.read_text(max(names)))) if names else Manifest()
+        """The current version. The manifests are listed once; after that, only newer ones are looked for."""
+        version = self._latest.version or max(
+            (int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")), default=0
+        )
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        if version > self._latest.version:
+            self._latest = Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+        return self._latest
 
     def exists(self) -> bool:
         return self.manifest().version > 0
@@ -108,8 +116,7 @@ class Table:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``. New columns widen the table and are null in the rows already stored."""
-        manifest = self.manifest()
-        if not manifest.has(load):
+        if not self.manifest().has(load):
             self._write(rows, [], load)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, load: Load | None = None) -> None:
@@ -145,12 +152,13 @@ class Table:
 
     def _write(self, rows: DataFrame, replaced: list[str], load: Load | None) -> None:
         rows = self.with_partition(rows)
+        schema = StructType.fromJson(_widened(self.manifest().schema, rows.schema))
         name = f"load_id={uuid.uuid4()}"
         columns = [self.partition_by] if self.partition_by else []
         # Rebalancing splits large partitions over many tasks and gives each small one a single file.
         writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
         writer.format(self.file_format).save(f"{self.path}/{name}")
-        self._commit(rows.schema, self._folders_in(name), replaced, load)
+        self._commit(schema, self._folders_in(name), replaced, load)
 
     def _folders_in(self, load_folder: str) -> list[str]:
         if not self.partition_by:
@@ -171,10 +179,14 @@ class Table:
                 folders=[*(folder for folder in current.folders if folder not in replaced), *added],
                 loads=current.loads | dict([load] if load else []),
             )
-            if self._manifests.publish(f"{following.version:012d}.json", json.dumps(asdict(following))):
+            if self._manifests.publish(_manifest_name(following.version), json.dumps(asdict(following))):
                 return
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.functions.clock import period_index, shifted
+from faultline.operators.as_of import join_as_of
 from faultline.operators.enrich import Lookups
 from faultline.operators.joins import join_lookup, skew_join
 from faultline.operators.merge import count_side_by_side
-from faultline.operators.windows import join_as_of
 from faultline.plans.inbox import OUTCOME
 from faultline.sources.day_table import DayTable
 from faultline.sources.table import Load, Table
@@ -24,6 +24,8 @@ from faultline.workspace import materialize
 NOTICE_DEADLINE = timedelta(minutes=10)
 
 _FILE = ("bucket_name", "file_name")
+_UPLOAD = ("upload_id", *_FILE, "uploaded_at")
+_NOTICE = (*_FILE, "received_at")
 
 
 class NoticeLoader:
@@ -80,34 +82,36 @@ class NoticeLoader:
         return join_lookup(in_range, announced, ["upload_id"], "left_semi")
 
 
-def track_unnoticed_uploads(
-    uploads: DataFrame, notices: DataFrame, report: str, state: str, checkpoint: str, deadline: timedelta = NOTICE_DEADLINE
-) -> DataStreamWriter:
-    """Keep a ``report`` of the uploads for which no notice was received within ``deadline``.
+class UnnoticedUploads:
+    """A report of the uploads for which no notice was received within ``deadline``.
 
     An upload enters the report when it is seen and leaves it when its notice is. A join with watermarks
     would instead lose rows when one stream runs far ahead, and leave the last uploads undecided.
     """
-    spark = uploads.sparkSession
-    unnoticed, received = DayTable(spark, report, "uploaded_at"), DayTable(spark, state, "received_at")
-    upload_columns = ["upload_id", *_FILE, "uploaded_at"]
-    events = uploads.select(*upload_columns).unionByName(
-        notices.select(*_FILE, "received_at").dropna(), allowMissingColumns=True
-    )
 
-    def update(batch: DataFrame, load: Load) -> None:
-        batch = materialize(batch.withColumn("time", F.coalesce("uploaded_at", "received_at")))
-        arrived = batch.dropna(subset="uploaded_at").select(*upload_columns)
-        days = unnoticed.days_near(batch, "time", deadline)
-        received.append(batch.select(*_FILE, "received_at").dropna(), load)
-        unnoticed.ensure_columns(arrived)
-        unnoticed.rewrite(
-            lambda waiting: unanswered(waiting.select(*upload_columns).union(arrived), received.read(days), deadline),
-            days,
-            load,
-        )
+    def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = NOTICE_DEADLINE):
+        self.report = DayTable(spark, f"{folder}/report", "uploaded_at")
+        self.notices = DayTable(spark, f"{folder}/notices", "received_at")
+        self.deadline = deadline
+
+    def read(self) -> DataFrame:
+        return self.report.read().select(*_UPLOAD)
+
+    def follow(self, uploads: DataFrame, notices: DataFrame, checkpoint: str) -> DataStreamWriter:
+        events = uploads.select(*_UPLOAD).unionByName(notices.select(*_NOTICE).dropna(), allowMissingColumns=True)
+        return for_each_load(events, checkpoint, self._update)
+
+    def _update(self, events: DataFrame, load: Load) -> None:
+        events = materialize(events.withColumn("time", F.coalesce("uploaded_at", "received_at")))
+        arrived = events.dropna(subset="uploaded_at").select(*_UPLOAD)
+        days = self.report.days_near(events, "time", self.deadline)
+
+        def still_waiting(stored: DataFrame) -> DataFrame:
+            return unanswered(stored.select(*_UPLOAD).union(arrived), self.notices.read(days), self.deadline)
 
-    return for_each_load(events, checkpoint, update)
+        self.notices.append(events.select(*_NOTICE).dropna(), load)
+        self.report.ensure_columns(arrived)
+        self.report.rewrite(still_waiting, days, load)
 
 
 def unanswered(uploads: DataFrame, notices: DataFrame, deadline: timedelta = NOTICE_DEADLINE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,33 +26,35 @@ def append_distinct_readings(lines: DataFrame, table: DayTable, checkpoint: str)
     return for_each_load(readings, checkpoint, lambda batch, load: insert_missing(table, batch, load=load))
 
 
-def track_latest_readings(lines: DataFrame, output: str, checkpoint: str, n_buckets: int = 16) -> DataStreamWriter:
-    """Keep each sensor's newest reading and its number of lines in a table at ``output``.
+class LatestReadings:
+    """Each sensor's newest reading and its number of lines. A late upload never rolls a sensor back.
 
-    The state is one row per sensor. The table is divided into buckets of sensors, and a batch rewrites
-    only those in which a sensor changed. Keep ``n_buckets`` fixed for the life of the table.
+    The stream's state is one row per sensor. The table is divided into buckets of sensors, and a batch
+    rewrites only those in which a sensor changed. Keep ``n_buckets`` fixed for the life of the table.
     """
-    table = Table(lines.sparkSession, output, partition_by="bucket")
-    newest = F.max(F.struct("event_timestamp", "uploaded_at", "file_name", "line_no", *MEASURES))
-    changes = (
-        dated_readings(lines, keep=LINE)
-        .groupBy("sensor_id")
-        .agg(newest.alias("newest"), F.count("*").alias("n_lines"))
-        .select("sensor_id", *(f"newest.{name}" for name in ("event_timestamp", *MEASURES, "uploaded_at")), "n_lines")
-        .withColumn("bucket", F.pmod(F.hash("sensor_id"), F.lit(n_buckets)))
-    )
 
-    def upsert(batch: DataFrame, load: Load) -> None:
-        batch = materialize(batch)
-        table.ensure_columns(batch)
-        table.rewrite(
-            lambda stored: stored.join(batch, "sensor_id", "left_anti").unionByName(batch),
-            table.partitions_of(batch),
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 16):
+        self.table = Table(spark, folder, partition_by="bucket")
+        self.n_buckets = n_buckets
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
+
+    def follow(self, lines: DataFrame, checkpoint: str) -> DataStreamWriter:
+        newest = F.max(F.struct("event_timestamp", "uploaded_at", "file_name", "line_no", *MEASURES))
+        from_newest = (newest[name].alias(name) for name in ("event_timestamp", *MEASURES, "uploaded_at"))
+        changes = dated_readings(lines, keep=LINE).groupBy("sensor_id").agg(*from_newest, F.count("*").alias("n_lines"))
+        return for_each_load(changes, checkpoint, self._upsert).outputMode("update")
+
+    def _upsert(self, changes: DataFrame, load: Load) -> None:
+        changes = materialize(changes.withColumn("bucket", F.pmod(F.hash("sensor_id"), F.lit(self.n_buckets))))
+        self.table.ensure_columns(changes)
+        self.table.rewrite(
+            lambda stored: stored.join(changes, "sensor_id", "left_anti").unionByName(changes),
+            self.table.partitions_of(changes),
             load,
         )
 
-    return for_each_load(changes, checkpoint, upsert).outputMode("update")
-
 
 def known_ranges(history: DataFrame, min_instants: int = 20) -> DataFrame:
     """Per sensor, ``<measure>_range``: its lowest and highest value, if it has values at enough instants."""

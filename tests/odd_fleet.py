@@ -194,8 +194,8 @@ def _log_lines(rng: random.Random, history: list[tuple]) -> list[tuple]:
     long_episode = [utc(2024, 1, 3, 23) + step * timedelta(minutes=30) for step in range(54)]
     for time in [*_failure_times(rng, [utc(2024, 1, day) for day in (1, 2, 3)], 20), *long_episode]:
         first = 10 if time in long_episode else rng.randrange(10, 100, 10)
-        sensors = [first, first + 1, rng.choice([10, 10, 0, 770, 880, 990, 991])]
-        groups.append([render(sensor, time, rng.randrange(-990, 1500) / 10, rng.choice([1.5, None])) for sensor in sensors])
+        ids = [first, first + 1, rng.choice([10, 10, 0, 770, 880, 990, 991])]
+        groups.append([render(sensor, time, rng.randrange(-99, 300) / 2, rng.choice([1.5, None])) for sensor in ids])
     groups += [[line] for line in _ODD_LINES * 2]
 
     uploads = sorted({(rng.choice(_FILE_NAMES), rng.choice(_upload_times())) for _ in range(20)})
@@ -218,7 +218,8 @@ def _uploads(rng: random.Random, lines: list[str]) -> list[tuple]:
     def flipped(content: bytes, place: int) -> bytes:
         return content[:place] + bytes([content[place] ^ 0xFF]) + content[place + 1 :]
 
-    plain = [b"", b"\n", b"\r\n\r\r\n\n", b"\xef\xbb\xbf" + text("\r\n"), text("\r")[:-1], b"\xff\xed\xa0\x80\xe2\x82\n" + text()]
+    plain = [b"", b"\n", b"\r\n\r\r\n\n", b"\xef\xbb\xbf" + text("\r\n"), text("\r")[:-1]]
+    plain += [b"\xff\xed\xa0\x80\xe2\x82\n" + text()]
     gzipped = [b"", b"\x1f", b"\x1f\x8b", gzip.compress(b""), packed(), packed() + packed(), text()[:-1]]
     gzipped += [packed()[:-1], packed()[:300], flipped(packed(), -6), packed() + b"junk", packed() + packed()[:300]]
     files = [(rng.choice(_FILE_NAMES), content) for content in plain * 2]
@@ -247,8 +248,8 @@ def _exports(rng: random.Random) -> list[tuple]:
 
     def machines() -> str:
         objects = (
-            {"equipment_id": rng.choice([1, 2, 3, 7, 78]), "code": f"{rng.randrange(999):08}", "group_name": "EAST", "model": "M"}
-            for _ in range(4)
+            {"equipment_id": machine, "code": f"{rng.randrange(999):08}", "group_name": "EAST", "model": "M"}
+            for machine in rng.choices([1, 2, 3, 7, 78], k=4)
         )
         return json.dumps([dict(rng.sample(sorted(entry.items()), 3)) for entry in objects], indent=1)
 
@@ -260,6 +261,7 @@ def _exports(rng: random.Random) -> list[tuple]:
 
 
 def _labels(rng: random.Random, history: list[tuple]) -> list[tuple]:
-    labels = [(row[0], row[4], rng.choice(["icing", "Icing", "imbalance", "", None])) for row in rng.sample(history, 200)]
+    causes = ["icing", "Icing", "imbalance", "", None]
+    labels = [(row[0], row[4], rng.choice(causes)) for row in rng.sample(history, 200)]
     labels += [(None, utc(2023, 9, 1), "icing"), (1, utc(2020, 1, 1), "unmatched")]
     return [(label_id, *label) for label_id, label in enumerate(labels)]

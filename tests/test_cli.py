@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from faultline import cli
@@ -24,6 +26,18 @@ def test_logs_are_loaded_compacted_and_analysed(spark, tmp_path, command):
     assert_rows(spark.read.parquet(f"{tmp_path}/events").select("equipment_id", "n_rows", "n_sensors"), [(1, 2, 2)])
 
 
+def test_a_log_format_can_come_from_a_file(tmp_path, command, capsys):
+    put(tmp_path / "a.log", "2024/01/02T03:04:05 probe=9")
+    fields = [("event_timestamp", r"^(\S+)", "timestamp"), ("sensor_id", r"probe=(\d+)", "bigint")]
+    put(tmp_path / "format.json", json.dumps([dict(zip(("name", "pattern", "data_type"), field)) for field in fields]))
+    command("ingest {here}/a.log {lookups} {table} --fields {here}/format.json")
+    command("compact {table} --keep-duplicates")
+    command("unused {table}")
+    command("read 2024-01-02 2024-01-03 {table}")
+    shown = capsys.readouterr().out
+    assert shown.count("SOUTH") == shown.count("event_date=2024-01-02") == 1
+
+
 def test_an_inbox_is_emptied_and_the_table_rebuilt_from_its_archive(tmp_path, command, capsys):
     put(tmp_path / "inbox/a.log", log_line(9))
     command("inbox {here}/inbox {lookups} {table} --archive {here}/archive")

@@ -116,6 +116,6 @@ def test_chattering_sensors_are_found_in_each_month(spark, fleet):
 def test_chattering_sensors_are_found_among_far_more_sensors_than_counters(spark):
     sensor = F.when(F.col("id") % 499 == 0, 0).when(F.col("id") % 1009 == 1, 1).otherwise(F.col("id"))
     sensors = spark.range(200_000).select(sensor.alias("sensor"))
-    lines = sensors.select(F.format_string("sensor[%d]", "sensor").alias("line"), F.lit(utc(2024, 1, 1)).alias("uploaded_at"))
+    lines = sensors.select(F.format_string("sensor[%d]", "sensor"), F.lit(utc(2024, 1, 1))).toDF("line", "uploaded_at")
     counts = Counter(sensor for (sensor,) in rows_of(sensors))
     assert_finds_heavy_sensors(sketches.chattering_sensors(lines), {"2024-01": counts})

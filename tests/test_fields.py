@@ -66,7 +66,8 @@ def test_standard_fields(spark, field, ansi):
 
 
 def test_tolerant_fields_recover_what_the_standard_ones_lose(spark):
-    lines = ["2024/1/2T3:4:5 warn Sensor[4] Temperature  +1,5 vibration 1.5e3", "ERRORS max_temperature 9.0 évibration 7"]
+    lines = ["2024/1/2T3:4:5 warn Sensor[4] Temperature  +1,5 vibration 1.5e3"]
+    lines += ["ERRORS max_temperature 9.0 évibration 7"]
     assert_rows(
         parse_lines(upload(spark, lines), TOLERANT_FIELDS),
         [("WARN", utc(2024, 1, 2, 3, 4, 5), 4, 1.5, 1500.0), (None, None, None, None, 7.0)],

@@ -7,6 +7,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultline.plans.inbox import archive_inbox, ingest_inbox, outcome_table, rebuild_from_archive
 from faultline.sources.day_table import DayTable
@@ -128,6 +129,19 @@ def test_a_file_overwritten_after_it_was_listed_is_neither_read_nor_moved_as_the
     assert files_in(site.inbox) == {"plain.log": reading(5)}
 
 
+def test_the_archive_never_overwrites_other_bytes(spark, tmp_path):
+    for content in (b"first", b"second", b"second"):
+        put(tmp_path / "inbox/1@0@same.log", content)
+        archive_inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+    assert sorted(files_in(tmp_path).values()) == [b"first", b"second"]
+
+
+def test_the_lines_of_one_large_gzip_file_go_to_many_tasks(spark, tmp_path, tight_limits):
+    put(tmp_path / "large.log.gz", gzip.compress(b"".join(map(reading, range(100_000)))))
+    lines = processed_lines(list_uploads(spark, str(tmp_path))).withColumn("task", F.spark_partition_id())
+    assert_rows(lines.agg(F.count("line"), F.count_distinct("line"), F.count_distinct("task")), [(100_000, 100_000, 4)])
+
+
 def test_the_archive_cannot_lie_inside_the_inbox(spark, site):
     with pytest.raises(ValueError, match="inside the inbox"):
         archive_inbox(spark, str(site.inbox), str(site.inbox / "done"))

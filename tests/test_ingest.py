@@ -26,8 +26,9 @@ def test_lines_of_plain_and_gzip_files_reach_their_machines(spark, tmp_path):
 
 
 def test_loading_a_file_again_appends_it_again(spark, tmp_path):
+    logs = put(tmp_path / "a.log", log_line(7))
     for _ in range(2):
-        table = ingest.ingest_batch(spark, put(tmp_path / "a.log", log_line(7)), *lookup_files(tmp_path), str(tmp_path / "log"))
+        table = ingest.ingest_batch(spark, logs, *lookup_files(tmp_path), str(tmp_path / "log"))
     assert_rows(table.read(), [ROW, ROW])
 
 

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline import limits
-from faultline.operators.joins import join_lookup, measured_bytes, pair_join, skew_join, with_group_totals
+from faultline.operators.joins import join_lookup, pair_join, skew_join, with_group_totals
+from faultline.operators.sizing import measured_bytes
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import final_plan, frame, settings
 
@@ -35,14 +36,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_gives_the_same_rows_bey
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
     rows = with_hot_key(spark, 7)
-    highest = F.max("value").alias("highest")
 
     def then_aggregated(joined):
         return joined.groupBy("key").agg(F.count_if(F.col("value") < F.col("highest")))
 
     with settings(spark, EAGER_SKEW_HANDLING):
-        plain = then_aggregated(rows.join(rows.groupBy("key").agg(highest), "key"))
-        splittable = then_aggregated(with_group_totals(rows, ["key"], highest))
+        plain = then_aggregated(rows.join(rows.groupBy("key").agg(F.max("value").alias("highest")), "key"))
+        splittable = then_aggregated(with_group_totals(rows, ["key"], highest=F.max("value")))
         assert "skew=true" not in final_plan(plain)
         assert "skew=true" in final_plan(splittable)
         assert_rows(splittable, rows_of(plain))

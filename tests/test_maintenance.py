@@ -93,7 +93,8 @@ def test_a_refreshed_summary_counts_a_failure_once_across_loads(spark, log, tmp_
     for _ in range(2):
         maintenance.refresh_daily_summary(log, summary, late)
     assert_rows(
-        summary.read(), [(2, date(2024, 1, 1), 1, 1, 1, 1.0, 1.0, False), (1, date(2024, 1, 2), 3, 1, 2, 0.0, 2.0, True)]
+        summary.read(),
+        [(2, date(2024, 1, 1), 1, 1, 1, 1.0, 1.0, False), (1, date(2024, 1, 2), 3, 1, 2, 0.0, 2.0, True)],
     )
     assert first_day_files(summary) == untouched
 

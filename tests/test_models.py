@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.models import causes, outlook, queries, signatures, virtual_sensor
+from faultline.schemas import LABELS_SCHEMA
 from faultline.sources.dataset import Dataset
 from faultline.specs import sql_spec
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -76,7 +77,7 @@ def test_later_labels_do_not_affect_the_predicted_causes(spark, odd_fleet):
 @pytest.mark.parametrize(("cause", "confidence"), [("icing", 1.0), (None, None)])
 def test_causes_with_one_training_label_or_none(spark, cause, confidence):
     log = log_rows(spark, [(1, 1, utc(2023, 9, 1), 1.0, 1.0), (1, 1, utc(2023, 12, 5), None, None)])
-    labels = frame(spark, "label_id bigint, equipment_id bigint, failed_at timestamp, cause string", [(1, 1, utc(2023, 9, 1), cause)])
+    labels = frame(spark, LABELS_SCHEMA, [(1, 1, utc(2023, 9, 1), cause)])
     assert_rows(causes.classify_causes(log, labels, utc(2023, 12, 1)), [(1, utc(2023, 12, 5), None, cause, confidence)])
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faultline import limits
+from faultline.operators.as_of import join_as_of
 from faultline.operators.graph import components_via_links, connected_components, forest_roots
 from faultline.operators.groups import per_group
-from faultline.operators.windows import OrderedWindow, SlicedWindow, join_as_of
+from faultline.operators.windows import OrderedWindow, SlicedWindow
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import frame, settings, utc
 
@@ -27,7 +28,8 @@ def in_order():
 @pytest.fixture
 def sequence(spark):
     rng = random.Random(0)
-    rows = [(key, place, rng.choice([None, None, None, 1, 2])) for key in range(3) for place in rng.sample(range(-99, 99), 60)]
+    values = [None, None, None, 1, 2]
+    rows = [(key, place, rng.choice(values)) for key in range(3) for place in rng.sample(range(-99, 99), 60)]
     return frame(spark, "key bigint, place bigint, value bigint", [*rows, (9, 0, None)])
 
 
@@ -94,7 +96,7 @@ def test_percentiles_are_exact_whatever_the_size_and_shape_of_a_group(spark, gro
     with settings(spark, {limits.GROUP_ROWS.key: str(group_rows)}):
         values = frame(spark, "name string, value double", rows).repartition(7)
         result = per_group(
-            values, "name", lambda rows, how: how.percentiles(rows, ["name"], "value", shares, n=F.count("value"))
+            values, ["name"], lambda rows, how: how.percentiles(rows, ["name"], "value", shares, n=F.count("value"))
         )
     expected = [(name, len(values), *np.quantile(values, list(shares.values()))) for name, values in groups.items()]
     assert_rows(result, [*expected, ("none", 0, None, None, None, None)], tolerance=1e-14)
@@ -104,7 +106,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(-100, 200), 300)
     edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1100)), (7000, 7001), (7001, 7000), (9, 9)]
     expected = [*((node, -100) for node in chain), *((node, 1000) for node in [*range(1000, 1100), 1500])]
-    assert_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), [*expected, (7000, 7000), (7001, 7000)])
+    expected += [(7000, 7000), (7001, 7000)]
+    assert_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
 
 
 def test_nodes_with_a_common_link_are_connected_and_others_stand_alone(spark):

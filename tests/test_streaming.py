@@ -85,16 +85,18 @@ def test_each_upload_meets_the_lookups_of_its_own_time(spark, arrive, log, check
     for day in (4, 1, 3, 2):
         lines = arrive(upload(spark, [log_line(7, temperature=float(day))], day=day))
     catch_up(ingest.ingest_as_of_upload(lines, lambda: history, log, checkpoint))
-    assert_rows(log.read().select("temperature", "code"), [(1.0, "0000A001"), (2.0, "12345678"), (3.0, "12345678"), (4.0, "NEW")])
+    codes = ["0000A001", "12345678", "12345678", "NEW"]
+    assert_rows(log.read().select("temperature", "code"), zip([1.0, 2.0, 3.0, 4.0], codes))
 
 
 def test_an_upload_runs_once_however_often_it_is_announced(spark, tmp_path, arrive, log, checkpoint):
-    files = [(day, "main", "a.log", utc(2024, 2, day), log_line(7).encode()) for day in (2, 4)]
+    content = log_line(7).encode()
+    uploads = frame(spark, UPLOADS_SCHEMA, [(day, "main", "a.log", utc(2024, 2, day), content) for day in (2, 4)])
     loader = notices.NoticeLoader(log, str(tmp_path / "records"))
 
-    def announce(*notice_days):
-        rows = frame(spark, NOTICES_SCHEMA, [(notice, "main", "a.log", utc(2024, 2, day)) for notice, day in notice_days])
-        catch_up(loader.follow(arrive(rows), lambda: frame(spark, UPLOADS_SCHEMA, files), lambda: lookups(spark), checkpoint))
+    def announce(*sent):
+        rows = frame(spark, NOTICES_SCHEMA, [(notice, "main", "a.log", utc(2024, 2, day)) for notice, day in sent])
+        catch_up(loader.follow(arrive(rows), lambda: uploads, lambda: lookups(spark), checkpoint))
 
     with stopped_before_commit_to("outcomes"):
         announce((10, 1), (11, 2))
@@ -104,14 +106,14 @@ def test_an_upload_runs_once_however_often_it_is_announced(spark, tmp_path, arri
 
 
 def test_an_upload_waits_in_the_report_until_its_notice_is_seen(spark, tmp_path, arrive, checkpoint):
-    before_midnight, report = utc(2024, 2, 1, 23, 55), str(tmp_path / "report")
+    before_midnight, report = utc(2024, 2, 1, 23, 55), notices.UnnoticedUploads(spark, str(tmp_path / "report"))
 
     def advance(names, delays):
         files = frame(spark, UPLOADS_SCHEMA, [(ord(name), "main", name, before_midnight, b"") for name in names])
         times = [(0, "main", name, before_midnight + timedelta(seconds=delay)) for name, delay in delays.items()]
         streams = arrive(files, "uploads"), arrive(frame(spark, NOTICES_SCHEMA, times), "notices")
-        catch_up(notices.track_unnoticed_uploads(*streams, report, str(tmp_path / "state"), checkpoint))
-        return DayTable(spark, report).read().select("file_name")
+        catch_up(report.follow(*streams, checkpoint))
+        return report.read().select("file_name")
 
     assert_rows(advance("abc", {"d": 600, "c": -1}), [("a",), ("b",), ("c",)])
     assert_rows(advance("d", {"a": 600, "b": 601}), [("b",), ("c",)])
@@ -126,12 +128,12 @@ def test_a_reading_is_passed_on_once_across_restarts(spark, arrive, log, checkpo
 
 
 def test_a_late_upload_does_not_roll_back_the_latest_reading(spark, tmp_path, arrive, checkpoint):
-    output = str(tmp_path / "latest")
+    latest = readings.LatestReadings(spark, str(tmp_path / "latest"))
     with stopped_before_commit_to("latest"):
-        catch_up(readings.track_latest_readings(arrive(upload(spark, [log_line(7), log_line(8)])), output, checkpoint))
+        catch_up(latest.follow(arrive(upload(spark, [log_line(7), log_line(8)])), checkpoint))
     late = upload(spark, [log_line(7, "2023-01-01 00:00:00", 1.0), log_line(8, temperature=None)], day=2)
-    catch_up(readings.track_latest_readings(arrive(late), output, checkpoint))
-    assert_rows(Table(spark, output).read().select("sensor_id", "temperature", "n_lines"), [(7, 20.5, 2), (8, None, 2)])
+    catch_up(latest.follow(arrive(late), checkpoint))
+    assert_rows(latest.read().select("sensor_id", "temperature", "n_lines"), [(7, 20.5, 2), (8, None, 2)])
 
 
 def test_an_alert_is_raised_once_for_each_value_outside_the_known_range(spark, tmp_path, arrive, checkpoint):
@@ -142,7 +144,8 @@ def test_an_alert_is_raised_once_for_each_value_outside_the_known_range(spark, t
         catch_up(readings.append_range_alerts(lines, ranges, alerts, checkpoint))
     for _ in range(2):
         catch_up(readings.append_range_alerts(lines, ranges, alerts, checkpoint))
-    assert_rows(alerts.read().select("sensor_id", "measured", "side", "bound"), [(7, 0.5, "below", 1.0), (7, 20.5, "above", 20.0)])
+    raised = alerts.read().select("sensor_id", "measured", "side", "bound")
+    assert_rows(raised, [(7, 0.5, "below", 1.0), (7, 20.5, "above", 20.0)])
 
 
 def test_a_failure_split_over_batches_counts_once_despite_a_replay(spark, tmp_path, arrive, checkpoint):

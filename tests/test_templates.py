@@ -2,8 +2,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from faultline.functions.fields import fields_from_json
 from faultline.models.queries import learn_log_templates
-from faultline.models.templates import as_fields, learn_templates, unparsed_lines
+from faultline.models.templates import learn_templates, unparsed_lines
 from faultline.operators.parse import parse_lines
 from faultline.sources.dataset import Dataset
 from tests.comparison import assert_rows, rows_of
@@ -38,7 +39,7 @@ def test_proposed_fields_parse_an_unseen_line_of_the_new_format(spark):
     seen = [f"2024/05/0{n}T10:00:00 probe[{n}] pressure={n},5 valve {valve}" for n, valve in enumerate(VALVES, 1)]
     (template,) = learn_templates(upload(spark, seen)).collect()
     unseen = upload(spark, ["2024/06/30T23:59:59  probe[0042] pressure=-1,25\tvalve spare"])
-    parsed = parse_lines(unseen, as_fields(template.fields))
+    parsed = parse_lines(unseen, fields_from_json(template.fields))
     assert parsed.columns == ["event_timestamp", "probe", "pressure", "valve"]
     assert_rows(parsed, [(utc(2024, 6, 30, 23, 59, 59), 42, -1.25, "spare")])
 

@@ -78,7 +78,8 @@ def test_every_upload_gets_its_own_outcome(spark, fleet):
     for upload in brute_force.read_uploads(fleet):
         text = brute_force.log_bytes(upload)
         sizes = len(upload.content), None if text is None else len(text.splitlines())
-        expected.append((upload.upload_id, upload.file_name, brute_force.status(upload), upload.uploaded_at.date(), *sizes))
+        outcome = brute_force.status(upload), upload.uploaded_at.date()
+        expected.append((upload.upload_id, upload.file_name, *outcome, *sizes))
     assert_rows(file_outcomes(spark, fleet), expected)
 
 
