@@ -90,7 +90,6 @@ def weibull_fits(log: DataFrame, equipment: DataFrame, until: datetime, min_ende
             F.count_if("ended").alias("n_failed"),
             F.count_if(~F.col("ended")).alias("n_open"),
             F.max("log_hours").alias("longest"),
-            F.mean(ended_length).alias("ended_mean"),
             F.try_divide(F.lit(math.pi / math.sqrt(6)), F.stddev(ended_length)).alias("shape"),
             (F.min(ended_length) < F.max(ended_length)).alias("varies"),
         )
@@ -113,7 +112,7 @@ def _newton_step(spells: DataFrame, fits: DataFrame) -> DataFrame:
     is the weighted mean of the log lengths less their plain mean over the ended spells. That product
     rises with k, so every evaluation also narrows a bracket, which is halved if a step would leave it.
     """
-    state = ["n_failed", "n_open", "longest", "ended_mean", "shape", "too_low", "too_high"]
+    state = ["n_failed", "n_open", "longest", "shape", "too_low", "too_high"]
     shape = F.col("shape")
     # Lengths are taken relative to the longest, so that no weight overflows.
     relative = F.col("log_hours") - F.col("longest")
@@ -123,12 +122,13 @@ def _newton_step(spells: DataFrame, fits: DataFrame) -> DataFrame:
         .groupBy("group_name")
         .agg(
             *(F.first(name).alias(name) for name in state),
+            F.mean(F.when(F.col("ended"), relative)).alias("ended_mean"),
             F.sum(weight).alias("weight"),
             (F.sum(weight * relative) / F.sum(weight)).alias("mean"),
             (F.sum(weight * relative * relative) / F.sum(weight)).alias("mean_square"),
         )
     )
-    excess = F.col("mean") + F.col("longest") - F.col("ended_mean")
+    excess = F.col("mean") - F.col("ended_mean")
     variance = F.greatest(F.col("mean_square") - F.col("mean") ** 2, F.lit(0.0))
     newton = shape - (excess - 1 / shape) / (variance + 1 / shape**2)
     bracketed = sums.withColumns(

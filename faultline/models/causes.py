@@ -6,7 +6,6 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +15,12 @@ from faultline.functions.clock import instant
 from faultline.schemas import FAILURE, MEASURES
 from faultline.workspace import materialize
 
-_EXAMPLES_PER_TASK = 250_000
+_EXAMPLES_PER_TASK = 50_000
 _FOREST = {"numTrees": 15, "maxDepth": 6, "minInstancesPerNode": 3, "featureSubsetStrategy": "all"}
 
+# The forest chooses among this many of the commonest causes, so free text in the labels cannot swamp it.
+_MAX_CAUSES = 100
+
 # Stands in for a missing measure. It is far from real values, so trees can split those failures off.
 _MISSING = -1e9
 
@@ -43,15 +45,17 @@ def classify_causes(log: DataFrame, labels: DataFrame, cutoff: datetime, seed: i
     is_training = F.col("event_timestamp") < instant(cutoff)
     examples, later = failures.where(is_training).dropna(subset="labelled_cause"), failures.where(~is_training)
 
-    n_examples = examples.count()
+    commonest = examples.groupBy("labelled_cause").count().orderBy(F.desc("count"), "labelled_cause")
+    n_examples = dict(commonest.take(_MAX_CAUSES))
     cause, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if n_examples:
+        known = F.lit(list(n_examples))
+        label = F.array_position(known, F.col("labelled_cause")) - 1
+        examples = examples.where(label >= 0).withColumn("label", label)
         # The forest samples by position. A fixed layout makes it depend on the examples and nothing else.
-        n_tasks = math.ceil(n_examples / _EXAMPLES_PER_TASK)
+        n_tasks = math.ceil(sum(n_examples.values()) / _EXAMPLES_PER_TASK)
         examples = examples.repartition(n_tasks, *FAILURE).sortWithinPartitions(*FAILURE)
-        indexer = StringIndexer(inputCol="labelled_cause", outputCol="label").fit(examples)
-        forest = RandomForestClassifier(seed=seed, **_FOREST)
-        later = forest.fit(indexer.transform(examples)).transform(later)
-        cause = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
+        later = RandomForestClassifier(seed=seed, **_FOREST).fit(examples).transform(later)
+        cause = F.get(known, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return later.select(*FAILURE, "labelled_cause", cause.alias("predicted_cause"), confidence.alias("confidence"))

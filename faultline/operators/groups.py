@@ -105,10 +105,9 @@ def by_key_size(
     and has at least as many rows of every key.
     """
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    large_keys = sizes.where(F.col("count") > limit.of(rows.sparkSession)).select(*keys)
+    large_keys = materialize(sizes.where(F.col("count") > limit.of(rows.sparkSession)).select(*keys))
     if large_keys.isEmpty():
         return small(rows)
-    large_keys = materialize(large_keys)
     few, many = (join_lookup(rows, large_keys, keys, how) for how in ("left_anti", "left_semi"))
     return small(few).unionByName(large(many))
 

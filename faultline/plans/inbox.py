@@ -34,7 +34,8 @@ def ingest_inbox(
 
     A run first writes down the uploads that it claims. Appending their rows is the point of no return.
     A run that stops before it has changed nothing, and the next one claims afresh. A run that stops
-    after it is completed by the next one from the claim, so no upload is ever loaded twice.
+    after it is completed by the next one from the claim, so no upload is ever loaded twice. Only one
+    run may work on an inbox at a time.
     """
     lookups = read_lookups(spark, sensor_map, equipment)
     store = Archive(spark, archive)
@@ -49,8 +50,11 @@ def ingest_inbox(
     if table.manifest().has(previous) and not outcomes.manifest().has(previous):
         complete(previous)
 
+    waiting = list_uploads(spark, inbox)
+    if table.exists() and waiting.isEmpty():
+        return table
     load = Load(previous.source, previous.number + 1)
-    claim.replace(with_outcomes(list_uploads(spark, inbox)), load=load)
+    claim.replace(with_outcomes(waiting), load=load)
     readable = claim.read().where(F.col("status") == PROCESSED)
     table.append(lookups.equipment_log(processed_lines(readable), keep=["upload_id"]), load)
     complete(load)

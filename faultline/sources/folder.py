@@ -31,6 +31,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -65,7 +68,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/faultline-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -81,6 +81,10 @@ class Archive:
         self.spark = spark
         self.uri = Folder(spark, folder).uri
 
+    def side(self, status: str) -> str:
+        """The folder of the uploads with this outcome."""
+        return f"{self.uri}/{status}"
+
     def check_accepts(self, inbox: str) -> None:
         """Refuse an inbox whose files cannot be moved here, or that would list the archive itself."""
         inbox_uri = Folder(self.spark, inbox).uri
@@ -104,7 +108,7 @@ class Archive:
 
         Of the ``n_versions`` uploads with one path, the latest ``is_current``.
         """
-        listed = list_uploads(self.spark, f"{self.uri}/{status}").withColumns(
+        listed = list_uploads(self.spark, self.side(status)).withColumns(
             {"status": F.lit(status), "run_date": utc_day("uploaded_at")}
         )
         version = F.struct("uploaded_at", "upload_id", "path")

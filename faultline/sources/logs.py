@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from faultline.schemas import UPLOAD
 from faultline.sources.folder import Folder, literal_path
@@ -28,20 +27,23 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 def watch_log_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream of the numbered lines of the plain and gzip files that appear in ``folder``.
 
-    A broken file gives no lines and does not stop the stream. Spark takes each path once and holds a
-    file in one row, so this suits uploads of moderate size with unique or stamped names. For an inbox
-    in which names repeat, use ``faultline.plans.inbox.ingest_inbox``.
+    A broken file gives no lines and does not stop the stream. Spark holds a file in one row, takes each
+    path only once and skips hidden names. To stream an inbox in which names repeat, move its uploads on
+    with ``archive_inbox`` and watch the archive's ``processed`` folder, where each has a name of its own.
     """
-    files = _watcher(spark, _BINARY_FILE_SCHEMA, max_files).format("binaryFile").load(literal_path(folder))
+    files = _watch(spark, folder, "binaryFile", _BINARY_FILE_SCHEMA, max_files)
     uploads = with_upload_identity(files, Folder(spark, folder).uri, F.col("modificationTime"), F.col("length"))
     return numbered_lines(uploads.select(*UPLOAD, "content"), keep=UPLOAD)
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
     """A stream of the rows that a collector delivers to ``folder`` as Parquet: lines, uploads or notices."""
-    return _watcher(spark, schema, max_files).parquet(literal_path(folder))
+    return _watch(spark, folder, "parquet", schema, max_files)
 
 
-def _watcher(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, max_files: int | None) -> DataFrame:
+    """The folder is created if need be, so a stream can start before the first delivery."""
+    Folder(spark, folder).create()
+    batch_limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **batch_limit)
+    return reader.load(literal_path(folder), file_format, schema)

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from faultline.plans.inbox import archive_inbox
 from faultline.plans.lookups import LookupHistory
 from faultline.plans.quarantine import Quarantine
 from faultline.schemas import EXPORTS_SCHEMA, NOTICES_SCHEMA, UPLOADS_SCHEMA
@@ -57,6 +58,15 @@ def test_a_running_stream_picks_up_new_files_and_changed_lookups(spark, tmp_path
     assert_rows(log.read().select("file_name", "equipment_id"), [("site/a [1] 50%.log", 1), ("b.log.gz", 2)])
 
 
+def test_a_stream_over_the_archive_sees_a_hidden_name_each_time_it_is_uploaded(spark, tmp_path, log, checkpoint):
+    for sensors in ([7], [8, 9]):
+        put(tmp_path / "inbox/_dump.log", "\n".join(map(log_line, sensors)))
+        archive = archive_inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+        lines = watch_log_files(spark, archive.side("processed"))
+        catch_up(ingest.ingest_stream(lines, lambda: lookups(spark), log, checkpoint))
+    assert_rows(log.read().select("file_name", "sensor_id"), [("_dump.log", sensor) for sensor in (7, 8, 9)])
+
+
 def test_replays_and_restarts_add_nothing_and_batch_loads_stay_visible(spark, tmp_path, arrive, log, checkpoint):
     quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
 
