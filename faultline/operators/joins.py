@@ -2,7 +2,7 @@
 
 Three situations need different care: a lookup that may or may not fit in memory (``join_lookup``),
 two large sides with a hot key (``skew_join``), and keys with many rows on both sides, whose output
-dwarfs their input (``pair_join``).
+dwarfs their input (``pair_join``). ``how`` is one of inner, left, left_semi and left_anti.
 """
 
 from __future__ import annotations
@@ -13,28 +13,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline import limits
-from faultline.operators.sizing import fits_broadcast, spread
+from faultline.operators.sizing import fits_broadcast, spread, task_count
 from faultline.workspace import materialize
 
+# Hot keys are looked for in a sample in which the smallest of them has about this many rows.
+_SAMPLED_ROWS_PER_LANE = 100
+
+# This bounds the list of salted keys. Any other key has under 0.1 percent of the rows.
+_MAX_SALTED_KEYS = 1000
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a lookup to a much larger table, without shuffling the latter if that can be done safely.
 
     The lookup is measured first. It is broadcast if it is within ``limits.BROADCAST_BYTES``, and
-    goes through ``skew_join`` otherwise.
+    goes through ``salted_join`` otherwise.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return skew_join(facts, lookup.hint("merge"), on, how)
+    return salted_join(facts, lookup, on, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that deals the facts of each hot key, null included, out to lanes.
+
+    The key's lookup rows are copied to each of its lanes. This goes by the number of rows, whereas
+    adaptive execution goes by compressed bytes and so underrates a flood of near-identical lines. The
+    sample only chooses the lanes; all rows are joined.
+    """
+    spark = facts.sparkSession
+    lane_rows = max(limits.GROUP_ROWS.of(spark), 1)
+    fraction = min(_SAMPLED_ROWS_PER_LANE / lane_rows, 1.0)
+    n_lanes = F.least(F.ceil(F.col("count") / fraction / lane_rows), F.lit(task_count(spark)))
+    hottest = materialize(
+        facts.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*on).alias("_hot_key"))
+        .count()
+        .where(n_lanes > 1)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_SALTED_KEYS)
+        .select("_hot_key", n_lanes.alias("_n_lanes"))
+    )
+
+    def with_lane_count(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_hot_key", F.xxhash64(*on))
+        return hashed.join(F.broadcast(hottest), "_hot_key", "left").drop("_hot_key")
+
+    # The partition number tells identical rows apart, and unlike a random salt it is the same in a retry.
+    dealt = _dealt(with_lane_count(facts), "_n_lanes", salt=F.spark_partition_id())
+    copied = _copied(with_lane_count(lookup), "_n_lanes")
+    return dealt.join(copied.hint("merge"), [*on, "_lane"], how).drop("_lane")
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A join in which the rows of a hot key, null included, are split over many tasks.
+    """A join in which adaptive execution can split the rows of a hot key, null included, over many tasks.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle and nothing downstream relies on the join's partitioning. An aggregation on the same key
-    just before or after the join silently turns that off. Joining on the key's hash as well gives
-    the join a partitioning of its own, so both conditions always hold.
+    It splits an oversized join partition only if both sides come straight from a shuffle and nothing
+    downstream relies on the join's partitioning. An aggregation on the same key just before or after
+    the join silently turns that off. Joining on the key's hash as well gives the join a partitioning
+    of its own, so both conditions always hold. No side is read in advance.
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (left, right))
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
@@ -52,22 +89,24 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join of distinct rows for keys that can be crowded on both sides.
 
-    Such keys are small on the way in, so adaptive execution does not notice them. Here the matches
-    of each key are counted first. A key with more than ``limits.PAIRS_PER_TASK`` is salted: its left
-    rows are dealt out to lanes, and its right rows copied to each lane. Both sides are read twice.
+    Such keys are small on the way in, so adaptive execution does not notice them. Here the matches of
+    each key are counted first, and a key with more than ``limits.PAIRS_PER_TASK`` is divided into lanes
+    as in ``salted_join``. Both sides are read twice.
     """
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     n_lanes = F.least(n_left, F.ceil(n_left / limits.PAIRS_PER_TASK.of(left.sparkSession) * n_right))
-    crowded = materialize(sides.groupBy(*on).agg(n_lanes.alias("_n_lanes")).where(F.col("_n_lanes") > 1))
+    crowded = materialize(sides.groupBy(*on).agg(n_lanes.alias("_n_pair_lanes")).where(F.col("_n_pair_lanes") > 1))
     if crowded.isEmpty():
         return skew_join(left, right, on)
+    dealt = _dealt(join_lookup(left, crowded, on, "left"), "_n_pair_lanes", salt=F.xxhash64(*left.columns))
+    copied = _copied(join_lookup(right, crowded, on, "left"), "_n_pair_lanes")
+    return spread(dealt, *on, "_lane").join(spread(copied, *on, "_lane"), [*on, "_lane"]).drop("_lane")
+
+
+def _dealt(rows: DataFrame, n_lanes: str, salt: Column) -> DataFrame:
+    return rows.withColumn("_lane", F.pmod(salt, F.coalesce(n_lanes, F.lit(1)))).drop(n_lanes)
 
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        salted = join_lookup(rows, crowded, on, "left").withColumn("_lane", lane).drop("_n_lanes")
-        return spread(salted, *on, "_lane")
 
-    lanes = F.coalesce("_n_lanes", F.lit(1))
-    dealt = in_lanes(left, F.pmod(F.xxhash64(*left.columns), lanes))
-    copied = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*on, "_lane"]).drop("_lane")
+def _copied(rows: DataFrame, n_lanes: str) -> DataFrame:
+    return rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.coalesce(n_lanes, F.lit(1)) - 1))).drop(n_lanes)

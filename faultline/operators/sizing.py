@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -23,11 +23,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured_bytes(rows) <= limits.BROADCAST_BYTES.of(rows.sparkSession)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks in a stage that is to use the whole cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work. Adaptive execution would pack them into few tasks."""
-    spark = rows.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def _value_bytes(field: StructField) -> Column:

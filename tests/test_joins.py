@@ -34,6 +34,16 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_gives_the_same_rows_bey
             assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_identical_rows_of_a_hot_key_are_salted_when_the_lookup_is_too_large_to_broadcast(spark, hot_key):
+    facts, lookup = with_hot_key(spark, hot_key).drop("value"), spark.range(500).toDF("key").withColumn("n", F.lit(1))
+    tight = {limits.BROADCAST_BYTES.key: "0", limits.GROUP_ROWS.key: "1000", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, tight | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(facts, lookup, ["key"], "left")
+        assert_rows(joined, rows_of(facts.join(lookup, "key", "left")))
+        assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 5000
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
     rows = with_hot_key(spark, 7)
 
