@@ -12,12 +12,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.catalogue import all_queries
 from faultline.functions.fields import STANDARD_FIELDS, TOLERANT_FIELDS, Field, fields_from_json
+from faultline.operators.enrich import Lookups
 from faultline.plans import maintenance, views
 from faultline.plans.inbox import ingest_inbox, rebuild_from_archive
 from faultline.plans.ingest import ingest_batch
 from faultline.plans.quarantine import Quarantine
+from faultline.registry import all_queries
 from faultline.session import build_session, local_session
 from faultline.sources.day_table import DayTable
 from faultline.sources.inbox import Archive
@@ -32,22 +33,16 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append log files to the equipment log."""
-    ingest_batch(
-        spark,
-        options.logs,
-        options.sensor_map,
-        options.equipment,
-        options.table,
-        fields=options.fields,
-        further_attributes=options.further_attributes,
-    )
+    paths = options.logs, options.sensor_map, options.equipment, options.table
+    ingest_batch(spark, *paths, fields=options.fields, further_attributes=options.further_attributes)
 
 
 def inbox(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each upload in an inbox once, and move it to the archive as processed or failed."""
+    paths = options.folder, options.sensor_map, options.equipment, options.table, options.archive
     while True:
         with temporary_scratch(spark):
-            ingest_inbox(spark, options.folder, options.sensor_map, options.equipment, options.table, options.archive)
+            ingest_inbox(spark, *paths, fields=options.fields, further_attributes=options.further_attributes)
         if options.every is None:
             return
         time.sleep(options.every)
@@ -57,7 +52,7 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that appear in a folder as a stream, and leave them where they are."""
     writer = ingest_stream(
         watch_log_files(spark, options.folder, options.max_files),
-        lambda: read_lookups(spark, options.sensor_map, options.equipment),
+        lambda: _lookups(spark, options),
         DayTable(spark, options.table),
         options.checkpoint,
         Quarantine(spark, options.quarantine) if options.quarantine else None,
@@ -70,15 +65,17 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the quarantined lines that the lookups now have a machine for."""
-    lookups = read_lookups(spark, options.sensor_map, options.equipment)
+    lookups = _lookups(spark, options)
     Quarantine(spark, options.quarantine).backfill(lookups, DayTable(spark, options.table))
 
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace the equipment log by the rows of the archived uploads."""
-    lookups = read_lookups(spark, options.sensor_map, options.equipment)
+    lookups = _lookups(spark, options)
     archive, table = Archive(spark, options.archive), DayTable(spark, options.table)
-    return rebuild_from_archive(archive, lookups, table, options.include_replaced)
+    return rebuild_from_archive(
+        archive, lookups, table, fields=options.fields, include_replaced=options.include_replaced
+    )
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -99,7 +96,7 @@ def read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run SQL over the views cleaned_logs, equipment_sensors and equipment."""
-    lookups = read_lookups(spark, options.sensor_map, options.equipment, further_attributes=True)
+    lookups = _lookups(spark, options)
     return views.run_sql(read_log_lines(spark, options.logs), lookups, options.statement)
 
 
@@ -108,6 +105,10 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.data_dir)
 
 
+def _lookups(spark: SparkSession, options: argparse.Namespace) -> Lookups:
+    return read_lookups(spark, options.sensor_map, options.equipment, options.further_attributes)
+
+
 def log_format(name_or_file: str) -> Sequence[Field]:
     known = {"standard": STANDARD_FIELDS, "tolerant": TOLERANT_FIELDS}
     return known.get(name_or_file) or fields_from_json(Path(name_or_file).read_text(encoding="utf-8"))
@@ -119,9 +120,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser.set_defaults(save_to=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    lookups, table, logs, arrivals, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lookups, fields, table, logs, arrivals, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     lookups.add_argument("--sensor-map", required=True, help="';'-separated CSV with equipment_id and sensor_id")
     lookups.add_argument("--equipment", required=True, help="JSON array of machines")
+    lookups.add_argument("--further-attributes", action="store_true", help="keep every attribute of the machines")
+    fields.add_argument("--fields", type=log_format, default="standard", help="standard, tolerant or a JSON file")
     table.add_argument("--table", required=True, help="folder of the equipment log")
     logs.add_argument("logs", nargs="+", help="log files, folders or glob patterns")
     arrivals.add_argument("folder", help="where uploads arrive")
@@ -134,11 +137,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    own = add(ingest, logs, lookups, table)
-    own.add_argument("--fields", type=log_format, default="standard", help="standard, tolerant or a JSON file")
-    own.add_argument("--further-attributes", action="store_true", help="carry every machine attribute into the table")
+    add(ingest, logs, lookups, fields, table)
 
-    add(inbox, arrivals, lookups, table).add_argument("--archive", required=True, help="where uploads are kept")
+    add(inbox, arrivals, lookups, fields, table).add_argument("--archive", required=True, help="where uploads are kept")
 
     own = add(watch, arrivals, lookups, table)
     own.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
@@ -147,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(backfill, lookups, table).add_argument("quarantine", help="table of dropped lines")
 
-    own = add(rebuild, lookups, table, result)
+    own = add(rebuild, lookups, fields, table, result)
     own.add_argument("archive")
     own.add_argument("--include-replaced", action="store_true", help="also load uploads replaced on the same day")
 

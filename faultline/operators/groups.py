@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline import limits
+from faultline.functions.clock import WEEK, period_index
 from faultline.operators.joins import join_lookup, pair_join, with_group_totals
 from faultline.operators.percentiles import bracketed_percentiles, percentile_of_sorted
-from faultline.operators.windows import OrderedWindow, sliced_timeline
+from faultline.operators.windows import OrderedWindow, SlicedWindow
 from faultline.workspace import materialize
 
 
@@ -43,8 +44,15 @@ class Groups(ABC):
         """One row per group with the ``aggregates`` and an exact percentile for each of ``shares``."""
 
     @abstractmethod
+    def window(self, keys: Sequence[str], order: Sequence[str], slice_by: Column) -> OrderedWindow:
+        """Each group's rows in ``order``. ``slice_by`` says where a large group may be cut (see ``SlicedWindow``)."""
+
     def timeline(self, keys: Sequence[str], time: str = "event_timestamp", ties: Sequence[str] = ()) -> OrderedWindow:
-        """Each group's rows in time order."""
+        """Each group's rows in time order, cut into weeks if need be.
+
+        Log times are whole seconds, so a week holds at most 604,800 instants however much a sensor chatters.
+        """
+        return self.window(keys, [time, *ties], period_index(time, WEEK))
 
 
 class WholeGroups(Groups):
@@ -65,8 +73,8 @@ class WholeGroups(Groups):
         wanted = {name: percentile_of_sorted(F.col("_sorted"), share) for name, share in shares.items()}
         return groups.withColumns(wanted).drop("_sorted")
 
-    def timeline(self, keys, time="event_timestamp", ties=()):
-        return OrderedWindow(keys, [time, *ties])
+    def window(self, keys, order, slice_by):
+        return OrderedWindow(keys, order)
 
 
 class SplitGroups(Groups):
@@ -87,8 +95,8 @@ class SplitGroups(Groups):
     def percentiles(self, rows, keys, value, shares, **aggregates):
         return bracketed_percentiles(materialize(rows), keys, value, shares, **aggregates)
 
-    def timeline(self, keys, time="event_timestamp", ties=()):
-        return sliced_timeline(keys, time, ties)
+    def window(self, keys, order, slice_by):
+        return SlicedWindow(keys, order, slice_by)
 
 
 def by_key_size(

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import WEEK, period_index
 from faultline.workspace import materialize
 
 # Says from the values of two consecutive rows whether the second belongs to the run of the first.
@@ -126,13 +125,5 @@ class SlicedWindow(OrderedWindow):
         return local.join(offsets, self._within.keys).withColumn(counter, F.col(counter) + F.col("_offset"))
 
 
-def sliced_timeline(keys: Sequence[str], time: str = "event_timestamp", ties: Sequence[str] = ()) -> SlicedWindow:
-    """Each key's rows in time order, a week at a time.
-
-    Log times are whole seconds, so a week holds at most 604,800 instants however much a sensor chatters.
-    """
-    return SlicedWindow(keys, [time, *ties], period_index(time, WEEK))
-
-
 def _sides(before: str | None, after: str | None) -> list[tuple[str, str]]:
     return [(name, side) for name, side in ((before, "lag"), (after, "lead")) if name]

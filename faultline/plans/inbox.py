@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import utc_day
-from faultline.functions.fields import SENSOR, TIMESTAMP
+from faultline.functions.fields import STANDARD_FIELDS, Field
 from faultline.operators.enrich import Lookups
 from faultline.operators.joins import join_lookup
 from faultline.operators.merge import count_side_by_side
@@ -28,7 +29,15 @@ def outcome_table(archive: Archive) -> Table:
 
 
 def ingest_inbox(
-    spark: SparkSession, inbox: str, sensor_map: str, equipment: str, output: str, archive: str
+    spark: SparkSession,
+    inbox: str,
+    sensor_map: str,
+    equipment: str,
+    output: str,
+    archive: str,
+    *,
+    fields: Sequence[Field] = STANDARD_FIELDS,
+    further_attributes: bool = False,
 ) -> DayTable:
     """Load the readable uploads in ``inbox``, and move all of them to ``archive`` under their outcome.
 
@@ -37,7 +46,7 @@ def ingest_inbox(
     after it is completed by the next one from the claim, so no upload is ever loaded twice. Only one
     run may work on an inbox at a time.
     """
-    lookups = read_lookups(spark, sensor_map, equipment)
+    lookups = read_lookups(spark, sensor_map, equipment, further_attributes)
     store = Archive(spark, archive)
     store.check_accepts(inbox)
     table, outcomes, claim = DayTable(spark, output), outcome_table(store), Table(spark, f"{store.uri}/claim")
@@ -56,7 +65,7 @@ def ingest_inbox(
     load = Load(previous.source, previous.number + 1)
     claim.replace(with_outcomes(waiting), load=load)
     readable = claim.read().where(F.col("status") == PROCESSED)
-    table.append(lookups.equipment_log(processed_lines(readable), keep=["upload_id"]), load)
+    table.append(lookups.equipment_log(processed_lines(readable), fields, keep=["upload_id"]), load)
     complete(load)
     return table
 
@@ -78,7 +87,12 @@ def record_outcomes(uploads: DataFrame, outcomes: Table) -> None:
 
 
 def rebuild_from_archive(
-    archive: Archive, lookups: Lookups, table: DayTable, include_replaced: bool = False
+    archive: Archive,
+    lookups: Lookups,
+    table: DayTable,
+    *,
+    fields: Sequence[Field] = STANDARD_FIELDS,
+    include_replaced: bool = False,
 ) -> DataFrame:
     """Replace ``table`` by the rows of the processed uploads, and count per day what it got and what not.
 
@@ -87,7 +101,7 @@ def rebuild_from_archive(
     """
     uploads = materialize(archive.uploads(PROCESSED))
     wanted = F.col("is_current") | F.lit(include_replaced)
-    table.replace(lookups.equipment_log(processed_lines(uploads.where(wanted))))
-    lost = lookups.equipment_log(processed_lines(uploads.where(~wanted)), [TIMESTAMP, SENSOR])
+    table.replace(lookups.equipment_log(processed_lines(uploads.where(wanted)), fields, keep=["upload_id"]))
+    lost = lookups.equipment_log(processed_lines(uploads.where(~wanted)), fields)
     lost_days = lost.select(utc_day("event_timestamp").alias("event_date"))
     return count_side_by_side(["event_date"], n_rebuilt=table.read(), n_lost=lost_days)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +57,23 @@ def attributes_as_columns(machines: DataFrame) -> DataFrame:
     found = machines.select(F.explode(F.map_keys("attributes"))).distinct().take(MAX_ATTRIBUTES + 1)
     if len(found) > MAX_ATTRIBUTES:
         raise ValueError(f"The equipment exports have more than {MAX_ATTRIBUTES} different attributes")
-    names = sorted(row[0] for row in found)
-    return machines.select(*MACHINE, *(F.col("attributes")[name].alias(attribute_column(name)) for name in names))
+    columns = column_names(sorted(row[0] for row in found))
+    return machines.select(*MACHINE, *(F.col("attributes")[key].alias(name) for key, name in columns.items()))
 
 
-def attribute_column(attribute: str) -> str:
-    """The attribute's own name if that is a free lower-case identifier, and a stable substitute otherwise.
+def column_names(attributes: Sequence[str]) -> dict[str, str]:
+    """A column name for each attribute.
 
-    Attribute names are case-sensitive and arbitrary, while column names are neither.
+    Attribute names are arbitrary and case-sensitive, while column names are neither. An attribute keeps
+    its name unless that is no identifier or would clash; then it gets a substitute that is always the same.
     """
-    if re.fullmatch(r"[a-z][a-z0-9_]*", attribute) and attribute not in _RESERVED_COLUMNS:
-        return attribute
-    return f"{re.sub(r'[^a-z0-9]+', '_', attribute.lower())}_{zlib.crc32(attribute.encode()):08x}"
+    n_spellings = Counter(attribute.lower() for attribute in attributes)
+
+    def column_name(attribute: str) -> str:
+        folded = attribute.lower()
+        clashes = folded in _RESERVED_COLUMNS or (n_spellings[folded] > 1 and attribute != folded)
+        if re.fullmatch(r"[A-Za-z]\w*", attribute, re.ASCII) and not clashes:
+            return attribute
+        return f"{re.sub('[^a-z0-9]+', '_', folded)}_{zlib.crc32(attribute.encode()):08x}"
+
+    return {attribute: column_name(attribute) for attribute in attributes}

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from faultline.functions.fields import SENSOR, TIMESTAMP
 from faultline.operators.enrich import UNKNOWN_EQUIPMENT, UNMAPPED_SENSOR, Lookups
 from faultline.operators.joins import join_lookup, pair_join
+from faultline.operators.merge import count_side_by_side
 from faultline.operators.parse import dated_readings, parse_lines
-from faultline.schemas import UPLOAD
+from faultline.schemas import MACHINE, UPLOAD
 from faultline.workspace import materialize
 
 
@@ -109,3 +110,34 @@ def suggest_sensor_owners(lines: DataFrame, sensor_map: DataFrame) -> DataFrame:
     )
     sensors = orphans.groupBy("sensor_id").agg(F.count("*").alias("n_moments"))
     return sensors.join(best, "sensor_id", "left").fillna(0, ["n_shared", "n_candidates"])
+
+
+def lookup_change_impact(lines: DataFrame, before: Lookups, after: Lookups) -> DataFrame:
+    """What replacing the lookups would do to the rows of ``lines``, for each sensor that it affects.
+
+    The ``effect`` is the first that applies: the sensor's lines are 'gained' or 'lost' altogether, are
+    'moved' to other machines, or 'relabelled' with another code or group or number of copies.
+    """
+    entries = count_side_by_side([*MACHINE, "sensor_id"], n_before=before.catalog(), n_after=after.catalog())
+    totals = [F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after")]
+    sensors = (
+        entries.groupBy("sensor_id", "equipment_id")
+        .agg(*totals, F.some(F.col("n_before") != F.col("n_after")).alias("differs"))
+        .groupBy("sensor_id")
+        .agg(*totals, F.some("differs").alias("differs"), F.some(F.least("n_before", "n_after") == 0).alias("moved"))
+        .where("differs")
+    )
+    effect = (
+        F.when(F.col("n_before") == 0, "gained")
+        .when(F.col("n_after") == 0, "lost")
+        .when(F.col("moved"), "moved")
+        .otherwise("relabelled")
+    )
+    n_lines = parse_lines(lines, [SENSOR]).groupBy("sensor_id").agg(F.count("*").alias("n_lines"))
+    return n_lines.join(sensors, "sensor_id").select(
+        "sensor_id",
+        effect.alias("effect"),
+        "n_lines",
+        (F.col("n_lines") * F.col("n_before")).alias("n_rows_before"),
+        (F.col("n_lines") * F.col("n_after")).alias("n_rows_after"),
+    )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.quality import lookups, parsing, uploads
+from faultline.plans.lookups import merged_lookups
+from faultline.quality import lookups, parsing, repairs, uploads
 from faultline.sources.dataset import Dataset
+from faultline.sources.exports import LookupExports
 
 
 def parse_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +61,21 @@ def suggest_sensor_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely machine of each unmapped sensor."""
     data = Dataset(spark, data_dir)
     return lookups.suggest_sensor_owners(data.log_lines, data.sensor_map)
+
+
+def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose rows would change if the lookup exports were applied."""
+    data = Dataset(spark, data_dir)
+    merged = merged_lookups(data.lookups, LookupExports(data.exports))
+    return lookups.lookup_change_impact(data.log_lines, data.lookups, merged)
+
+
+def recover_lost_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely time of each loaded line that has none, from its neighbours in the upload."""
+    data = Dataset(spark, data_dir)
+    return repairs.recovered_timestamps(data.log_lines, data.lookups)
+
+
+def undelivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings in failed uploads that never arrived in a readable one, and so are safe to resubmit."""
+    return repairs.undelivered_readings(Dataset(spark, data_dir).uploads)

@@ -42,6 +42,7 @@ class Manifest:
     """One version of a table."""
 
     version: int = 0
+    layout: str | None = None
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
@@ -67,6 +68,7 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.file_format = file_format
+        self._layout = f"{file_format}, partitioned by {partition_by or 'nothing'}"
         self._manifests = Folder(spark, f"{self.path}/_manifests")
         self._latest = Manifest()
 
@@ -79,6 +81,8 @@ class Table:
             version += 1
         if version > self._latest.version:
             self._latest = Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+        if self._latest.layout not in (None, self._layout):
+            raise ValueError(f"The table at {self.path} is {self._latest.layout}, not {self._layout}")
         return self._latest
 
     def exists(self) -> bool:
@@ -175,6 +179,7 @@ class Table:
                 raise ConcurrentRewriteError(f"Another job has rewritten the same partitions of {self.path}")
             following = Manifest(
                 version=current.version + 1,
+                layout=self._layout,
                 schema=_widened(current.schema, schema),
                 folders=[*(folder for folder in current.folders if folder not in replaced), *added],
                 loads=current.loads | dict([load] if load else []),

@@ -13,14 +13,14 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
-def spec_names(*more_roots: Path) -> dict[str, Path]:
+def spec_files(*more_roots: Path) -> dict[str, Path]:
     """The file of each statement in this package and in the packages under ``more_roots``."""
     return {path.stem: path for root in (Path(__file__).parent, *more_roots) for path in root.glob("*/sql/*.sql")}
 
 
 def sql_spec(name: str, *more_roots: Path) -> str:
     """The statement ``name``, complete with those that it uses."""
-    files = spec_names(*more_roots)
+    files = spec_files(*more_roots)
     tables: dict[str, str] = {}
 
     def include(table: str) -> None:

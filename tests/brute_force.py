@@ -8,11 +8,8 @@ import zlib
 from collections import namedtuple
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
-
 from faultline.specs import sql_spec
-from tests.comparison import rows_of, run_sql
+from tests.comparison import arrow_table, rows_of, run_sql
 
 Upload = namedtuple("Upload", "upload_id bucket_name file_name uploaded_at content")
 
@@ -58,10 +55,26 @@ def readable_start(packed: bytes) -> bytes:
     return b"".join(parts)
 
 
+def salvaged_lines(uploads: list[Upload]) -> list[tuple]:
+    salvaged = []
+    for upload in uploads:
+        if status(upload) == "failed":
+            damage, text = "not_gzip", upload.content
+            if text.startswith(b"\x1f\x8b"):
+                damage, text = "broken_gzip", readable_start(text)
+            lines = split_lines(text, keep_unfinished=False)
+            salvaged += [(upload.upload_id, line_no, damage, line) for line_no, line in enumerate(lines, 1)]
+    return salvaged
+
+
+def run_on_lines(data_dir: str | Path, statement: str, lines: list[tuple]) -> list[tuple]:
+    """Run SQL with the lines of uploads in place of ``log_lines``. The upload id stands in ``file_name``."""
+    rows = [(upload_id, None, line_no, line) for upload_id, line_no, *_, line in lines]
+    log_lines = arrow_table("file_name bigint, uploaded_at timestamp, line_no bigint, line string", rows)
+    return rows_of(run_sql(data_dir, statement, log_lines=log_lines))
+
+
 def equipment_log(data_dir: str | Path, uploads: list[Upload]) -> list[tuple]:
     """The upload id, the equipment log columns and the day of each row that the uploads give."""
-    columns = ("upload_id", "line_no", "line")
-    lines = pa.Table.from_pylist([dict(zip(columns, line)) for line in [(0, 0, ""), *numbered_lines(uploads)]])
-    log_lines = duckdb.from_arrow(lines).select("upload_id AS file_name, now() AS uploaded_at, line_no, line")
     statement = f"SELECT * EXCLUDE (uploaded_at, line_no), event_timestamp::DATE FROM ({sql_spec('enrich_readings')})"
-    return rows_of(run_sql(data_dir, statement, log_lines=log_lines.to_arrow_table()))
+    return run_on_lines(data_dir, statement, numbered_lines(uploads))

@@ -125,7 +125,8 @@ def test_a_file_overwritten_after_it_was_listed_is_neither_read_nor_moved_as_the
     site.upload("plain.log", reading(5), hour=1)
     with pytest.raises(Exception, match="changed after it was listed"):
         processed_lines(listed.where("file_name = 'plain.log'")).count()
-    assert site.archive.store(listed) == len(UPLOADS) - 1
+    for _ in ("first attempt", "retry"):
+        assert site.archive.store(listed) == len(UPLOADS) - 1
     assert files_in(site.inbox) == {"plain.log": reading(5)}
 
 

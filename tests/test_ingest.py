@@ -75,10 +75,11 @@ def test_exported_attributes_widen_the_table_without_rewriting_it(spark, tmp_pat
     table = DayTable(spark, str(tmp_path))
     table.append(log_rows(spark, [(1, 7, utc(2024, 1, 2), 1.0, 1.0)]))
     before = files_in(tmp_path)
-    machine = {"equipment_id": 1, "vendor": "v", "Vendor": "V", "temperature": "rated", "rpm": 1500}
+    machine = {"equipment_id": 1, "vendor": "v", "Vendor": "V", "temperature": "rated", "maxRpm": 1500}
     exports = LookupExports(frame(spark, EXPORTS_SCHEMA, [(1, "m.json", utc(2024, 1, 1), json.dumps([machine]))]))
     ingest.ingest_with_attributes(upload(spark, [log_line(7)]), lookups(spark).sensor_map, exports, table)
-    columns = map(ingest.attribute_column, ["vendor", "Vendor", "temperature", "rpm"])
+    columns = list(ingest.column_names(["vendor", "Vendor", "temperature", "maxRpm"]).values())
+    assert [name for name in columns if name in machine] == ["vendor", "maxRpm"]
     assert_rows(table.read().select("temperature", *columns), [(1.0, *[None] * 4), (20.5, "v", "V", "rated", "1500")])
     assert before.items() <= files_in(tmp_path).items()
 

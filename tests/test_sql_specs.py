@@ -2,12 +2,12 @@
 
 import pytest
 
-from faultline.catalogue import all_queries
+from faultline.registry import all_queries
 from faultline.sources.queries import validate_lookup_files
-from faultline.specs import spec_names, sql_spec
+from faultline.specs import spec_files, sql_spec
 from tests.comparison import assert_matches_sql, rows_of
 
-SPECIFIED = sorted(all_queries().keys() & spec_names().keys())
+SPECIFIED = sorted(all_queries().keys() & spec_files().keys())
 
 
 @pytest.mark.parametrize("name", SPECIFIED)

@@ -51,6 +51,11 @@ def test_a_missing_table_cannot_be_read(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_table_cannot_be_opened_with_another_layout(spark, table):
+    with pytest.raises(ValueError, match="partitioned by event_date"):
+        Table(spark, table.path).append(events(spark))
+
+
 def test_a_range_reads_only_the_files_of_its_days(table):
     first_day = table.read_range(utc(2024, 1, 1), utc(2024, 1, 2))
     assert values(first_day) == [1]

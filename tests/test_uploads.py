@@ -61,14 +61,7 @@ def test_readable_uploads_give_their_lines_and_broken_ones_none(spark, fleet):
 
 
 def test_broken_uploads_are_salvaged_up_to_their_last_whole_line(spark, fleet):
-    expected = []
-    for upload in brute_force.read_uploads(fleet):
-        if brute_force.status(upload) == "failed":
-            damage, text = "not_gzip", upload.content
-            if text.startswith(b"\x1f\x8b"):
-                damage, text = "broken_gzip", brute_force.readable_start(text)
-            lines = brute_force.split_lines(text, keep_unfinished=False)
-            expected += [(upload.upload_id, line_no, damage, line) for line_no, line in enumerate(lines, 1)]
+    expected = brute_force.salvaged_lines(brute_force.read_uploads(fleet))
     assert expected
     assert_rows(queries.salvage_failed_files(spark, fleet), expected)
 
