@@ -101,14 +101,13 @@ def rolling_baseline(log: DataFrame, span: timedelta = WEEK) -> DataFrame:
     n_baseline = F.col("start_count") + F.col("end_count")
     total = F.zeroifnull("start_sum") + F.zeroifnull("end_sum")
 
-    def roll(rows: DataFrame, _: Groups) -> DataFrame:
-        return (
+    def roll(rows: DataFrame, groups: Groups) -> DataFrame:
+        placed = (
             sensor_points(rows)
             .select("*", offset.alias("offset"), F.explode(F.lit([False, True])).alias("is_echo"))
             .withColumn("block", period_index("event_timestamp", span) + F.col("is_echo").cast("int"))
-            .withColumns(running)
-            .where(~F.col("is_echo"))
         )
+        return groups.arranged(placed, [*CHANNEL, "block"]).withColumns(running).where(~F.col("is_echo"))
 
     return per_group(log, ["sensor_id"], roll).select(
         *CHANNEL,

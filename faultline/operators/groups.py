@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline import limits
-from faultline.functions.clock import WEEK, period_index
+from faultline.functions.clock import DAY, period_index
 from faultline.operators.joins import join_lookup, pair_join, with_group_totals
 from faultline.operators.percentiles import bracketed_percentiles, percentile_of_sorted
+from faultline.operators.sizing import spread
 from faultline.operators.windows import OrderedWindow, SlicedWindow
 from faultline.workspace import materialize
 
@@ -25,6 +26,10 @@ from faultline.workspace import materialize
 class Groups(ABC):
     """Operations on the groups of rows with equal ``keys``, which must not be null."""
 
+    @abstractmethod
+    def arranged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows, partitioned for windows over ``keys``, whose groups the caller knows to be of bounded size."""
+
     @abstractmethod
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's group."""
@@ -48,16 +53,19 @@ class Groups(ABC):
         """Each group's rows in ``order``. ``slice_by`` says where a large group may be cut (see ``SlicedWindow``)."""
 
     def timeline(self, keys: Sequence[str], time: str = "event_timestamp", ties: Sequence[str] = ()) -> OrderedWindow:
-        """Each group's rows in time order, cut into weeks if need be.
+        """Each group's rows in time order, cut into days if need be.
 
-        Log times are whole seconds, so a week holds at most 604,800 instants however much a sensor chatters.
+        Log times are whole seconds, so a day holds at most 86,400 instants however much a sensor chatters.
         """
-        return self.window(keys, [time, *ties], period_index(time, WEEK))
+        return self.window(keys, [time, *ties], period_index(time, DAY))
 
 
 class WholeGroups(Groups):
     """For keys that are known to be small. Once the rows are partitioned by key, nothing here shuffles."""
 
+    def arranged(self, rows, keys):
+        return rows
+
     def with_totals(self, rows, keys, **aggregates):
         return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in aggregates.items()})
 
@@ -80,6 +88,9 @@ class WholeGroups(Groups):
 class SplitGroups(Groups):
     """For keys of any size. No step brings the rows of a group together."""
 
+    def arranged(self, rows, keys):
+        return spread(rows, *keys)
+
     def with_totals(self, rows, keys, **aggregates):
         return with_group_totals(rows, keys, **aggregates)
 

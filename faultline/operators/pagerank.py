@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline import limits
@@ -21,10 +21,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """``node`` and ``score`` for the nodes of the edges ``source``, ``target``, ``weight`` and ``block``.
 
     A node's score is 1 - damping, plus damping times what flows in: each node divides its score among
-    its targets by weight. Scores are not normalised. They are iterated until none changes by more than
-    ``tolerance`` of its value.
+    its targets by weight. Scores are not normalised, and each has a relative error of at most
+    ``tolerance``.
 
-    All edges of a node must have the same block. Convergence takes over a hundred steps, so blocks of at
+    All edges of a node must have the same block. Convergence can take over a hundred steps, so blocks of at
     most ``limits.PAIRS_PER_TASK`` edges are iterated inside one task each. Larger ones use a join per step.
     """
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
@@ -43,23 +43,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 def _rank_in_task(edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
     nodes, ends = np.unique([edges["source"].to_numpy(), edges["target"].to_numpy()], return_inverse=True)
     (sources, targets), shares = ends.reshape(2, -1), edges["share"].to_numpy()
-    gain = np.full(len(nodes), 1 - damping)
-    scores = gain.copy()
-    while (gain > tolerance * scores).any():
-        gain = np.bincount(targets, gain[sources] * shares, len(nodes))
-        scores += gain
+    scores, owed = np.zeros(len(nodes)), np.full(len(nodes), 1 - damping)
+    while owed.max() > tolerance * (1 - damping):
+        scores += owed
+        owed = np.bincount(targets, owed[sources] * shares, len(nodes))
     return pa.table({"node": nodes, "score": scores})
 
 
 def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Each step passes on only what the nodes gained in the step before, and a score is the sum of its gains."""
+    """Each step pays the nodes what they are ``owed``, whereupon their targets are owed a share of that."""
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    scores = materialize(nodes.withColumns({"score": F.lit(1 - damping), "gain": F.lit(1 - damping)}))
-    while not scores.where(F.col("gain") > tolerance * F.col("score")).isEmpty():
-        gains, parts = scores.select("node", "gain"), scores.withColumn("gain", F.lit(0.0))
-        for steps_left in reversed(range(_STEPS_PER_PASS)):
-            flows = skew_join(edges, gains.withColumnRenamed("node", "source"), ["source"])
-            gains = flows.groupBy("target").agg(F.sum(F.col("gain") * F.col("share"))).toDF("node", "gain")
-            parts = parts.union(gains.select("node", "gain", F.lit(0.0) if steps_left else "gain"))
-        scores = materialize(parts.groupBy("node").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")))
-    return scores.drop("gain")
+    state = materialize(nodes.withColumns({"score": F.lit(0.0), "owed": F.lit(1 - damping)}))
+    while not state.where(F.abs("owed") > tolerance * (1 - damping)).isEmpty():
+        state = _extrapolated(materialize(_steps(edges, state)))
+    return state.drop("owed")
+
+
+def _steps(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """Add what a pass of steps has ``paid`` to each node, and what is ``left`` owed after it."""
+    parts, owed = state.withColumn("paid", F.col("owed")), state.select("node", "owed")
+    for step in range(1, _STEPS_PER_PASS + 1):
+        flows = skew_join(edges, owed.toDF("source", "owed"), ["source"])
+        owed = flows.groupBy("target").agg(F.sum(F.col("owed") * F.col("share")))
+        part = owed.toDF("node", "paid" if step < _STEPS_PER_PASS else "left")
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("score", "owed", "paid", "left"))
+    return parts.groupBy("node").agg(*totals)
+
+
+def _extrapolated(stepped: DataFrame) -> DataFrame:
+    """Apply a pass, scaled by the factor that leaves the least owed.
+
+    Passes soon repeat each other on a shrinking scale, so one scaled pass does the work of many. The
+    least-squares factor is used only if it beats 1, which keeps convergence at least as fast as without it.
+    """
+    cleared = F.col("owed") - F.col("left")
+
+    def owed_after(factor: float) -> Column:
+        return F.col("owed") - factor * cleared
+
+    best = stepped.agg(F.sum(F.col("owed") * cleared) / F.sum(cleared * cleared)).first()[0]
+    is_better = stepped.agg(F.sum(F.abs(owed_after(best))) < F.sum(F.abs("left"))).first()[0]
+    factor = best if is_better else 1.0
+    score = F.col("score") + factor * F.col("paid")
+    return stepped.select("node", score.alias("score"), owed_after(factor).alias("owed"))

@@ -29,7 +29,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out small rows that each stand for much work. Adaptive execution would pack them into few tasks."""
+    """Deal out rows that take much more work than bytes. Adaptive execution would pack them into few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 

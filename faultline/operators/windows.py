@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faultline.operators.sizing import spread
 from faultline.workspace import materialize
 
 # Says from the values of two consecutive rows whether the second belongs to the run of the first.
@@ -79,20 +80,21 @@ class SlicedWindow(OrderedWindow):
         carried = self._summarise(sliced, **{f"_{name}": ends[side] for name, side in sides}).withColumns(
             {f"_{name}": self._across._nearest(f"_{name}", side) for name, side in sides}
         )
-        local = self._within.with_neighbours(sliced, value, before, after)
+        local = self._within.with_neighbours(self._spread(sliced), value, before, after)
         merged = (F.coalesce(name, f"_{name}").alias(name) for name, _ in sides)
         return local.join(carried, self._within.keys).select(*rows.columns, *merged)
 
     def with_running_total(self, rows: DataFrame, weight: Column, running: str, total: str) -> DataFrame:
         sliced = self._sliced(rows)
-        local = sliced.withColumn(running, self._within._sum_so_far(weight))
+        local = self._spread(sliced).withColumn(running, self._within._sum_so_far(weight))
         summaries = self._summarise(sliced, _local=F.sum(weight), _added=F.sum(weight))
         return self._continued(local, summaries, running, total).select(*rows.columns, running, total)
 
     def with_run_numbers(
         self, rows: DataFrame, value: Column, continues: Continues, number: str, total: str
     ) -> DataFrame:
-        local = self._within.with_run_numbers(self._sliced(rows), value, continues, number, total).drop(total)
+        sliced = self._spread(self._sliced(rows))
+        local = self._within.with_run_numbers(sliced, value, continues, number, total).drop(total)
         summaries = self._summarise(
             local, _first=F.min_by(value, self._place()), _last=F.max_by(value, self._place()), _local=F.max(number)
         )
@@ -111,6 +113,9 @@ class SlicedWindow(OrderedWindow):
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return materialize(rows).withColumn("_slice", self.slice_by)
 
+    def _spread(self, sliced: DataFrame) -> DataFrame:
+        return spread(sliced, *self._within.keys)
+
     def _place(self) -> Column:
         return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
 
