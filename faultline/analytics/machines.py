@@ -100,7 +100,7 @@ def sensor_correlations(log: DataFrame, min_shared: int = 10) -> DataFrame:
             F.lit(measure_a).alias("measure_a"),
             F.lit(measure_b).alias("measure_b"),
             F.regr_count(a, b).alias("n_shared"),
-            F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))).alias("correlation"),
+            F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))).alias("correlation"),
         )
 
     def correlate(rows: DataFrame, groups: Groups) -> DataFrame:

@@ -140,18 +140,19 @@ def _with_patterns(templates: DataFrame) -> DataFrame:
             types[kind].alias("data_type"),
         )
 
-    def is_first_of_its_name(field: Column, place: Column) -> Column:
-        return F.array_position("proposals.name", field["name"]) == place + 1
+    def first_named(name: Column) -> Column:
+        return F.element_at("proposals", F.array_position("names", name).cast("int"))
 
     pieces = F.zip_with("texts", "kinds", lambda text, kind: F.concat_ws("", as_pattern(text), patterns[kind]))
     return (
         templates.withColumns(
             {"texts": F.split("template", _PLACEHOLDER), "kinds": F.regexp_extract_all("template", F.lit(_PLACEHOLDER))}
         )
-        .withColumn("proposals", F.filter(F.transform("kinds", proposal), lambda field: field["name"].isNotNull()))
+        .withColumn("proposals", F.transform("kinds", proposal))
+        .withColumn("names", F.transform("proposals", lambda field: field["name"]))
         .select(
             *templates.columns,
             F.concat(F.lit(r"\A\s*"), F.array_join(pieces, ""), F.lit(r"\s*\z")).alias("line_pattern"),
-            F.to_json(F.filter("proposals", is_first_of_its_name)).alias("fields"),
+            F.to_json(F.transform(F.array_distinct(F.array_compact("names")), first_named)).alias("fields"),
         )
     )

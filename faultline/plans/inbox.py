@@ -17,11 +17,9 @@ from faultline.sources.day_table import DayTable
 from faultline.sources.inbox import Archive, list_uploads
 from faultline.sources.lookups import read_lookups
 from faultline.sources.table import Load, Table
-from faultline.sources.uploads import PROCESSED, processed_lines, with_outcomes
+from faultline.sources.uploads import OUTCOME, PROCESSED, processed_lines, with_outcomes
 from faultline.workspace import materialize
 
-OUTCOME = ("upload_id", "file_name", "status", "run_date", "n_bytes", "n_lines")
-
 
 def outcome_table(archive: Archive) -> Table:
     """The record of every upload that ``ingest_inbox`` has put into this archive."""

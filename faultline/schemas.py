@@ -20,8 +20,12 @@ UPLOAD = ("file_name", "uploaded_at")
 # Where a line came from.
 LINE = (*UPLOAD, "line_no")
 
-LOG_LINES_SCHEMA = "file_name string, uploaded_at timestamp, line_no bigint, line string"
-UPLOADS_SCHEMA = "upload_id bigint, bucket_name string, file_name string, uploaded_at timestamp, content binary"
+UPLOAD_SCHEMA = "file_name string, uploaded_at timestamp"
+LINE_SCHEMA = f"{UPLOAD_SCHEMA}, line_no bigint"
+
+# The tables of a data folder.
+LOG_LINES_SCHEMA = f"{LINE_SCHEMA}, line string"
+INBOX_FILES_SCHEMA = "upload_id bigint, bucket_name string, file_name string, uploaded_at timestamp, content binary"
 NOTICES_SCHEMA = "notice_id bigint, bucket_name string, file_name string, received_at timestamp"
 EQUIPMENT_SCHEMA = "equipment_id bigint, code string, group_name string"
 SENSOR_MAP_SCHEMA = "equipment_id bigint, sensor_id bigint"

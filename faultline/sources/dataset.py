@@ -26,7 +26,7 @@ class Dataset:
     @property
     def uploads(self) -> DataFrame:
         """Uploaded logs, one row per file with its bytes."""
-        return self._read("inbox_files", schemas.UPLOADS_SCHEMA)
+        return self._read("inbox_files", schemas.INBOX_FILES_SCHEMA)
 
     @property
     def notices(self) -> DataFrame:

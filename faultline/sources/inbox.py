@@ -2,7 +2,7 @@
 
 Any file in such a folder is an upload. Its name is its path within the folder, its upload time is its
 modification time, and its id is derived from the two and its size. So a file that is written again
-under the same name is a new upload.
+under the same name is a new upload. Files must appear whole, as they do in an object store or by a rename.
 
 A file can also be *stamped*: named ``<upload id>@<upload time in microseconds>@<percent-encoded name>``.
 That lets one folder hold several uploads of one name. The archive stamps every file, and so needs no
@@ -25,16 +25,22 @@ from faultline.sources.objects import list_folder, move_if_unchanged
 from faultline.sources.uploads import FAILED, PROCESSED, with_checksums
 from faultline.workspace import materialize
 
-_STAMP = r"(?:^|/)(-?\d{1,19})@(-?\d{1,18})@([\w.%+/-]*)\z"
+_STAMP = r"(?:^|/)(-?\d{1,19})@(-?\d{1,18})@([\w.%+/~-]*)\z"
 
 # File systems limit the length of a name, so a longer encoded name continues in a subfolder.
 _NAME_PART_LENGTH = 200
+_CONTINUATION = "/~"
+
+# What Hadoop calls a file while it is still being copied.
+_IN_FLIGHT_SUFFIX = "._COPYING_"
 
 
 def stamped_name() -> Column:
     """The stamped file name of the upload in a row."""
-    encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    in_parts = F.regexp_replace(encoded, f"(.{{{_NAME_PART_LENGTH}}})(?=...)", "$1/")
+    encoded = F.url_encode("file_name")
+    for special, escaped in (("*", "%2A"), ("._", ".%5F")):
+        encoded = F.replace(encoded, F.lit(special), F.lit(escaped))
+    in_parts = F.regexp_replace(encoded, f"(.{{{_NAME_PART_LENGTH}}})(?=.)", f"$1{_CONTINUATION}")
     return F.concat_ws("@", "upload_id", F.unix_micros("uploaded_at"), in_parts)
 
 
@@ -44,7 +50,7 @@ def with_upload_identity(files: DataFrame, folder_uri: str, modified_at: Column,
     stamp_id, stamp_time, stamp_name = (F.regexp_extract(name, _STAMP, group) for group in (1, 2, 3))
     stamped = {
         "upload_id": F.nullif(stamp_id, F.lit("")).try_cast("long"),
-        "file_name": F.try_url_decode(F.replace(stamp_name, F.lit("/"))),
+        "file_name": F.try_url_decode(F.replace(stamp_name, F.lit(_CONTINUATION))),
         "uploaded_at": F.timestamp_micros(stamp_time.try_cast("long")),
     }
     plain = {
@@ -65,7 +71,8 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
         yield from [entry] if entry["is_file"] else list_folder(entry["path"], recursive=True)
 
     top_level = expand_rows(spark.range(1, numPartitions=1), lambda _: list_folder(uri, recursive=False), columns)
-    files = expand_rows(spread(top_level, "path"), files_under, columns).where("is_file").drop("is_file")
+    entries = expand_rows(spread(top_level, "path"), files_under, columns)
+    files = entries.where(F.col("is_file") & ~F.col("path").endswith(_IN_FLIGHT_SUFFIX)).drop("is_file")
     modified_at = F.timestamp_micros(F.call_function("div", "modified_ns", F.lit(1000)))
     return materialize(with_upload_identity(files, uri, modified_at, F.col("n_bytes")))
 

@@ -102,8 +102,10 @@ class Table:
         """``rows`` with the partition column. Tables that derive it from other columns add it here."""
         return rows
 
-    def ensure_columns(self, like: DataFrame) -> None:
-        """Create the table, empty, or add those columns of ``like`` that it lacks."""
+    def ensure_columns(self, like: DataFrame | str) -> None:
+        """Create the table, empty, or add the columns that it lacks. ``like`` is a DataFrame or a schema in DDL."""
+        if isinstance(like, str):
+            like = self.spark.read.schema(like).parquet()
         schema, stored = self.with_partition(like).schema, self.manifest().schema
         if _widened(stored, schema) != stored:
             self._commit(schema)

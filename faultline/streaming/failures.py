@@ -33,7 +33,11 @@ class HourlyFailures:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.counts = DayTable(spark, f"{folder}/counts", "hour_start")
+        self.counts.ensure_columns(
+            "group_name string, hour_start timestamp, n_rows bigint, n_failures bigint, max_temperature double"
+        )
         self.seen = DayTable(spark, f"{folder}/seen")
+        self.seen.ensure_columns("group_name string, equipment_id bigint, event_timestamp timestamp")
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("event_date")
@@ -49,11 +53,9 @@ class HourlyFailures:
             rows.groupBy(*failure).agg(F.count("*").alias("n_rows"), F.max("temperature").alias("max_temperature"))
         )
         days = self.seen.partitions_of(arrived)
-        self.seen.ensure_columns(arrived.select(*failure))
         new = materialize(unseen_rows(arrived.select(*failure), self.seen.read(days)))
         increments = arrived.unionByName(new.withColumn("n_failures", F.lit(1)), allowMissingColumns=True)
         added = _add_up(increments.withColumn("hour_start", period_start("event_timestamp", HOUR)))
-        self.counts.ensure_columns(added)
         self.counts.rewrite(lambda stored: _add_up(stored.drop("event_date").unionByName(added)), days, load)
         self.seen.append(new, load)
 
@@ -75,7 +77,11 @@ class LiveEpisodes:
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = EPISODE_GAP):
         self.episodes = Table(spark, f"{folder}/episodes", partition_by="event_date")
+        self.episodes.ensure_columns(
+            "equipment_id bigint, started_at timestamp, ended_at timestamp, n_failures bigint, event_date date"
+        )
         self.seen = DayTable(spark, f"{folder}/seen")
+        self.seen.ensure_columns("equipment_id bigint, event_timestamp timestamp")
         self.gap = gap
 
     def read(self) -> DataFrame:
@@ -89,11 +95,9 @@ class LiveEpisodes:
         """Work further equipment log rows into the episodes."""
         arrived = materialize(distinct_failures(rows))
         days = self.seen.days_near(arrived, "event_timestamp", self.gap)
-        self.seen.ensure_columns(arrived)
         new = materialize(unseen_rows(arrived, self.seen.read(days)))
         spans = failure_spans(new, self.gap).drop("cell")
 
-        self.episodes.ensure_columns(_under_each_day(spans))
         nearby = self.episodes.read(days).drop("event_date").join(spans, "equipment_id", "left_semi").distinct()
         merged = materialize(_under_each_day(merged_spans(nearby.unionByName(spans), self.gap)))
         self.episodes.rewrite(

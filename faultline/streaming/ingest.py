@@ -11,7 +11,7 @@ from faultline.operators.enrich import Lookups
 from faultline.operators.parse import parse_lines
 from faultline.plans.lookups import LookupHistory
 from faultline.plans.quarantine import Quarantine
-from faultline.schemas import EQUIPMENT_LOG, LINE, UPLOAD
+from faultline.schemas import EQUIPMENT_LOG, EQUIPMENT_LOG_SCHEMA, LINE, LINE_SCHEMA, UPLOAD, UPLOAD_SCHEMA
 from faultline.sources.day_table import DayTable
 from faultline.sources.table import Load
 from faultline.streaming.batches import for_each_load
@@ -29,6 +29,7 @@ def ingest_stream(
 
     Lines that reach no machine go to ``quarantine`` if there is one.
     """
+    table.ensure_columns(f"{UPLOAD_SCHEMA}, {EQUIPMENT_LOG_SCHEMA}")
 
     def load_batch(batch: DataFrame, load: Load) -> None:
         lookups = read_lookups()
@@ -46,6 +47,7 @@ def ingest_as_of_upload(
 
     Unlike in ``ingest_stream``, a row does not depend on when the job gets to it.
     """
+    table.ensure_columns(f"{LINE_SCHEMA}, {EQUIPMENT_LOG_SCHEMA}")
 
     def load_batch(readings: DataFrame, load: Load) -> None:
         table.append(read_history().enrich(materialize(readings)).select(*LINE, *EQUIPMENT_LOG), load)

@@ -14,10 +14,10 @@ from faultline.operators.as_of import join_as_of
 from faultline.operators.enrich import Lookups
 from faultline.operators.joins import join_lookup, skew_join
 from faultline.operators.merge import count_side_by_side
-from faultline.plans.inbox import OUTCOME
+from faultline.schemas import EQUIPMENT_LOG_SCHEMA, NOTICES_SCHEMA
 from faultline.sources.day_table import DayTable
 from faultline.sources.table import Load, Table
-from faultline.sources.uploads import numbered_lines, with_outcomes
+from faultline.sources.uploads import OUTCOME, OUTCOME_SCHEMA, numbered_lines, with_outcomes
 from faultline.streaming.batches import for_each_load
 from faultline.workspace import materialize
 
@@ -37,8 +37,11 @@ class NoticeLoader:
 
     def __init__(self, log: DayTable, records: str):
         self.log = log
+        self.log.ensure_columns(f"upload_id bigint, {EQUIPMENT_LOG_SCHEMA}")
         self.notices = Table(log.spark, f"{records}/notices")
+        self.notices.ensure_columns(f"{NOTICES_SCHEMA}, upload_id bigint")
         self.outcomes = Table(log.spark, f"{records}/outcomes")
+        self.outcomes.ensure_columns(OUTCOME_SCHEMA)
 
     def follow(
         self,
@@ -73,9 +76,7 @@ class NoticeLoader:
 
     def _due(self, uploads: DataFrame) -> DataFrame:
         announced = self.notices.read().select("upload_id").dropna().distinct()
-        if self.outcomes.exists():
-            announced = announced.join(self.outcomes.read(), "upload_id", "left_anti")
-        announced = materialize(announced)
+        announced = materialize(announced.join(self.outcomes.read(), "upload_id", "left_anti"))
         # The range of ids reaches the scan, which then skips the content of most older uploads.
         lowest, highest = announced.agg(F.min("upload_id"), F.max("upload_id")).first()
         in_range = uploads.where(F.col("upload_id").between(lowest, highest))
@@ -91,6 +92,7 @@ class UnnoticedUploads:
 
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = NOTICE_DEADLINE):
         self.report = DayTable(spark, f"{folder}/report", "uploaded_at")
+        self.report.ensure_columns("upload_id bigint, bucket_name string, file_name string, uploaded_at timestamp")
         self.notices = DayTable(spark, f"{folder}/notices", "received_at")
         self.deadline = deadline
 
@@ -110,7 +112,6 @@ class UnnoticedUploads:
             return unanswered(stored.select(*_UPLOAD).union(arrived), self.notices.read(days), self.deadline)
 
         self.notices.append(events.select(*_NOTICE).dropna(), load)
-        self.report.ensure_columns(arrived)
         self.report.rewrite(still_waiting, days, load)
 
 

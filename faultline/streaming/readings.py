@@ -10,12 +10,21 @@ from faultline.functions.measures import finite, per_measure
 from faultline.operators.joins import join_lookup
 from faultline.operators.parse import dated_readings, parse_lines
 from faultline.plans.maintenance import insert_missing
-from faultline.schemas import LINE, MEASURES, READING
+from faultline.schemas import LINE, LINE_SCHEMA, MEASURES, READING
 from faultline.sources.day_table import DayTable
 from faultline.sources.table import Load, Table
 from faultline.streaming.batches import for_each_load
 from faultline.workspace import materialize
 
+_LATEST_SCHEMA = """
+    sensor_id bigint, event_timestamp timestamp, temperature double, vibration double,
+    uploaded_at timestamp, n_lines bigint, bucket int
+"""
+_ALERTS_SCHEMA = f"""
+    {LINE_SCHEMA}, measure string, sensor_id bigint, event_timestamp timestamp,
+    measured double, side string, bound double
+"""
+
 
 def append_distinct_readings(lines: DataFrame, table: DayTable, checkpoint: str) -> DataStreamWriter:
     """Append each reading once, however late it is repeated.
@@ -23,6 +32,7 @@ def append_distinct_readings(lines: DataFrame, table: DayTable, checkpoint: str)
     The table is its own memory. ``dropDuplicates`` would hold every reading ever seen in the state store.
     """
     readings = dated_readings(lines).select(*READING)
+    table.ensure_columns(readings)
     return for_each_load(readings, checkpoint, lambda batch, load: insert_missing(table, batch, load=load))
 
 
@@ -35,6 +45,7 @@ class LatestReadings:
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 16):
         self.table = Table(spark, folder, partition_by="bucket")
+        self.table.ensure_columns(_LATEST_SCHEMA)
         self.n_buckets = n_buckets
 
     def read(self) -> DataFrame:
@@ -48,7 +59,6 @@ class LatestReadings:
 
     def _upsert(self, changes: DataFrame, load: Load) -> None:
         changes = materialize(changes.withColumn("bucket", F.pmod(F.hash("sensor_id"), F.lit(self.n_buckets))))
-        self.table.ensure_columns(changes)
         self.table.rewrite(
             lambda stored: stored.join(changes, "sensor_id", "left_anti").unionByName(changes),
             self.table.partitions_of(changes),
@@ -95,6 +105,7 @@ def range_alerts(readings: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def append_range_alerts(lines: DataFrame, ranges: DataFrame, alerts: Table, checkpoint: str) -> DataStreamWriter:
     """Append the alerts of arriving lines. ``ranges`` is read for every batch, so it should be a stored table."""
+    alerts.ensure_columns(_ALERTS_SCHEMA)
     return for_each_load(
         parse_lines(lines, keep=LINE), checkpoint, lambda batch, load: alerts.append(range_alerts(batch, ranges), load)
     )

@@ -21,7 +21,7 @@ from tests.helpers import utc
 
 SCHEMAS = {
     "log_lines": schemas.LOG_LINES_SCHEMA,
-    "inbox_files": schemas.UPLOADS_SCHEMA,
+    "inbox_files": schemas.INBOX_FILES_SCHEMA,
     "upload_notices": schemas.NOTICES_SCHEMA,
     "equipment": schemas.EQUIPMENT_SCHEMA,
     "equipment_sensors": schemas.SENSOR_MAP_SCHEMA,
@@ -224,7 +224,8 @@ def _uploads(rng: random.Random, lines: list[str]) -> list[tuple]:
     gzipped += [packed()[:-1], packed()[:300], flipped(packed(), -6), packed() + b"junk", packed() + packed()[:300]]
     files = [(rng.choice(_FILE_NAMES), content) for content in plain * 2]
     files += [(rng.choice(_FILE_NAMES) + ".gz", content) for content in gzipped]
-    files += [("loud.GZ", packed()), ("../up.log", text()), ("ü" * 200, text()), ("", text()), ("1@2@x", text())]
+    files += [("loud.GZ", packed()), ("../up.log", text()), ("ü" + "." * 450 + "_COPYING_", text())]
+    files += [("", text()), ("1@2@x", text())]
     uploads = [(rng.choice(["main", "annex"]), name, rng.choice(_upload_times()), content) for name, content in files]
     uploads += [("main", "dump.log", utc(2024, 1, 3) + timedelta(seconds=second), text()) for second in (5, 0, 5)]
     return [(upload_id, *upload) for upload_id, upload in enumerate(uploads, -2)]

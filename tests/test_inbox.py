@@ -130,6 +130,11 @@ def test_a_file_overwritten_after_it_was_listed_is_neither_read_nor_moved_as_the
     assert files_in(site.inbox) == {"plain.log": reading(5)}
 
 
+def test_a_file_that_is_still_being_copied_is_no_upload_yet(spark, tmp_path):
+    put(tmp_path / "a.log._COPYING_", reading(1))
+    assert list_uploads(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_archive_never_overwrites_other_bytes(spark, tmp_path):
     for content in (b"first", b"second", b"second"):
         put(tmp_path / "inbox/1@0@same.log", content)

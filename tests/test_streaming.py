@@ -8,7 +8,7 @@ import pytest
 from faultline.plans.inbox import archive_inbox
 from faultline.plans.lookups import LookupHistory
 from faultline.plans.quarantine import Quarantine
-from faultline.schemas import EXPORTS_SCHEMA, NOTICES_SCHEMA, UPLOADS_SCHEMA
+from faultline.schemas import EXPORTS_SCHEMA, INBOX_FILES_SCHEMA, NOTICES_SCHEMA
 from faultline.sources.day_table import DayTable
 from faultline.sources.exports import LookupExports
 from faultline.sources.logs import watch_log_files, watch_parquet
@@ -101,7 +101,7 @@ def test_each_upload_meets_the_lookups_of_its_own_time(spark, arrive, log, check
 
 def test_an_upload_runs_once_however_often_it_is_announced(spark, tmp_path, arrive, log, checkpoint):
     content = log_line(7).encode()
-    uploads = frame(spark, UPLOADS_SCHEMA, [(day, "main", "a.log", utc(2024, 2, day), content) for day in (2, 4)])
+    uploads = frame(spark, INBOX_FILES_SCHEMA, [(day, "main", "a.log", utc(2024, 2, day), content) for day in (2, 4)])
     loader = notices.NoticeLoader(log, str(tmp_path / "records"))
 
     def announce(*sent):
@@ -119,7 +119,7 @@ def test_an_upload_waits_in_the_report_until_its_notice_is_seen(spark, tmp_path,
     before_midnight, report = utc(2024, 2, 1, 23, 55), notices.UnnoticedUploads(spark, str(tmp_path / "report"))
 
     def advance(names, delays):
-        files = frame(spark, UPLOADS_SCHEMA, [(ord(name), "main", name, before_midnight, b"") for name in names])
+        files = frame(spark, INBOX_FILES_SCHEMA, [(ord(name), "main", name, before_midnight, b"") for name in names])
         times = [(0, "main", name, before_midnight + timedelta(seconds=delay)) for name, delay in delays.items()]
         streams = arrive(files, "uploads"), arrive(frame(spark, NOTICES_SCHEMA, times), "notices")
         catch_up(report.follow(*streams, checkpoint))
