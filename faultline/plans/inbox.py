@@ -46,7 +46,7 @@ def ingest_inbox(
     """
     lookups = read_lookups(spark, sensor_map, equipment, further_attributes)
     store = Archive(spark, archive)
-    store.check_accepts(inbox)
+    store.prepare_for(inbox)
     table, outcomes, claim = DayTable(spark, output), outcome_table(store), Table(spark, f"{store.uri}/claim")
 
     def complete(load: Load) -> None:
@@ -71,7 +71,7 @@ def ingest_inbox(
 def archive_inbox(spark: SparkSession, inbox: str, archive: str) -> Archive:
     """Move every upload to the archive under its outcome, without loading it. A rerun moves what is left."""
     store = Archive(spark, archive)
-    store.check_accepts(inbox)
+    store.prepare_for(inbox)
     # The outcomes are written down first, because they cannot be computed again once files have moved.
     store.store(materialize(with_outcomes(list_uploads(spark, inbox))))
     return store
@@ -97,6 +97,8 @@ def rebuild_from_archive(
     Only the current upload of each archive path is loaded. ``n_lost`` counts the rows of those that an
     upload of the same name and day replaced; ``include_replaced`` loads them as well.
     """
+    if not archive.exists():
+        raise FileNotFoundError(f"There is no archive at {archive.uri}")
     uploads = materialize(archive.uploads(PROCESSED))
     wanted = F.col("is_current") | F.lit(include_replaced)
     table.replace(lookups.equipment_log(processed_lines(uploads.where(wanted)), fields, keep=["upload_id"]))

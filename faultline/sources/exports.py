@@ -29,36 +29,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 class LookupExports:
     """A table of exports (``file_id``, ``file_name``, ``uploaded_at``, ``content``), each parsed once.
 
-    With ``kind``, only the exports of that lookup are looked at.
+    With ``kind``, only the exports of that lookup are looked at. A job that reads a growing table of
+    exports again and again can keep the parsed ones in ``store``, and so parses only the new ones.
     """
 
-    def __init__(self, files: DataFrame, kind: str | None = None):
+    def __init__(self, files: DataFrame, kind: str | None = None, store: Table | None = None):
         name = F.col("file_name")
         files = files.withColumn(
             "kind", F.when(name.endswith(".csv"), SENSOR_MAP).when(name.endswith(".json"), EQUIPMENT).otherwise(OTHER)
         )
         if kind:
             files = files.where(F.col("kind") == kind)
-        problem = (
-            F.when(F.col("kind") == SENSOR_MAP, F.col("csv_problem"))
-            .when(F.col("kind") == EQUIPMENT, F.col("json_problem"))
-            .otherwise("the name ends in neither .csv nor .json")
-        )
-        valid = F.col("problem").isNull()
-        self._files = materialize(
-            _with_machines(_with_pairs(files))
-            .withColumn("problem", problem)
-            .select(
-                "file_id",
-                "file_name",
-                "uploaded_at",
-                "kind",
-                "problem",
-                F.when(valid, F.col("pairs")).alias("pairs"),
-                F.when(valid, F.col("machines")).alias("machines"),
-                F.when(~valid, F.col("content")).alias("content"),
-            )
-        )
+        if store:
+            store.append(_parsed(_not_in(store, files)))
+        self._files = store.read() if store else materialize(_parsed(files))
 
     def verdicts(self) -> DataFrame:
         """For each export, whether it is valid, and either its number of records or its problem."""
@@ -70,7 +54,7 @@ class LookupExports:
         """Store the rejected exports that ``table`` does not hold yet, each with its problem."""
         rejected = self._files.dropna(subset="problem").drop("pairs", "machines")
         before = table.manifest()
-        table.append(rejected.join(table.read(), "file_id", "left_anti") if before.version else rejected)
+        table.append(_not_in(table, rejected))
         if n_rejected := table.read_since(before).count():
             logger.warning("Rejected %d lookup exports; see %s", n_rejected, table.path)
 
@@ -101,6 +85,29 @@ class LookupExports:
         return self.machine_objects().dropna(subset="equipment_id").groupBy(*keys).agg(last).select("last.*")
 
 
+def _not_in(table: Table, files: DataFrame) -> DataFrame:
+    return files.join(table.read().select("file_id"), "file_id", "left_anti") if table.exists() else files
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    """Each export with its ``pairs`` or ``machines`` if it is valid, and else with its ``problem`` and content."""
+    problem = (
+        F.when(F.col("kind") == SENSOR_MAP, F.col("csv_problem"))
+        .when(F.col("kind") == EQUIPMENT, F.col("json_problem"))
+        .otherwise("the name ends in neither .csv nor .json")
+    )
+    return _with_machines(_with_pairs(files)).select(
+        "file_id",
+        "file_name",
+        "uploaded_at",
+        "kind",
+        problem.alias("problem"),
+        F.when(problem.isNull(), F.col("pairs")).alias("pairs"),
+        F.when(problem.isNull(), F.col("machines")).alias("machines"),
+        F.when(problem.isNotNull(), F.col("content")).alias("content"),
+    )
+
+
 def _with_pairs(files: DataFrame) -> DataFrame:
     text = F.when(F.col("kind") == SENSOR_MAP, F.col("content"))
     lines = F.transform(F.array_remove(F.split(text, r"\r?\n"), ""), lambda line: F.split(line, ";"))
@@ -109,7 +116,7 @@ def _with_pairs(files: DataFrame) -> DataFrame:
         return F.array_size(F.filter("header", lambda title: title == name))
 
     def cell(record: Column, name: str) -> Column:
-        return F.nullif(F.get(record, F.array_position("header", name).cast("int") - 1), F.lit(""))
+        return F.nullif(F.get(record, F.col(f"{name}_place")), F.lit(""))
 
     def is_malformed(record: Column, name: str) -> Column:
         value = cell(record, name)
@@ -131,6 +138,7 @@ def _with_pairs(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("lines", lines)
         .withColumns({"header": F.get("lines", 0), "records": F.slice("lines", 2, F.array_size("lines"))})
+        .withColumns({f"{name}_place": F.array_position("header", name).cast("int") - 1 for name in _ID_COLUMNS})
         .withColumns({"csv_problem": problem, "pairs": pairs})
     )
 

@@ -86,19 +86,24 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.uri = Folder(spark, folder).uri
+        self._folder = Folder(spark, folder)
+        self.uri = self._folder.uri
+
+    def exists(self) -> bool:
+        return self._folder.exists()
 
     def side(self, status: str) -> str:
         """The folder of the uploads with this outcome."""
         return f"{self.uri}/{status}"
 
-    def check_accepts(self, inbox: str) -> None:
-        """Refuse an inbox whose files cannot be moved here, or that would list the archive itself."""
+    def prepare_for(self, inbox: str) -> None:
+        """Create the archive. Refuse an inbox whose files cannot be moved here, or that contains the archive."""
         inbox_uri = Folder(self.spark, inbox).uri
         if inbox_uri.partition(":")[0] != self.uri.partition(":")[0]:
             raise ValueError(f"The inbox {inbox_uri} and the archive {self.uri} are on different file systems")
         if f"{self.uri}/".startswith(f"{inbox_uri.rstrip('/')}/"):
             raise ValueError(f"The archive {self.uri} lies inside the inbox")
+        self._folder.create()
 
     def store(self, outcomes: DataFrame) -> int:
         """Move listed uploads that have their outcome into the archive, and return how many are there."""

@@ -187,6 +187,7 @@ class Table:
                 loads=current.loads | dict([load] if load else []),
             )
             if self._manifests.publish(_manifest_name(following.version), json.dumps(asdict(following))):
+                self._latest = following
                 return
 
 

@@ -151,3 +151,8 @@ def test_the_lines_of_one_large_gzip_file_go_to_many_tasks(spark, tmp_path, tigh
 def test_the_archive_cannot_lie_inside_the_inbox(spark, site):
     with pytest.raises(ValueError, match="inside the inbox"):
         archive_inbox(spark, str(site.inbox), str(site.inbox / "done"))
+
+
+def test_a_mistyped_archive_does_not_empty_the_table(spark, site):
+    with pytest.raises(FileNotFoundError, match="no archive"):
+        rebuild_from_archive(Archive(spark, str(site.folder / "elsewhere")), lookups(spark), site.table)

@@ -85,16 +85,26 @@ def test_replays_and_restarts_add_nothing_and_batch_loads_stay_visible(spark, tm
     assert log.read().count() == 5
 
 
-def test_each_upload_meets_the_lookups_of_its_own_time(spark, arrive, log, checkpoint):
-    exports = [
-        (1, "map.csv", utc(2024, 2, 2), "equipment_id;sensor_id\n2;7"),
-        (2, "map.csv", utc(2024, 2, 3), "equipment_id;sensor_id\n1;7\nbroken"),
-        (3, "machines.json", utc(2024, 2, 4), '[{"equipment_id": 2, "code": "NEW"}]'),
-    ]
-    history = LookupHistory(lookups(spark), LookupExports(frame(spark, EXPORTS_SCHEMA, exports)))
-    for day in (4, 1, 3, 2):
-        lines = arrive(upload(spark, [log_line(7, temperature=float(day))], day=day))
-    catch_up(ingest.ingest_as_of_upload(lines, lambda: history, log, checkpoint))
+def test_each_upload_meets_the_lookups_of_its_own_time_without_a_restart(spark, tmp_path, arrive, log, checkpoint):
+    exports = [(1, "map.csv", utc(2024, 2, 2), "equipment_id;sensor_id\n2;7")]
+    parsed = Table(spark, str(tmp_path / "parsed"))
+
+    def read_history():
+        return LookupHistory(lookups(spark), LookupExports(frame(spark, EXPORTS_SCHEMA, exports), store=parsed))
+
+    def upload_on(*days):
+        first, second = (upload(spark, [log_line(7, temperature=float(day))], day=day) for day in days)
+        return arrive(first.union(second))
+
+    stream = ingest.ingest_as_of_upload(upload_on(1, 2), read_history, log, checkpoint).start()
+    try:
+        stream.processAllAvailable()
+        exports.append((2, "map.csv", utc(2024, 2, 3), "equipment_id;sensor_id\n1;7\nbroken"))
+        exports.append((3, "machines.json", utc(2024, 2, 4), '[{"equipment_id": 2, "code": "NEW"}]'))
+        upload_on(4, 3)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
     codes = ["0000A001", "12345678", "12345678", "NEW"]
     assert_rows(log.read().select("temperature", "code"), zip([1.0, 2.0, 3.0, 4.0], codes))
 
