@@ -149,8 +149,8 @@ def _count_meetings(failures: DataFrame, equipment: DataFrame, cell_length: time
     )
     met = pair_join(placed, summaries, ["group_name", "cell"]).where((F.col("equipment_id") != F.col("other")) & meets)
     # Two machines that share several groups have the same count in each of them.
-    per_group = met.groupBy("equipment_id", "other", "group_name").count()
-    return per_group.groupBy("equipment_id", "other").agg(F.max("count").alias("n"))
+    in_each_group = met.groupBy("equipment_id", "other", "group_name").count()
+    return in_each_group.groupBy("equipment_id", "other").agg(F.max("count").alias("n"))
 
 
 def _parent_links(failures: DataFrame, equipment: DataFrame, within: timedelta) -> DataFrame:

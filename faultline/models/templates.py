@@ -1,8 +1,9 @@
 """Learning message templates from the lines that do not parse, and proposing patterns for their fields.
 
 Timestamps and numbers are recognised by their form, which reduces the lines to far fewer distinct
-messages in one aggregation. Other variable parts are learned: a word is variable where several messages
-agree in everything but that word. Messages are grouped by hash for this, never compared in pairs.
+messages in one aggregation. Other variable parts are learned in two ways. Rare words are variable where
+several messages agree in all their other words, which finds ids and names. Any word is variable where
+several messages agree in everything but that word. Messages are grouped by hash, never compared in pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.fields import STANDARD_FIELDS, WRITTEN_NUMBER, WRITTEN_TIMESTAMP, Field
-from faultline.operators.joins import skew_join
+from faultline.operators.joins import skew_join, with_group_totals
 from faultline.operators.parse import parse_lines
 from faultline.workspace import materialize
 
@@ -61,9 +62,9 @@ def learn_templates(lines: DataFrame, min_variants: int = 5) -> DataFrame:
             )
         )
     )
-    while not (changes := materialize(_generalisations(messages, min_variants))).isEmpty():
-        changed = messages.join(changes, "template", "left").withColumn("template", F.coalesce("general", "template"))
-        messages = materialize(_merged(changed))
+    messages = _generalised(messages, _without_rare_words(messages, min_variants))
+    while not (changes := materialize(_with_one_more_variable(messages, min_variants))).isEmpty():
+        messages = _generalised(messages, changes)
     return _with_patterns(messages)
 
 
@@ -85,40 +86,57 @@ def _merged(messages: DataFrame) -> DataFrame:
     )
 
 
-def _generalisations(messages: DataFrame, min_variants: int) -> DataFrame:
-    """``template`` and ``general`` for the templates in which one more word turns out to vary.
+def _generalised(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace the templates whose ``fingerprint`` is in ``changes`` by their ``general`` form."""
+    changed = messages.withColumn("fingerprint", _fingerprint()).join(changes, "fingerprint", "left")
+    return materialize(_merged(changed.withColumn("template", F.coalesce("general", "template"))))
 
-    The context of a word is the XOR of the hashes of all other words with their places. That costs one
-    hash per word, where spelling out each context would be quadratic in the length of the message.
-    """
-    words = F.split("template", " ")
-    hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, next_hash: so_far.bitwiseXOR(next_hash))
-    # A template keeps at least as many telling words as variable ones, or unrelated messages would merge.
-    has_room = 2 * (F.size(F.array_remove(words, _WORD)) - 1) >= F.size(words)
-    slots = (
-        messages.where(has_room)
-        .select(whole.alias("whole"), words.alias("words"))
-        .select("whole", F.posexplode("words").alias("place", "word"))
-        .select("whole", "place", "word", F.col("whole").bitwiseXOR(F.xxhash64("place", "word")).alias("context"))
-    )
-    is_typed = F.col("word").rlike(_PLACEHOLDER) & (F.col("word") != _WORD)
-    plain = slots.where(~is_typed)
-    varying = (
-        plain.groupBy("context", "place")
-        .agg(((F.count("*") >= min_variants) | F.some(F.col("word") == _WORD)).alias("varies"))
-        .where("varies")
-    )
-    chosen = (
-        skew_join(plain.where(F.col("word") != _WORD), varying, ["context", "place"])
-        .groupBy("whole")
-        .agg(F.max("place").alias("chosen"))
-    )
-    general = F.transform(words, lambda word, place: F.when(place == F.col("chosen"), _WORD).otherwise(word))
+
+def _words(template: str = "template") -> Column:
+    return F.split(template, " ")
+
+
+def _fingerprint() -> Column:
+    """The XOR of the hashes of a template's words with their places, from which one word can be taken out again."""
+    hashes = F.transform(_words(), lambda word, place: F.xxhash64(place, word))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, next_hash: so_far.bitwiseXOR(next_hash))
+
+
+def _slots(messages: DataFrame) -> DataFrame:
+    """One row per word of a template. A word ``is_literal`` if it holds no placeholder."""
+    templates = messages.select(_fingerprint().alias("fingerprint"), F.size(_words()).alias("n_words"), "template")
+    slots = templates.select("fingerprint", "n_words", F.posexplode(_words()).alias("place", "word"))
+    return slots.withColumn("is_literal", ~F.col("word").rlike(_PLACEHOLDER))
+
+
+def _is_telling() -> Column:
+    """A ``general`` template has variables for at most half of its words, or unrelated messages would merge."""
+    return 2 * F.size(F.array_remove(_words("general"), _WORD)) >= F.size(_words("general"))
+
+
+def _without_rare_words(messages: DataFrame, min_variants: int) -> DataFrame:
+    """Turn all of a message's rare words into variables at once, if enough messages then become the same."""
+    slots = with_group_totals(_slots(messages), ["n_words", "place", "word"], n_messages=F.count("*"))
+    word = F.when(F.col("is_literal") & (F.col("n_messages") < min_variants), _WORD).otherwise(F.col("word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", word.alias("word"))))
+    proposals = slots.groupBy("fingerprint").agg(F.array_join(in_order.word, " ").alias("general"))
+    supported = with_group_totals(materialize(proposals.where(_is_telling())), ["general"], n_messages=F.count("*"))
+    return supported.where(F.col("n_messages") >= min_variants).select("fingerprint", "general")
+
+
+def _with_one_more_variable(messages: DataFrame, min_variants: int) -> DataFrame:
+    """Turn a word into a variable if the rest of its template also occurs with a variable or many words there."""
+    context = F.col("fingerprint").bitwiseXOR(F.xxhash64("place", "word"))
+    slots = _slots(messages).withColumn("context", context)
+    varies = (F.count_if("is_literal") >= min_variants) | F.some(F.col("word") == _WORD)
+    varying = slots.groupBy("context", "place").agg(varies.alias("varies")).where("varies")
+    candidates = skew_join(slots.where("is_literal"), varying, ["context", "place"])
+    general = F.transform(_words(), lambda word, place: F.when(place == F.col("chosen"), _WORD).otherwise(word))
     return (
-        messages.select("template", whole.alias("whole"))
-        .join(chosen, "whole")
-        .select("template", F.array_join(general, " ").alias("general"))
+        messages.withColumn("fingerprint", _fingerprint())
+        .join(candidates.groupBy("fingerprint").agg(F.max("place").alias("chosen")), "fingerprint")
+        .select("fingerprint", F.array_join(general, " ").alias("general"))
+        .where(_is_telling())
     )
 
 

@@ -42,7 +42,7 @@ def ingest_inbox(
     A run first writes down the uploads that it claims. Appending their rows is the point of no return.
     A run that stops before it has changed nothing, and the next one claims afresh. A run that stops
     after it is completed by the next one from the claim, so no upload is ever loaded twice. Only one
-    run may work on an inbox at a time.
+    run may work on an inbox or archive at a time.
     """
     lookups = read_lookups(spark, sensor_map, equipment, further_attributes)
     store = Archive(spark, archive)

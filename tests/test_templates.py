@@ -1,4 +1,5 @@
 import re
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ def test_templates_are_recovered_from_the_lines_they_generated(spark):
     )
 
 
+def test_a_message_whose_fields_never_repeat_gives_one_template(spark):
+    tokens = [f"x{zlib.crc32(bytes([n])):08x}" for n in range(60)]
+    lines = [f"session {session} opened from {host} on console" for session, host in zip(tokens[:30], tokens[30:])]
+    assert_rows(
+        learn_templates(upload(spark, [*lines, "a lone message of seven plain words"])).select("template", "n_lines"),
+        [("session <word> opened from <word> on console", 30), ("a lone message of seven plain words", 1)],
+    )
+
+
 def test_short_messages_do_not_dissolve_into_variables(spark):
     assert_rows(learn_templates(upload(spark, NAMES)).select("template"), [(name,) for name in NAMES])
 
