@@ -12,6 +12,8 @@ from faultline.functions.fields import STANDARD_FIELDS, Field
 from faultline.functions.names import column
 from faultline.operators.joins import join_lookup, skew_join
 from faultline.operators.parse import parse_lines
+from faultline.operators.sizing import fits_broadcast
+from faultline.workspace import materialize
 
 # Why a line gives no equipment log row.
 BLANK = "blank"
@@ -32,6 +34,20 @@ class Lookups:
         joined = skew_join(self.sensor_map.select("equipment_id", "sensor_id"), self.equipment, ["equipment_id"])
         return joined.select(*map(column, self.equipment.columns), "sensor_id")
 
+    def narrowed_to(self, readings: DataFrame) -> Lookups:
+        """Lookups that give the same rows for these readings, and are cut down to their sensors if they are large.
+
+        A small batch then costs a scan of the whole fleet's lookups, but no shuffle of them.
+        """
+        if fits_broadcast(self.sensor_map):
+            return self
+
+        def entries_for(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+            return materialize(join_lookup(lookup, materialize(rows.select(key).distinct()), [key], "left_semi"))
+
+        sensor_map = entries_for(self.sensor_map, readings, "sensor_id")
+        return Lookups(entries_for(self.equipment, sensor_map, "equipment_id"), sensor_map)
+
     def enrich(self, readings: DataFrame) -> DataFrame:
         """The catalog's columns followed by the readings' own, for each match on ``sensor_id``.
 

@@ -1,7 +1,7 @@
 """Keeping the stored equipment log and its summary right.
 
-Every job reads and writes only the days that it affects, takes effect in one step, and changes
-nothing when it is run again.
+Every job writes only the days that it affects and takes effect in one step. Apart from a plain append,
+none changes a row when it is run again.
 """
 
 from __future__ import annotations
@@ -33,17 +33,14 @@ def append_and_count(table: DayTable, rows: DataFrame) -> DataFrame:
     return count_side_by_side(["event_date"], n_before=stored, n_added=table.read_since(earlier), n_after=table.read())
 
 
-def missing_from(table: Table, rows: DataFrame) -> DataFrame:
-    """One copy of each of ``rows`` that the table lacks. ``rows`` is read twice."""
-    table.ensure_columns(rows)
-    return unseen_rows(rows, table.read(table.partitions_of(rows)))
-
-
 def insert_missing(
     table: Table, rows: DataFrame, marks: Mapping[str, Column] | None = None, load: Load | None = None
 ) -> None:
     """Append one copy of each row that the table lacks, with the further columns in ``marks``."""
-    table.append(missing_from(table, materialize(rows)).withColumns(dict(marks or {})), load)
+    rows = materialize(rows)
+    table.ensure_columns(rows)
+    missing = unseen_rows(rows, table.read(table.partitions_of(rows)))
+    table.append(missing.withColumns(dict(marks or {})), load)
 
 
 def start_current_readings(table: DayTable, history: DataFrame) -> None:
@@ -110,11 +107,10 @@ def compact(table: DayTable, days: Partitions | None = None, keep_duplicates: bo
     """Rewrite some or all days in few, evenly sized files and without duplicate rows, and report on each."""
     before = table.read(days)
     table.rewrite(lambda stored: stored if keep_duplicates else stored.distinct(), days)
-    files = table.read(days).groupBy("event_date", F.input_file_name()).agg(F.count("*").alias("n_after"))
-    sides = before.groupBy("event_date").agg(F.count("*").alias("n_before")).unionByName(
-        files.select("event_date", "n_after"), allowMissingColumns=True
-    )
-    n_before, n_after = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_before", "n_after"))
+    files = table.read(days).groupBy("event_date", F.input_file_name().alias("file")).agg(F.count("*").alias("n_after"))
+    days_before = before.groupBy("event_date").agg(F.count("*").alias("n_before"))
+    sides = days_before.unionByName(files, allowMissingColumns=True)
+    n_before, n_after = (F.zeroifnull(F.sum(name)) for name in ("n_before", "n_after"))
     return sides.groupBy("event_date").agg(
         n_before.alias("n_before"),
         n_after.alias("n_after"),

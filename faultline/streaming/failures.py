@@ -44,7 +44,7 @@ class HourlyFailures:
 
     def follow(self, lines: DataFrame, read_lookups: Callable[[], Lookups], checkpoint: str) -> DataStreamWriter:
         readings = dated_readings(lines, [TIMESTAMP, SENSOR, TEMPERATURE])
-        return for_each_load(readings, checkpoint, lambda batch, load: self.add(read_lookups().enrich(batch), load))
+        return _for_each_enriched(readings, read_lookups, checkpoint, self.add)
 
     def add(self, rows: DataFrame, load: Load) -> None:
         """Count further equipment log rows, all of which have a time."""
@@ -89,7 +89,7 @@ class LiveEpisodes:
 
     def follow(self, lines: DataFrame, read_lookups: Callable[[], Lookups], checkpoint: str) -> DataStreamWriter:
         readings = dated_readings(lines, [TIMESTAMP, SENSOR])
-        return for_each_load(readings, checkpoint, lambda batch, load: self.add(read_lookups().enrich(batch), load))
+        return _for_each_enriched(readings, read_lookups, checkpoint, self.add)
 
     def add(self, rows: DataFrame, load: Load) -> None:
         """Work further equipment log rows into the episodes."""
@@ -110,3 +110,12 @@ class LiveEpisodes:
 
 def _under_each_day(episodes: DataFrame) -> DataFrame:
     return episodes.withColumn("event_date", F.explode(F.sequence(utc_day("started_at"), utc_day("ended_at"))))
+
+
+def _for_each_enriched(
+    readings: DataFrame, read_lookups: Callable[[], Lookups], checkpoint: str, add: Callable[[DataFrame, Load], None]
+) -> DataStreamWriter:
+    def handle(batch: DataFrame, load: Load) -> None:
+        add(read_lookups().narrowed_to(batch).enrich(batch), load)
+
+    return for_each_load(readings, checkpoint, handle)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from faultline.functions.fields import SENSOR
 from faultline.operators.enrich import Lookups
 from faultline.operators.parse import parse_lines
 from faultline.plans.lookups import LookupHistory
@@ -32,7 +33,7 @@ def ingest_stream(
     table.ensure_columns(f"{UPLOAD_SCHEMA}, {EQUIPMENT_LOG_SCHEMA}")
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        lookups = read_lookups()
+        lookups = read_lookups().narrowed_to(parse_lines(batch, [SENSOR]))
         table.append(lookups.equipment_log(batch, keep=UPLOAD), load)
         if quarantine:
             quarantine.admit(batch, lookups, load)

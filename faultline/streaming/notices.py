@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.functions.clock import period_index, shifted
+from faultline.functions.fields import SENSOR
 from faultline.operators.as_of import join_as_of
 from faultline.operators.enrich import Lookups
 from faultline.operators.joins import join_lookup, skew_join
 from faultline.operators.merge import count_side_by_side
+from faultline.operators.parse import parse_lines
 from faultline.schemas import EQUIPMENT_LOG_SCHEMA, NOTICES_SCHEMA
 from faultline.sources.day_table import DayTable
 from faultline.sources.table import Load, Table
@@ -53,11 +55,13 @@ class NoticeLoader:
         """For each notice, run the latest upload of its file that had arrived when it was received."""
 
         def load_batch(batch: DataFrame, load: Load) -> None:
-            uploads, lookups = read_uploads(), read_lookups()
+            uploads = read_uploads()
             resolved = join_as_of(batch, uploads, _FILE, at="received_at", since="uploaded_at", version_id="upload_id")
             self.notices.append(resolved, load)
             due = self._due(uploads)
-            self.log.append(lookups.equipment_log(numbered_lines(due), keep=["upload_id"]), load)
+            lines = numbered_lines(due)
+            lookups = read_lookups().narrowed_to(parse_lines(lines, [SENSOR]))
+            self.log.append(lookups.equipment_log(lines, keep=["upload_id"]), load)
             # The outcomes come last: until they are stored, a repeat of the batch finds the same uploads due.
             self.outcomes.append(with_outcomes(due).select(*OUTCOME), load)
 

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from faultline.operators.parse import parse_lines
 from faultline.plans import ingest, views
 from faultline.schemas import EXPORTS_SCHEMA
 from faultline.sources.day_table import DayTable
@@ -13,7 +14,20 @@ from faultline.sources.exports import LookupExports
 from faultline.sources.logs import read_log_lines
 from faultline.sources.lookups import read_lookups, read_sensor_map
 from tests.comparison import assert_rows, rows_of
-from tests.helpers import files_in, final_plan, frame, log_line, log_rows, lookup_files, lookups, put, upload, utc
+from tests.helpers import (
+    MACHINES,
+    SENSORS,
+    files_in,
+    final_plan,
+    frame,
+    log_line,
+    log_rows,
+    lookup_files,
+    lookups,
+    put,
+    upload,
+    utc,
+)
 
 ROW = (1, "0000A001", "NORTH", 7, utc(2024, 1, 2, 3, 4, 5), 20.5, -1.5, date(2024, 1, 2))
 
@@ -39,6 +53,15 @@ def test_repeated_lookup_rows_multiply_and_null_ids_match_nothing(spark):
     assert_rows(rows.select("equipment_id", "code"), [(1, "A"), (1, "A"), (2, None)])
 
 
+def test_large_lookups_are_narrowed_to_a_batch_without_changing_its_rows_or_reasons(spark, tight_limits):
+    whole = lookups(spark, MACHINES, [*SENSORS, (1, 7), (99, 60)])
+    readings = parse_lines(upload(spark, [log_line(7), log_line(50), log_line(60), "junk"]))
+    narrowed = whole.narrowed_to(readings)
+    assert_rows(narrowed.equipment, MACHINES[:1])
+    assert_rows(narrowed.enrich(readings), rows_of(whole.enrich(readings)))
+    assert_rows(narrowed.with_fate(readings), rows_of(whole.with_fate(readings)))
+
+
 @pytest.mark.parametrize(
     ("name", "content"),
     [
