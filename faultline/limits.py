@@ -28,5 +28,8 @@ GROUP_ROWS = Limit("spark.faultline.groupRows", 50_000)
 # The most pairs that one task handles for a single key: matches of a join, or edges of a graph.
 PAIRS_PER_TASK = Limit("spark.faultline.pairsPerTask", 1_000_000)
 
-# Plain uploads larger than this are read by several tasks.
-SPLIT_BYTES = Limit("spark.faultline.splitBytes", 128 << 20)
+# Plain uploads are cut into pieces of this size, which are dealt out to the tasks.
+SPLIT_BYTES = Limit("spark.faultline.splitBytes", 8 << 20)
+
+# The text of a gzip upload larger than this is dealt out after it has been unpacked.
+GZIP_BYTES = Limit("spark.faultline.gzipBytes", 64 << 20)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -15,7 +14,8 @@ from faultline.functions.clock import instant
 from faultline.schemas import FAILURE, MEASURES
 from faultline.workspace import materialize
 
-_EXAMPLES_PER_TASK = 50_000
+_EXAMPLES_PER_TASK = 250_000
+_MIN_TASKS = 8
 _FOREST = {"numTrees": 15, "maxDepth": 6, "minInstancesPerNode": 3, "featureSubsetStrategy": "all"}
 
 # The forest chooses among this many of the commonest causes, so free text in the labels cannot swamp it.
@@ -53,7 +53,7 @@ def classify_causes(log: DataFrame, labels: DataFrame, cutoff: datetime, seed: i
         label = F.array_position(known, F.col("labelled_cause")) - 1
         examples = examples.where(label >= 0).withColumn("label", label)
         # The forest samples by position. A fixed layout makes it depend on the examples and nothing else.
-        n_tasks = math.ceil(sum(n_examples.values()) / _EXAMPLES_PER_TASK)
+        n_tasks = max(sum(n_examples.values()) // _EXAMPLES_PER_TASK, _MIN_TASKS)
         examples = examples.repartition(n_tasks, *FAILURE).sortWithinPartitions(*FAILURE)
         later = RandomForestClassifier(seed=seed, **_FOREST).fit(examples).transform(later)
         cause = F.get(known, F.col("prediction").cast("int"))

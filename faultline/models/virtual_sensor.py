@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from faultline.analytics.machines import MOUNTED_SENSOR
 from faultline.analytics.sensors import highest_values
 from faultline.functions.clock import instant
-from faultline.functions.measures import finite
 from faultline.operators.groups import Groups, per_group
 from faultline.schemas import FAILURE
 
@@ -22,6 +21,7 @@ _UNITS_PER_DEGREE = 1000
 # spike or a fault code and is no witness.
 _PLAUSIBLE_SHARES = [0.01, 0.99]
 _PLAUSIBLE_MARGIN = 0.25
+_MAX_DEGREES = 10_000
 
 
 def virtual_temperatures(log: DataFrame, cutoff: datetime) -> DataFrame:
@@ -57,7 +57,8 @@ def virtual_temperatures(log: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _plausible_range(training: DataFrame) -> tuple[float, float]:
-    temperatures = training.select(finite("temperature").alias("temperature"))
-    low, high = temperatures.approxQuantile("temperature", _PLAUSIBLE_SHARES, 0.001) or (0.0, 0.0)
-    margin = _PLAUSIBLE_MARGIN * (high - low)
+    """Whole degrees make a histogram of bounded size which, unlike a sketch, does not depend on the order of rows."""
+    degrees = F.when(F.abs("temperature") <= _MAX_DEGREES, F.rint("temperature"))
+    low, high = training.agg(F.percentile(degrees, _PLAUSIBLE_SHARES)).first()[0] or (0.0, 0.0)
+    margin = _PLAUSIBLE_MARGIN * (high - low) + 1
     return low - margin, high + margin

@@ -43,7 +43,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple],
 
 
 def run_sql(data_dir: str | Path, statement: str, **replaced_tables: pa.Table) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         for name, table in replaced_tables.items():

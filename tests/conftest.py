@@ -20,6 +20,7 @@ TIGHT_LIMITS = {
     limits.GROUP_ROWS.key: "40",
     limits.PAIRS_PER_TASK.key: "3",
     limits.SPLIT_BYTES.key: "500",
+    limits.GZIP_BYTES.key: "500",
 }
 
 
