@@ -7,7 +7,7 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,7 +102,25 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named report, analysis or model on a data folder."""
-    return all_queries()[options.name](spark, options.data_dir)
+    function = all_queries()[options.name]
+    return function(spark, options.data_dir, **_date_arguments(function, options.dates))
+
+
+def _date_defaults(function: Callable) -> dict[str, date]:
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, date)}
+
+
+def _date_arguments(function: Callable, assignments: Sequence[str]) -> dict[str, date]:
+    defaults, given = _date_defaults(function), dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := given.keys() - defaults.keys():
+        raise SystemExit(f"{function.__name__} has no date called {' or '.join(sorted(unknown))}")
+    return {name: type(defaults[name]).fromisoformat(text) for name, text in given.items()}
+
+
+def _describe(function: Callable) -> str:
+    dates = "".join(f" [{name}={default:%Y-%m-%d}]" for name, default in _date_defaults(function).items())
+    return f"  {function.__name__}{dates}\n      {inspect.getdoc(function)}"
 
 
 def _lookups(spark: SparkSession, options: argparse.Namespace) -> Lookups:
@@ -164,10 +182,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(sql, logs, lookups, result).add_argument("--statement", help="by default, the join of the three views")
 
-    listing = "\n".join(f"  {name:28}{inspect.getdoc(function)}" for name, function in all_queries().items())
+    listing = "\n".join(map(_describe, all_queries().values()))
     own = add(query, result, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     own.add_argument("name", choices=all_queries(), metavar="name")
     own.add_argument("data_dir", help="folder with the Parquet tables")
+    own.add_argument("dates", nargs="*", default=[], metavar="NAME=DATE", help="another cutoff or period")
     return parser
 
 

@@ -20,6 +20,7 @@ Centre = tuple[float, float]
 
 # A centre has settled once it is this close to the mean of its members, relative to the overall spread.
 _SETTLED = 0.01
+_MAX_STEPS = 100
 
 # Beyond this correlation the two measures carry the same information and a distance means nothing.
 _MAX_CORRELATION = 0.999
@@ -40,9 +41,9 @@ def _learn_centres(signatures: DataFrame, n_modes: int, seed: int) -> list[Centr
     """Run k-means, then go on until no cluster is empty and every centre has settled, which MLlib does not ensure."""
     tolerance = _SETTLED * signatures.agg(F.sqrt(F.var_pop("temperature") + F.var_pop("vibration"))).first()[0]
     vectors = signatures.select(array_to_vector(F.array(*MEASURES)).alias("features"))
-    model = KMeans(k=n_modes, seed=seed, tol=tolerance, maxIter=100).fit(vectors)
+    model = KMeans(k=n_modes, seed=seed, tol=tolerance, maxIter=_MAX_STEPS).fit(vectors)
     centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-    while True:
+    for _ in range(_MAX_STEPS):
         clusters = (
             signatures.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.cluster_id")
@@ -57,6 +58,7 @@ def _learn_centres(signatures: DataFrame, n_modes: int, seed: int) -> list[Centr
         centres = sorted(tuple(cluster.mean) for cluster in clusters)
         if len(centres) < n_modes:
             centres.append(tuple(max(cluster.farthest for cluster in clusters)[1:]))
+    raise ArithmeticError("The failure modes did not settle")
 
 
 def _nearest(centres: list[Centre]) -> Column:

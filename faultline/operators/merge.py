@@ -8,13 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.sizing import fits_broadcast
+
 
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each incoming row that no stored row equals in the incoming columns. Nulls are equal.
 
-    This is one aggregation and no join, so copies collapse on both sides before they are shuffled.
+    The sides meet in one aggregation, so copies collapse before they are shuffled. If the incoming rows are
+    few, their hashes first sieve the stored rows, nearly all of which then need no shuffle. ``incoming``
+    is read more than once.
     """
     columns = incoming.columns
+    hashes = incoming.select(F.xxhash64(*columns).alias("_hash"))
+    if fits_broadcast(hashes):
+        stored = stored.withColumn("_hash", F.xxhash64(*columns)).join(F.broadcast(hashes), "_hash", "left_semi")
     both = incoming.withColumn("_stored", F.lit(False)).union(stored.select(*columns, F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 

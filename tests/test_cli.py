@@ -26,6 +26,15 @@ def test_logs_are_loaded_compacted_and_analysed(spark, tmp_path, command):
     assert_rows(spark.read.parquet(f"{tmp_path}/events").select("equipment_id", "n_rows", "n_sensors"), [(1, 2, 2)])
 
 
+def test_a_query_takes_its_period_from_the_command_line(tmp_path, command, capsys):
+    put(tmp_path / "a.log", log_line(7))
+    command("ingest {here}/a.log {lookups} {table}")
+    command("query group_failure_trend {here} first=2024-01-01 last=2024-01-03")
+    assert capsys.readouterr().out.count("NORTH") == 3
+    with pytest.raises(SystemExit, match="no date called cutoff"):
+        command("query group_failure_trend {here} cutoff=2024-01-01")
+
+
 def test_a_log_format_can_come_from_a_file(tmp_path, command, capsys):
     put(tmp_path / "a.log", "2024/01/02T03:04:05 probe=9")
     fields = [("event_timestamp", r"^(\S+)", "timestamp"), ("sensor_id", r"probe=(\d+)", "bigint")]
