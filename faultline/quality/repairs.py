@@ -61,9 +61,8 @@ def undelivered_readings(uploads: DataFrame) -> DataFrame:
     """
     instant = ["sensor_id", "event_timestamp"]
     salvaged = materialize(dated_readings(salvaged_lines(uploads), keep=["upload_id"]))
-    delivered = join_lookup(
-        dated_readings(numbered_lines(uploads)), salvaged.select(*instant).distinct(), instant, "left_semi"
-    )
+    readable = dated_readings(numbered_lines(uploads, deal_out=True))
+    delivered = join_lookup(readable, salvaged.select(*instant).distinct(), instant, "left_semi")
     return (
         salvaged.unionByName(delivered, allowMissingColumns=True)
         .groupBy(*READING)

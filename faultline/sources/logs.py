@@ -33,7 +33,7 @@ def watch_log_files(spark: SparkSession, folder: str, max_files: int | None = No
     """
     files = _watch(spark, folder, "binaryFile", _BINARY_FILE_SCHEMA, max_files)
     uploads = with_upload_identity(files, Folder(spark, folder).uri, F.col("modificationTime"), F.col("length"))
-    return numbered_lines(uploads.select(*UPLOAD, "content"), keep=UPLOAD)
+    return numbered_lines(uploads.select(*UPLOAD, "content"), keep=UPLOAD, deal_out=True)
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:

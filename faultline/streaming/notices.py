@@ -59,7 +59,7 @@ class NoticeLoader:
             resolved = join_as_of(batch, uploads, _FILE, at="received_at", since="uploaded_at", version_id="upload_id")
             self.notices.append(resolved, load)
             due = self._due(uploads)
-            lines = numbered_lines(due)
+            lines = numbered_lines(due, deal_out=True)
             lookups = read_lookups().narrowed_to(parse_lines(lines, [SENSOR]))
             self.log.append(lookups.equipment_log(lines, keep=["upload_id"]), load)
             # The outcomes come last: until they are stored, a repeat of the batch finds the same uploads due.
