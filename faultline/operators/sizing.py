@@ -12,6 +12,10 @@ from faultline.functions.names import column
 _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
 
+# A task gets about this much file work, in which opening a file counts like reading half a megabyte.
+_FILE_TASK_BYTES = 128 << 20
+_FILE_OPEN_BYTES = 512 << 10
+
 
 def measured_bytes(rows: DataFrame) -> int:
     """The memory that ``rows`` take in a hash table, counted from the data and not estimated."""
@@ -28,6 +32,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def file_task_count(files: DataFrame) -> int:
+    """The number of tasks for working through listed files of the given ``n_bytes``; at least one per core."""
+    work = files.agg(F.sum(F.col("n_bytes") + _FILE_OPEN_BYTES)).first()[0] or 0
+    return max(work // _FILE_TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that take much more work than bytes. Adaptive execution would pack them into few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -38,7 +38,8 @@ def ingest_batch(
 ) -> DayTable:
     """Parse the log files, attach each reading's machine and append to the table at ``output``.
 
-    Every run appends, even if it is given files that were loaded before.
+    Every run appends, even if it is given files that were loaded before. As in any Spark job, hidden files
+    are skipped and a broken gzip file fails the run; ``ingest_inbox`` copes with both.
     """
     lookups = read_lookups(spark, sensor_map, equipment, further_attributes)
     table = DayTable(spark, output, file_format=file_format)

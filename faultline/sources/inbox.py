@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import utc_day
 from faultline.operators.expand import expand_rows
 from faultline.operators.joins import with_group_totals
-from faultline.operators.sizing import spread
+from faultline.operators.sizing import file_task_count
 from faultline.sources.folder import Folder
 from faultline.sources.objects import list_folder, move_if_unchanged
 from faultline.sources.uploads import FAILED, PROCESSED, with_checksums
@@ -71,7 +71,7 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
         yield from [entry] if entry["is_file"] else list_folder(entry["path"], recursive=True)
 
     top_level = expand_rows(spark.range(1, numPartitions=1), lambda _: list_folder(uri, recursive=False), columns)
-    entries = expand_rows(spread(top_level, "path"), files_under, columns)
+    entries = expand_rows(top_level.repartition(spark.sparkContext.defaultParallelism, "path"), files_under, columns)
     files = entries.where(F.col("is_file") & ~F.col("path").endswith(_IN_FLIGHT_SUFFIX)).drop("is_file")
     modified_at = F.timestamp_micros(F.call_function("div", "modified_ns", F.lit(1000)))
     return materialize(with_upload_identity(files, uri, modified_at, F.col("n_bytes")))
@@ -112,7 +112,7 @@ class Archive:
             yield {"stored": move_if_unchanged(upload, upload["folder"], upload["name"])}
 
         targets = {"folder": F.concat_ws("/", F.lit(self.uri), "status", "run_date"), "name": stamped_name()}
-        moves = spread(outcomes.withColumns(targets), "path")
+        moves = outcomes.withColumns(targets).repartition(file_task_count(outcomes), "path")
         return expand_rows(moves, move, "stored boolean").where("stored").count()
 
     def uploads(self, status: str) -> DataFrame:
@@ -134,7 +134,7 @@ class Archive:
 
     def inventory(self) -> DataFrame:
         """What each archive path holds, with the size and checksum of the bytes as read back."""
-        current = self.uploads(PROCESSED).unionByName(self.uploads(FAILED)).where("is_current")
+        current = materialize(self.uploads(PROCESSED).unionByName(self.uploads(FAILED)).where("is_current"))
         n_replaced = (F.col("n_versions") - 1).alias("n_replaced")
         return with_checksums(current).select(
             "archive_path", "status", "run_date", "upload_id", n_replaced, "n_bytes", "sha256"
