@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from faultline.functions.measures import finite
 from faultline.operators.joins import join_lookup
-from faultline.operators.merge import count_side_by_side, unseen_rows
-from faultline.schemas import LINE, MACHINE, MEASURES
+from faultline.operators.merge import unseen_rows
+from faultline.schemas import LINE, MACHINE, MEASURES, UPLOAD
 from faultline.sources.day_table import DayTable
-from faultline.sources.table import Load, Partitions, Table
+from faultline.sources.manifests import Load, Partitions
+from faultline.sources.table import Table
 from faultline.workspace import materialize
 
 READING_KEY = ("equipment_id", "sensor_id", "event_timestamp")
@@ -28,9 +29,13 @@ _CORRECTION_ORDER = ("uploaded_at", "file_name", "line_no")
 def append_and_count(table: DayTable, rows: DataFrame) -> DataFrame:
     """Append ``rows``, and report each day's number of rows before, added and afterwards."""
     table.ensure_columns(rows)
-    earlier, stored = table.manifest(), table.read()
+    earlier = table.manifest()
     table.append(rows)
-    return count_side_by_side(["event_date"], n_before=stored, n_added=table.read_since(earlier), n_after=table.read())
+    is_new = F.col("_is_new")
+    days = table.read_marked(earlier, "_is_new").groupBy("event_date")
+    return days.agg(
+        F.count_if(~is_new).alias("n_before"), F.count_if(is_new).alias("n_added"), F.count("*").alias("n_after")
+    )
 
 
 def insert_missing(
@@ -39,7 +44,8 @@ def insert_missing(
     """Append one copy of each row that the table lacks, with the further columns in ``marks``."""
     rows = materialize(rows)
     table.ensure_columns(rows)
-    missing = unseen_rows(rows, table.read(table.partitions_of(rows)))
+    sizes = dict(rows.groupBy(table.partition_value().cast("string")).count().collect())
+    missing = unseen_rows(rows, table.read(sizes if table.partition_by else None), sum(sizes.values()))
     table.append(missing.withColumns(dict(marks or {})), load)
 
 
@@ -103,12 +109,44 @@ def is_restated() -> Column:
     return F.col("original").isNotNull() & (F.col("original") != F.struct("code", "group_name"))
 
 
-def compact(table: DayTable, days: Partitions | None = None, keep_duplicates: bool = False) -> DataFrame:
-    """Rewrite some or all days in few, evenly sized files and without duplicate rows, and report on each."""
-    before = table.read(days)
+def retract_uploads(table: DayTable, uploads: DataFrame) -> DataFrame:
+    """Remove the rows that ``uploads`` added, and report each day's rows before and after and the uploads it lost.
+
+    Rows are known by the ``file_name`` and ``uploaded_at`` that they were loaded with, so equal rows from elsewhere
+    stay. Only days that hold a retracted row are rewritten.
+    """
+    if not set(UPLOAD) <= set(table.read([]).columns):
+        raise ValueError(f"No row of {table.path} names its upload; load through an inbox or a stream to record that")
+    retracted = materialize(uploads.select(*UPLOAD).distinct().withColumn("_is_retracted", F.lit(True)))
+    loads = materialize(table.read().groupBy("event_date", *UPLOAD).count())
+    before = materialize(
+        join_lookup(loads, retracted, UPLOAD, "left")
+        .groupBy("event_date")
+        .agg(F.sum("count").alias("n_before"), F.count("_is_retracted").alias("n_uploads"))
+    )
+    days = [day for (day,) in before.where(F.col("n_uploads") > 0).select(F.col("event_date").cast("string")).collect()]
+    if days:
+        table.rewrite(lambda stored: join_lookup(stored, retracted, UPLOAD, "left_anti"), days)
+    rewritten = table.read(days).groupBy(F.col("event_date").alias("day")).count()
+    n_after = F.when(F.col("n_uploads") > 0, F.zeroifnull("count")).otherwise(F.col("n_before"))
+    n_removed = F.col("n_before") - n_after
+    return before.join(rewritten, F.col("event_date").eqNullSafe(F.col("day")), "left").select(
+        "event_date", "n_before", n_removed.alias("n_removed"), n_after.alias("n_after"), "n_uploads"
+    )
+
+
+def compact(
+    table: DayTable, days: Partitions | None = None, keep_duplicates: bool = False, expire: bool = False
+) -> DataFrame:
+    """Rewrite some or all days in few, evenly sized files and without duplicate rows, and report on each.
+
+    With ``expire``, the replaced files are removed as far as ``Table.expire_own_folders`` may.
+    """
+    days_before = materialize(table.read(days).groupBy("event_date").agg(F.count("*").alias("n_before")))
     table.rewrite(lambda stored: stored if keep_duplicates else stored.distinct(), days)
+    if expire:
+        table.expire_own_folders()
     files = table.read(days).groupBy("event_date", F.input_file_name().alias("file")).agg(F.count("*").alias("n_after"))
-    days_before = before.groupBy("event_date").agg(F.count("*").alias("n_before"))
     sides = days_before.unionByName(files, allowMissingColumns=True)
     n_before, n_after = (F.zeroifnull(F.sum(name)) for name in ("n_before", "n_after"))
     return sides.groupBy("event_date").agg(

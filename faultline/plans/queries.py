@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from faultline.plans import inbox, ingest, lookups, maintenance, views
 from faultline.plans.quarantine import Quarantine
-from faultline.schemas import EQUIPMENT_LOG, LINE, MACHINE, MEASURES
+from faultline.quality.uploads import resent_uploads
+from faultline.schemas import EQUIPMENT_LOG, LINE, MACHINE, MEASURES, UPLOAD
 from faultline.sources.dataset import Dataset
 from faultline.sources.day_table import DayTable
 from faultline.sources.exports import EQUIPMENT, SENSOR_MAP, LookupExports
@@ -83,6 +84,14 @@ def upsert_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*maintenance.READING_KEY, *MEASURES, "origin")
 
 
+def retract_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day of the equipment log loses when the uploads that only repeat earlier ones are taken back."""
+    data = Dataset(spark, data_dir)
+    table = _stored_history(data)
+    table.append(data.lookups.equipment_log(data.log_lines, keep=UPLOAD))
+    return maintenance.retract_uploads(table, resent_uploads(data.log_lines).where(F.col("verdict") == "duplicate"))
+
+
 def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equipment log with each machine's current code and group."""
     data = Dataset(spark, data_dir)

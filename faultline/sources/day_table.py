@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import as_utc, instant, shifted, utc_day
-from faultline.sources.table import Table
+from faultline.sources.catalog import CatalogEntry
+from faultline.sources.table import LOADS_FOLDER, Table
 
 
 class DayTable(Table):
@@ -18,13 +19,24 @@ class DayTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, time_column: str = "event_timestamp", file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        time_column: str = "event_timestamp",
+        file_format: str = "parquet",
+        name: str | None = None,
     ):
-        super().__init__(spark, path, "event_date", file_format)
+        super().__init__(spark, path, "event_date", file_format, name)
         self.time_column = time_column
 
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("event_date", utc_day(self.time_column))
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> DayTable:
+        """The table that the session's catalog knows as ``name``, or a new one in the folder of its schema."""
+        entry = CatalogEntry(spark, name)
+        return cls(spark, (entry.location() or entry.default_folder()).removesuffix(f"/{LOADS_FOLDER}"), name=name)
+
+    def partition_value(self) -> Column:
+        return utc_day(self.time_column)
 
     def days_near(self, rows: DataFrame, time: str, margin: timedelta) -> set[str | None]:
         """The days that come within ``margin`` of a value in the column ``time``."""
@@ -42,7 +54,7 @@ class DayTable(Table):
 
 
 def append_to_catalog(rows: DataFrame, table_name: str, table_format: str = "parquet") -> None:
-    """Append to a day-partitioned table of the session's catalog, creating it on first use.
+    """Append to a day-partitioned table that the catalog itself manages, creating it on first use.
 
     This is the way into a warehouse or table format for which the cluster has a connector.
     """

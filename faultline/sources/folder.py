@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Stores in which a file appears whole when it is closed, and on which a rename is a copy that may overwrite.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 def literal_path(path: str) -> str:
     """``path`` for a Spark reader, which would otherwise take brackets and stars as a pattern."""
@@ -34,6 +40,27 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def pages_of_names(self, page_size: int) -> Iterator[list[str]]:
+        """``names`` for a folder of any size, fetched page by page as the store hands them out."""
+        if not self.exists():
+            return
+        entries, page = self._files.listStatusIterator(self._path), []
+        while entries.hasNext():
+            page.append(entries.next().getPath().getName())
+            if len(page) == page_size:
+                yield page
+                page = []
+        if page:
+            yield page
+
+    def hidden_entries(self) -> Iterator[str]:
+        """The paths at any depth whose names start with '_' or '.', apart from the markers of finished jobs."""
+        level = self.uri
+        while self._files.globStatus(self._new_path(f"{level}/*")):
+            hidden = (entry.getPath() for entry in self._files.globStatus(self._new_path(f"{level}/[._]*")))
+            yield from (path.toString() for path in hidden if path.getName() != "_SUCCESS")
+            level += "/*"
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -48,33 +75,51 @@ class Folder:
             stream.close()
 
     def publish(self, name: str, text: str) -> bool:
-        """Create a file that appears whole or not at all. Returns False if the name is taken."""
-        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
+        """Create a file that appears whole or not at all. Of all who try a name, exactly one gets True."""
+        self.create()
+        target, actual = self._child(name), self._files.resolvePath(self._path).toUri()
+        if actual.getScheme() in _OBJECT_STORES:
+            return self._write_new(target, text)
+        draft = self._child(f".{uuid.uuid4().hex}.draft")
+        if not self._write_new(draft, text):
+            raise OSError(f"Could not write {draft.toString()}")
         try:
-            stream.write(text.encode())
+            if actual.getScheme() == "file":
+                # A local rename would overwrite the target, whereas a hard link refuses to.
+                os.link(f"{actual.getPath()}/{draft.getName()}", f"{actual.getPath()}/{name}")
+            elif not self._files.rename(draft, target):
+                raise (FileExistsError if self.has(name) else OSError)(f"Could not create {target.toString()}")
+        except FileExistsError:
+            return False
         finally:
+            self._files.delete(draft, False)
+        return True
+
+    def _write_new(self, path, text: str) -> bool:
+        try:
+            stream = self._files.create(path, False)
+            stream.write(text.encode())
             stream.close()
-        if not self._files.exists(target) and self._files.rename(draft, target):
-            return True
-        self._files.delete(draft, False)
-        if not self._files.exists(target):
-            raise OSError(f"Could not create {target.toString()}")
-        return False
+        except Py4JJavaError:
+            if self._files.exists(path) and self.read_text(path.getName()) != text:
+                return False
+            raise
+        return True
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a random name under ``parent``. No other kind of folder can be removed."""
+class OwnFolder(Folder):
+    """A folder under ``parent`` whose random name was made up just now. No other kind of folder can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/faultline-{uuid.uuid4().hex}")
-        self.create()
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "faultline-"):
+        self.name = f"{prefix}{uuid.uuid4()}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def remove(self, entry: str | None = None) -> None:
+        """Remove the folder, or one of its entries."""
+        self._files.delete(self._child(entry) if entry else self._path, True)
 
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

@@ -1,106 +1,84 @@
 """Partitioned tables whose writes take effect whole or not at all.
 
-Spark writes each load to a new folder, ``<table>/load_id=<id>/<column>=<value>/``. A small manifest,
-published afterwards, lists the folders that make up the table. So stored files are never changed, a
-job that stops midway leaves the table as it was, and a reader lists only the partitions it wants.
+Spark writes each load to a new folder, ``<table>/_loads/load_id=<id>/<column>=<value>/``. A small manifest,
+published afterwards, says which folders make up the table. So stored files are never changed, a job that stops
+midway leaves the table as it was, and a reader lists only the partitions it wants.
+
+A plain read of ``<table>`` could not tell live folders from others. It skips ``_loads`` and fails, and so never
+gives wrong rows. For SQL and for other engines, give the table a name in the catalog.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from faultline.sources.folder import Folder, literal_path
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Values of the partition column, as text.
-Partitions = Collection[str | None]
-
-
-class Load(NamedTuple):
-    """Names a write, so that repeating it does nothing. The numbers of one source must rise."""
+from faultline.sources.catalog import CatalogEntry
+from faultline.sources.folder import Folder, OwnFolder, literal_path
+from faultline.sources.manifests import Change, Load, Manifest, ManifestLog, Partitions, partition_of
 
-    source: str
-    number: int
+LOADS_FOLDER = "_loads"
 
 
 class ConcurrentRewriteError(RuntimeError):
     """Another job replaced the same rows first."""
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table."""
-
-    version: int = 0
-    layout: str | None = None
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
-
-    def has(self, load: Load | None) -> bool:
-        return load is not None and load.number <= self.loads.get(load.source, -1)
-
-    def folders_of(self, partitions: Partitions | None) -> list[str]:
-        if partitions is None:
-            return self.folders
-        wanted = set(partitions)
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
-
-
 class Table:
     """A table at ``path``, created by its first write.
 
-    ``partition_by`` names a column with few values, such as a day or a status.
+    ``partition_by`` names a column with few values, such as a day or a status. Once the table has been written
+    with a ``name``, every job that changes it also keeps that name in its session's catalog up to date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        name: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.file_format = file_format
+        self._name = name
         self._layout = f"{file_format}, partitioned by {partition_by or 'nothing'}"
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
-        self._latest = Manifest()
+        self._log = ManifestLog(Folder(spark, f"{self.path}/_manifests"), Folder(spark, f"{self.path}/_summaries"))
+        self._loads = Folder(spark, f"{self.path}/{LOADS_FOLDER}").uri
+        self._written: dict[str, OwnFolder] = {}
+        if name:
+            CatalogEntry(spark, name).require_free_for(self._loads)
 
     def manifest(self) -> Manifest:
-        """The current version. The manifests are listed once; after that, only newer ones are looked for."""
-        version = self._latest.version or max(
-            (int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")), default=0
-        )
-        while self._manifests.has(_manifest_name(version + 1)):
-            version += 1
-        if version > self._latest.version:
-            self._latest = Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
-        if self._latest.layout not in (None, self._layout):
-            raise ValueError(f"The table at {self.path} is {self._latest.layout}, not {self._layout}")
-        return self._latest
+        """The current version."""
+        manifest = self._log.latest()
+        if manifest.layout not in (None, self._layout):
+            raise ValueError(f"The table at {self.path} is {manifest.layout}, not {self._layout}")
+        return manifest
 
     def exists(self) -> bool:
         return self.manifest().version > 0
 
     def partitions(self) -> set[str | None]:
-        return {_partition_of(folder) for folder in self.manifest().folders}
+        return {partition_of(folder) for folder in self.manifest().folders}
 
     def partitions_of(self, rows: DataFrame) -> Partitions | None:
         """The partitions that ``rows`` belong in; None, which stands for all, if the table has no partitions."""
         if not self.partition_by:
             return None
-        values = self.with_partition(rows).select(self.partition_by).distinct()
-        return {row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()}
+        return {row[0] for row in rows.select(self.partition_value().cast("string")).distinct().collect()}
+
+    def partition_value(self) -> Column:
+        """A row's value of the partition column. Some tables derive it from other columns."""
+        return F.col(self.partition_by) if self.partition_by else F.lit(None)
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the partition column. Tables that derive it from other columns add it here."""
-        return rows
+        return rows.withColumn(self.partition_by, self.partition_value()) if self.partition_by else rows
 
     def ensure_columns(self, like: DataFrame | str) -> None:
         """Create the table, empty, or add the columns that it lacks. ``like`` is a DataFrame or a schema in DDL."""
@@ -120,15 +98,22 @@ class Table:
         manifest = self.manifest()
         return self._scan(manifest, sorted(set(manifest.folders) - set(earlier.folders)))
 
+    def read_marked(self, earlier: Manifest, mark: str) -> DataFrame:
+        """The table, with the column ``mark`` true in the rows that were written after it was ``earlier``."""
+        manifest, known = self.manifest(), set(earlier.folders)
+        old, new = ([folder for folder in manifest.folders if (folder in known) == was] for was in (True, False))
+        marked = self._scan(manifest, new).withColumn(mark, F.lit(True))
+        return marked.union(self._scan(manifest, old).withColumn(mark, F.lit(False)))
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``. New columns widen the table and are null in the rows already stored."""
-        if not self.manifest().has(load):
+        if self._lacks(self.manifest(), load):
             self._write(rows, [], load)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, load: Load | None = None) -> None:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
         manifest = self.manifest()
-        if not manifest.has(load):
+        if self._lacks(manifest, load):
             self._write(rows, manifest.folders_of(partitions), load)
 
     def rewrite(
@@ -136,15 +121,34 @@ class Table:
     ) -> None:
         """Replace the rows of the given partitions by ``change`` of them. Rows appended meanwhile stay."""
         manifest = self.manifest()
-        if not manifest.has(load):
+        if self._lacks(manifest, load):
             folders = manifest.folders_of(partitions)
             self._write(change(self._scan(manifest, folders)), folders, load)
 
+    def register(self, name: str) -> None:
+        """Show the table under ``name`` in this session's catalog, and keep that up to date from now on."""
+        CatalogEntry(self.spark, name).require_free_for(self._loads)
+        self._name = name
+        self._commit(self.read([]).schema)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of stopped writes, which can be expired once no job is running."""
-        stored = [name for name in Folder(self.spark, self.path).names() if name.startswith("load_id=")]
-        unused = {folder for name in stored for folder in self._folders_in(name)} - set(self.manifest().folders)
-        return sorted(f"{self.path}/{folder}" for folder in unused)
+        stored = {folder for name in Folder(self.spark, self._loads).names() for folder in self._folders_in(name)}
+        return sorted(f"{self._loads}/{folder}" for folder in stored - set(self.manifest().folders))
+
+    def expire_own_folders(self) -> None:
+        """Remove the unused folders that this object wrote. A reader of an earlier version may then fail.
+
+        Folders from other jobs and earlier runs are never removed.
+        """
+        for folder in self._written.keys() - set(self.manifest().folders):
+            self._written.pop(folder).remove(folder.partition("/")[2])
+
+    def _lacks(self, manifest: Manifest, load: Load | None) -> bool:
+        """A load comes again after a stop, which may have fallen between its commit and the catalog's update."""
+        if manifest.has(load):
+            self._update_catalog(manifest)
+        return not manifest.has(load)
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         if manifest.schema is None:
@@ -153,51 +157,55 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(schema)
         if not folders:
             return reader.load([])
-        paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
-        return reader.option("basePath", self.path).load(paths).to(schema)
+        paths = [literal_path(f"{self._loads}/{folder}") for folder in folders]
+        return reader.option("basePath", self._loads).load(paths).to(schema)
 
     def _write(self, rows: DataFrame, replaced: list[str], load: Load | None) -> None:
         rows = self.with_partition(rows)
         schema = StructType.fromJson(_widened(self.manifest().schema, rows.schema))
-        name = f"load_id={uuid.uuid4()}"
+        target = OwnFolder(self.spark, self._loads, prefix="load_id=")
         columns = [self.partition_by] if self.partition_by else []
         # Rebalancing splits large partitions over many tasks and gives each small one a single file.
         writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-        writer.format(self.file_format).save(f"{self.path}/{name}")
-        self._commit(schema, self._folders_in(name), replaced, load)
+        writer.format(self.file_format).save(target.uri)
+        added = self._folders_in(target.name)
+        try:
+            self._commit(schema, added, replaced, load)
+        finally:
+            self._written |= dict.fromkeys(added, target)
 
     def _folders_in(self, load_folder: str) -> list[str]:
         if not self.partition_by:
             return [load_folder]
-        names = Folder(self.spark, f"{self.path}/{load_folder}").names()
+        names = Folder(self.spark, f"{self._loads}/{load_folder}").names()
         return sorted(f"{load_folder}/{name}" for name in names if name.startswith(f"{self.partition_by}="))
 
     def _commit(
         self, schema: StructType, added: Collection[str] = (), replaced: Collection[str] = (), load: Load | None = None
     ) -> None:
-        replaced = set(replaced)
         while not (current := self.manifest()).has(load):
-            if not replaced.issubset(current.folders):
+            if replaced and not set(replaced).issubset(current.folders):
                 raise ConcurrentRewriteError(f"Another job has rewritten the same partitions of {self.path}")
-            following = Manifest(
-                version=current.version + 1,
+            change = Change(
                 layout=self._layout,
                 schema=_widened(current.schema, schema),
-                folders=[*(folder for folder in current.folders if folder not in replaced), *added],
-                loads=current.loads | dict([load] if load else []),
+                name=self._name or current.name,
+                added=list(added),
+                removed=list(replaced),
+                loads=dict([load] if load else []),
             )
-            if self._manifests.publish(_manifest_name(following.version), json.dumps(asdict(following))):
-                self._latest = following
+            if self._log.extend(current, change):
+                break
+        self._update_catalog(current)
+
+    def _update_catalog(self, shown: Manifest) -> None:
+        """Go on until no other job has committed meanwhile, so that the last word is never an outdated one."""
+        while (current := self.manifest()).name:
+            entry = CatalogEntry(self.spark, current.name)
+            entry.show(self._loads, self.file_format, self.partition_by, current, shown)
+            if self.manifest().version == current.version:
                 return
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+            shown = Manifest()
 
 
 def _widened(stored: dict | None, incoming: StructType) -> dict:

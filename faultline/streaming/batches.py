@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.sources.folder import Folder
-from faultline.sources.table import Load
+from faultline.sources.manifests import Load
 from faultline.workspace import temporary_scratch
 
 

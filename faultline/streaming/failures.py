@@ -23,7 +23,8 @@ from faultline.operators.merge import unseen_rows
 from faultline.operators.parse import dated_readings
 from faultline.schemas import FAILURE
 from faultline.sources.day_table import DayTable
-from faultline.sources.table import Load, Table
+from faultline.sources.manifests import Load
+from faultline.sources.table import Table
 from faultline.streaming.batches import for_each_load
 from faultline.workspace import materialize
 

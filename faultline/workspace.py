@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.sources.folder import TemporaryFolder, literal_path
+from faultline.sources.folder import OwnFolder, literal_path
 
 _application_scratch: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give this block a scratch folder of its own and remove it afterwards, so that long runs do not pile up files."""
-    folder = TemporaryFolder(spark, _scratch_root(spark))
+    folder = OwnFolder(spark, _scratch_root(spark))
     outer = _block_scratch.set(folder.uri)
     try:
         yield
@@ -53,7 +53,8 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _application_scratch:
-        folder = TemporaryFolder(spark, shared_folder(spark))
+        folder = OwnFolder(spark, shared_folder(spark))
+        folder.create()
         folder.remove_on_exit()
         _application_scratch[context] = folder.uri
     return _block_scratch.get() or _application_scratch[context]

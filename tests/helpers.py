@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import json
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.operators.enrich import Lookups
 from faultline.schemas import EQUIPMENT_LOG_SCHEMA, EQUIPMENT_SCHEMA, LOG_LINES_SCHEMA, MACHINE, SENSOR_MAP_SCHEMA
 from faultline.sources.folder import Folder
+from faultline.workspace import scratch_path
 from tests.comparison import arrow_table
 
 MACHINES = [(1, "0000A001", "NORTH"), (2, "12345678", "SOUTH")]
@@ -98,9 +100,38 @@ def stopped_before_commit_to(table_name: str) -> Iterator[None]:
     publish = Folder.publish
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> bool:
-        if folder.uri.endswith(f"/{table_name}/_manifests") and json.loads(text)["folders"]:
+        if folder.uri.endswith(f"/{table_name}/_manifests") and json.loads(text)["added"]:
             raise Stopped("stopped for the test")
         return publish(folder, name, text)
 
     with mock.patch.object(Folder, "publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextlib.contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the counter holds the rows that its tasks have ``read`` and ``shuffled``.
+
+    They are taken from an event log that is kept for the block alone.
+    """
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    folder = Folder(spark, scratch_path(spark, "events"))
+    folder.create()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "block", jvm.scala.Option.empty(), jvm.java.net.URI(folder.uri), plain, context.hadoopConfiguration()
+    )
+    work = Counter()
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, folder.read_text("block").strip().split("\n")):
+        if metrics := event.get("Task Metrics"):
+            work["read"] += metrics["Input Metrics"]["Records Read"]
+            work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faultline.plans import lookups as lookup_jobs
 from faultline.plans import maintenance
 from faultline.plans.quarantine import Quarantine
-from faultline.schemas import EQUIPMENT_SCHEMA, LINE, MACHINE
+from faultline.schemas import EQUIPMENT_SCHEMA, LINE, MACHINE, UPLOAD
 from faultline.sources.dataset import Dataset
 from faultline.sources.day_table import DayTable
 from faultline.sources.exports import LookupExports
@@ -131,3 +131,18 @@ def test_exports_can_be_applied_in_any_order_and_again(spark, odd_fleet, tmp_pat
     assert_matches_sql(table.read().select(*columns), odd_fleet, sql_spec(merge.__name__))
     invalid = f"SELECT file_id FROM ({sql_spec('export_verdicts')}) WHERE NOT valid"
     assert_matches_sql(rejected.read().where(F.isnotnull("content")).select("file_id"), odd_fleet, invalid)
+
+
+def test_retracting_removes_the_rows_of_one_upload_and_no_equal_ones(spark, log):
+    lines = [log_line(7, temperature=0.0, vibration=None), "sensor[7]"]
+    for day in (1, 2):
+        log.append(lookups(spark).equipment_log(upload(spark, lines, day=day), keep=UPLOAD))
+    mistake, untouched = upload(spark, lines, day=2), first_day_files(log)
+    with stopped_before_commit_to("log"):
+        maintenance.retract_uploads(log, mistake)
+    assert_rows(
+        maintenance.retract_uploads(log, mistake),
+        [(date(2024, 1, 1), 1, 0, 1, 0), (date(2024, 1, 2), 4, 1, 3, 1), (None, 3, 1, 2, 1)],
+    )
+    assert first_day_files(log) == untouched and log.read().count() == 6
+    assert maintenance.retract_uploads(log, mistake).where("n_removed > 0").isEmpty()

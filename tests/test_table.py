@@ -1,15 +1,20 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from faultline.plans.maintenance import compact
 from faultline.sources.day_table import DayTable, append_to_catalog
-from faultline.sources.table import ConcurrentRewriteError, Load, Table
+from faultline.sources.folder import Folder, literal_path
+from faultline.sources.manifests import Change, Load, ManifestLog
+from faultline.sources.table import ConcurrentRewriteError, Table
 from faultline.workspace import materialize, scratch_path, shared_folder, temporary_scratch
 from tests.comparison import assert_rows, rows_of
-from tests.helpers import files_in, frame, stopped_before_commit_to, utc
+from tests.helpers import counted_work, files_in, frame, stopped_before_commit_to, utc
 
 
 def events(spark, *rows):
@@ -117,6 +122,75 @@ def test_of_two_rewrites_of_the_same_day_the_later_one_fails(table):
     assert values(table.read()) == [1, 2, 3]
 
 
+def test_a_plain_parquet_read_never_sees_replaced_rows(spark, table):
+    compact(table)
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(literal_path(table.path))
+
+
+def test_expiry_removes_the_replaced_files_of_this_run_and_no_others(spark, table):
+    def n_files():
+        return sum(name.endswith(".parquet") for name in files_in(table.path))
+
+    table.append(events(spark, (utc(2024, 1, 2), 4)))
+    DayTable(spark, table.path).append(events(spark, (utc(2024, 1, 2), 5)))
+    assert n_files() == 5
+    assert_rows(compact(table, expire=True).select("n_before", "n_files"), [(1, 1), (3, 1), (1, 1)])
+    assert (n_files(), len(table.unused_folders()), values(table.read())) == (4, 1, [1, 2, 3, 4, 5])
+
+
+def manifest_log(spark, folder):
+    return ManifestLog(Folder(spark, str(folder / "changes")), Folder(spark, str(folder / "summaries")))
+
+
+def add_folder(log, name):
+    while not log.extend(log.latest(), Change("layout", {}, None, [name], [], {})):
+        pass
+
+
+def test_four_writers_lose_no_commit(spark, tmp_path):
+    def write(writer):
+        log = manifest_log(spark, tmp_path)
+        for number in range(50):
+            add_folder(log, f"{writer}-{number}")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    assert len(set(manifest_log(spark, tmp_path).latest().folders)) == 200
+
+
+def test_the_thousandth_commit_writes_as_little_as_the_tenth(spark, tmp_path):
+    log = manifest_log(spark, tmp_path)
+    for number in range(1000):
+        add_folder(log, f"{number:04}")
+    sizes = {name: len(content) for name, content in files_in(tmp_path).items()}
+    assert sizes["changes/000000001000.json"] == sizes["changes/000000000010.json"]
+    assert sum(sizes.values()) < 3 * 1000 * sizes["changes/000000000010.json"]
+    assert manifest_log(spark, tmp_path).latest() == log.latest()
+
+
+def test_sql_sees_the_live_rows_of_a_named_table_and_reads_only_the_days_it_asks_for(spark, tmp_path, table):
+    spark.sql(f"CREATE SCHEMA plant LOCATION '{tmp_path}/plant'")
+    table.register("plant.log")
+    DayTable.named(spark, "plant.log").append(events(spark, (utc(2024, 1, 2), 4)).withColumn("model", F.lit("QX")))
+    DayTable(spark, table.path).rewrite(lambda rows: rows.withColumn("value", F.col("value") * 10), [None])
+    with stopped_before_commit_to("log"):
+        table.append(events(spark, (utc(2024, 1, 2), 99)))
+    assert values(spark.table("plant.log")) == [1, 2, 4, 30]
+    with counted_work(spark) as work:
+        second_day = spark.sql("SELECT value, model FROM plant.log WHERE event_date = '2024-01-02'")
+        assert_rows(second_day, [(2, None), (4, "QX")])
+    assert work["read"] == 2
+
+    spark.sql("DROP TABLE plant.log")
+    table.append(events(spark, (None, 5)))
+    assert values(spark.table("plant.log").where("event_date IS NULL")) == [5, 30]
+    with pytest.raises(ValueError, match="belongs to the table at"):
+        DayTable(spark, str(tmp_path / "other"), name="plant.log")
+    DayTable.named(spark, "plant.new_log").append(events(spark, (None, 6)))
+    assert values(DayTable(spark, f"{tmp_path}/plant/new_log").read()) == values(spark.table("plant.new_log")) == [6]
+
+
 def test_appending_to_a_catalog_table(spark, tmp_path):
     spark.sql(f"CREATE SCHEMA warehouse LOCATION '{tmp_path}'")
     for _ in range(2):
