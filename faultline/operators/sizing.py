@@ -19,8 +19,8 @@ _FILE_OPEN_BYTES = 512 << 10
 
 def measured_bytes(rows: DataFrame) -> int:
     """The memory that ``rows`` take in a hash table, counted from the data and not estimated."""
-    row_bytes = sum((_value_bytes(field) for field in rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    by_column = rows.agg(F.count("*") * _ROW_OVERHEAD_BYTES, *(F.sum(_value_bytes(field)) for field in rows.schema))
+    return sum(n_bytes or 0 for n_bytes in by_column.first())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultline.functions.fields import STANDARD_FIELDS, Field
 from faultline.operators.enrich import Lookups
-from faultline.schemas import EQUIPMENT_LOG, LINE, MACHINE
+from faultline.sources.attributes import attributes_as_columns
 from faultline.sources.day_table import DayTable
 from faultline.sources.exports import LookupExports
 from faultline.sources.logs import read_log_lines
 from faultline.sources.lookups import read_lookups
 from faultline.workspace import materialize
 
-# More attribute names than this point to a faulty export, which should not widen the table for good.
-MAX_ATTRIBUTES = 1000
-
-_RESERVED_COLUMNS = {*EQUIPMENT_LOG, *LINE, "upload_id", "event_date", "load_id"}
-
 
 def ingest_batch(
     spark: SparkSession,
@@ -33,13 +24,13 @@ def ingest_batch(
     output: str,
     *,
     fields: Sequence[Field] = STANDARD_FIELDS,
-    further_attributes: bool = False,
+    further_attributes: bool = True,
     file_format: str = "parquet",
 ) -> DayTable:
     """Parse the log files, attach each reading's machine and append to the table at ``output``.
 
-    Every run appends, even if it is given files that were loaded before. As in any Spark job, hidden files
-    are skipped and a broken gzip file fails the run; ``ingest_inbox`` copes with both.
+    Every run appends, even if it is given files that were loaded before. Hidden files are skipped with a
+    warning, and a broken gzip file fails the run; ``ingest_inbox`` copes with both.
     """
     lookups = read_lookups(spark, sensor_map, equipment, further_attributes)
     table = DayTable(spark, output, file_format=file_format)
@@ -47,34 +38,24 @@ def ingest_batch(
     return table
 
 
+def ingest_named_table(
+    spark: SparkSession,
+    logs: str | Sequence[str],
+    sensor_map: str,
+    equipment: str,
+    table_name: str,
+    *,
+    fields: Sequence[Field] = STANDARD_FIELDS,
+    further_attributes: bool = True,
+) -> DayTable:
+    """``ingest_batch`` into the catalog table ``table_name``, which is created on first use and read with plain SQL."""
+    lookups = read_lookups(spark, sensor_map, equipment, further_attributes)
+    table = DayTable.named(spark, table_name)
+    table.append(lookups.equipment_log(read_log_lines(spark, logs), fields))
+    return table
+
+
 def ingest_with_attributes(lines: DataFrame, sensor_map: DataFrame, exports: LookupExports, table: DayTable) -> None:
     """Append lines joined to the newest exported machines, with a column for each attribute that those have."""
     machines = attributes_as_columns(materialize(exports.newest_machines()))
     table.append(Lookups(machines, sensor_map).equipment_log(lines))
-
-
-def attributes_as_columns(machines: DataFrame) -> DataFrame:
-    """The machine columns, and one string column for each key of the map ``attributes``."""
-    found = machines.select(F.explode(F.map_keys("attributes"))).distinct().take(MAX_ATTRIBUTES + 1)
-    if len(found) > MAX_ATTRIBUTES:
-        raise ValueError(f"The equipment exports have more than {MAX_ATTRIBUTES} different attributes")
-    columns = column_names(sorted(row[0] for row in found))
-    return machines.select(*MACHINE, *(F.col("attributes")[key].alias(name) for key, name in columns.items()))
-
-
-def column_names(attributes: Sequence[str]) -> dict[str, str]:
-    """A column name for each attribute.
-
-    Attribute names are arbitrary and case-sensitive, while column names are neither. An attribute keeps
-    its name unless that is no identifier or would clash; then it gets a substitute that is always the same.
-    """
-    n_spellings = Counter(attribute.lower() for attribute in attributes)
-
-    def column_name(attribute: str) -> str:
-        folded = attribute.lower()
-        clashes = folded in _RESERVED_COLUMNS or (n_spellings[folded] > 1 and attribute != folded)
-        if re.fullmatch(r"[A-Za-z]\w*", attribute, re.ASCII) and not clashes:
-            return attribute
-        return f"{re.sub('[^a-z0-9]+', '_', folded)}_{zlib.crc32(attribute.encode()):08x}"
-
-    return {attribute: column_name(attribute) for attribute in attributes}

@@ -7,10 +7,12 @@ header that names ``equipment_id`` and ``sensor_id``. A ``.json`` export is one
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.joins import join_lookup
 from faultline.schemas import MACHINE
 from faultline.sources.table import Table
 from faultline.workspace import materialize
@@ -21,6 +23,9 @@ SENSOR_MAP = "sensor_map"
 EQUIPMENT = "equipment"
 OTHER = "other"
 
+# Cuts records down to those of interest, before they are shuffled.
+Sieve = Callable[[DataFrame], DataFrame]
+
 _ID_COLUMNS = ("equipment_id", "sensor_id")
 _ATTRIBUTE_TYPES = {"equipment_id": "BIGINT", "code": "STRING", "group_name": "STRING"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -62,31 +67,32 @@ class LookupExports:
         """Every data line of the valid sensor maps."""
         return self._files.select("file_id", "uploaded_at", F.inline("pairs"))
 
-    def sensor_pairs(self) -> DataFrame:
+    def sensor_pairs(self, sieve: Sieve = lambda rows: rows) -> DataFrame:
         """The distinct pairs of a machine and a sensor in each valid sensor map."""
-        return self.sensor_lines().dropna().distinct()
+        return sieve(self.sensor_lines()).dropna().distinct()
 
     def machine_objects(self) -> DataFrame:
         """Every object of the valid equipment exports, with its ``place`` and a map of its further ``attributes``."""
         objects = self._files.select("file_id", "uploaded_at", F.posexplode("machines").alias("place", "machine"))
         return objects.select("file_id", "uploaded_at", "place", "machine.*")
 
-    def machines(self) -> DataFrame:
+    def machines(self, sieve: Sieve = lambda rows: rows) -> DataFrame:
         """What each valid equipment export says about a machine: its last object with that id."""
-        return self._last_objects("equipment_id", "file_id")
+        return _last_objects(sieve(self.machine_objects()), "equipment_id", "file_id")
 
     def newest_machines(self) -> DataFrame:
         """What the newest export that lists a machine says about it."""
-        return self._last_objects("equipment_id")
+        return _last_objects(self.machine_objects(), "equipment_id")
+
 
-    def _last_objects(self, *keys: str) -> DataFrame:
-        machine = F.struct("file_id", "uploaded_at", *MACHINE, "attributes")
-        last = F.max_by(machine, F.struct("uploaded_at", "file_id", "place")).alias("last")
-        return self.machine_objects().dropna(subset="equipment_id").groupBy(*keys).agg(last).select("last.*")
+def _last_objects(objects: DataFrame, *keys: str) -> DataFrame:
+    machine = F.struct("file_id", "uploaded_at", *MACHINE, "attributes")
+    last = F.max_by(machine, F.struct("uploaded_at", "file_id", "place")).alias("last")
+    return objects.dropna(subset="equipment_id").groupBy(*keys).agg(last).select("last.*")
 
 
 def _not_in(table: Table, files: DataFrame) -> DataFrame:
-    return files.join(table.read().select("file_id"), "file_id", "left_anti") if table.exists() else files
+    return join_lookup(files, table.read().select("file_id"), ["file_id"], "left_anti") if table.exists() else files
 
 
 def _parsed(files: DataFrame) -> DataFrame:
@@ -96,7 +102,8 @@ def _parsed(files: DataFrame) -> DataFrame:
         .when(F.col("kind") == EQUIPMENT, F.col("json_problem"))
         .otherwise("the name ends in neither .csv nor .json")
     )
-    return _with_machines(_with_pairs(files)).select(
+    json_text = F.when(F.col("kind") == EQUIPMENT, F.col("content"))
+    return with_machines(_with_pairs(files), json_text).select(
         "file_id",
         "file_name",
         "uploaded_at",
@@ -111,42 +118,49 @@ def _parsed(files: DataFrame) -> DataFrame:
 def _with_pairs(files: DataFrame) -> DataFrame:
     text = F.when(F.col("kind") == SENSOR_MAP, F.col("content"))
     lines = F.transform(F.array_remove(F.split(text, r"\r?\n"), ""), lambda line: F.split(line, ";"))
+    header = F.col("header")
+    record_problems = F.transform("records", lambda record: record_problem(record, header))
+    return (
+        files.withColumn("lines", lines)
+        .withColumns({"header": F.get("lines", 0), "records": F.slice("lines", 2, F.array_size("lines"))})
+        .withColumn("csv_problem", F.coalesce(header_problem(header), F.array_min(record_problems)))
+        .withColumn("pairs", F.transform("records", lambda record: id_pair(record, header)))
+    )
 
-    def times_named(name: str) -> Column:
-        return F.array_size(F.filter("header", lambda title: title == name))
 
-    def cell(record: Column, name: str) -> Column:
-        return F.nullif(F.get(record, F.col(f"{name}_place")), F.lit(""))
+def header_problem(header: Column) -> Column:
+    """What is wrong with the fields of a sensor map's first line; null if nothing is."""
 
-    def is_malformed(record: Column, name: str) -> Column:
-        value = cell(record, name)
-        return value.isNotNull() & ~(value.rlike(r"\A[-+]?[0-9]+\z") & value.try_cast("long").isNotNull())
+    def times_named(name: str) -> Column:
+        return F.array_size(F.filter(header, lambda title: title == name))
 
-    problem = F.when(F.col("header").isNull(), "there is no header")
+    problem = F.when(header.isNull(), "there is no header")
     for name in _ID_COLUMNS:
         problem = problem.when(times_named(name) != 1, f"the header does not name {name} exactly once")
-    problem = problem.when(
-        F.exists("records", lambda record: F.size(record) != F.size("header")),
-        "a line has more or fewer fields than the header",
-    ).when(
-        F.exists("records", lambda record: is_malformed(record, "equipment_id") | is_malformed(record, "sensor_id")),
-        "an id is not a 64-bit integer",
-    )
-    pairs = F.transform(
-        "records", lambda record: F.struct(*(cell(record, name).try_cast("long").alias(name) for name in _ID_COLUMNS))
-    )
-    return (
-        files.withColumn("lines", lines)
-        .withColumns({"header": F.get("lines", 0), "records": F.slice("lines", 2, F.array_size("lines"))})
-        .withColumns({f"{name}_place": F.array_position("header", name).cast("int") - 1 for name in _ID_COLUMNS})
-        .withColumns({"csv_problem": problem, "pairs": pairs})
-    )
+    return problem
+
+
+def record_problem(record: Column, header: Column) -> Column:
+    """What is wrong with the fields of a later line; null if nothing is."""
+    problem = F.when(F.size(record) != F.size(header), "a line has more or fewer fields than the header")
+    for cell in (_cell(record, header, name) for name in _ID_COLUMNS):
+        is_id = cell.rlike(r"\A[-+]?[0-9]+\z") & cell.try_cast("long").isNotNull()
+        problem = problem.when((cell != "") & ~is_id, "an id is not a 64-bit integer")
+    return problem
+
+
+def id_pair(record: Column, header: Column) -> Column:
+    return F.struct(*(_cell(record, header, name).try_cast("long").alias(name) for name in _ID_COLUMNS))
+
+
+def _cell(record: Column, header: Column, name: str) -> Column:
+    return F.get(record, F.array_position(header, name).cast("int") - 1)
 
 
-def _with_machines(files: DataFrame) -> DataFrame:
+def with_machines(files: DataFrame, text: Column) -> DataFrame:
+    """Add the raw ``objects`` and typed ``machines`` of the JSON ``text``, and its ``json_problem`` if it has one."""
     # Spark stops reading at the end of the first JSON value. To notice text after it, the export is
     # parsed as the first element of an array whose second is a marker that the export cannot contain.
-    text = F.when(F.col("kind") == EQUIPMENT, F.col("content"))
     marker = F.sha2(text, 256)
     wrapped = F.concat(F.lit("["), text, F.lit(',[{"end":"'), marker, F.lit('"}]]'))
     parsed = F.from_json(wrapped, "array<array<map<string,variant>>>", _STRICT_JSON)

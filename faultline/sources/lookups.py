@@ -1,49 +1,95 @@
-"""The two lookups, read from files. A malformed file raises an error; it is never read in part."""
+"""The two lookups, read from files by the same rules as exports (see ``faultline.sources.exports``).
+
+Every file is read in full and checked before its rows are handed out. A malformed or empty one raises
+``MalformedLookupError``; none is ever read in part.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from faultline.operators.enrich import Lookups
-from faultline.schemas import EQUIPMENT_SCHEMA, SENSOR_MAP_SCHEMA
+from faultline.operators.joins import with_group_totals
+from faultline.schemas import MACHINE
+from faultline.sources.attributes import column_names
+from faultline.sources.exports import header_problem, id_pair, record_problem, with_machines
 from faultline.workspace import materialize
 
 
+class MalformedLookupError(ValueError):
+    """A lookup file breaks the rules of its format."""
+
+
 def read_sensor_map(spark: SparkSession, path: str) -> DataFrame:
-    """``equipment_id`` and ``sensor_id`` from ';'-separated CSV files with one common header.
+    """``equipment_id`` and ``sensor_id`` from ';'-separated CSV files.
 
-    The header decides which column is which, and further columns are ignored.
+    Each file's header decides which column is which, and further columns are ignored. Files are checked line by
+    line, so many tasks can share a large one.
     """
-    options = {"sep": ";", "header": True, "mode": "FAILFAST", "enforceSchema": False}
-    declared = StructType.fromDDL(SENSOR_MAP_SCHEMA)
-    header = spark.read.csv(path, **options).columns
-    if missing := [name for name in declared.names if name not in header]:
-        raise ValueError(f"The sensor map at {path} has no column {' or '.join(missing)}")
-    columns = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return spark.read.csv(path, schema=StructType(columns), **options).select(*declared.names)
+    text = spark.read.text(path, lineSep="\n")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    line = F.regexp_replace("value", r"\r\z", "")
+    lines = materialize(
+        text.where(line != "").select("_metadata.file_path", place.alias("place"), F.split(line, ";").alias("record"))
+    )
+    lines = with_group_totals(lines, ["file_path"], first=F.min(F.struct("place", "record")))
+    header, record, is_header = F.col("first.record"), F.col("record"), F.col("place") == F.col("first.place")
+    problem = F.when(is_header, header_problem(header)).otherwise(record_problem(record, header))
+    checked = materialize(
+        lines.select("file_path", problem.alias("problem"), F.when(~is_header, id_pair(record, header)).alias("pair"))
+    )
+    _require_valid(path, text, checked)
+    return checked.dropna(subset="pair").select("pair.*")
 
 
-def read_equipment(spark: SparkSession, path: str, further_attributes: bool = False) -> DataFrame:
-    """The machines in files that each hold one JSON array.
+def read_equipment(spark: SparkSession, path: str, further_attributes: bool = True) -> DataFrame:
+    """The machines in files that each hold one JSON array, by default with a column for every further attribute.
 
-    With ``further_attributes``, one more pass over the files finds the attributes beyond the declared three.
+    An attribute is a number or a boolean if all its values are, and text otherwise.
     """
-    options = {"multiLine": True, "mode": "FAILFAST"}
-    schema = StructType.fromDDL(EQUIPMENT_SCHEMA)
+    text = spark.read.text(path, wholetext=True)
+    entries = F.flatten(F.transform("objects", lambda machine: F.map_entries(machine)))
+    kinds = F.transform(entries, lambda entry: entry.withField("value", F.schema_of_variant(entry.value)))
+    checked = materialize(
+        with_machines(text.select("_metadata.file_path", "value"), F.col("value")).select(
+            "file_path", F.col("json_problem").alias("problem"), "machines", F.array_distinct(kinds).alias("kinds")
+        )
+    )
+    _require_valid(path, text, checked)
+    types = {}
     if further_attributes:
-        found = spark.read.json(path, **options).schema
-        schema = StructType([*schema, *(attribute for attribute in found if attribute.name not in schema.names)])
-    return spark.read.json(path, schema=schema, **options)
+        found = checked.select(F.inline("kinds")).where(~F.col("key").isin(*MACHINE))
+        types = {key: _common_type(kinds) for key, kinds in found.groupBy("key").agg(F.collect_set("value")).collect()}
+    names = column_names(sorted(types))
+    further = (F.col("attributes")[key].cast(types[key]).alias(name) for key, name in names.items())
+    return checked.select(F.inline("machines")).select(*MACHINE, *further)
 
 
-def read_lookups(spark: SparkSession, sensor_map: str, equipment: str, further_attributes: bool = False) -> Lookups:
+def read_lookups(spark: SparkSession, sensor_map: str, equipment: str, further_attributes: bool = True) -> Lookups:
     """Both lookups as they are now.
 
-    They are read in full at once. So a malformed one stops a job before it has written anything, and
-    one that is replaced while the job runs does not affect it.
+    So a malformed one stops a job before it has written anything, and one that is replaced while the job runs
+    does not affect it.
     """
-    return Lookups(
-        equipment=materialize(read_equipment(spark, equipment, further_attributes)),
-        sensor_map=materialize(read_sensor_map(spark, sensor_map)),
-    )
+    return Lookups(read_equipment(spark, equipment, further_attributes), read_sensor_map(spark, sensor_map))
+
+
+def _require_valid(path: str, text: DataFrame, checked: DataFrame) -> None:
+    """Spark passes over empty files, so those show only in the number of files."""
+    faulty = F.when(F.isnotnull("problem"), F.struct("file_path", "problem"))
+    per_file = checked.groupBy("file_path").agg(F.max(faulty).alias("fault"))
+    n_files, fault = per_file.agg(F.count("*"), F.max("fault")).first()
+    if fault:
+        raise MalformedLookupError(f"The lookup {fault.file_path} is malformed: {fault.problem}")
+    if n_files < max(len(text.inputFiles()), 1):
+        raise MalformedLookupError(f"The lookup at {path} is malformed: a file is empty, or there is none")
+
+
+def _common_type(kinds: Collection[str]) -> str:
+    present = {kind.partition("(")[0] for kind in kinds} - {"VOID"}
+    if present in ({"BIGINT"}, {"BOOLEAN"}):
+        return present.pop()
+    return "double" if present and present <= {"BIGINT", "DECIMAL", "DOUBLE"} else "string"

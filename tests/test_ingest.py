@@ -9,10 +9,11 @@ import pytest
 from faultline.operators.parse import parse_lines
 from faultline.plans import ingest, views
 from faultline.schemas import EXPORTS_SCHEMA
+from faultline.sources.attributes import column_names
 from faultline.sources.day_table import DayTable
 from faultline.sources.exports import LookupExports
 from faultline.sources.logs import read_log_lines
-from faultline.sources.lookups import read_lookups, read_sensor_map
+from faultline.sources.lookups import MalformedLookupError, read_lookups, read_sensor_map
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import (
     MACHINES,
@@ -25,6 +26,7 @@ from tests.helpers import (
     lookup_files,
     lookups,
     put,
+    settings,
     upload,
     utc,
 )
@@ -70,12 +72,22 @@ def test_large_lookups_are_narrowed_to_a_batch_without_changing_its_rows_or_reas
         ("sensors.csv", "equipment_id,sensor_id\n1,7"),
         ("machines.json", '[{"equipment_id": 1, "code": "A"}, {"equipment_id"'),
         ("machines.json", '[{"equipment_id": "one"}]'),
+        ("machines.json", '[{"equipment_id": 1}]\n[{"equipment_id": 2}]'),
+        ("machines.json", '{"equipment_id": 1}\n{"equipment_id": 2}'),
+        ("machines.json", '[{"equipment_id": 1}], {"equipm'),
+        ("machines.json", ""),
+        ("machines.json", '[{"equipment_id": 1, "code": 12e3}]'),
+        ("machines.json", '[{"equipment_id": 1, "group_name": {"a": 1}}]'),
+        ("sensors.csv", "equipment_id;sensor_id;slot\n1;7;a;2;8;b"),
+        ("sensors.csv", "equipment_id;sensor_id;slot\n1;7"),
+        ("sensors.csv", ""),
+        ("sensors.csv", "\r\n"),
     ],
 )
 def test_a_malformed_lookup_stops_the_job_before_anything_is_written(spark, tmp_path, name, content):
     paths = lookup_files(tmp_path)
     put(tmp_path / name, content)
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE|has no column"):
+    with pytest.raises(MalformedLookupError, match=name):
         ingest.ingest_batch(spark, put(tmp_path / "a.log", log_line(7)), *paths, str(tmp_path / "log"))
     assert not (tmp_path / "log").exists()
 
@@ -86,12 +98,43 @@ def test_the_header_decides_which_column_of_the_sensor_map_is_which(spark, tmp_p
     assert_rows(sensor_map, [(1, 7), (None, 8)])
 
 
-def test_further_machine_attributes_reach_the_table_on_request(spark, tmp_path):
+def test_maps_with_different_column_orders_load_together_even_when_split(spark, tmp_path):
+    put(tmp_path / "a.csv", "equipment_id;sensor_id\n" + "".join(f"1;{sensor}\n" for sensor in range(500)))
+    put(tmp_path / "b.csv", "\nsensor_id;equipment_id\n900;2")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_rows(read_sensor_map(spark, str(tmp_path)), [*((1, sensor) for sensor in range(500)), (2, 900)])
+
+
+def test_an_empty_file_among_the_maps_is_malformed(spark, tmp_path):
+    put(tmp_path / "a.csv", "equipment_id;sensor_id\n1;7")
+    put(tmp_path / "b.csv", "")
+    with pytest.raises(MalformedLookupError, match="empty"):
+        read_sensor_map(spark, str(tmp_path))
+
+
+def test_hidden_log_files_are_reported(spark, tmp_path, caplog):
+    for name in ("a.log", "_SUCCESS", "site/_b.log", ".c.log"):
+        put(tmp_path / name, "line")
+    assert read_log_lines(spark, str(tmp_path)).count() == 1
+    assert [name in caplog.text for name in ("_SUCCESS", "_b.log", ".c.log")] == [False, True, True]
+
+
+def test_more_than_a_thousand_attributes_load(spark, tmp_path):
+    machine = {"equipment_id": 1} | {f"extra{number}": str(number) for number in range(1001)}
+    exports = LookupExports(frame(spark, EXPORTS_SCHEMA, [(1, "m.json", utc(2024, 1, 1), json.dumps([machine]))]))
+    table = DayTable(spark, str(tmp_path))
+    ingest.ingest_with_attributes(upload(spark, [log_line(7)]), lookups(spark).sensor_map, exports, table)
+    assert_rows(table.read().select("extra0", "extra1000"), [("0", "1000")])
+
+
+def test_further_machine_attributes_reach_the_table(spark, tmp_path):
     paths = lookup_files(tmp_path)
-    put(tmp_path / "machines.json", '[{"equipment_id": 1, "code": "007", "max.load": 2.5}]')
+    put(tmp_path / "machines.json", '[{"equipment_id": 1, "code": "007", "max.load": 2.5, "vibration": "low"}]')
     logs = put(tmp_path / "a.log", log_line(7))
-    table = ingest.ingest_batch(spark, logs, *paths, str(tmp_path / "log"), further_attributes=True)
-    assert_rows(table.read().select("code", "group_name", "`max.load`"), [("007", None, 2.5)])
+    table = ingest.ingest_batch(spark, logs, *paths, str(tmp_path / "log"))
+    substitute = column_names(["vibration"])["vibration"]
+    stored = table.read().select("code", "group_name", "`max.load`", "vibration", substitute)
+    assert_rows(stored, [("007", None, 2.5, -1.5, "low")])
 
 
 def test_exported_attributes_widen_the_table_without_rewriting_it(spark, tmp_path):
@@ -101,7 +144,7 @@ def test_exported_attributes_widen_the_table_without_rewriting_it(spark, tmp_pat
     machine = {"equipment_id": 1, "vendor": "v", "Vendor": "V", "temperature": "rated", "maxRpm": 1500}
     exports = LookupExports(frame(spark, EXPORTS_SCHEMA, [(1, "m.json", utc(2024, 1, 1), json.dumps([machine]))]))
     ingest.ingest_with_attributes(upload(spark, [log_line(7)]), lookups(spark).sensor_map, exports, table)
-    columns = list(ingest.column_names(["vendor", "Vendor", "temperature", "maxRpm"]).values())
+    columns = list(column_names(["vendor", "Vendor", "temperature", "maxRpm"]).values())
     assert [name for name in columns if name in machine] == ["vendor", "maxRpm"]
     assert_rows(table.read().select("temperature", *columns), [(1.0, *[None] * 4), (20.5, "v", "V", "rated", "1500")])
     assert before.items() <= files_in(tmp_path).items()
