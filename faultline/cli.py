@@ -12,20 +12,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.functions.clock import as_utc
 from faultline.functions.fields import STANDARD_FIELDS, TOLERANT_FIELDS, Field, fields_from_json
 from faultline.operators.enrich import Lookups
 from faultline.plans import maintenance, views
 from faultline.plans.inbox import ingest_inbox, rebuild_from_archive
-from faultline.plans.ingest import ingest_batch
+from faultline.plans.ingest import ingest_batch, ingest_named_table
 from faultline.plans.quarantine import Quarantine
 from faultline.registry import all_queries
+from faultline.schemas import UPLOAD_SCHEMA
 from faultline.session import build_session, local_session
 from faultline.sources.day_table import DayTable
 from faultline.sources.inbox import Archive
-from faultline.sources.logs import read_log_lines, watch_log_files
+from faultline.sources.logs import read_log_lines
 from faultline.sources.lookups import read_lookups
 from faultline.streaming.batches import catch_up
-from faultline.streaming.ingest import ingest_stream
+from faultline.streaming.inbox import watch_inbox
 from faultline.workspace import temporary_scratch
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -33,8 +35,9 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append log files to the equipment log."""
-    paths = options.logs, options.sensor_map, options.equipment, options.table
-    ingest_batch(spark, *paths, fields=options.fields, further_attributes=options.further_attributes)
+    job = ingest_named_table if options.table_name else ingest_batch
+    paths = options.logs, options.sensor_map, options.equipment, options.table_name or options.table
+    job(spark, *paths, fields=options.fields, further_attributes=options.further_attributes)
 
 
 def inbox(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -49,13 +52,14 @@ def inbox(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the files that appear in a folder as a stream, and leave them where they are."""
-    writer = ingest_stream(
-        watch_log_files(spark, options.folder, options.max_files),
-        lambda: _lookups(spark, options),
-        DayTable(spark, options.table),
-        options.checkpoint,
-        Quarantine(spark, options.quarantine) if options.quarantine else None,
+    """Like inbox, but as a stream that works in batches and can quarantine the lines that it drops."""
+    writer = watch_inbox(
+        spark,
+        *(options.folder, options.sensor_map, options.equipment, options.table, options.archive, options.checkpoint),
+        fields=options.fields,
+        further_attributes=options.further_attributes,
+        quarantine=Quarantine(spark, options.quarantine, options.fields) if options.quarantine else None,
+        max_files=options.max_files,
     )
     if options.every is None:
         catch_up(writer)
@@ -66,7 +70,7 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the quarantined lines that the lookups now have a machine for."""
     lookups = _lookups(spark, options)
-    Quarantine(spark, options.quarantine).backfill(lookups, DayTable(spark, options.table))
+    Quarantine(spark, options.quarantine, options.fields).backfill(lookups, DayTable(spark, options.table))
 
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -78,6 +82,18 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def retract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Remove the rows that one upload added to the equipment log."""
+    upload = spark.createDataFrame([(options.file_name, as_utc(options.uploaded_at))], UPLOAD_SCHEMA)
+    return maintenance.retract_uploads(DayTable(spark, options.table), upload).where("n_removed > 0")
+
+
+def register(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Give the equipment log a name in the catalog, by which plain SQL can read it."""
+    DayTable(spark, options.table).register(options.name)
+    return spark.sql(options.statement) if options.statement else None
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite the equipment log without duplicate rows and small files."""
     return maintenance.compact(DayTable(spark, options.table), options.days, options.keep_duplicates)
@@ -141,7 +157,9 @@ def build_parser() -> argparse.ArgumentParser:
     lookups, fields, table, logs, arrivals, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     lookups.add_argument("--sensor-map", required=True, help="';'-separated CSV with equipment_id and sensor_id")
     lookups.add_argument("--equipment", required=True, help="JSON array of machines")
-    lookups.add_argument("--further-attributes", action="store_true", help="keep every attribute of the machines")
+    lookups.add_argument(
+        "--further-attributes", action=argparse.BooleanOptionalAction, default=True, help="keep all machine attributes"
+    )
     fields.add_argument("--fields", type=log_format, default="standard", help="standard, tolerant or a JSON file")
     table.add_argument("--table", required=True, help="folder of the equipment log")
     logs.add_argument("logs", nargs="+", help="log files, folders or glob patterns")
@@ -155,21 +173,32 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(ingest, logs, lookups, fields, table)
+    target = add(ingest, logs, lookups, fields).add_mutually_exclusive_group(required=True)
+    target.add_argument("--table", help="folder of the equipment log")
+    target.add_argument("--table-name", help="its name in the catalog, such as raw_logs.equipment_logs")
 
     add(inbox, arrivals, lookups, fields, table).add_argument("--archive", required=True, help="where uploads are kept")
 
-    own = add(watch, arrivals, lookups, table)
+    own = add(watch, arrivals, lookups, fields, table)
+    own.add_argument("--archive", required=True, help="where uploads are kept")
     own.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     own.add_argument("--quarantine", help="table for the lines that reach no machine")
     own.add_argument("--max-files", type=int, help="the most files in one batch")
 
-    add(backfill, lookups, table).add_argument("quarantine", help="table of dropped lines")
+    add(backfill, lookups, fields, table).add_argument("quarantine", help="table of dropped lines")
 
     own = add(rebuild, lookups, fields, table, result)
     own.add_argument("archive")
     own.add_argument("--include-replaced", action="store_true", help="also load uploads replaced on the same day")
 
+    own = add(retract, table, result)
+    own.add_argument("file_name")
+    own.add_argument("uploaded_at", type=datetime.fromisoformat, help="UTC unless it names a zone")
+
+    own = add(register, table)
+    own.add_argument("name", help="such as raw_logs.equipment_logs")
+    own.add_argument("--statement", help="SQL to run afterwards")
+
     own = add(compact, table, result)
     own.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="only these days")
     own.add_argument("--keep-duplicates", action="store_true", help="only merge small files")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +13,81 @@ from faultline.functions.fields import STANDARD_FIELDS, Field
 from faultline.operators.enrich import Lookups
 from faultline.operators.joins import join_lookup
 from faultline.operators.merge import count_side_by_side
+from faultline.operators.parse import parse_lines
+from faultline.plans.quarantine import Quarantine
+from faultline.schemas import ARRIVAL
 from faultline.sources.day_table import DayTable
 from faultline.sources.inbox import Archive, list_uploads
 from faultline.sources.lookups import read_lookups
-from faultline.sources.table import Load, Table
-from faultline.sources.uploads import OUTCOME, PROCESSED, processed_lines, with_outcomes
+from faultline.sources.manifests import Load
+from faultline.sources.table import Table
+from faultline.sources.uploads import OUTCOME, PROCESSED, processed_lines, unpack_once, with_outcomes
 from faultline.workspace import materialize
 
 
 def outcome_table(archive: Archive) -> Table:
-    """The record of every upload that ``ingest_inbox`` has put into this archive."""
+    """The outcome of every upload that was taken for this archive, and whether it was ``archived``."""
     return Table(archive.spark, f"{archive.uri}/outcomes", partition_by="status")
 
 
+class InboxLoader:
+    """Loads the readable uploads in ``inbox``, and moves all of them to ``archive`` under their outcome.
+
+    A batch first writes down the uploads that it claims. Appending their rows is the point of no return. A batch
+    that stops before it has changed nothing, and the next one claims afresh. One that stops after it is completed
+    by the next from the claim, so no upload is ever loaded twice. A file that is overwritten while it is read waits
+    for the next batch. Only one loader may work on an inbox or archive at a time.
+    """
+
+    def __init__(
+        self,
+        inbox: str,
+        read_lookups: Callable[[], Lookups],
+        table: DayTable,
+        archive: Archive,
+        fields: Sequence[Field] = STANDARD_FIELDS,
+        quarantine: Quarantine | None = None,
+    ):
+        self._inbox, self._read_lookups, self._fields = inbox, read_lookups, fields
+        self._table, self._archive, self._quarantine = table, archive, quarantine
+        self._outcomes = outcome_table(archive)
+        self._claim = Table(table.spark, f"{archive.uri}/claim")
+        self._claimed_drops = Table(table.spark, f"{archive.uri}/claimed_drops")
+
+    def drain(self, max_files: int | None = None) -> None:
+        """Load what is waiting, oldest first, in batches of at most ``max_files``."""
+        claimed = next(map(Load._make, self._claim.manifest().loads.items()), Load(f"inbox-{uuid.uuid4()}", 0))
+        if self._table.manifest().has(claimed) and not self._outcomes.manifest().has(claimed):
+            self._complete(claimed)
+        while True:
+            waiting = list_uploads(self._table.spark, self._inbox)
+            n_waiting = waiting.count()
+            if not n_waiting and self._table.exists() and self._outcomes.exists():
+                return
+            claimed = Load(claimed.source, claimed.number + 1)
+            if max_files is None or n_waiting <= max_files:
+                return self._load(waiting, claimed)
+            self._load(materialize(waiting.orderBy("uploaded_at", "path").limit(max_files)), claimed)
+
+    def _load(self, uploads: DataFrame, load: Load) -> None:
+        lookups = self._read_lookups()
+        self._archive.prepare_for(self._inbox)
+        outcomes, lines = unpack_once(uploads)
+        lookups = lookups.narrowed_to(parse_lines(lines, self._fields))
+        self._claim.replace(outcomes, load=load)
+        if self._quarantine:
+            self._claimed_drops.replace(self._quarantine.dropped_lines(lines, lookups), load=load)
+        self._table.append(lookups.equipment_log(lines, self._fields, keep=ARRIVAL), load)
+        self._complete(load)
+
+    def _complete(self, load: Load) -> None:
+        if self._quarantine and self._claimed_drops.manifest().has(load):
+            self._quarantine.table.append(self._claimed_drops.read(), load)
+        self._outcomes.append(self._archive.store(self._claim.read()).select(*OUTCOME, "archived"), load)
+        self._claim.expire_own_folders()
+        self._claimed_drops.expire_own_folders()
+
+
 def ingest_inbox(
     spark: SparkSession,
     inbox: str,
@@ -35,39 +97,26 @@ def ingest_inbox(
     archive: str,
     *,
     fields: Sequence[Field] = STANDARD_FIELDS,
-    further_attributes: bool = False,
+    further_attributes: bool = True,
 ) -> DayTable:
-    """Load the readable uploads in ``inbox``, and move all of them to ``archive`` under their outcome.
-
-    A run first writes down the uploads that it claims. Appending their rows is the point of no return.
-    A run that stops before it has changed nothing, and the next one claims afresh. A run that stops
-    after it is completed by the next one from the claim, so no upload is ever loaded twice. Only one
-    run may work on an inbox or archive at a time.
-    """
-    lookups = read_lookups(spark, sensor_map, equipment, further_attributes)
-    store = Archive(spark, archive)
-    store.prepare_for(inbox)
-    table, outcomes, claim = DayTable(spark, output), outcome_table(store), Table(spark, f"{store.uri}/claim")
-
-    def complete(load: Load) -> None:
-        store.store(claim.read())
-        outcomes.append(claim.read().select(*OUTCOME), load)
-
-    previous = next(map(Load._make, claim.manifest().loads.items()), Load(f"inbox-{uuid.uuid4()}", 0))
-    if table.manifest().has(previous) and not outcomes.manifest().has(previous):
-        complete(previous)
-
-    waiting = list_uploads(spark, inbox)
-    if table.exists() and waiting.isEmpty():
-        return table
-    load = Load(previous.source, previous.number + 1)
-    claim.replace(with_outcomes(waiting), load=load)
-    readable = claim.read().where(F.col("status") == PROCESSED)
-    table.append(lookups.equipment_log(processed_lines(readable), fields, keep=["upload_id"]), load)
-    complete(load)
+    """Run an ``InboxLoader`` once, with lookups from files, into the table at ``output``."""
+    table, lookups = DayTable(spark, output), read_lookups(spark, sensor_map, equipment, further_attributes)
+    InboxLoader(inbox, lambda: lookups, table, Archive(spark, archive), fields).drain()
     return table
 
 
+def arrival_report(archive: Archive, table: DayTable) -> DataFrame:
+    """Each recorded upload with its number of rows in ``table``, and the times of its first and last reading."""
+    stored = table.read().groupBy("upload_id")
+    loaded = stored.agg(
+        F.count("*").alias("n_rows"),
+        F.min("event_timestamp").alias("first_event"),
+        F.max("event_timestamp").alias("last_event"),
+    )
+    outcomes = outcome_table(archive).read().select("upload_id", "file_name", "status", "run_date", "n_lines")
+    return outcomes.join(loaded, "upload_id", "left").fillna({"n_rows": 0})
+
+
 def archive_inbox(spark: SparkSession, inbox: str, archive: str) -> Archive:
     """Move every upload to the archive under its outcome, without loading it. A rerun moves what is left."""
     store = Archive(spark, archive)
@@ -101,7 +150,7 @@ def rebuild_from_archive(
         raise FileNotFoundError(f"There is no archive at {archive.uri}")
     uploads = materialize(archive.uploads(PROCESSED))
     wanted = F.col("is_current") | F.lit(include_replaced)
-    table.replace(lookups.equipment_log(processed_lines(uploads.where(wanted)), fields, keep=["upload_id"]))
+    table.replace(lookups.equipment_log(processed_lines(uploads.where(wanted), ARRIVAL), fields, keep=ARRIVAL))
     lost = lookups.equipment_log(processed_lines(uploads.where(~wanted)), fields)
     lost_days = lost.select(utc_day("event_timestamp").alias("event_date"))
     return count_side_by_side(["event_date"], n_rebuilt=table.read(), n_lost=lost_days)

@@ -2,45 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.fields import SENSOR
+from faultline.functions.fields import STANDARD_FIELDS, Field
 from faultline.operators.enrich import BLANK, UNKNOWN_EQUIPMENT, UNMAPPED_SENSOR, Lookups
 from faultline.operators.parse import parse_lines
 from faultline.schemas import LINE
 from faultline.sources.day_table import DayTable
-from faultline.sources.table import Load, Table
+from faultline.sources.manifests import Load
+from faultline.sources.table import Table
 from faultline.workspace import materialize
 
 # No change to the lookups can help a line that names no sensor.
 _REPAIRABLE = (UNMAPPED_SENSOR, UNKNOWN_EQUIPMENT)
 
 
-def dropped_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
-    """The lines that give no equipment log row, unchanged, each with its sensor and the reason."""
-    dropped = lookups.with_fate(parse_lines(lines, [SENSOR], keep=[*LINE, "line"])).where(F.col("fan_out") == 0)
-    reason = F.when(F.btrim("line", F.lit(" \t")) == "", BLANK).otherwise(F.col("reason"))
-    return dropped.select(*LINE, "line", "sensor_id", reason.alias("reason"))
-
-
 class Quarantine:
-    """A table of dropped lines, partitioned by the reason."""
+    """A table of dropped lines, partitioned by the reason. ``fields`` is the format of the logs."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field] = STANDARD_FIELDS):
         self.table = Table(spark, path, partition_by="reason")
+        self.fields = fields
+
+    def dropped_lines(self, lines: DataFrame, lookups: Lookups) -> DataFrame:
+        """The lines that give no equipment log row, unchanged, each with its sensor and the reason."""
+        dropped = lookups.with_fate(parse_lines(lines, self.fields, keep=[*LINE, "line"])).where(F.col("fan_out") == 0)
+        reason = F.when(F.btrim("line", F.lit(" \t")) == "", BLANK).otherwise(F.col("reason"))
+        return dropped.select(*LINE, "line", "sensor_id", reason.alias("reason"))
 
     def admit(self, lines: DataFrame, lookups: Lookups, load: Load | None = None) -> None:
         """Keep those of ``lines`` that a load with these lookups drops."""
-        self.table.append(dropped_lines(lines, lookups), load)
+        self.table.append(self.dropped_lines(lines, lookups), load)
 
     def backfill(self, lookups: Lookups, log: DayTable) -> None:
         """Append the lines that now reach a machine to ``log``, and release them.
 
         The appended rows name their line. So a run that stops between the two steps can be repeated.
         """
-        recovered = materialize(lookups.equipment_log(self.table.read(_REPAIRABLE), keep=LINE))
+        recovered = materialize(lookups.equipment_log(self.table.read(_REPAIRABLE), self.fields, keep=LINE))
         log.ensure_columns(recovered)
         loaded = log.read(log.partitions_of(recovered)).select(*LINE).dropna()
         log.append(recovered.join(loaded, list(LINE), "left_anti"))
-        self.table.rewrite(lambda held: dropped_lines(held, lookups), _REPAIRABLE)
+        self.table.rewrite(lambda held: self.dropped_lines(held, lookups), _REPAIRABLE)

@@ -17,6 +17,9 @@ FAILURE = ("equipment_id", "event_timestamp")
 # File names are used again, so it takes both columns to name an upload.
 UPLOAD = ("file_name", "uploaded_at")
 
+# An upload that came as a file of its own.
+ARRIVAL = ("upload_id", *UPLOAD)
+
 # Where a line came from.
 LINE = (*UPLOAD, "line_no")
 

@@ -11,6 +11,8 @@ index and can be copied or loaded like any inbox.
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import utc_day
 from faultline.operators.expand import expand_rows
 from faultline.operators.joins import with_group_totals
-from faultline.operators.sizing import file_task_count
-from faultline.sources.folder import Folder
-from faultline.sources.objects import list_folder, move_if_unchanged
+from faultline.operators.sizing import file_task_count, spread
+from faultline.sources.folder import Folder, literal_path
+from faultline.sources.objects import list_files, move_if_unchanged
 from faultline.sources.uploads import FAILED, PROCESSED, with_checksums
-from faultline.workspace import materialize
+from faultline.workspace import materialize, scratch_path
+
+logger = logging.getLogger(__name__)
 
 _STAMP = r"(?:^|/)(-?\d{1,19})@(-?\d{1,18})@([\w.%+/~-]*)\z"
 
@@ -34,6 +38,8 @@ _CONTINUATION = "/~"
 # What Hadoop calls a file while it is still being copied.
 _IN_FLIGHT_SUFFIX = "._COPYING_"
 
+_NAMES_PER_PAGE = 10_000
+
 
 def stamped_name() -> Column:
     """The stamped file name of the upload in a row."""
@@ -63,16 +69,20 @@ def with_upload_identity(files: DataFrame, folder_uri: str, modified_at: Column,
 
 
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads that are in ``folder`` now. Its subfolders are listed in parallel on the executors."""
-    uri = Folder(spark, folder).uri
-    columns = "path string, is_file boolean, n_bytes bigint, modified_ns bigint"
-
-    def files_under(entry: dict) -> Iterator[dict]:
-        yield from [entry] if entry["is_file"] else list_folder(entry["path"], recursive=True)
+    """The uploads that are in ``folder`` now.
 
-    top_level = expand_rows(spark.range(1, numPartitions=1), lambda _: list_folder(uri, recursive=False), columns)
-    entries = expand_rows(top_level.repartition(spark.sparkContext.defaultParallelism, "path"), files_under, columns)
-    files = entries.where(F.col("is_file") & ~F.col("path").endswith(_IN_FLIGHT_SUFFIX)).drop("is_file")
+    Its own names are copied to scratch space a page at a time, so no process holds the listing of a flat inbox.
+    They are then dealt out to tasks, which look up the files and list the subfolders.
+    """
+    top, pages = Folder(spark, folder), Folder(spark, scratch_path(spark, "listing"))
+    uri = top.uri
+    pages.create()
+    for number, names in enumerate(top.pages_of_names(_NAMES_PER_PAGE)):
+        pages.publish(f"{number}.json", "\n".join(json.dumps({"path": f"{uri}/{name}"}) for name in names))
+    entries = spread(spark.read.json(literal_path(pages.uri), "path string"), "path")
+    columns = "path string, n_bytes bigint, modified_ns bigint"
+    listed = expand_rows(entries, lambda entry: list_files(entry["path"]), columns)
+    files = listed.where(~F.col("path").endswith(_IN_FLIGHT_SUFFIX))
     modified_at = F.timestamp_micros(F.call_function("div", "modified_ns", F.lit(1000)))
     return materialize(with_upload_identity(files, uri, modified_at, F.col("n_bytes")))
 
@@ -105,15 +115,22 @@ class Archive:
             raise ValueError(f"The archive {self.uri} lies inside the inbox")
         self._folder.create()
 
-    def store(self, outcomes: DataFrame) -> int:
-        """Move listed uploads that have their outcome into the archive, and return how many are there."""
+    def store(self, outcomes: DataFrame) -> DataFrame:
+        """Move listed uploads that have their outcome into the archive, and return them with ``archived``.
+
+        That is false for one that was overwritten or taken away first.
+        """
 
         def move(upload: dict) -> Iterator[dict]:
-            yield {"stored": move_if_unchanged(upload, upload["folder"], upload["name"])}
+            yield {"archived": move_if_unchanged(upload, upload["folder"], upload["name"])}
 
         targets = {"folder": F.concat_ws("/", F.lit(self.uri), "status", "run_date"), "name": stamped_name()}
         moves = outcomes.withColumns(targets).repartition(file_task_count(outcomes), "path")
-        return expand_rows(moves, move, "stored boolean").where("stored").count()
+        stored = materialize(expand_rows(moves, move, "archived boolean", outcomes.columns))
+        n_missing, example = stored.where(~F.col("archived")).agg(F.count("*"), F.min("path")).first()
+        if n_missing:
+            logger.warning("%d uploads changed before they could be archived, such as %s", n_missing, example)
+        return stored
 
     def uploads(self, status: str) -> DataFrame:
         """Every upload on one side of the archive, with its ``archive_path``: status, run date and name.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from faultline.sources.folder import Folder, literal_path
 from faultline.sources.inbox import with_upload_identity
 from faultline.sources.uploads import numbered_lines
 
+logger = logging.getLogger(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # By default a file stream ignores files that are dated a week before the newest one.
@@ -19,21 +22,27 @@ _ANY_AGE = "36500d"
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row with the column ``line`` for each line of the given files, folders or glob patterns."""
+    """One row with the column ``line`` for each line of the given files, folders or glob patterns.
+
+    Spark skips names that start with '_' or '.'. Each such name within a given folder is reported.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    for hidden in (entry for path in paths for entry in Folder(spark, path).hidden_entries()):
+        logger.warning("%s is not read, because its name is hidden; an inbox job would load it", hidden)
     return spark.read.text(paths, recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 
 def watch_log_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream of the numbered lines of the plain and gzip files that appear in ``folder``.
 
-    A broken file gives no lines and does not stop the stream. Spark holds a file in one row, takes each
-    path only once and skips hidden names. To stream an inbox in which names repeat, move its uploads on
-    with ``archive_inbox`` and watch the archive's ``processed`` folder, where each has a name of its own.
+    It is meant for folders whose files have names of their own, such as an archive's ``processed`` side, because
+    Spark takes each path only once and skips hidden names. To load an inbox, use ``watch_inbox``.
+
+    Only paths pass through Spark's file source, so files can be of any size. A broken one gives no lines.
     """
     files = _watch(spark, folder, "binaryFile", _BINARY_FILE_SCHEMA, max_files)
     uploads = with_upload_identity(files, Folder(spark, folder).uri, F.col("modificationTime"), F.col("length"))
-    return numbered_lines(uploads.select(*UPLOAD, "content"), keep=UPLOAD, deal_out=True)
+    return numbered_lines(uploads.select(*UPLOAD, "path"), keep=UPLOAD, deal_out=True)
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.fields import SENSOR
+from faultline.functions.fields import STANDARD_FIELDS, Field
 from faultline.operators.enrich import Lookups
 from faultline.operators.parse import parse_lines
 from faultline.plans.lookups import LookupHistory
 from faultline.plans.quarantine import Quarantine
 from faultline.schemas import EQUIPMENT_LOG, EQUIPMENT_LOG_SCHEMA, LINE, LINE_SCHEMA, UPLOAD, UPLOAD_SCHEMA
 from faultline.sources.day_table import DayTable
-from faultline.sources.table import Load
+from faultline.sources.manifests import Load
 from faultline.streaming.batches import for_each_load
 from faultline.workspace import materialize
 
@@ -25,6 +25,7 @@ def ingest_stream(
     table: DayTable,
     checkpoint: str,
     quarantine: Quarantine | None = None,
+    fields: Sequence[Field] = STANDARD_FIELDS,
 ) -> DataStreamWriter:
     """Append arriving lines to ``table``, joined to lookups that are read afresh for every batch.
 
@@ -33,8 +34,8 @@ def ingest_stream(
     table.ensure_columns(f"{UPLOAD_SCHEMA}, {EQUIPMENT_LOG_SCHEMA}")
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        lookups = read_lookups().narrowed_to(parse_lines(batch, [SENSOR]))
-        table.append(lookups.equipment_log(batch, keep=UPLOAD), load)
+        lookups = read_lookups().narrowed_to(parse_lines(batch, fields))
+        table.append(lookups.equipment_log(batch, fields, keep=UPLOAD), load)
         if quarantine:
             quarantine.admit(batch, lookups, load)
 

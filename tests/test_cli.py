@@ -58,7 +58,8 @@ def test_an_inbox_is_emptied_and_the_table_rebuilt_from_its_archive(tmp_path, co
 
 def test_lines_that_a_stream_dropped_are_backfilled(tmp_path, command, capsys):
     put(tmp_path / "arrivals/a.log", log_line(50))
-    command("watch {here}/arrivals {lookups} {table} --checkpoint {here}/progress --quarantine {here}/dropped")
+    folders = "--archive {here}/archive --checkpoint {here}/progress --quarantine {here}/dropped"
+    command("watch {here}/arrivals {lookups} {table} " + folders)
     lookup_files(tmp_path, MACHINES, [(2, 50)])
     command("backfill {here}/dropped {lookups} {table}")
     command("read 2024-01-02 2024-01-03 {table}")
@@ -69,3 +70,13 @@ def test_sql_runs_over_the_raw_files(tmp_path, command, capsys):
     put(tmp_path / "a.log", log_line(7))
     command("sql {here}/a.log {lookups} --statement", "SELECT temperature * 2 AS doubled FROM cleaned_logs")
     assert "41.0" in capsys.readouterr().out
+
+
+def test_a_retracted_upload_disappears_from_the_named_table(tmp_path, command, capsys):
+    put(tmp_path / "inbox/1@0@a.log", log_line(7))
+    put(tmp_path / "inbox/2@1000000@a.log", log_line(9))
+    command("inbox {here}/inbox {lookups} {table} --archive {here}/archive")
+    command("retract a.log 1970-01-01 {table}")
+    command("register fleet_log {table} --statement", "SELECT group_name FROM fleet_log")
+    shown = capsys.readouterr().out
+    assert "SOUTH" in shown and "NORTH" not in shown

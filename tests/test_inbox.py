@@ -9,10 +9,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.plans import inbox as inbox_jobs
 from faultline.plans.inbox import archive_inbox, ingest_inbox, outcome_table, rebuild_from_archive
 from faultline.sources.day_table import DayTable
+from faultline.sources.folder import Folder
 from faultline.sources.inbox import Archive, list_uploads
-from faultline.sources.uploads import processed_lines, with_outcomes
+from faultline.sources.uploads import processed_lines, unpack_once, with_outcomes
 from faultline.workspace import materialize
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import Stopped, files_in, log_line, lookup_files, lookups, put, stopped_before_commit_to, utc
@@ -115,7 +117,7 @@ def test_a_run_that_stops_while_archiving_loads_nothing_twice(site):
 
 def test_a_malformed_lookup_leaves_the_inbox_alone(site):
     put(site.folder / "sensors.csv", "no header")
-    with pytest.raises(ValueError, match="has no column"):
+    with pytest.raises(ValueError, match="does not name equipment_id"):
         site.ingest()
     assert files_in(site.inbox) == UPLOADS
 
@@ -126,10 +128,61 @@ def test_a_file_overwritten_after_it_was_listed_is_neither_read_nor_moved_as_the
     with pytest.raises(Exception, match="changed after it was listed"):
         processed_lines(listed.where("file_name = 'plain.log'")).count()
     for _ in ("first attempt", "retry"):
-        assert site.archive.store(listed) == len(UPLOADS) - 1
+        stored = site.archive.store(listed).select("file_name", "archived")
+        assert_rows(stored, [(name, name != "plain.log") for name in UPLOADS])
     assert files_in(site.inbox) == {"plain.log": reading(5)}
 
 
+@pytest.mark.parametrize("name", ["plain.log", "cut.log.gz"])
+def test_a_file_overwritten_in_the_middle_of_a_run_delays_only_itself(site, name):
+    def list_then_overwrite(*arguments):
+        listed = list_uploads(*arguments)
+        site.upload(name, gzip.compress(reading(5)) if name.endswith(".gz") else reading(5), hour=1)
+        return listed
+
+    others = [2, 3, 4] if name == "plain.log" else [1, 2, 3, 4]
+    with mock.patch.object(inbox_jobs, "list_uploads", list_then_overwrite):
+        site.ingest()
+    assert (site.temperatures(), list(files_in(site.inbox))) == (others, [name])
+    site.ingest()
+    assert site.temperatures() == [*others, 5]
+    assert outcome_table(site.archive).read().count() == len(UPLOADS)
+
+
+def test_an_upload_that_is_overwritten_before_it_is_archived_is_reported(site, caplog):
+    store = Archive.store
+
+    def overwrite_then_store(archive, outcomes):
+        site.upload("plain.log", reading(5), hour=1)
+        return store(archive, outcomes)
+
+    with mock.patch.object(Archive, "store", overwrite_then_store):
+        site.ingest()
+    assert "plain.log" in caplog.text
+    site.ingest()
+    assert site.temperatures() == [1, 2, 3, 4, 5]
+    assert_rows(outcome_table(site.archive).read().where("NOT archived").select("file_name"), [("plain.log",)])
+
+
+def test_a_flat_inbox_is_listed_in_pages(spark, tmp_path):
+    names = [f"dump 12:{number:02}.log" for number in range(25)]
+    for name in names:
+        put(tmp_path / name, "")
+    assert list(map(len, Folder(spark, str(tmp_path)).pages_of_names(10))) == [10, 10, 5]
+    with mock.patch("faultline.sources.inbox._NAMES_PER_PAGE", 10):
+        assert_rows(list_uploads(spark, str(tmp_path)).select("file_name"), zip(names))
+
+
+def test_one_pass_over_split_files_gives_their_outcomes_and_numbered_lines(spark, tmp_path, tight_limits):
+    lines = [log_line(number) if number % 7 else "" for number in range(1, 60)]
+    put(tmp_path / "inbox/long.log", "\r\n".join(lines))
+    put(tmp_path / "inbox/cut.log.gz", UPLOADS["cut.log.gz"])
+    unpacked = unpack_once(list_uploads(spark, str(tmp_path / "inbox")))
+    put(tmp_path / "inbox/long.log", "not to be read again")
+    assert_rows(unpacked.outcomes.select("status", "n_lines"), [("processed", 59), ("failed", None)])
+    assert_rows(unpacked.lines.select("line_no", "line"), enumerate(lines, 1))
+
+
 def test_a_file_that_is_still_being_copied_is_no_upload_yet(spark, tmp_path):
     put(tmp_path / "a.log._COPYING_", reading(1))
     assert list_uploads(spark, str(tmp_path)).isEmpty()
