@@ -7,6 +7,7 @@ others. Of two exports the one with the later ``uploaded_at``, then the higher `
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from faultline.operators.enrich import Lookups
 from faultline.operators.groups import Groups, per_group
 from faultline.operators.joins import join_lookup, skew_join
 from faultline.schemas import MACHINE
-from faultline.sources.exports import LookupExports
+from faultline.sources.exports import LookupExports, Sieve
 from faultline.sources.table import Table
 from faultline.workspace import materialize
 
@@ -105,17 +106,26 @@ class LookupHistory:
     def enrich(self, readings: DataFrame) -> DataFrame:
         """Join each reading to the lookups in force at its ``uploaded_at``. ``readings`` is read twice.
 
-        The history is resolved once per sensor and upload time, and not once per reading.
+        The history is resolved once per sensor and upload time, and not once per reading. Lookups and exports
+        are scanned, but only their entries for these sensors and their machines are shuffled.
         """
         probes = materialize(readings.select("sensor_id", "uploaded_at").dropna().distinct())
         pairs = self.initial.sensor_map.select("equipment_id", "sensor_id")
-        mapped = _in_force(probes, "sensor_id", pairs, self.exports.sensor_pairs())
-        catalog = _in_force(mapped, "equipment_id", self.initial.equipment.select(*MACHINE), self.exports.machines())
+        mapped = _in_force(probes, "sensor_id", pairs, self.exports.sensor_pairs)
+        catalog = _in_force(mapped, "equipment_id", self.initial.equipment.select(*MACHINE), self.exports.machines)
         return join_lookup(readings, catalog, ["sensor_id", "uploaded_at"])
 
 
-def _in_force(probes: DataFrame, key: str, initial: DataFrame, exported: DataFrame) -> DataFrame:
+def _in_force(
+    probes: DataFrame, key: str, initial: DataFrame, read_exported: Callable[[Sieve], DataFrame]
+) -> DataFrame:
     """Join each probe to the entries that its ``key`` had at its ``uploaded_at``."""
+    wanted = materialize(probes.select(key).distinct())
+
+    def sieve(entries: DataFrame) -> DataFrame:
+        return join_lookup(entries, wanted, [key], "left_semi")
+
+    initial, exported = sieve(initial), materialize(read_exported(sieve))
     source = F.coalesce(F.col("file_id").cast("string"), F.lit("initial"))
     chosen = join_as_of(probes, exported, [key], at="uploaded_at", since="uploaded_at", version_id="file_id")
     entries = initial.unionByName(exported.select(*initial.columns, "file_id"), allowMissingColumns=True)

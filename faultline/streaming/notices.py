@@ -18,8 +18,9 @@ from faultline.operators.merge import count_side_by_side
 from faultline.operators.parse import parse_lines
 from faultline.schemas import EQUIPMENT_LOG_SCHEMA, NOTICES_SCHEMA
 from faultline.sources.day_table import DayTable
-from faultline.sources.table import Load, Table
-from faultline.sources.uploads import OUTCOME, OUTCOME_SCHEMA, numbered_lines, with_outcomes
+from faultline.sources.manifests import Load
+from faultline.sources.table import Table
+from faultline.sources.uploads import OUTCOME, OUTCOME_SCHEMA, unpack_once
 from faultline.streaming.batches import for_each_load
 from faultline.workspace import materialize
 
@@ -52,18 +53,22 @@ class NoticeLoader:
         read_lookups: Callable[[], Lookups],
         checkpoint: str,
     ) -> DataStreamWriter:
-        """For each notice, run the latest upload of its file that had arrived when it was received."""
+        """For each notice, run the latest upload of its file that had arrived when it was received.
+
+        Stored uploads and outcomes are sieved by the batch's names and ids, so only what concerns it is shuffled.
+        """
 
         def load_batch(batch: DataFrame, load: Load) -> None:
             uploads = read_uploads()
-            resolved = join_as_of(batch, uploads, _FILE, at="received_at", since="uploaded_at", version_id="upload_id")
+            names = materialize(batch.select(*_FILE).distinct())
+            named = materialize(join_lookup(uploads.select(*_UPLOAD), names, _FILE, "left_semi"))
+            resolved = materialize(join_as_of(batch, named, _FILE, "received_at", "uploaded_at", "upload_id"))
             self.notices.append(resolved, load)
-            due = self._due(uploads)
-            lines = numbered_lines(due, deal_out=True)
+            outcomes, lines = unpack_once(self._due(uploads, resolved))
             lookups = read_lookups().narrowed_to(parse_lines(lines, [SENSOR]))
             self.log.append(lookups.equipment_log(lines, keep=["upload_id"]), load)
             # The outcomes come last: until they are stored, a repeat of the batch finds the same uploads due.
-            self.outcomes.append(with_outcomes(due).select(*OUTCOME), load)
+            self.outcomes.append(outcomes.select(*OUTCOME), load)
 
         return for_each_load(notices, checkpoint, load_batch)
 
@@ -78,9 +83,10 @@ class NoticeLoader:
         runs = self.outcomes.read().join(counts, "upload_id")
         return runs.select("upload_id", "file_name", "n_notices", "status", "n_rows")
 
-    def _due(self, uploads: DataFrame) -> DataFrame:
-        announced = self.notices.read().select("upload_id").dropna().distinct()
-        announced = materialize(announced.join(self.outcomes.read(), "upload_id", "left_anti"))
+    def _due(self, uploads: DataFrame, resolved: DataFrame) -> DataFrame:
+        announced = resolved.select("upload_id").dropna()
+        done = join_lookup(self.outcomes.read().select("upload_id"), announced, ["upload_id"], "left_semi")
+        announced = materialize(announced.subtract(done))
         # The range of ids reaches the scan, which then skips the content of most older uploads.
         lowest, highest = announced.agg(F.min("upload_id"), F.max("upload_id")).first()
         in_range = uploads.where(F.col("upload_id").between(lowest, highest))

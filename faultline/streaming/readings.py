@@ -12,13 +12,13 @@ from faultline.operators.parse import dated_readings, parse_lines
 from faultline.plans.maintenance import insert_missing
 from faultline.schemas import LINE, LINE_SCHEMA, MEASURES, READING
 from faultline.sources.day_table import DayTable
-from faultline.sources.table import Load, Table
+from faultline.sources.manifests import Load
+from faultline.sources.table import Table
 from faultline.streaming.batches import for_each_load
-from faultline.workspace import materialize
 
 _LATEST_SCHEMA = """
     sensor_id bigint, event_timestamp timestamp, temperature double, vibration double,
-    uploaded_at timestamp, n_lines bigint, bucket int
+    uploaded_at timestamp, n_lines bigint
 """
 _ALERTS_SCHEMA = f"""
     {LINE_SCHEMA}, measure string, sensor_id bigint, event_timestamp timestamp,
@@ -39,17 +39,17 @@ def append_distinct_readings(lines: DataFrame, table: DayTable, checkpoint: str)
 class LatestReadings:
     """Each sensor's newest reading and its number of lines. A late upload never rolls a sensor back.
 
-    The stream's state is one row per sensor. The table is divided into buckets of sensors, and a batch
-    rewrites only those in which a sensor changed. Keep ``n_buckets`` fixed for the life of the table.
+    The stream's state is one row per sensor. A batch appends only the sensors that it changes, and reading takes the
+    newest row of each. Every ``fold_every`` batches, the table is rewritten without the rows that are outdated.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 16):
-        self.table = Table(spark, folder, partition_by="bucket")
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 50):
+        self.table = Table(spark, folder)
         self.table.ensure_columns(_LATEST_SCHEMA)
-        self.n_buckets = n_buckets
+        self.fold_every = fold_every
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return _newest_per_sensor(self.table.read())
 
     def follow(self, lines: DataFrame, checkpoint: str) -> DataStreamWriter:
         newest = F.max(F.struct("event_timestamp", "uploaded_at", "file_name", "line_no", *MEASURES))
@@ -58,12 +58,14 @@ class LatestReadings:
         return for_each_load(changes, checkpoint, self._upsert).outputMode("update")
 
     def _upsert(self, changes: DataFrame, load: Load) -> None:
-        changes = materialize(changes.withColumn("bucket", F.pmod(F.hash("sensor_id"), F.lit(self.n_buckets))))
-        self.table.rewrite(
-            lambda stored: stored.join(changes, "sensor_id", "left_anti").unionByName(changes),
-            self.table.partitions_of(changes),
-            load,
-        )
+        self.table.append(changes, load)
+        if len(self.table.manifest().folders) > self.fold_every:
+            self.table.rewrite(_newest_per_sensor)
+
+
+def _newest_per_sensor(states: DataFrame) -> DataFrame:
+    """Every change to a sensor raises its number of lines."""
+    return states.groupBy("sensor_id").agg(F.max_by(F.struct("*"), "n_lines").alias("newest")).select("newest.*")
 
 
 def known_ranges(history: DataFrame, min_instants: int = 20) -> DataFrame:

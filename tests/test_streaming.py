@@ -5,19 +5,34 @@ from datetime import timedelta
 
 import pytest
 
-from faultline.plans.inbox import archive_inbox
+from faultline.plans.inbox import archive_inbox, outcome_table
 from faultline.plans.lookups import LookupHistory
 from faultline.plans.quarantine import Quarantine
 from faultline.schemas import EXPORTS_SCHEMA, INBOX_FILES_SCHEMA, NOTICES_SCHEMA
 from faultline.sources.day_table import DayTable
 from faultline.sources.exports import LookupExports
+from faultline.sources.inbox import Archive
 from faultline.sources.logs import watch_log_files, watch_parquet
 from faultline.sources.lookups import read_lookups
 from faultline.sources.table import Table
 from faultline.streaming import failures, ingest, notices, readings
 from faultline.streaming.batches import catch_up
+from faultline.streaming.inbox import watch_inbox
 from tests.comparison import assert_rows
-from tests.helpers import frame, log_line, log_rows, lookup_files, lookups, put, stopped_before_commit_to, upload, utc
+from tests.helpers import (
+    counted_work,
+    files_in,
+    frame,
+    log_line,
+    log_rows,
+    lookup_files,
+    lookups,
+    put,
+    settings,
+    stopped_before_commit_to,
+    upload,
+    utc,
+)
 
 
 @pytest.fixture
@@ -58,6 +73,36 @@ def test_a_running_stream_picks_up_new_files_and_changed_lookups(spark, tmp_path
     assert_rows(log.read().select("file_name", "equipment_id"), [("site/a [1] 50%.log", 1), ("b.log.gz", 2)])
 
 
+def test_a_file_too_large_for_one_row_streams_with_its_neighbours(spark, tmp_path, log, checkpoint):
+    put(tmp_path / "logs/large.log", "\n".join([log_line(7)] * 100))
+    put(tmp_path / "logs/small.log", log_line(9))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        lines = watch_log_files(spark, str(tmp_path / "logs"))
+        catch_up(ingest.ingest_stream(lines, lambda: lookups(spark), log, checkpoint))
+    assert_rows(log.read().groupBy("file_name").count(), [("large.log", 100), ("small.log", 1)])
+
+
+def test_a_watched_inbox_loses_no_arrival_and_repeats_none(spark, tmp_path, log, checkpoint):
+    inbox, archive = tmp_path / "inbox", Archive(spark, str(tmp_path / "archive"))
+    paths = str(inbox), *lookup_files(tmp_path), log.path, archive.uri, checkpoint
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
+
+    def watch(**files):
+        for name, content in files.items():
+            put(inbox / name, content)
+        catch_up(watch_inbox(spark, *paths, quarantine=quarantine, max_files=2))
+
+    watch(**{"fault.log": log_line(7), "_h.log": log_line(9), "cut.log.gz": gzip.compress(log_line(7).encode())[:-3]})
+    with stopped_before_commit_to("quarantine"):
+        watch(**{"fault.log": f"{log_line(8)}\njunk"})
+    watch()
+    watch()
+    assert files_in(inbox) == {}
+    assert_rows(log.read().select("file_name", "sensor_id"), [("fault.log", 7), ("_h.log", 9), ("fault.log", 8)])
+    assert_rows(outcome_table(archive).read().groupBy("status").count(), [("processed", 3), ("failed", 1)])
+    assert_rows(quarantine.table.read().select("line_no", "line"), [(2, "junk")])
+
+
 def test_a_stream_over_the_archive_sees_a_hidden_name_each_time_it_is_uploaded(spark, tmp_path, log, checkpoint):
     for sensors in ([7], [8, 9]):
         put(tmp_path / "inbox/_dump.log", "\n".join(map(log_line, sensors)))
@@ -190,3 +235,50 @@ def test_a_late_failure_bridges_two_episodes_despite_a_replay(spark, tmp_path, a
     fail_at("02 00:10:00", "01 23:30:00", "01 23:40:00")
     lone = utc(2024, 1, 2, 1, 10, 1)
     assert_rows(live.read(), [(1, utc(2024, 1, 1, 23, 20), utc(2024, 1, 2, 0, 40), 5), (1, lone, lone, 1)])
+
+
+def test_folding_the_latest_readings_keeps_one_row_per_sensor(spark, tmp_path, arrive, checkpoint):
+    latest = readings.LatestReadings(spark, str(tmp_path / "latest"), fold_every=1)
+    for day in (1, 2):
+        catch_up(latest.follow(arrive(upload(spark, [log_line(7, temperature=float(day))], day=day)), checkpoint))
+    assert_rows(latest.table.read().select("sensor_id", "temperature", "n_lines"), [(7, 2.0, 2)])
+
+
+class TestASmallBatchShufflesLittleOfALongHistory:
+    N_OLD = 2000
+
+    def check(self, spark, run):
+        run(range(self.N_OLD))
+        with counted_work(spark) as work:
+            run([7])
+        assert 0 < work["shuffled"] < self.N_OLD / 10
+
+    def test_latest_readings(self, spark, tmp_path, arrive, checkpoint):
+        latest = readings.LatestReadings(spark, str(tmp_path / "latest"))
+        self.check(spark, lambda ids: catch_up(latest.follow(arrive(upload(spark, map(log_line, ids))), checkpoint)))
+
+    def test_notices(self, spark, tmp_path, arrive, log, checkpoint):
+        files = [(number, "main", f"{number}.log", utc(2024, 2, 1), b"sensor[7]") for number in range(self.N_OLD)]
+        uploads, loader = frame(spark, INBOX_FILES_SCHEMA, files), notices.NoticeLoader(log, str(tmp_path / "records"))
+
+        def announce(ids):
+            sent = frame(spark, NOTICES_SCHEMA, [files[number][:4] for number in ids])
+            catch_up(loader.follow(arrive(sent), lambda: uploads, lambda: lookups(spark), checkpoint))
+
+        self.check(spark, announce)
+
+    def test_changing_lookups(self, spark, tmp_path, arrive, log, checkpoint):
+        old = range(self.N_OLD)
+        initial = lookups(spark, [(number, "C", "G") for number in old], list(zip(old, old)))
+        files = [(number, "m.csv", utc(2024, 1, 1), f"equipment_id;sensor_id\n1;{number}") for number in old]
+        exports = frame(spark, EXPORTS_SCHEMA, files)
+        parsed = Table(spark, str(tmp_path / "parsed"))
+
+        def read_history():
+            return LookupHistory(initial, LookupExports(exports, store=parsed))
+
+        def load(ids):
+            lines = arrive(upload(spark, map(log_line, ids)))
+            catch_up(ingest.ingest_as_of_upload(lines, read_history, log, checkpoint))
+
+        self.check(spark, load)
