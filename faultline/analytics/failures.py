@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import utc_day, utc_month
 from faultline.functions.measures import finite, per_measure
-from faultline.operators.groups import Groups, by_key_size, per_group
+from faultline.operators.groups import by_key_size
 from faultline.operators.joins import skew_join
 from faultline.operators.percentiles import bracketed_percentiles, percentile_of_sorted
 from faultline.operators.windows import SlicedWindow
@@ -45,16 +45,13 @@ def memberships(equipment: DataFrame) -> DataFrame:
 def failure_events(log: DataFrame) -> DataFrame:
     """One row per failure, with the range and mean of each measure over its distinct readings."""
     statistics = {"min": F.min, "mean": F.mean, "max": F.max}
-
-    def fold(rows: DataFrame, _: Groups) -> DataFrame:
-        readings = rows.groupBy(*FAILURE, "sensor_id", *(finite(name).alias(name) for name in MEASURES)).count()
-        return readings.groupBy(*FAILURE).agg(
-            F.sum("count").alias("n_rows"),
-            F.count_distinct("sensor_id").alias("n_sensors"),
-            *(of(measure).alias(f"{name}_{measure}") for measure in MEASURES for name, of in statistics.items()),
-        )
-
-    return per_group(dated(log), ["equipment_id"], fold)
+    rows = dated(log).repartition(*FAILURE)
+    readings = rows.groupBy(*FAILURE, "sensor_id", *(finite(name).alias(name) for name in MEASURES)).count()
+    return readings.groupBy(*FAILURE).agg(
+        F.sum("count").alias("n_rows"),
+        F.count_distinct("sensor_id").alias("n_sensors"),
+        *(of(measure).alias(f"{name}_{measure}") for measure in MEASURES for name, of in statistics.items()),
+    )
 
 
 def failure_signatures(log: DataFrame) -> DataFrame:

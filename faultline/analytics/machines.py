@@ -11,7 +11,7 @@ from faultline.analytics.failures import dated, distinct_failures
 from faultline.analytics.reliability import with_next_failure
 from faultline.analytics.sensors import highest_values
 from faultline.functions.measures import finite, per_measure
-from faultline.operators.groups import Groups, per_group
+from faultline.operators.groups import Groups, per_group, per_group_in_pairs
 from faultline.operators.joins import join_lookup, skew_join, with_group_totals
 from faultline.schemas import FAILURE, MEASURES
 from faultline.workspace import materialize
@@ -115,7 +115,7 @@ def sensor_correlations(log: DataFrame, min_shared: int = 10) -> DataFrame:
         )
 
     return (
-        per_group(log, ["equipment_id"], correlate)
+        per_group_in_pairs(dated(log), ["equipment_id"], FAILURE, correlate)
         .where((F.col("sensor_a") < F.col("sensor_b")) | (F.col("measure_a") < F.col("measure_b")))
         .where(F.col("n_shared") >= min_shared)
         .select("equipment_id", "sensor_a", "measure_a", "sensor_b", "measure_b", "n_shared", "correlation")

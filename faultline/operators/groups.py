@@ -124,7 +124,16 @@ def by_key_size(
     and has at least as many rows of every key.
     """
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    large_keys = materialize(sizes.where(F.col("count") > limit.of(rows.sparkSession)).select(*keys))
+    return _route(rows, sizes.where(F.col("count") > limit.of(rows.sparkSession)).select(*keys), small, large)
+
+
+def _route(
+    rows: DataFrame,
+    large_keys: DataFrame,
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    keys, large_keys = large_keys.columns, materialize(large_keys)
     if large_keys.isEmpty():
         return small(rows)
     few, many = (join_lookup(rows, large_keys, keys, how) for how in ("left_anti", "left_semi"))
@@ -145,3 +154,22 @@ def per_group(
         large=lambda part: analyse(part, SplitGroups()),
         sized_by=sized_by,
     )
+
+
+def per_group_in_pairs(
+    rows: DataFrame, keys: Sequence[str], paired_by: Sequence[str], analyse: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """``per_group`` for an analysis that pairs up the rows which agree in ``paired_by``.
+
+    Few rows can make very many pairs, so a key counts as large if it has too many of either.
+    """
+    spark, n_rows = rows.sparkSession, F.col("count").cast("double")
+    most_rows, most_pairs = limits.GROUP_ROWS.of(spark), limits.PAIRS_PER_TASK.of(spark)
+    is_large = (F.sum(n_rows) > most_rows) | (F.sum(n_rows * n_rows) > most_pairs)
+    sizes = rows.groupBy(*paired_by).count().groupBy(*keys).agg(is_large.alias("_is_large"))
+    return _route(
+        rows,
+        sizes.where("_is_large").select(*keys),
+        small=lambda part: analyse(part.repartition(*keys), WholeGroups()),
+        large=lambda part: analyse(part, SplitGroups()),
+    )

@@ -7,8 +7,11 @@ dwarfs their input (``pair_join``). ``how`` is one of inner, left, left_semi and
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,14 @@ from faultline import limits
 from faultline.operators.sizing import fits_broadcast, spread, task_count
 from faultline.workspace import materialize
 
-# Hot keys are looked for in a sample in which the smallest of them has about this many rows.
-_SAMPLED_ROWS_PER_LANE = 100
+# Hot keys are looked for among this many rows.
+_SAMPLED_ROWS = 20_000
 
-# This bounds the list of salted keys. Any other key has under 0.1 percent of the rows.
-_MAX_SALTED_KEYS = 1000
+# A key is salted until each of its lanes holds about this part of a task's fair share of the rows.
+_LANE_SHARE = 0.25
+
+# A key with no more sampled rows than this is never salted, which bounds the list of salted keys at 1,000.
+_COLD_ROWS = 20
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,19 +47,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     adaptive execution goes by compressed bytes and so underrates a flood of near-identical lines. The
     sample only chooses the lanes; all rows are joined.
     """
-    spark = facts.sparkSession
-    lane_rows = max(limits.GROUP_ROWS.of(spark), 1)
-    fraction = min(_SAMPLED_ROWS_PER_LANE / lane_rows, 1.0)
-    n_lanes = F.least(F.ceil(F.col("count") / fraction / lane_rows), F.lit(task_count(spark)))
-    hottest = materialize(
-        facts.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*on).alias("_hot_key"))
-        .count()
-        .where(n_lanes > 1)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_SALTED_KEYS)
-        .select("_hot_key", n_lanes.alias("_n_lanes"))
-    )
+    hottest = hot_keys(facts, on)
 
     def with_lane_count(rows: DataFrame) -> DataFrame:
         hashed = rows.withColumn("_hot_key", F.xxhash64(*on))
@@ -65,6 +59,20 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return dealt.join(copied.hint("merge"), [*on, "_lane"], how).drop("_lane")
 
 
+def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hash ``_hot_key`` of each key that would overload a task, and the ``_n_lanes`` that it needs.
+
+    Only the leading rows are read, so the join remains the one full scan. Spark reads the largest files first,
+    which is where a flood of lines ends up. A key that is hot only elsewhere is left to adaptive execution.
+    """
+    spark, n_tasks = facts.sparkSession, task_count(facts.sparkSession)
+    counts = Counter(key for (key,) in facts.select(F.xxhash64(*on)).take(_SAMPLED_ROWS))
+    lane_rows = _LANE_SHARE * counts.total() / n_tasks
+    lanes = {key: min(math.ceil(n / lane_rows), n_tasks) for key, n in counts.items() if n > max(lane_rows, _COLD_ROWS)}
+    columns = {"_hot_key": pa.array(lanes.keys(), pa.int64()), "_n_lanes": pa.array(lanes.values(), pa.int32())}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A join in which adaptive execution can split the rows of a hot key, null included, over many tasks.
 

@@ -5,26 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from faultline.operators.enrich import Lookups
+from faultline.operators.joins import hot_keys
 from faultline.operators.parse import parse_lines
 from faultline.operators.sizing import fits_broadcast
 
-_EQUIPMENT_LOG_SQL = """
-WITH catalog AS (
+_CATALOG_SQL = """
+catalog AS (
     SELECT machine.*, mapping.sensor_id
     FROM equipment_sensors AS mapping
     JOIN equipment AS machine ON machine.equipment_id = mapping.equipment_id
-)
-SELECT {hint} catalog.*, reading.event_timestamp, reading.temperature, reading.vibration
+)"""
+
+_BROADCAST_JOIN_SQL = f"""
+WITH {_CATALOG_SQL}
+SELECT /*+ BROADCAST(catalog) */ catalog.*, reading.event_timestamp, reading.temperature, reading.vibration
 FROM cleaned_logs AS reading
 JOIN catalog ON catalog.sensor_id = reading.sensor_id
 """
 
+_SALTED_JOIN_SQL = f"""
+WITH {_CATALOG_SQL}, copied AS (
+    SELECT /*+ BROADCAST(hot_sensors) */ catalog.*, explode(sequence(0, coalesce(_n_lanes, 1) - 1)) AS _lane
+    FROM catalog LEFT JOIN hot_sensors ON _hot_key = xxhash64(sensor_id)
+), reading AS (
+    SELECT /*+ BROADCAST(hot_sensors) */ cleaned_logs.*, spark_partition_id() % coalesce(_n_lanes, 1) AS _lane
+    FROM cleaned_logs LEFT JOIN hot_sensors ON _hot_key = xxhash64(sensor_id)
+    WHERE sensor_id IS NOT NULL
+)
+SELECT /*+ MERGE(copied) */ copied.* EXCEPT (_lane), reading.event_timestamp, reading.temperature, reading.vibration
+FROM reading
+JOIN copied ON copied.sensor_id = reading.sensor_id AND copied._lane = reading._lane
+"""
+
 VIEW_SIZES_SQL = """
 SELECT 'cleaned_logs' AS view_name, count(*) AS n_rows FROM cleaned_logs
 UNION ALL SELECT 'equipment_sensors', count(*) FROM equipment_sensors
 UNION ALL SELECT 'equipment', count(*) FROM equipment
 """
 
+# A report on an equipment log that has a name in the catalog, which is given as the parameter ``table``.
+DAILY_GROUP_REPORT_SQL = """
+SELECT event_date, group_name, count(*) AS n_rows, count(DISTINCT sensor_id) AS n_sensors,
+       count(DISTINCT equipment_id, event_timestamp) AS n_failures,
+       max(temperature) FILTER (WHERE abs(temperature) < double('inf')) AS max_temperature,
+       max(vibration) FILTER (WHERE abs(vibration) < double('inf')) AS max_vibration
+FROM IDENTIFIER(:table)
+GROUP BY event_date, group_name
+"""
+
 
 def register_views(lines: DataFrame, lookups: Lookups) -> None:
     """Create or replace the views ``cleaned_logs``, ``equipment_sensors`` and ``equipment``."""
@@ -34,11 +62,16 @@ def register_views(lines: DataFrame, lookups: Lookups) -> None:
 
 
 def equipment_log_statement(lookups: Lookups) -> str:
-    """The statement that joins the three views.
+    """The statement that joins the three registered views.
 
-    Spark overestimates the size of the joined lookups and would shuffle the logs, so they are measured here.
+    Spark overestimates the size of the joined lookups and would shuffle the logs, so they are measured here. If they
+    are too large to broadcast, the statement salts the sensors in one more view, ``hot_sensors``.
     """
-    return _EQUIPMENT_LOG_SQL.format(hint="/*+ BROADCAST(catalog) */" if fits_broadcast(lookups.catalog()) else "")
+    if fits_broadcast(lookups.catalog()):
+        return _BROADCAST_JOIN_SQL
+    readings = lookups.equipment.sparkSession.table("cleaned_logs")
+    hot_keys(readings, ["sensor_id"]).createOrReplaceTempView("hot_sensors")
+    return _SALTED_JOIN_SQL
 
 
 def run_sql(lines: DataFrame, lookups: Lookups, statement: str | None = None) -> DataFrame:

@@ -2,10 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline import limits
+from faultline.analytics.machines import sensor_correlations
 from faultline.operators.joins import join_lookup, pair_join, skew_join, with_group_totals
 from faultline.operators.sizing import measured_bytes
+from faultline.plans.views import run_sql
 from tests.comparison import assert_rows, rows_of
-from tests.helpers import final_plan, frame, settings
+from tests.helpers import counted_work, final_plan, frame, log_rows, lookups, settings, utc
 
 # Makes a few thousand rows look like an oversized partition.
 EAGER_SKEW_HANDLING = {
@@ -71,3 +73,28 @@ def test_the_pairs_of_a_crowded_key_are_complete_and_come_from_many_tasks(spark)
         pairs = pair_join(left, right, ["key"])
         assert_rows(pairs, rows_of(left.join(right, "key")))
         assert pairs.withColumn("task", F.spark_partition_id()).where("key = 49").select("task").distinct().count() == 4
+
+
+@pytest.mark.parametrize("join", [run_sql, lambda lines, known: known.equipment_log(lines)], ids=["sql", "frames"])
+def test_a_large_catalog_costs_one_scan_of_the_logs_and_spreads_the_hot_sensor(spark, tmp_path, join):
+    sensor = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 200)
+    lines = spark.range(0, 300_000, numPartitions=12).select(F.format_string("sensor[%d]", sensor))
+    lines.write.text(str(tmp_path / "logs"))
+    known = lookups(spark, sensors=[(1, number) for number in range(200)])
+    unbroadcast = {limits.BROADCAST_BYTES.key: "-1", "spark.sql.files.maxPartitionBytes": "400k"}
+    with settings(spark, unbroadcast | {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        with counted_work(spark) as work:
+            rows = join(spark.read.text(str(tmp_path / "logs")).toDF("line"), known)
+            per_task = rows_of(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(rows.sensor_id == 1)))
+    assert sum(n_rows for _, n_rows, _ in per_task) == 300_000
+    assert sum(n_hot > 0 for *_, n_hot in per_task) >= 8
+    assert work["read"] < 1.1 * 300_000
+
+
+def test_a_wide_machine_with_few_rows_has_its_pairs_dealt_out(spark):
+    rows = [(1, sensor, utc(2024, 1, day), float(sensor * day), 0.0) for sensor in range(1, 41) for day in range(1, 11)]
+    plain = sensor_correlations(log_rows(spark, rows))
+    with settings(spark, {limits.PAIRS_PER_TASK.key: "1000"}):
+        dealt = sensor_correlations(log_rows(spark, rows))
+        assert "_lane" in final_plan(dealt) and "_lane" not in final_plan(plain)
+        assert_rows(dealt, rows_of(plain))
