@@ -16,10 +16,7 @@ from faultline.workspace import materialize
 
 _EXAMPLES_PER_TASK = 250_000
 _MIN_TASKS = 8
-_FOREST = {"numTrees": 15, "maxDepth": 6, "minInstancesPerNode": 3, "featureSubsetStrategy": "all"}
-
-# The forest chooses among this many of the commonest causes, so free text in the labels cannot swamp it.
-_MAX_CAUSES = 100
+_FOREST = {"numTrees": 15, "minInstancesPerNode": 3, "featureSubsetStrategy": "all", "impurity": "entropy"}
 
 # Stands in for a missing measure. It is far from real values, so trees can split those failures off.
 _MISSING = -1e9
@@ -45,17 +42,19 @@ def classify_causes(log: DataFrame, labels: DataFrame, cutoff: datetime, seed: i
     is_training = F.col("event_timestamp") < instant(cutoff)
     examples, later = failures.where(is_training).dropna(subset="labelled_cause"), failures.where(~is_training)
 
-    commonest = examples.groupBy("labelled_cause").count().orderBy(F.desc("count"), "labelled_cause")
-    n_examples = dict(commonest.take(_MAX_CAUSES))
+    n_examples = dict(sorted(examples.groupBy("labelled_cause").count().collect(), key=lambda row: (-row[1], row[0])))
     cause, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if n_examples:
         known = F.lit(list(n_examples))
         label = F.array_position(known, F.col("labelled_cause")) - 1
-        examples = examples.where(label >= 0).withColumn("label", label)
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(n_examples)}}
+        examples = examples.select("*", label.cast("double").alias("label", metadata=nominal))
         # The forest samples by position. A fixed layout makes it depend on the examples and nothing else.
         n_tasks = max(sum(n_examples.values()) // _EXAMPLES_PER_TASK, _MIN_TASKS)
         examples = examples.repartition(n_tasks, *FAILURE).sortWithinPartitions(*FAILURE)
-        later = RandomForestClassifier(seed=seed, **_FOREST).fit(examples).transform(later)
+        # Trees get enough leaves and thresholds to tell all causes apart.
+        size = {"maxDepth": len(n_examples).bit_length() + 3, "maxBins": max(4 * len(n_examples), 32)}
+        later = RandomForestClassifier(seed=seed, **_FOREST, **size).fit(examples).transform(later)
         cause = F.get(known, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return later.select(*FAILURE, "labelled_cause", cause.alias("predicted_cause"), confidence.alias("confidence"))

@@ -65,6 +65,15 @@ def test_causes_are_named_far_better_than_by_always_guessing_the_commonest(spark
     assert sum(label == predicted for label, predicted in pairs) >= n_commonest + 0.3 * len(pairs)
 
 
+def test_the_rarest_of_over_a_hundred_causes_is_predicted(spark):
+    failures = [(cause, utc(2023, 9, day)) for cause in range(101) for day in range(1, 13 if cause == 100 else 16)]
+    later = [(cause, utc(2023, 12, 5)) for cause in range(101)]
+    log = log_rows(spark, [(cause, 1, time, 10.0 * cause, 0.0) for cause, time in failures + later])
+    labels = frame(spark, LABELS_SCHEMA, [(0, cause, time, f"cause {cause}") for cause, time in failures])
+    predicted = causes.classify_causes(log, labels, utc(2023, 12, 1)).select("equipment_id", "predicted_cause")
+    assert_rows(predicted, [(cause, f"cause {cause}") for cause in range(101)])
+
+
 def test_later_labels_do_not_affect_the_predicted_causes(spark, odd_fleet):
     data, cutoff = Dataset(spark, odd_fleet), queries.TRAINING_END
     with_all, with_earlier = (
