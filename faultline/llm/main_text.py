@@ -27,7 +27,7 @@ from faultline.llm.page_layout import FURNITURE, LIKELY_ARTICLE, MARKED_ARTICLE,
 from faultline.llm.tasks import by_value, with_fields
 
 # What a block's place adds to its log odds, and the most that its looks may take or add.
-_PLACEMENT_ODDS = {FURNITURE: -12.0, OUTSIDE: -4.0, LIKELY_ARTICLE: 3.5, MARKED_ARTICLE: 5.0}
+_PLACEMENT_ODDS = {FURNITURE: -12.0, OUTSIDE: -5.0, LIKELY_ARTICLE: 3.5, MARKED_ARTICLE: 5.0}
 _LOOKS_RANGE = (-6.0, 2.5)
 
 # The cost, in log odds, of labelling two blocks differently that are consecutive, siblings or cousins.
