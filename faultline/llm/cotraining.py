@@ -86,7 +86,8 @@ class CoTrainedModel:
         """The ``document_views`` with the probability that a document's label is true, in the column ``name``."""
         *weights, intercept = self.blend.tolist()
         log_odds = sum((weight * _odds(view) for view, weight in zip(VIEWS, weights)), F.lit(intercept))
-        return _with_odds(described, self.views).select(*map(column, described.columns), _probability(log_odds).alias(name))
+        scored = _with_odds(described, self.views)
+        return scored.select(*map(column, described.columns), _probability(log_odds).alias(name))
 
 
 def classify_documents(

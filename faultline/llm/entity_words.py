@@ -69,7 +69,9 @@ def kind_of(token: str) -> str:
         return "lower" if token[0].isalpha() else "other"
     if token.isupper():
         return "initial" if len(token) == 1 else "key" if _ACCESS_KEY.fullmatch(token) else "upper"
-    return "street_name" if folded.endswith(STREET_ENDINGS) else _CAPITALISED.get(token.partition("-")[0], "capitalised")
+    if folded.endswith(STREET_ENDINGS):
+        return "street_name"
+    return _CAPITALISED.get(token.partition("-")[0], "capitalised")
 
 
 def likeness_key(token: str) -> str:

@@ -141,13 +141,14 @@ def judge(measured: DataFrame, bands: DataFrame, rules: QualityRules = QualityRu
     banded = join_lookup(measured.withColumn("group", group), keyed_bands, ["group"], "left")
     by_script = F.create_map(*(F.lit(part) for name, pair in SCRIPT_LIMITS.items() for part in (name, list(pair))))
     limits, fertility = by_script[F.col("script")], F.col("chars_per_token")
+    entropy_ratio = _banded_values()["entropy_ratio"]
     reason = (
         F.when(_fails_base_rules(rules), "base_rules")
         .when(F.col("script").isNull(), "no_letters")
         .when(F.col("fallback_share") > F.least("max_fallback_share", limits[1]), "byte_fallback")
         .when(fertility < F.greatest("min_chars_per_token", limits[0]), "short_tokens")
         .when(fertility > F.least("max_chars_per_token", F.lit(MAX_CHARS_PER_TOKEN)), "long_tokens")
-        .when(_banded_values()["entropy_ratio"] < F.greatest("min_entropy_ratio", F.lit(MIN_ENTROPY_RATIO)), "low_entropy")
+        .when(entropy_ratio < F.greatest("min_entropy_ratio", F.lit(MIN_ENTROPY_RATIO)), "low_entropy")
     )
     return banded.select(
         *measured.drop("text_hash").columns,

@@ -29,7 +29,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray | Indicators, labels: np.ndarray, prior: np.ndarray, strength: float, counts: np.ndarray | float = 1.0
+    features: np.ndarray | Indicators,
+    labels: np.ndarray,
+    prior: np.ndarray,
+    strength: float,
+    counts: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """The weights, and last the intercept, of a logistic model. ``strength`` pulls them towards ``prior``."""
     transposed = features.transpose()

@@ -72,11 +72,8 @@ def mix_sources(
     if budget < 0 or max_epochs <= 0 or block_tokens < 1:
         raise ValueError("The budget must not be negative, and max_epochs and block_tokens must be positive")
     tokens = word_count(whole_text()) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    sized = materialize(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"), document_key(docs).alias("key"), _origin(), tokens.alias("size")
-        )
-    )
+    row = F.monotonically_increasing_id()
+    sized = materialize(docs.select(row.alias("row"), document_key(docs).alias("key"), _origin(), tokens.alias("size")))
     sources = _targets(sized, weights, budget, max_epochs)
     documents = join_lookup(sized, sources, ["origin"]).select("*", "key.doc_id", "origin.source")
     pieces = _cut_into_blocks(documents, block_tokens, seed).join(_schedule(sources, block_tokens), ["origin", "block"])
@@ -109,7 +106,8 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     tokens_per_weight = 0.0
     while True:
         is_full = most <= tokens_per_weight * F.col("weight")
-        unshared = budget * F.sum("source_size") - max_epochs * F.zeroifnull(F.sum(F.when(is_full, F.col("source_size"))))
+        full_size = F.sum(F.when(is_full, F.col("source_size")).otherwise(0))
+        unshared = budget * F.sum("source_size") - max_epochs * full_size
         reshared = sources.agg(F.try_divide(unshared, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
         if reshared is None or reshared <= tokens_per_weight:
             break
@@ -143,7 +141,8 @@ def _schedule(sources: DataFrame, block_tokens: int) -> DataFrame:
         .join(ranges, "cell")
         .where(F.col("point").between(first, last))
     )
-    return with_hashed_offset(materialize(owned.select("origin", "slot")), "block", F.lit(1), ["origin"], ["slot"], bits)
+    slots = materialize(owned.select("origin", "slot"))
+    return with_hashed_offset(slots, "block", F.lit(1), ["origin"], ["slot"], key_bits=bits)
 
 
 def _reversed_bits(name: str, bits: int) -> Column:

@@ -18,7 +18,9 @@ _CONTAINERS = set(
 
 # Elements without content, and those whose content is not shown as text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("script style title noscript template svg iframe object canvas audio video textarea select button".split())
+_UNSEEN = set(
+    "script style title noscript template svg iframe object canvas audio video textarea select button".split()
+)
 
 # The open blocks that a start tag ends, besides a paragraph, which every block ends.
 _IMPLIED_ENDS = {

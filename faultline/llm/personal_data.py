@@ -54,7 +54,10 @@ def mask_personal_data(docs: DataFrame, model: SkipChainCrf | None = None) -> Da
     """
     model = model or default_model()
     masked = by_slices(whole_text(), lambda: _Finder(model).mask, "string")
-    changes = {"text": F.coalesce(masked, F.col("text").cast("string")), "n_chars": F.coalesce(F.length(masked), "n_chars")}
+    changes = {
+        "text": F.coalesce(masked, F.col("text").cast("string")),
+        "n_chars": F.coalesce(F.length(masked), "n_chars"),
+    }
     return docs.select(*(changes.get(name, column(name)).alias(name) for name in docs.columns))
 
 

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.corpus import document_key, fetch_documents, whole_text
-from faultline.llm.tasks import by_value, list_offsets, ship_code
+from faultline.llm.tasks import by_value, list_offsets
+from faultline.operators.expand import ship_with_tasks
 from faultline.operators.graph import connected_components
 from faultline.operators.joins import join_lookup, skew_join, with_group_totals
 from faultline.operators.sizing import spread
@@ -167,8 +168,8 @@ def connecting_links(distinct: DataFrame, max_distance: int, segments: int = 3,
         )
         .where((F.size("residents") > 0) & (F.array_min("residents") < F.array_max("visitors")))
     )
-    ship_code()
-    return tiles.select("residents", "visitors").mapInArrow(partial(_forests, max_distance), "a long, b long")
+    compare = ship_with_tasks(partial(_forests, max_distance))
+    return tiles.select("residents", "visitors").mapInArrow(compare, "a long, b long")
 
 
 def _dealt_to_tiles(copies: DataFrame, tile_size: int) -> DataFrame:

@@ -67,7 +67,8 @@ class TokenGraph:
         by_text = [[*TOKEN.findall(text), "", ""] for text in texts]
         tokens = ["", "", *chain.from_iterable(by_text)]
         first_tokens = np.cumsum([2, *map(len, by_text)])
-        kinds = np.frombuffer(bytes(map((kind_memo() if kind_numbers is None else kind_numbers).__getitem__, tokens)), np.uint8)
+        kind_numbers = kind_memo() if kind_numbers is None else kind_numbers
+        kinds = np.frombuffer(bytes(map(kind_numbers.__getitem__, tokens)), np.uint8)
         last_words = np.maximum.accumulate(np.where(_among(kinds, GLUE_KINDS), 0, np.arange(len(kinds))))
         cue_places = np.concatenate([[0], last_words[:-1]])
         follows_secret_word = _among(kinds, ["lower"]) & _among(kinds[cue_places], ["secret_word"])
@@ -83,12 +84,7 @@ class TokenGraph:
             "cue": kinds[cue_places[places]],
             "earlier_cue": kinds[cue_places[cue_places[places]]],
         }
-        self.features = np.stack(
-            [
-                number * _TEMPLATE_SIZE + np.ravel_multi_index([around[name] for name in names], [len(KINDS)] * len(names))
-                for number, names in enumerate(_TEMPLATES)
-            ]
-        )
+        self.features = np.stack([_feature_numbers(template, around) for template in _TEMPLATES])
 
         before_neighbour = np.flatnonzero(np.diff(places) == 1)
         keys = map(likeness_key, map(tokens.__getitem__, places.tolist()))
@@ -185,7 +181,8 @@ class Beliefs:
             agreement = np.sum(left * (potential @ right), axis=0)
             pair_counts.append(potential * ((left / agreement) @ right.T))
             log_normaliser += np.log(agreement).sum()
-            log_normaliser += sum(np.sum(np.logaddexp.reduce(cavity) - node_terms[end]) for cavity, end in zip(cavities, ends))
+            for cavity, end in zip(cavities, ends):
+                log_normaliser += np.sum(np.logaddexp.reduce(cavity) - node_terms[end])
         return log_normaliser, pair_counts
 
     def _cavities(self, edge_type: int) -> list[np.ndarray]:
@@ -199,6 +196,11 @@ def kind_memo() -> Memo:
     return Memo(lambda token: numbers[kind_of(token) if token else "edge"])
 
 
+def _feature_numbers(template: tuple[str, ...], around: dict[str, np.ndarray]) -> np.ndarray:
+    combination = np.ravel_multi_index([around[name] for name in template], [len(KINDS)] * len(template))
+    return _TEMPLATES.index(template) * _TEMPLATE_SIZE + combination
+
+
 def _among(kinds: np.ndarray, names: Sequence[str]) -> np.ndarray:
     return np.isin(KINDS, names)[kinds]
 

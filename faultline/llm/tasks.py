@@ -9,14 +9,13 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import faultline
 from faultline.functions.names import column
+from faultline.operators.expand import ship_with_tasks
 
 # Python objects are far larger than the text they stand for, so a task works on this many bytes at a time.
 _SLICE_LENGTH = 1 << 20
@@ -27,17 +26,11 @@ _MEMO_KEY_LENGTH = 64
 Converter = Callable[[pa.Array], Sequence | pa.Array]
 
 
-def ship_code() -> None:
-    """Make the package's code travel with the tasks that use it, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(faultline)
-
-
 def by_slices(values: Column, prepare: Callable[[], Converter], result_type: str) -> Column:
     """Convert a column of strings or arrays, which holds no nulls, to one of ``result_type``.
 
     Each task calls ``prepare`` once, and the function that it returns on one slice of rows after another.
     """
-    ship_code()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -46,7 +39,7 @@ def by_slices(values: Column, prepare: Callable[[], Converter], result_type: str
         for batch in batches:
             yield pa.concat_arrays([pa.array(convert(part), arrow_type) for part in _slices(batch)])
 
-    return F.arrow_udf(convert_batches, spark_type)(values)
+    return F.arrow_udf(ship_with_tasks(convert_batches), spark_type)(values)
 
 
 def by_value(values: Column, function: Callable, result_type: str) -> Column:

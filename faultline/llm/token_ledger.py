@@ -18,7 +18,8 @@ from faultline.llm.corpus import whole_text
 from faultline.llm.tasks import Converter, by_slices
 from faultline.llm.vocabularies import Vocabulary
 from faultline.operators.joins import join_lookup
-from faultline.sources.table import Load, Table
+from faultline.sources.manifests import Load
+from faultline.sources.table import Table
 from faultline.workspace import materialize, temporary_scratch
 
 DIMENSIONS = ("source", "lang", "tokenizer_version")
@@ -98,9 +99,11 @@ class TokenLedger:
         self, inserted: DataFrame | None, revised: DataFrame | None, deleted: DataFrame | None
     ) -> DataFrame:
         nothing = self._journal.read([]).drop("batch")
-        added, withdrawn, standing = [] if inserted is None else [inserted], [nothing], self._journal.read().drop("batch")
+        standing, withdrawn = self._journal.read().drop("batch"), [nothing]
+        added = [] if inserted is None else [inserted]
         if deleted is not None:
-            ids = materialize(deleted.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")).distinct())
+            key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
+            ids = materialize(deleted.select(key.alias("key")).distinct())
             withdrawn.append(_matching(standing, ids, "left_semi"))
             standing = _matching(standing, ids, "left_anti")
         if revised is not None:

@@ -61,6 +61,7 @@ class Vocabulary:
             pattern = PIECE_PATTERN.format(**PIECE_CLASSES)
             encoding = tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
             is_partial = np.zeros(encoding.n_vocab, bool)
-            is_partial[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
+            for token, rank in ranks.items():
+                is_partial[rank] = token.decode(errors="ignore").encode() != token
             return Encoder(encoding.encode_ordinary, is_partial, word_prefix=" ")
         raise ValueError(f"{self.name} is neither a .model nor a .tiktoken file")
