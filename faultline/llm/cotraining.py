@@ -8,7 +8,7 @@ calibrate the two, and weigh them against each other in the final score.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from faultline.functions.names import column
 from faultline.llm.corpus import bounded_sample, without_documents
-from faultline.llm.learning import Indicators, fit_logistic
-from faultline.llm.tasks import by_slices, list_offsets, with_fields
+from faultline.llm.learning import Indicators, fit_logistic, sigmoid
+from faultline.llm.tasks import list_offsets, with_fields
 from faultline.llm.views import VIEWS, document_views
+from faultline.operators.expand import ship_with_tasks
 from faultline.workspace import materialize
 
 # A feature is used if its G statistic against the labels is above this, which one in 10,000 reaches by chance.
@@ -82,12 +83,9 @@ class CoTrainedModel:
     blend: np.ndarray
     n_pseudo_labels: dict[str, int]
 
-    def score(self, described: DataFrame, name: str) -> DataFrame:
-        """The ``document_views`` with the probability that a document's label is true, in the column ``name``."""
-        *weights, intercept = self.blend.tolist()
-        log_odds = sum((weight * _odds(view) for view, weight in zip(VIEWS, weights)), F.lit(intercept))
-        scored = _with_odds(described, self.views)
-        return scored.select(*map(column, described.columns), _probability(log_odds).alias(name))
+    def probabilities(self, features: pa.StructArray) -> np.ndarray:
+        odds = [self.views[view].log_odds(features.field(view)) for view in VIEWS]
+        return sigmoid(np.column_stack(odds) @ self.blend[:-1] + self.blend[-1])
 
 
 def classify_documents(
@@ -145,15 +143,19 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     return CoTrainedModel(models, blend, {view: len(lessons[view]) - len(seeds) for view in VIEWS})
 
 
+def with_scores(described: DataFrame, **models: CoTrainedModel) -> DataFrame:
+    """The ``document_views`` with a column per model: the probability that the document's label is true."""
+    return _with_figures(described, {name: model.probabilities for name, model in models.items()})
+
+
 def _judged(docs: DataFrame, labels: DataFrame, settings: CoTraining, threshold: float) -> DataFrame:
-    scored = described = materialize(document_views(docs, settings.metadata))
-    scores = []
-    for criterion in labels.drop("doc_id").columns:
-        model = co_train(described, labels.select("doc_id", column(criterion).alias("label")), settings)
-        scored = model.score(scored, f"{criterion}_score")
-        scores.append(column(f"{criterion}_score"))
-    kept = reduce(and_, (score >= threshold for score in scores), F.col("has_words"))
-    return scored.select("key.doc_id", kept.alias("kept"), *scores, "key")
+    described = materialize(document_views(docs, settings.metadata))
+    models = {
+        f"{criterion}_score": co_train(described, labels.select("doc_id", column(criterion).alias("label")), settings)
+        for criterion in labels.drop("doc_id").columns
+    }
+    kept = reduce(and_, (column(score) >= threshold for score in models), F.col("has_words"))
+    return with_scores(described, **models).select("key.doc_id", kept.alias("kept"), *map(column, models), "key")
 
 
 def _labelled_sample(described: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -182,18 +184,24 @@ def _with_pseudo_labels(lessons: pa.Table, confident: pa.Table, teacher: str, su
 
 
 def _with_odds(described: DataFrame, models: dict[str, ViewModel]) -> DataFrame:
-    def odds_of(view: str, model: ViewModel) -> Column:
-        return by_slices(F.col(view), lambda: model.log_odds, "double").alias(f"{view}_odds")
+    def odds_of(view: str) -> Callable[[pa.StructArray], np.ndarray]:
+        return lambda features: models[view].log_odds(features.field(view))
 
-    return with_fields(described, F.struct(*(odds_of(view, model) for view, model in models.items())))
+    return _with_figures(described, {f"{view}_odds": odds_of(view) for view in VIEWS})
 
 
-def _odds(view: str) -> Column:
-    return F.col(f"{view}_odds")
+def _with_figures(described: DataFrame, figures: Mapping[str, Callable[[pa.StructArray], np.ndarray]]) -> DataFrame:
+    """Add a column per function of both views. They share one call, as each call takes a Python process per task."""
 
+    def compute(features: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([figure(features) for figure in figures.values()], list(figures))
 
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+    columns = ", ".join(f"`{name}` double" for name in figures)
+    return with_fields(described, F.arrow_udf(ship_with_tasks(compute), columns)(F.struct(*VIEWS)))
+
+
+def _odds(view: str) -> Column:
+    return F.col(f"{view}_odds")
 
 
 def _labels(examples: pa.Table) -> np.ndarray:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.llm.corpus import Corpus
-from faultline.llm.cotraining import CoTraining, classify_documents, co_train, drop_rejected
+from faultline.llm.cotraining import CoTraining, classify_documents, co_train, drop_rejected, with_scores
 from faultline.llm.recipe import acceptance_labels
 from faultline.llm.views import document_views
 from faultline.workspace import materialize
@@ -43,7 +43,7 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
 
     def scores(exchanges):
         model = co_train(described, labels, CoTraining(exchanges=exchanges))
-        return [score for (score,) in rows_of(model.score(probes, "score").select("score"))]
+        return [score for (score,) in rows_of(with_scores(probes, score=model).select("score"))]
 
     untaught, taught = scores(exchanges=0), scores(exchanges=2)
     assert untaught[0] == pytest.approx(untaught[1])
