@@ -45,6 +45,7 @@ _FURNITURE = set(
 # Class names that start like this describe a state or a topic, as in "has-sidebar" or "tag-advertising".
 _MODIFIER = re.compile(r"(?<!\S)(?:has|is|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,10 +81,13 @@ class Block:
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks and the block-level elements, both in page order. Any string can be parsed.
 
-    Character references are decoded, and runs of white space become one space.
+    Character references are decoded, and runs of white space become one space. As in a browser, a tag or comment
+    that the page never finishes is dropped.
     """
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}"))
     parser = _BlockParser()
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    # The space makes the parser hand over the last text, which it would hold back as a possible reference.
+    parser.feed(html + " ")
     parser.close()
     return parser.blocks, parser.elements
 
@@ -153,7 +157,7 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(start)
 
     def close(self) -> None:
-        super().close()
+        """The base class would turn unfinished markup into text here, in quadratic time."""
         self._close_from(0)
 
     def _end_implied_by(self, tag: str) -> None:
@@ -195,8 +199,9 @@ def _role(tag: str, attributes: dict[str, str]) -> str | None:
 def _furniture_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     if tag in ("html", "body", "main"):
         return frozenset()
-    # The id of a heading is usually made from its words.
+    # The id of a heading is usually made from its words, and its class may call it a header.
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = " ".join(attributes[key] for key in keys if key in attributes)
     words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names))) if names else ()
-    return frozenset(_FURNITURE.intersection([tag, *words]))
+    marks = frozenset(_FURNITURE.intersection([tag, *words]))
+    return marks - {"header"} if tag in HEADINGS else marks

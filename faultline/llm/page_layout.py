@@ -34,7 +34,7 @@ class Layout:
             marks, is_within = self._marks[block.element], article.first <= index < article.end
             is_headline = block.element.tag in ("h1", "h2") and not block.link_share
             if marks:
-                in_own_header = is_within and article.role and marks == {"header"}
+                in_own_header = is_within and article.tag not in ("", "html", "body") and marks == {"header"}
                 placements.append(inside if is_headline and in_own_header else FURNITURE)
             else:
                 placements.append(inside if is_within or (is_headline and 0 < article.first - index <= 2) else OUTSIDE)

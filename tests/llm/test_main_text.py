@@ -36,6 +36,8 @@ LAYOUTS = {
     "sections": f"<div><h1>Title</h1><div class=x1><p>{FIRST}<p>Short.</div><div class=x1><p>{SECOND}</div></div>"
     f"<div class=x2><p>{ASIDE}</div>",
     "no paragraph tags": f"<div class=q>{ASIDE}</div><div class=r>Title<br>{FIRST}<br><br>Short.<br>{SECOND}</div>",
+    "headers by name": f"<div class=post><div class=post-header><h1>Title</h1></div><p>{FIRST}"
+    f"<h3 class=sub-header>Short.</h3><p>{SECOND}</div>",
     "headline apart": f"<h1>Title</h1><div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div>{LINKS}",
 }
 
@@ -57,6 +59,15 @@ def test_neighbours_keep_a_block_that_would_go_on_its_own():
     assert main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>")[0] == f"{FIRST} Source {SECOND}"
 
 
+@pytest.mark.parametrize("ending", ['<div class="cut', "<!-- never closed <p>text", "<a " * 100_000], ids=len)
+def test_markup_that_a_cut_page_never_finishes_is_dropped(ending):
+    assert main_text(f"<article><p>{FIRST}{ending}")[0] == FIRST
+
+
+def test_the_last_characters_and_overlong_references_are_kept():
+    assert main_text(f"<article><p>&#{'9' * 5000}; 1 < 2 &amp")[0] == "\N{REPLACEMENT CHARACTER} 1 < 2 &"
+
+
 def test_references_are_decoded_and_inline_markup_adds_no_space():
     page = "<title>T</title><article><p> R&amp;D\n\t<b>un</b>done&nbsp;&#8364;5 <!--c--><script></p></script>&lt;b&gt;"
     assert main_text(page)[0] == "R&D undone €5 <b>"
