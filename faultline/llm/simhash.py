@@ -11,6 +11,7 @@ which takes a few dozen copies and still misses no link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -33,13 +34,22 @@ from faultline.workspace import materialize
 
 _BITS = 64
 _HASH_SEED = 42
+_MAX_SEGMENTS = 8
+
+# Sending a fingerprint to an anchor takes about as long as this many comparisons.
+_COMPARISONS_PER_COPY = 250
 
 # Fingerprint pairs that a task holds in memory at once.
 _PAIRS_PER_STEP = 1 << 19
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, segments: int = 3, tile_size: int = 4096
+    docs: DataFrame,
+    *,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    segments: int | None = None,
+    tile_size: int = 4096,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint``, ``component_id`` and the key of its ``keeper``.
 
@@ -97,6 +107,14 @@ class SegmentCode:
     length: int
     threshold: int
 
+    @property
+    def n_anchors(self) -> int:
+        return 1 << (self.length - self._n_checks)
+
+    @property
+    def mean_copies(self) -> float:
+        return sum(math.comb(self.length, n_bits) for n_bits in range(self.threshold + 2)) / (1 << self._n_checks)
+
     def anchors(self, fingerprint: Column) -> Column:
         """All anchors within 1 + ``threshold`` of the fingerprint's segment, its home first."""
         word = fingerprint.bitwiseAND(self._mask(range(self.length)))
@@ -132,8 +150,8 @@ def segment_codes(max_distance: int, segments: int) -> list[SegmentCode]:
 
     A segment with a higher threshold gets more bits, which keeps its anchors about as empty as the others'.
     """
-    if max_distance < 0 or not 1 <= segments <= 8:
-        raise ValueError("The distance must not be negative, and there must be 1 to 8 segments")
+    if max_distance < 0 or not 1 <= segments <= _MAX_SEGMENTS:
+        raise ValueError(f"The distance must not be negative, and there must be 1 to {_MAX_SEGMENTS} segments")
     segments = min(segments, max_distance + 1)
     thresholds = [(max_distance - index) // segments for index in range(segments)]
     shares = np.cumsum([0, *(threshold + 4 for threshold in thresholds)])
@@ -141,16 +159,29 @@ def segment_codes(max_distance: int, segments: int) -> list[SegmentCode]:
     return [SegmentCode(start, end - start, threshold) for (start, end), threshold in zip(pairwise(bounds), thresholds)]
 
 
-def connecting_links(distinct: DataFrame, max_distance: int, segments: int = 3, tile_size: int = 4096) -> DataFrame:
+def cheapest_codes(max_distance: int, n_fingerprints: int) -> list[SegmentCode]:
+    """The codes with the least expected work. Segments are kept long enough for a threshold of 1 in the first."""
+
+    def work(codes: list[SegmentCode]) -> float:
+        return sum(code.mean_copies * (_COMPARISONS_PER_COPY + n_fingerprints / code.n_anchors) for code in codes)
+
+    most_segments = min(max_distance // 2 + 1, _MAX_SEGMENTS)
+    return min((segment_codes(max_distance, segments) for segments in range(1, most_segments + 1)), key=work)
+
+
+def connecting_links(
+    distinct: DataFrame, max_distance: int, segments: int | None = None, tile_size: int = 4096
+) -> DataFrame:
     """Edges ``a``-``b`` that connect the same values of ``fingerprint`` as all pairs within ``max_distance`` do.
 
     Tasks return a spanning forest of the pairs that they find, so a crowd of near copies gives few edges. An anchor
     with more than ``tile_size`` members is cut into tiles of about that many, which are compared apart.
 
-    At distance 4, three ``segments`` make 36 copies of a fingerprint and compare one pair in 15,000. Two make 188
-    copies and compare one in 700,000, which is cheaper beyond a billion distinct fingerprints.
+    Fewer ``segments`` take more copies and fewer comparisons. At distance 4, three make 34 copies of a fingerprint
+    and compare it with one in 7,600 of the others; two make 235 and compare it with one in 1.2 million. By default
+    the cheapest number is taken, which is two from some 400 million distinct fingerprints on.
     """
-    codes = segment_codes(max_distance, segments)
+    codes = segment_codes(max_distance, segments) if segments else cheapest_codes(max_distance, distinct.count())
     anchors = F.array(*(code.anchors(F.col("fingerprint")) for code in codes))
     copies = (
         spread(distinct.select("fingerprint"), "fingerprint")

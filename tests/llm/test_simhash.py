@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from faultline.llm.simhash import connecting_links, drop_near_duplicates, near_duplicate_groups, segment_codes
+from faultline.llm.simhash import cheapest_codes, connecting_links, drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import frame
 from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns, words_of
@@ -62,9 +62,11 @@ def test_a_dense_crowd_gives_far_fewer_edges_than_it_has_pairs(spark):
     assert len(links) < len(all_close_pairs(range(1024), 4)) / 20
 
 
-def test_a_fingerprint_goes_to_a_few_dozen_anchors(spark):
-    n_anchors = sum(F.size(code.anchors(F.xxhash64("id"))) for code in segment_codes(4, 3))
-    assert spark.range(1000).agg(F.max(n_anchors)).first()[0] < 48
+@pytest.mark.parametrize(("n_fingerprints", "n_copies"), [(300_000_000, 34), (500_000_000, 235)])
+def test_a_larger_corpus_gets_more_copies_and_emptier_anchors(spark, n_fingerprints, n_copies):
+    codes = cheapest_codes(4, n_fingerprints)
+    measured = spark.range(5000).agg(F.avg(sum(F.size(code.anchors(F.xxhash64("id"))) for code in codes))).first()[0]
+    assert [measured, sum(code.mean_copies for code in codes)] == pytest.approx([n_copies] * 2, abs=1)
 
 
 @pytest.fixture
