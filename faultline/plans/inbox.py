@@ -22,7 +22,7 @@ from faultline.sources.lookups import read_lookups
 from faultline.sources.manifests import Load
 from faultline.sources.table import Table
 from faultline.sources.uploads import OUTCOME, PROCESSED, processed_lines, unpack_once, with_outcomes
-from faultline.workspace import materialize
+from faultline.workspace import materialize, temporary_scratch
 
 
 def outcome_table(archive: Archive) -> Table:
@@ -59,15 +59,12 @@ class InboxLoader:
         claimed = next(map(Load._make, self._claim.manifest().loads.items()), Load(f"inbox-{uuid.uuid4()}", 0))
         if self._table.manifest().has(claimed) and not self._outcomes.manifest().has(claimed):
             self._complete(claimed)
-        while True:
-            waiting = list_uploads(self._table.spark, self._inbox)
-            n_waiting = waiting.count()
-            if not n_waiting and self._table.exists() and self._outcomes.exists():
-                return
-            claimed = Load(claimed.source, claimed.number + 1)
-            if max_files is None or n_waiting <= max_files:
-                return self._load(waiting, claimed)
-            self._load(materialize(waiting.orderBy("uploaded_at", "path").limit(max_files)), claimed)
+        waiting = list_uploads(self._table.spark, self._inbox)
+        if waiting.isEmpty() and self._table.exists() and self._outcomes.exists():
+            return
+        for number, batch in enumerate(_in_batches(waiting, max_files), claimed.number + 1):
+            with temporary_scratch(self._table.spark):
+                self._load(batch, Load(claimed.source, number))
 
     def _load(self, uploads: DataFrame, load: Load) -> None:
         lookups = self._read_lookups()
@@ -88,6 +85,17 @@ class InboxLoader:
         self._claimed_drops.expire_own_folders()
 
 
+def _in_batches(waiting: DataFrame, max_files: int | None) -> Iterator[DataFrame]:
+    """At least one batch, each with the oldest uploads that are left."""
+    age, rest = F.struct(F.unix_micros("uploaded_at").alias("time"), "path"), waiting
+    for _ in range((waiting.count() - 1) // max_files if max_files else 0):
+        batch = materialize(rest.orderBy(age).limit(max_files))
+        yield batch
+        time, path = batch.agg(F.max(age)).first()[0]
+        rest = waiting.where(age > F.struct(F.lit(time).cast("long").alias("time"), F.lit(path).alias("path")))
+    yield rest
+
+
 def ingest_inbox(
     spark: SparkSession,
     inbox: str,
