@@ -6,8 +6,10 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 # Stores in which a file appears whole when it is closed, and on which a rename is a copy that may overwrite.
@@ -56,10 +58,12 @@ class Folder:
     def hidden_entries(self) -> Iterator[str]:
         """The paths at any depth whose names start with '_' or '.', apart from the markers of finished jobs."""
         level = self.uri
-        while self._files.globStatus(self._new_path(f"{level}/*")):
-            hidden = (entry.getPath() for entry in self._files.globStatus(self._new_path(f"{level}/[._]*")))
-            yield from (path.toString() for path in hidden if path.getName() != "_SUCCESS")
-            level += "/*"
+        # Hadoop's pattern search gives up at a name with a colon, which some stores allow.
+        with suppress(IllegalArgumentException):
+            while self._files.globStatus(self._new_path(f"{level}/*")):
+                hidden = (entry.getPath() for entry in self._files.globStatus(self._new_path(f"{level}/[._]*")))
+                yield from (path.toString() for path in hidden if path.getName() != "_SUCCESS")
+                level += "/*"
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
