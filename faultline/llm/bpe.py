@@ -13,6 +13,7 @@ import json
 import re
 import sys
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.corpus import whole_text
-from faultline.llm.tasks import Memo, by_slices, list_offsets, with_fields
+from faultline.llm.tasks import Converter, Memo, by_slices, list_offsets, unpacked_lists, with_fields
 from faultline.llm.vocabularies import PIECE_CLASSES, PIECE_PATTERN, Vocabulary
 
 _N_BYTES = 256
@@ -67,8 +68,7 @@ def encode_documents(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     Special tokens that the text spells out get their ids, and none are added. A null or empty text has no ids.
     Every row gives one row, and time and memory are linear in the text's length, however long its words are.
     """
-    patterns = _piece_pattern(_LAST_BASIC), _piece_pattern(sys.maxunicode)
-    token_ids = by_slices(whole_text(), lambda: _TextEncoder(bpe, *patterns).encode, "array<int>")
+    token_ids = by_slices(whole_text(), _encoder_factory(bpe), "array<int>")
     return with_fields(docs, F.struct(token_ids.alias("token_ids")))
 
 
@@ -82,6 +82,22 @@ def decode_documents(encoded: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     return with_fields(encoded, F.struct(by_slices(token_ids, lambda: _Decoder(bpe).decode, "string").alias("decoded")))
 
 
+def round_trip_documents(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python process per task in place of two."""
+    new_encoder = _encoder_factory(bpe)
+
+    def prepare() -> Converter:
+        encode, decode = new_encoder(), _Decoder(bpe).decode
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            token_ids = encode(texts)
+            return pa.StructArray.from_arrays([token_ids, decode(token_ids)], ["token_ids", "decoded"])
+
+        return there_and_back
+
+    return with_fields(docs, by_slices(whole_text(), prepare, "token_ids array<int>, decoded string"))
+
+
 class BacktrackingEncoder:
     """Encodes one piece of text. Bytes are held as Latin-1 strings, which is what the automaton takes."""
 
@@ -156,9 +172,7 @@ class _TextEncoder:
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [np.frombuffer(self._encode_text(text), np.int32) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
+        return unpacked_lists(list(map(self._encode_text, texts.to_pylist())))
 
     def _encode_text(self, text: str) -> bytes:
         # Classes within the basic plane compile to bitmaps, which match several times faster.
@@ -189,6 +203,11 @@ class _Decoder:
         return [data[start:end].decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
 
 
+def _encoder_factory(bpe: ByteLevelBpe) -> Callable[[], Converter]:
+    patterns = _piece_pattern(_LAST_BASIC), _piece_pattern(sys.maxunicode)
+    return lambda: _TextEncoder(bpe, *patterns).encode
+
+
 def _piece_pattern(last_code_point: int) -> str:
     classes = {}
     for name, unicode_class in PIECE_CLASSES.items():

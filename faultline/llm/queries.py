@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import recipe
-from faultline.llm.bpe import decode_documents, encode_documents
+from faultline.llm.bpe import round_trip_documents
 from faultline.llm.corpus import Corpus
 from faultline.llm.cotraining import classify_documents
 from faultline.llm.fertility import apply_quality_rules
@@ -23,9 +23,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    bpe = recipe.training_tokenizer(tokenizer_dir)
-    encoded = encode_documents(Corpus(spark, data_dir).documents, bpe)
-    return decode_documents(encoded, bpe).select(
+    return round_trip_documents(Corpus(spark, data_dir).documents, recipe.training_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

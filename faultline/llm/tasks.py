@@ -20,7 +20,7 @@ from faultline.operators.expand import ship_with_tasks
 # Python objects are far larger than the text they stand for, so a task works on this many bytes at a time.
 _SLICE_LENGTH = 1 << 20
 
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 64
 
 Converter = Callable[[pa.Array], Sequence | pa.Array]
@@ -36,8 +36,7 @@ def by_slices(values: Column, prepare: Callable[[], Converter], result_type: str
 
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = prepare()
-        for batch in batches:
-            yield pa.concat_arrays([pa.array(convert(part), arrow_type) for part in _slices(batch)])
+        return (pa.array(convert(part), arrow_type) for batch in batches for part in _slices(batch))
 
     return F.arrow_udf(ship_with_tasks(convert_batches), spark_type)(values)
 
@@ -63,6 +62,12 @@ def list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def unpacked_lists(packed: Sequence[bytes]) -> pa.Array:
+    """Lists of 32-bit integers, from the bytes of each."""
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+
+
 class Memo(dict):
     """``memo[key]`` is ``function(key)``. It remembers short keys, and starts afresh when it is full."""
 

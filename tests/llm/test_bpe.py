@@ -1,3 +1,4 @@
+import hashlib
 import json
 import sys
 from itertools import pairwise
@@ -9,9 +10,10 @@ from tokenizers import Tokenizer
 
 from faultline.llm.bpe import BacktrackingEncoder, ByteLevelBpe, decode_documents, encode_documents
 from faultline.llm.corpus import Corpus
+from faultline.llm.queries import bpe_round_trip
 from faultline.llm.recipe import training_tokenizer
 from faultline.llm.vocabularies import Vocabulary
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_documents
 
 
@@ -37,8 +39,13 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, bpe,
     assert_like_library(odd_documents(spark), bpe, library)
 
 
-def test_sample_documents_do_too(spark, data_root, bpe, library):
-    assert_like_library(Corpus(spark, str(data_root / "sf0.001")).documents, bpe, library)
+def test_the_digests_of_sample_documents_are_those_of_the_library(spark, data_root, library):
+    folder, expected = str(data_root / "sf0.01"), []
+    for doc_id, text in rows_of(Corpus(spark, folder).documents.select("doc_id", "text")):
+        ids = library.encode(text, add_special_tokens=False).ids
+        digests = (hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text))
+        expected.append((doc_id, len(ids), *digests))
+    assert_rows(bpe_round_trip(spark, folder), expected)
 
 
 def test_letters_numbers_and_spaces_are_told_apart_as_in_the_library(spark, bpe, library):
