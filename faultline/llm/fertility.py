@@ -13,16 +13,17 @@ from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import count
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.corpus import whole_text
-from faultline.llm.tasks import Memo, by_slices, with_fields
+from faultline.llm.tasks import by_slices, list_offsets, unpacked_lists, with_fields
 from faultline.llm.vocabularies import Vocabulary
 from faultline.operators.joins import join_lookup
 from faultline.workspace import materialize
@@ -50,6 +51,8 @@ MIN_ENTROPY_RATIO = 0.4
 # Entropy grows with a text's length up to about this many tokens, and little beyond.
 _ENTROPY_TOKENS = 512
 
+_REMEMBERED_CHARS = 4 << 20
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
     "n_tokens double, chars_per_token double, fallback_share double, token_entropy double"
@@ -173,51 +176,62 @@ def _banded_values() -> dict[str, Column]:
 
 
 class _Meter:
+    """Measures texts. Most words recur, so their ids are remembered, and only new ones go to the tokenizers."""
+
     def __init__(self, vocabularies: Sequence[Vocabulary], scripts: np.ndarray):
         self._encoders = [vocabulary.encoder() for vocabulary in vocabularies]
-        self._word_ids = Memo(self._encode_word)
+        self._packed_ids: dict[str, tuple[bytes, ...]] = {}
+        self._remembered_chars = 0
         self._scripts = scripts
 
     def measure(self, texts: pa.Array) -> list[tuple]:
-        return list(map(self._measure_text, texts.to_pylist()))
-
-    def _measure_text(self, text: str) -> tuple:
+        by_text = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+        words = by_text.flatten().dictionary_encode()
+        id_lists = self._encode(words.dictionary.to_pylist())
+        word_numbers = np.split(words.indices.to_numpy().astype(np.int64), list_offsets(by_text)[1:-1])
+        return [self._measure_text(text, own, id_lists) for text, own in zip(texts.to_pylist(), word_numbers)]
+
+    def _encode(self, words: list[str]) -> list[pa.Array]:
+        """Per vocabulary, the ids of each word."""
+        if self._remembered_chars > _REMEMBERED_CHARS:
+            self._packed_ids, self._remembered_chars = {}, 0
+        new = list(filterfalse(self._packed_ids.__contains__, words))
+        encoded = (encoder.encode([encoder.word_prefix + word for word in new]) for encoder in self._encoders)
+        self._packed_ids.update(zip(new, zip(*([array("i", ids).tobytes() for ids in lists] for lists in encoded))))
+        self._remembered_chars += sum(map(len, new))
+        return [unpacked_lists(packed) for packed in zip(*map(self._packed_ids.get, words))]
+
+    def _measure_text(self, text: str, words: np.ndarray, id_lists: list[pa.Array]) -> tuple:
         data = text.encode()
-        words = data.split()
+        lines = [line for line in data.split(b"\n") if line.strip()]
+        if not lines:
+            return 0, 0, 0, 0, 0, None, None, None, None, None
         word_chars = len(text) - (len(data) - len(data.translate(None, string.whitespace.encode())))
         n_symbols = len(data) - len(data.translate(None, SYMBOLS))
-        lines = [line for line in data.split(b"\n") if line.strip()]
-        counts = len(words), word_chars, n_symbols, len(lines) - len(set(lines)), _count_repeat_words(words)
-        return *counts, self._main_script(text), *self._token_figures(words, word_chars)
-
-    def _main_script(self, text: str) -> str | None:
-        code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        n_letters = np.bincount(self._scripts[code_points])[1:]
-        return list(SCRIPT_LIMITS)[n_letters.argmax()] if n_letters.any() else None
+        base = len(words), word_chars, n_symbols, len(lines) - len(set(lines)), _count_repeat_words(words)
 
-    def _token_figures(self, words: list[bytes], word_chars: int) -> tuple:
-        if not words:
-            return None, None, None, None
         figures = []
-        for encoder, packed in zip(self._encoders, zip(*map(self._word_ids.__getitem__, words))):
-            ids, counts = np.unique(np.frombuffer(b"".join(packed), np.int32), return_counts=True)
+        for encoder, ids_of_words in zip(self._encoders, id_lists):
+            ids, counts = np.unique(ids_of_words.take(words).flatten(), return_counts=True)
             n_tokens = counts.sum()
             shares = counts / n_tokens
             entropy = shares @ np.log2(1 / shares)
             figures.append((n_tokens, word_chars / n_tokens, shares @ encoder.is_fallback[ids], entropy))
-        return tuple(np.mean(figures, axis=0))
+        return *base, self._main_script(text), *np.mean(figures, axis=0)
 
-    def _encode_word(self, word: bytes) -> tuple[bytes, ...]:
-        text = word.decode()
-        return tuple([array("i", encoder.encode(encoder.word_prefix + text)).tobytes() for encoder in self._encoders])
+    def _main_script(self, text: str) -> str | None:
+        code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        n_letters = np.bincount(self._scripts[code_points])[1:]
+        return list(SCRIPT_LIMITS)[n_letters.argmax()] if n_letters.any() else None
 
 
-def _count_repeat_words(words: list[bytes]) -> int:
+def _count_repeat_words(words: np.ndarray) -> int:
+    """Words are given by number. Their pairs are numbered in turn, so that a window fits one integer."""
     if len(words) < 3:
         return 0
-    first_places = np.fromiter(map({}.setdefault, zip(words, words[1:], words[2:]), count()), np.int64)
-    repeats = np.bincount(first_places)[first_places] > 1
-    return int(np.count_nonzero(np.convolve(repeats, [1, 1, 1])))
+    _, pairs = np.unique(words[:-2] << 32 | words[1:-1], return_inverse=True)
+    _, windows, counts = np.unique(pairs << 32 | words[2:], return_inverse=True, return_counts=True)
+    return int(np.count_nonzero(np.convolve(counts[windows] > 1, [1, 1, 1])))
 
 
 @cache

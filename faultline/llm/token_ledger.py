@@ -40,7 +40,8 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
         encoders = [(vocabulary.version, vocabulary.encoder().encode) for vocabulary in vocabularies]
 
         def count(texts: pa.Array) -> list:
-            return [[(version, len(encode(text))) for version, encode in encoders] for text in texts.to_pylist()]
+            by_version = ([(version, len(ids)) for ids in encode(texts.to_pylist())] for version, encode in encoders)
+            return list(zip(*by_version))
 
         return count
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,12 +24,12 @@ PIECE_CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
 
 
 class Encoder(NamedTuple):
-    """``is_fallback`` marks the ids that stand for raw bytes and not for whole characters.
+    """``encode`` gives the ids of each text. ``is_fallback`` marks those that stand for raw bytes, not characters.
 
     With ``word_prefix`` before it, a single word gets the ids that it has in running text.
     """
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[list[str]], Iterable[list[int]]]
     is_fallback: np.ndarray
     word_prefix: str
 
@@ -55,7 +56,7 @@ class Vocabulary:
         if self.name.endswith(".model"):
             model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             is_byte = model.is_byte(list(range(model.vocab_size())))
-            return Encoder(model.encode, np.array(is_byte), word_prefix="")
+            return Encoder(partial(model.encode, num_threads=1), np.array(is_byte), word_prefix="")
         if self.name.endswith(".tiktoken"):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
             pattern = PIECE_PATTERN.format(**PIECE_CLASSES)
@@ -63,5 +64,5 @@ class Vocabulary:
             is_partial = np.zeros(encoding.n_vocab, bool)
             for token, rank in ranks.items():
                 is_partial[rank] = token.decode(errors="ignore").encode() != token
-            return Encoder(encoding.encode_ordinary, is_partial, word_prefix=" ")
+            return Encoder(partial(map, encoding.encode_ordinary), is_partial, word_prefix=" ")
         raise ValueError(f"{self.name} is neither a .model nor a .tiktoken file")
