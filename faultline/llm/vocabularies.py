@@ -8,10 +8,12 @@ import os
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import regex
 import sentencepiece
 import tiktoken
 
@@ -22,6 +24,9 @@ PIECE_PATTERN = (
 )
 PIECE_CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
 
+_LONG_TEXT = 100_000
+_AFTER_LONG_SPACE = regex.compile(r"(?=\s\S)(?<=\s{1000})")
+
 
 class Encoder(NamedTuple):
     """``encode`` gives the ids of each text. ``is_fallback`` marks those that stand for raw bytes, not characters.
@@ -58,11 +63,25 @@ class Vocabulary:
             is_byte = model.is_byte(list(range(model.vocab_size())))
             return Encoder(partial(model.encode, num_threads=1), np.array(is_byte), word_prefix="")
         if self.name.endswith(".tiktoken"):
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-            pattern = PIECE_PATTERN.format(**PIECE_CLASSES)
-            encoding = tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            is_partial = np.zeros(encoding.n_vocab, bool)
-            for token, rank in ranks.items():
-                is_partial[rank] = token.decode(errors="ignore").encode() != token
-            return Encoder(partial(map, encoding.encode_ordinary), is_partial, word_prefix=" ")
+            return _rank_encoder(self)
         raise ValueError(f"{self.name} is neither a .model nor a .tiktoken file")
+
+
+def _rank_encoder(vocabulary: Vocabulary) -> Encoder:
+    """tiktoken's pattern matcher runs out of stack on a million spaces.
+
+    So a long text is cut at the end of each long piece of white space, where it can be matched without backtracking.
+    """
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.content.splitlines())}
+    pattern = PIECE_PATTERN.replace("|[{space}]+(?!", "|[{space}]++$|[{space}]+(?!").format(**PIECE_CLASSES)
+    encoding = tiktoken.Encoding(vocabulary.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _LONG_TEXT:
+            return encoding.encode_ordinary(text)
+        return list(chain.from_iterable(map(encoding.encode_ordinary, _AFTER_LONG_SPACE.split(text))))
+
+    is_partial = np.zeros(encoding.n_vocab, bool)
+    for token, rank in ranks.items():
+        is_partial[rank] = token.decode(errors="ignore").encode() != token
+    return Encoder(partial(map, encode), is_partial, word_prefix=" ")

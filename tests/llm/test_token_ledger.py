@@ -41,6 +41,12 @@ def test_totals_of_odd_rows_equal_a_direct_count(spark, ledger):
     assert_rows(ledger.totals(), [(*cell, vocabulary.version, *map(sum, zip(*rows))) for cell, rows in cells.items()])
 
 
+def test_a_million_spaces_are_encoded_exactly():
+    text = "a" + " " * 1_100_000 + "b" + "\n" * 1501 + "c  "
+    library = Tokenizer.from_buffer(Vocabulary.read("byte_bpe_50k.json").content)
+    assert list(counting_vocabularies()[0].encoder().encode([text])) == [library.encode(text).ids]
+
+
 def test_deletes_and_revisions_move_the_totals(spark, ledger):
     first = [(1, "a", "v1", 10), (1, "a", "v1", 10), (1, "a", "v2", 8), (2, "b", "v1", 5), (None, None, "v1", 3)]
     ledger.commit(0, inserted=counts(spark, *first))
