@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import recipe
-from faultline.llm.bpe import encode_documents
-from faultline.llm.corpus import Corpus
+from faultline.llm.bpe import round_trip_documents
+from faultline.llm.corpus import Corpus, whole_text
 from faultline.llm.cotraining import drop_rejected
 from faultline.llm.personal_data import mask_personal_data
 from faultline.llm.simhash import drop_near_duplicates
@@ -43,9 +43,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``n_tokens`` and ``token_ids`` of every row. A null text has no tokens."""
-    encoded = encode_documents(docs, recipe.training_tokenizer())
-    return encoded.select("doc_id", "source", "lang", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Every row's ``token_ids`` and their number, and whether they decode to its text. A null text has no tokens."""
+    return round_trip_documents(docs, recipe.training_tokenizer()).select(
+        "doc_id",
+        "source",
+        "lang",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == whole_text()).alias("is_lossless"),
+    )
 
 
 STAGES = [
