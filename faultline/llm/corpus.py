@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultline.functions.names import column
 from faultline.operators.joins import join_lookup
@@ -51,7 +52,9 @@ def word_count(text: Column) -> Column:
 def document_key(docs: DataFrame) -> Column:
     """A short stand-in for a row, never null. Only rows that agree in every column share one."""
     cells = [part for name in docs.columns for part in (column(name).isNull(), column(name).cast("string"))]
-    return F.struct("doc_id", F.xxhash64(*cells).alias("content"))
+    # Stored keys have nullable fields. Were these not, a join would cast them and lose their partitioning.
+    as_stored = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("content", "long")
+    return F.struct("doc_id", F.xxhash64(*cells)).cast(as_stored)
 
 
 def fetch_documents(docs: DataFrame, picks: DataFrame) -> DataFrame:
