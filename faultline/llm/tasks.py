@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Hashable, Sequence
 from itertools import pairwise
 from typing import Iterator
@@ -9,7 +10,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +21,9 @@ from faultline.operators.expand import ship_with_tasks
 # Python objects are far larger than the text they stand for, so a task works on this many bytes at a time.
 _SLICE_LENGTH = 1 << 20
 
+# Batches lie outside the heap, in the JVM and again in Python, and Spark's default lets each grow to 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 _MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 64
 
@@ -30,11 +34,17 @@ def by_slices(values: Column, prepare: Callable[[], Converter], result_type: str
     """Convert a column of strings or arrays, which holds no nulls, to one of ``result_type``.
 
     Each task calls ``prepare`` once, and the function that it returns on one slice of rows after another.
+    Unless the session has chosen a size for its Arrow batches, they are made small.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and may still hold the tables of their last task.
+        gc.collect()
         convert = prepare()
         return (pa.array(convert(part), arrow_type) for batch in batches for part in _slices(batch))
 
