@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from faultline.llm.corpus import whole_text
 from faultline.llm.tasks import Converter, by_slices
 from faultline.llm.vocabularies import Vocabulary
-from faultline.operators.joins import join_lookup
+from faultline.operators.joins import skew_join
+from faultline.operators.sizing import fits_broadcast
 from faultline.sources.manifests import Load
 from faultline.sources.table import Table
 from faultline.workspace import materialize, temporary_scratch
@@ -100,20 +101,15 @@ class TokenLedger:
         self, inserted: DataFrame | None, revised: DataFrame | None, deleted: DataFrame | None
     ) -> DataFrame:
         nothing = self._journal.read([]).drop("batch")
-        standing, withdrawn = self._journal.read().drop("batch"), [nothing]
-        added = [] if inserted is None else [inserted]
-        if deleted is not None:
-            key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
-            ids = materialize(deleted.select(key.alias("key")).distinct())
-            withdrawn.append(_matching(standing, ids, "left_semi"))
-            standing = _matching(standing, ids, "left_anti")
-        if revised is not None:
-            added.append(materialize(revised))
-            ids = added[-1].select(F.struct("doc_id", "tokenizer_version").alias("key")).distinct()
-            withdrawn.append(_matching(standing, materialize(ids), "left_semi"))
-        minus = reduce(DataFrame.unionByName, withdrawn).withColumns({name: -F.col(name) for name in MEASURES})
-        plus = (counts.withColumn("n_docs", F.lit(1)).select(*nothing.columns) for counts in added)
-        return _net(reduce(DataFrame.unionByName, plus, minus), ["doc_id", *DIMENSIONS])
+        inserted, revised, deleted = (nothing if rows is None else rows for rows in (inserted, revised, deleted))
+        withdrawn = nothing
+        if revised is not nothing or deleted is not nothing:
+            revised = materialize(revised)
+            withdrawn = _superseded(self._journal.read(), revised, deleted)
+        minus = withdrawn.withColumns({name: -F.col(name) for name in MEASURES})
+        plus = (counts.withColumn("n_docs", F.lit(1)) for counts in (inserted, revised))
+        entries = reduce(DataFrame.unionByName, (rows.select(*nothing.columns) for rows in (minus, *plus)))
+        return _net(entries, ["doc_id", *DIMENSIONS])
 
     def _roll_up(self) -> None:
         """Add the journal's batches that the totals lack. A stop before this step is made good by the next commit."""
@@ -123,10 +119,19 @@ class TokenLedger:
         self._totals.rewrite(lambda totals: _net(totals.unionByName(deltas), DIMENSIONS), load=Load(_BATCHES, latest))
 
 
-def _matching(entries: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Keys are structs, so that null ids match. The journal is only scanned, not shuffled, while ``ids`` are few."""
-    keyed = entries.withColumn("key", F.struct(*ids.schema["key"].dataType.names))
-    return join_lookup(keyed, ids, ["key"], how).drop("key")
+def _superseded(journal: DataFrame, revised: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The entries that a batch withdraws. A small batch sieves the journal by hash, and so shuffles little of it."""
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
+    changes = revised.select(key.alias("key"), "tokenizer_version").unionByName(
+        deleted.select(key.alias("key"), F.lit(True).alias("is_deleted")), allowMissingColumns=True
+    )
+    versions = F.collect_set("tokenizer_version").alias("versions")
+    touched = materialize(changes.groupBy("key").agg(F.max("is_deleted").alias("is_deleted"), versions))
+    entries, hashes = journal.withColumn("key", key), touched.select(F.xxhash64("key").alias("hash"))
+    if fits_broadcast(hashes):
+        entries = entries.join(F.broadcast(hashes), F.xxhash64("key") == F.col("hash"), "left_semi")
+    is_revised = F.array_contains("versions", F.col("tokenizer_version"))
+    return skew_join(entries, touched, ["key"]).where(F.col("is_deleted") | is_revised)
 
 
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
