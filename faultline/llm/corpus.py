@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultline import limits
 from faultline.functions.names import column
 from faultline.operators.joins import join_lookup
+from faultline.operators.sizing import spread
+from faultline.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -57,12 +60,33 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct("doc_id", F.xxhash64(*cells)).cast(as_stored)
 
 
-def fetch_documents(docs: DataFrame, picks: DataFrame) -> DataFrame:
-    """``picks`` with the row of ``docs`` that each one's ``key`` stands for, as the struct ``document``.
+def fetch_documents(docs: DataFrame, keys: DataFrame, picks: DataFrame) -> DataFrame:
+    """The distinct rows ``picks``, each with the row of ``docs`` that its ``key`` stands for as ``document``.
 
-    Operators reach their decisions on keys and sizes, so that texts cross the network only here.
+    Operators reach their decisions on keys and sizes, so that texts cross the network only here. ``keys`` has the
+    ``key`` of every row of ``docs``, and so tells without reading a text which rows are repeated. The picks of a
+    row that stands more than ``limits.GROUP_ROWS`` times are dealt out to many tasks.
     """
-    return picks.join(_packed(docs).dropDuplicates(["key"]), "key")
+    repeated = materialize(keys.groupBy("key").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return picks.join(_packed(docs), "key")
+    n_lanes = F.ceil(F.col("count") / limits.GROUP_ROWS.of(docs.sparkSession))
+    crowded = repeated.where(n_lanes > 1).select("key", n_lanes.alias("_n_copies"))
+    distinct = _packed(docs).dropDuplicates(["key"])
+    if crowded.isEmpty():
+        return picks.join(distinct, "key")
+
+    own_lane = F.pmod(F.xxhash64(*picks.columns), "_n_copies")
+    lanes = F.sequence(F.lit(0), F.col("_n_copies") - 1)
+    dealt = join_lookup(picks, crowded, ["key"]).withColumn("_lane", own_lane).drop("_n_copies")
+    copied = one_of_each(docs, crowded).select("key", "document", F.explode(lanes).alias("_lane"))
+    in_lanes = spread(dealt, "key", "_lane").join(spread(copied, "key", "_lane"), ["key", "_lane"]).drop("_lane")
+    return join_lookup(picks, crowded, ["key"], "left_anti").join(distinct, "key").unionByName(in_lanes)
+
+
+def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keys`` with the ``document`` that each ``key`` stands for, once, however often that row is repeated."""
+    return join_lookup(_packed(docs), keys, ["key"]).dropDuplicates(["key"])
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -45,8 +45,9 @@ class Mix:
 
         The one document at which a source reaches its target is included if the mix takes half of it or more.
         """
-        picks = self.pieces.where((F.col("first_token") == 0) & (2 * F.col("read") >= F.col("size")))
-        fetched = fetch_documents(docs, picks.select("key", "slot", "position"))
+        openings = self.pieces.where((F.col("first_token") == 0) & (2 * F.col("read") >= F.col("size")))
+        picks = materialize(openings.select("key", "slot", "position"))
+        fetched = fetch_documents(docs, self.documents, picks)
         return fetched.orderBy("slot", "position").select("document.*")
 
 

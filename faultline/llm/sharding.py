@@ -79,7 +79,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     ``path`` must be new. Columns of ``docs`` that are named ``shard`` or ``slot`` give way to those of the assignment.
     """
     kept = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
-    placed = fetch_documents(docs, assignment.select("key", "shard", "slot")).select(*kept, "shard", "slot")
+    places = materialize(assignment.select("key", "shard", "slot"))
+    placed = fetch_documents(docs, keys=places, picks=places).select(*kept, "shard", "slot")
     placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

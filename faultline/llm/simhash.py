@@ -51,7 +51,7 @@ def near_duplicate_groups(
     segments: int | None = None,
     tile_size: int = 4096,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint``, ``component_id`` and the key of its ``keeper``.
+    """One row per row of ``docs``: ``doc_id``, ``fingerprint``, ``component_id``, its ``key`` and its ``keeper``'s.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the
     lowest id that links lead to; it is null only if no document of the group has an id. Null and empty texts
@@ -70,7 +70,7 @@ def near_duplicate_groups(
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
     keepers = with_group_totals(labelled, ["component"], keeper=F.min("first")["key"]).select("fingerprint", "keeper")
     return skew_join(prints, keepers, ["fingerprint"]).select(
-        "key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "keeper"
+        "key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "key", "keeper"
     )
 
 
@@ -79,8 +79,9 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
 
     Among rows with the same id, a hash of their content decides. Of repeated rows, one stays.
     """
-    keepers = near_duplicate_groups(docs, **options).select(F.col("keeper").alias("key")).distinct()
-    return fetch_documents(docs, keepers).select("document.*")
+    groups = near_duplicate_groups(docs, **options)
+    keepers = groups.select(F.col("keeper").alias("key")).distinct()
+    return fetch_documents(docs, groups, keepers).select("document.*")
 
 
 def simhash(text: str, shingle_words: int = 4) -> int:

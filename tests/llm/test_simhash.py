@@ -84,12 +84,19 @@ def test_groups_of_odd_rows_equal_those_of_all_pairs(spark, rows_with_near_copie
         return min((doc_id for doc_id, other in prints if other in groups[value] and doc_id is not None), default=None)
 
     docs = with_clashing_columns(table(spark, rows_with_near_copies))
-    assert_rows(near_duplicate_groups(docs).drop("keeper"), [(*row, lowest_id(row[1])) for row in prints])
+    assert_rows(near_duplicate_groups(docs).drop("key", "keeper"), [(*row, lowest_id(row[1])) for row in prints])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(lowest_id(min(group)),) for group in set(groups.values())])
     assert {lowest_id(value) for value in values[-5:]} == {296} and len(set(values[-5:])) > 1
 
 
+def test_floods_of_copies_and_of_repeated_rows_leave_one_row_each_without_broadcasts(spark, tight_limits):
+    first, second, third = ((doc_id, prose(40, seed), "en", None, 0) for seed, doc_id in enumerate((1, None, 2)))
+    copies = [(doc_id, *first[1:]) for doc_id in range(10, 300)]
+    docs = table(spark, [first, *copies * 2, *[second] * 500, third]).repartition(3)
+    assert_rows(drop_near_duplicates(docs), [first, second, third])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
