@@ -3,10 +3,15 @@
 Vocabularies were fitted to ordinary prose, so prose of one language gives them much the same figures from one
 document to the next. Markup, garbled encodings and noise need more tokens or fall back to raw bytes, and
 generated filler uses the same few tokens again and again.
+
+Token entropy is taken twice. Shannon's rises with a text's length, which blurs its band. The collision entropy
+(Rényi's of order 2) is estimated alike at every length, and falls sharply if one token, such as the separator of a
+menu, takes a large share.
 """
 
 from __future__ import annotations
 
+import math
 import string
 import sys
 from array import array
@@ -55,7 +60,7 @@ _REMEMBERED_CHARS = 4 << 20
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
-    "n_tokens double, chars_per_token double, fallback_share double, token_entropy double"
+    "n_tokens double, chars_per_token double, fallback_share double, token_entropy double, collision_entropy double"
 )
 
 
@@ -75,6 +80,7 @@ class QualityRules:
     min_fertility_margin: float = 0.1
     min_fallback_margin: float = 0.05
     min_entropy_margin: float = 0.05
+    min_collision_margin: float = 1.0
 
 
 def apply_quality_rules(
@@ -99,8 +105,9 @@ def measure_documents(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> Da
     the ``SYMBOLS``. ``n_dup_lines`` are lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words in any three-word window that occurs more than once. ``script`` is that of most letters.
 
-    ``n_tokens``, ``chars_per_token``, ``fallback_share`` and ``token_entropy``, in bits, are means over the
-    vocabularies. They cover the words only, so that layout does not count, and are null without words.
+    ``n_tokens``, ``chars_per_token``, ``fallback_share``, and ``token_entropy`` and ``collision_entropy`` in bits,
+    are means over the vocabularies. They cover the words only, so that layout does not count, and are null without
+    words. Two tokens drawn from a text with a collision entropy of b are equal once in 2^b times.
     """
     scripts = _script_table()
     figures = by_slices(whole_text(), lambda: _Meter(vocabularies, scripts).measure, _MEASURES)
@@ -134,6 +141,7 @@ def language_bands(measured: DataFrame, rules: QualityRules = QualityRules()) ->
         F.exp(edge("log_fertility", +1, rules.min_fertility_margin)).alias("max_chars_per_token"),
         edge("fallback", +1, rules.min_fallback_margin).alias("max_fallback_share"),
         edge("entropy_ratio", -1, rules.min_entropy_margin).alias("min_entropy_ratio"),
+        edge("collision", -1, rules.min_collision_margin).alias("min_collision_entropy"),
     )
 
 
@@ -152,6 +160,7 @@ def judge(measured: DataFrame, bands: DataFrame, rules: QualityRules = QualityRu
         .when(fertility < F.greatest("min_chars_per_token", limits[0]), "short_tokens")
         .when(fertility > F.least("max_chars_per_token", F.lit(MAX_CHARS_PER_TOKEN)), "long_tokens")
         .when(entropy_ratio < F.greatest("min_entropy_ratio", F.lit(MIN_ENTROPY_RATIO)), "low_entropy")
+        .when(F.col("collision_entropy") < F.col("min_collision_entropy"), "dominant_tokens")
     )
     return banded.select(
         *measured.drop("text_hash").columns,
@@ -172,6 +181,7 @@ def _banded_values() -> dict[str, Column]:
         "log_fertility": F.log("chars_per_token"),
         "fallback": F.col("fallback_share"),
         "entropy_ratio": F.try_divide("token_entropy", attainable_entropy),
+        "collision": F.col("collision_entropy"),
     }
 
 
@@ -205,7 +215,7 @@ class _Meter:
         data = text.encode()
         lines = [line for line in data.split(b"\n") if line.strip()]
         if not lines:
-            return 0, 0, 0, 0, 0, None, None, None, None, None
+            return 0, 0, 0, 0, 0, None, None, None, None, None, None
         word_chars = len(text) - (len(data) - len(data.translate(None, string.whitespace.encode())))
         n_symbols = len(data) - len(data.translate(None, SYMBOLS))
         base = len(words), word_chars, n_symbols, len(lines) - len(set(lines)), _count_repeat_words(words)
@@ -216,7 +226,9 @@ class _Meter:
             n_tokens = counts.sum()
             shares = counts / n_tokens
             entropy = shares @ np.log2(1 / shares)
-            figures.append((n_tokens, word_chars / n_tokens, shares @ encoder.is_fallback[ids], entropy))
+            # One more equal pair keeps this finite for a text that repeats no token.
+            collision = math.log2((n_tokens * (n_tokens - 1) + 1) / (counts @ counts - n_tokens + 1))
+            figures.append((n_tokens, word_chars / n_tokens, shares @ encoder.is_fallback[ids], entropy, collision))
         return *base, self._main_script(text), *np.mean(figures, axis=0)
 
     def _main_script(self, text: str) -> str | None:

@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter
+from itertools import permutations
 
 import sentencepiece
 
 from faultline.llm.corpus import Corpus
-from faultline.llm.fertility import apply_quality_rules, measure_documents
+from faultline.llm.fertility import QualityRules, apply_quality_rules, measure_documents
 from faultline.llm.queries import fertility_rules
 from faultline.llm.recipe import measuring_vocabularies
 from tests.comparison import assert_rows, rows_of
@@ -38,6 +39,8 @@ def test_token_figures_are_those_of_the_tokenizer(spark):
     ids = model.encode(text)
     entropy = -sum(n / len(ids) * math.log2(n / len(ids)) for n in Counter(ids).values())
     measured = measure_documents(documents(spark, [text]), [vocabulary])
+    are_equal = [True, *(left == right for left, right in permutations(ids, 2))]
+    assert_rows(measured.select("collision_entropy"), [(math.log2(len(are_equal) / sum(are_equal)),)])
     assert_rows(
         measured.select("chars_per_token", "fallback_share", "token_entropy"),
         [(len(text.replace(" ", "")) / len(ids), sum(map(model.is_byte, ids)) / len(ids), entropy)],
@@ -64,12 +67,20 @@ def test_each_language_is_held_to_its_own_bands_which_no_flood_of_copies_shifts(
     assert_rows(judged, [(number, reason, reason is None) for number, (*_, reason) in enumerate(cases)])
 
 
+def test_a_separator_between_all_words_is_caught_and_prose_of_any_length_is_kept(spark):
+    texts = [prose(50 + 5 * seed**2, seed) for seed in range(40)]
+    menus = [" | ".join(words_of(prose(n_words, 99))) for n_words in (30, 40)]
+    only_collisions = QualityRules(max_repeat_percent=100, min_fertility_margin=9, min_entropy_margin=9)
+    judged = apply_quality_rules(documents(spark, texts + menus), measuring_vocabularies(), only_collisions)
+    assert_rows(judged.where("NOT kept").select("doc_id", "reason"), [(40, "dominant_tokens"), (41, "dominant_tokens")])
+
+
 def test_the_verdicts_agree_with_the_sample_labels(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = fertility_rules(spark, folder).where("NOT base_failed").join(Corpus(spark, folder).labels, "doc_id")
     counts = Counter(rows_of(judged.select("quality", "kept")))
     assert counts[1, True] >= 50 * counts[1, False]
-    assert counts[0, False] >= 3 * counts[0, True]
+    assert counts[0, False] >= 20 * counts[0, True]
 
 
 def test_an_empty_table_stays_empty(spark):
