@@ -200,7 +200,7 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     if tag in ("html", "body", "main"):
         return frozenset()
     # The id of a heading is usually made from its words, and its class may call it a header.
-    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
     names = " ".join(attributes[key] for key in keys if key in attributes)
     words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names))) if names else ()
     marks = frozenset(_FURNITURE.intersection([tag, *words]))

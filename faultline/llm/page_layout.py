@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-from faultline.llm.page_blocks import Block, Element
+from faultline.llm.page_blocks import HEADINGS, Block, Element
 
 FURNITURE, OUTSIDE, LIKELY_ARTICLE, MARKED_ARTICLE = range(4)
 
@@ -16,13 +17,27 @@ _MARKED_WEIGHT = 5
 # An element that is called furniture but holds a headline and most of the text, at least this much, wraps the page.
 _WRAPPER_CHARS = 200
 
+# Titles in English, German, French and Spanish that announce furniture: anywhere, and at the top of a box of its own.
+_COMMENTS = "comments?|responses?|replies|kommentare?|commentaires?|comentarios?"
+_SECTION_TITLE = re.compile(
+    rf"\d+ (?:{_COMMENTS})(?: (?:on|to) [“\"].*)?|(?:{_COMMENTS}) \(\d+\)|(?:reader|user) comments"
+    "|leave a (?:comment|reply)|related (?:articles|posts|stories)|you (?:may|might) also like",
+    re.IGNORECASE,
+)
+_BOX_TITLE = re.compile(f"{_COMMENTS}|advertisement|sponsored(?: content)?|anzeige|publicité|publicidad", re.IGNORECASE)
+
+# A title that is no heading only speaks for a box with less than this part of the page's text.
+_LABELLED_BOX_SHARE = 0.25
+
 
 class Layout:
     def __init__(self, blocks: list[Block], elements: list[Element]):
         self._blocks, self._elements = blocks, elements
         plain_chars = [len(block.text) * (1 - block.link_share) for block in blocks]
-        self._marks = self._inherited_marks(_RangeSums(plain_chars))
-        self._chars = [0 if self._marks[block.element] else n for block, n in zip(blocks, plain_chars)]
+        chars = _RangeSums(plain_chars)
+        inherited = self._inherited_marks(chars)
+        self._marks = [inherited[block.element] | titled for block, titled in zip(blocks, self._title_marks(chars))]
+        self._chars = [0 if marks else n for marks, n in zip(self._marks, plain_chars)]
         self._mass = _RangeSums(self._chars)
 
     def placements(self) -> list[int]:
@@ -31,7 +46,7 @@ class Layout:
         inside = MARKED_ARTICLE if article.role else LIKELY_ARTICLE
         placements = []
         for index, block in enumerate(self._blocks):
-            marks, is_within = self._marks[block.element], article.first <= index < article.end
+            marks, is_within = self._marks[index], article.first <= index < article.end
             is_headline = block.element.tag in ("h1", "h2") and not block.link_share
             if marks:
                 in_own_header = is_within and article.tag not in ("", "html", "body") and marks == {"header"}
@@ -47,12 +62,39 @@ class Layout:
             if element.role == "main" or element in around_main:
                 around_main.add(element.parent)
         most_text = max(chars.of(self._elements[0]) / 2, _WRAPPER_CHARS)
-        marks = {None: frozenset()}
+        marks, replies = {None: frozenset()}, set(self._nested_replies(chars))
         for element in self._elements:
             wraps_page = element in around_main or (headlines.of(element) and chars.of(element) > most_text)
-            marks[element] = marks[element.parent] if wraps_page else marks[element.parent] | element.marks
+            own = element.marks | {"reply"} if element in replies else element.marks
+            marks[element] = marks[element.parent] if wraps_page else marks[element.parent] | own
         return marks
 
+    def _nested_replies(self, chars: _RangeSums) -> Iterator[Element]:
+        """Articles within an article that follow its own text, which is how the HTML standard marks up comments."""
+        around, first_nested = {None: None}, {}
+        for element in self._elements:
+            outer = around[element.parent]
+            around[element] = element if element.tag == "article" else outer
+            if outer and element.tag == "article":
+                own_end = first_nested.setdefault(outer, element.first)
+                if chars.between(outer.first, own_end) > _WRAPPER_CHARS:
+                    yield element
+
+    def _title_marks(self, chars: _RangeSums) -> Iterator[set[str]]:
+        """Mark what stands under a title such as "3 comments", up to the next heading of its rank or its box's end."""
+        end, rank, small_box = 0, "", _LABELLED_BOX_SHARE * chars.of(self._elements[0])
+        for index, block in enumerate(self._blocks):
+            tag, box = block.element.tag, block.element.parent if block.element.is_flow else block.element
+            is_heading = tag in HEADINGS
+            if is_heading and tag <= rank:
+                end = 0
+            if index >= end and tag != "h1":
+                opens_box = box.first == index and (is_heading or chars.of(box) < small_box)
+                titles_box = opens_box and box.tag in ("div", "section") and _BOX_TITLE.fullmatch(block.text)
+                if titles_box or (is_heading and _SECTION_TITLE.fullmatch(block.text)):
+                    end, rank = box.end, tag if is_heading else "h6"
+            yield {"titled"} if index < end else set()
+
     def _find_article(self) -> Element:
         """The container with the most running text of its own, widened to the rest of the article."""
         containers, marked = {}, {None: None}
@@ -99,4 +141,7 @@ class _RangeSums:
         self._before = [0, *accumulate(figures)]
 
     def of(self, element: Element) -> float:
-        return self._before[element.end] - self._before[element.first]
+        return self.between(element.first, element.end)
+
+    def between(self, first: int, end: int) -> float:
+        return self._before[end] - self._before[first]

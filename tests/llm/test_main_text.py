@@ -39,6 +39,13 @@ LAYOUTS = {
     "headers by name": f"<div class=post><div class=post-header><h1>Title</h1></div><p>{FIRST}"
     f"<h3 class=sub-header>Short.</h3><p>{SECOND}</div>",
     "headline apart": f"<h1>Title</h1><div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div>{LINKS}",
+    "nested comments": f"<article>{BODY}<article><p>{COMMENT * 9}</article><article><p>{COMMENT}</article></article>",
+    "article in an article": f"<article><article>{BODY}</article></article>",
+    "microdata": f"<article>{BODY}<div itemprop=comment><p>{COMMENT}</div></article>",
+    "titled box": f"<main>{BODY}<section><h2>Comments</h2><h3>Reader</h3><p>{COMMENT * 9}</section></main>",
+    "counted comments": f"<div>{BODY}<h3>2 Kommentare</h3><p>{COMMENT}<p>{COMMENT}<h3>Leave a reply</h3><p>{ASIDE}",
+    "labelled advert": f"<article><h1>Title</h1><p>{FIRST}<div><small>Sponsored</small><p>{ASIDE}</div>"
+    f"<p>Short.<p>{SECOND}</article>",
 }
 
 
@@ -53,6 +60,26 @@ def test_the_article_is_found_in_layouts_that_the_classifier_never_saw(classifie
     assert main_text(LAYOUTS[layout], classifier)[0] == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>3 comments</h1><p>{FIRST}</article>",
+        f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}</article>",
+        f"<article><p>{FIRST}<table><tr><th>Comments<td>{ASIDE}</table><p>{SECOND}</article>",
+        f"<article><div><p>Response<p>{FIRST}<p>{SECOND}</div></article>",
+        f"<article><article><p>{FIRST}</article><p>{SECOND} {THIRD}</p><article><p>{ASIDE}</article></article>",
+    ],
+    ids=["headline", "subheading", "table head", "first line", "parts"],
+)
+def test_an_article_that_only_resembles_comments_stays_whole(page):
+    assert main_text(page)[0] == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_the_article_goes_on_after_a_titled_insert():
+    page = f"<article><p>{FIRST}<h3>Related posts</h3><p>{ASIDE}<h2>Next</h2><p>{SECOND}</article>"
+    assert main_text(page)[0] == f"{FIRST} Next {SECOND}"
+
+
 def test_neighbours_keep_a_block_that_would_go_on_its_own():
     link = "<p><a href=x>Source</a></p>"
     assert main_text(f"<article>{link}</article>")[0] == ""
