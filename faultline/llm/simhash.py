@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.corpus import document_key, fetch_documents, whole_text
+from faultline.llm.corpus import document_key, one_of_each, whole_text, without_documents
 from faultline.llm.tasks import by_value, list_offsets
 from faultline.operators.expand import ship_with_tasks
 from faultline.operators.graph import connected_components
@@ -77,11 +77,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """One row of ``docs``, unchanged, from each of the ``near_duplicate_groups``: that with the lowest id.
 
-    Among rows with the same id, a hash of their content decides. Of repeated rows, one stays.
+    Among rows with the same id, a hash of their content decides. Of repeated rows, one stays. Texts are not
+    shuffled if the keys of those that go are few enough to broadcast.
     """
     groups = near_duplicate_groups(docs, **options)
-    keepers = groups.select(F.col("keeper").alias("key")).distinct()
-    return fetch_documents(docs, groups, keepers).select("document.*")
+    counted = groups.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
+    surplus = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)))
+    singles, repeated = without_documents(docs, surplus.select("key")), surplus.where("stays").select("key")
+    return singles if repeated.isEmpty() else singles.union(one_of_each(docs, repeated).select("document.*"))
 
 
 def simhash(text: str, shingle_words: int = 4) -> int:
