@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from faultline.llm.corpus import document_key, fetch_documents, whole_text, word_count
 from faultline.llm.offsets import lane_bits, whole_quotient, with_hashed_offset, with_sorted_offset
 from faultline.operators.joins import join_lookup
+from faultline.operators.sizing import task_count
 from faultline.workspace import materialize
 
 
@@ -47,8 +48,11 @@ class Mix:
         """
         openings = self.pieces.where((F.col("first_token") == 0) & (2 * F.col("read") >= F.col("size")))
         picks = materialize(openings.select("key", "slot", "position"))
-        fetched = fetch_documents(docs, self.documents, picks)
-        return fetched.orderBy("slot", "position").select("document.*")
+        # Slots are equally full, so equal ranges of them balance the tasks. A global sort would sample the texts first.
+        n_slots, n_tasks = picks.agg(F.zeroifnull(F.max("slot")) + 1).first()[0], task_count(docs.sparkSession)
+        stretch = whole_quotient(F.col("slot") * n_tasks, n_slots).cast("int")
+        fetched = fetch_documents(docs, self.documents, picks).repartitionById(n_tasks, stretch)
+        return fetched.sortWithinPartitions("slot", "position").select("document.*")
 
 
 def mix_sources(

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from faultline.llm.mixing import cycled_weights, mix_sources
@@ -68,6 +69,15 @@ def test_documents_are_arranged_in_shuffled_order_and_unweighted_sources_left_ou
     assert ids[:300] not in (ids[300:], sorted(ids[:300]))
 
 
+def test_written_files_are_equally_full_and_follow_the_schedule(spark, even_corpus, tmp_path):
+    mix = mix_sources(even_corpus, weights_of(spark, a=5.0, b=2.0, c=1.0), block_tokens=16)
+    mix.arrange(even_corpus).write.parquet(str(tmp_path / "mixed"))
+    by_file = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(tmp_path.glob("mixed/*.parquet"))]
+    openings = sorted(rows_of(mix.pieces.where("first_token = 0").select("slot", "position", "doc_id", "read", "size")))
+    assert sum(by_file, []) == [doc_id for _, _, doc_id, read, size in openings if 2 * read >= size]
+    assert len(by_file) > 1 and max(map(len, by_file)) < 1.2 * min(map(len, by_file))
+
+
 def test_weights_cycle_over_many_sources_in_code_point_order(spark):
     names = sorted([*(f"s{number}" for number in range(200)), "￿", "😀", "Z"]) + [None]
     docs = table(spark, [(0, "", "en", name, 0) for name in reversed(names)])
