@@ -2,7 +2,7 @@
 
 One logistic model reads a document's content and another its metadata. In each exchange both score the whole
 corpus, and each is refitted with labels of which the other is confident. Labels that neither was fitted on
-calibrate the two, and weigh them against each other in the final score.
+calibrate the two, and weigh them against each other in the final score. A last fit then learns from those as well.
 """
 
 from __future__ import annotations
@@ -52,11 +52,12 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class ViewModel:
-    """A logistic model over the sorted ``features`` of one view."""
+    """A logistic model over the sorted ``features`` of one view, with the slope and shift of its ``calibration``."""
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    calibration: tuple[float, float] = (1.0, 0.0)
 
     @classmethod
     def fit(cls, examples: pa.Table, view: str) -> ViewModel:
@@ -67,11 +68,19 @@ class ViewModel:
 
     def calibrated(self, held_out: pa.Table, view: str) -> ViewModel:
         """Platt scaling, which stays near the model as it is while there are few labels."""
-        scores = self.log_odds(held_out[view].combine_chunks())[:, None]
+        scores = self._scores(held_out[view].combine_chunks())[:, None]
         slope, shift = fit_logistic(scores, _labels(held_out), np.array([1.0, 0.0]), _CALIBRATION_PENALTY)
-        return replace(self, weights=slope * self.weights, intercept=float(slope * self.intercept + shift))
+        return replace(self, calibration=(float(slope), float(shift)))
+
+    def refitted(self, examples: pa.Table, view: str) -> ViewModel:
+        """A model of ``examples`` that keeps this one's calibration."""
+        return replace(self.fit(examples, view), calibration=self.calibration)
 
     def log_odds(self, sets: pa.Array) -> np.ndarray:
+        slope, shift = self.calibration
+        return slope * self._scores(sets) + shift
+
+    def _scores(self, sets: pa.Array) -> np.ndarray:
         return _indicators(sets, self.features) @ self.weights + self.intercept
 
 
@@ -140,6 +149,8 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     base_rate = math.log((_labels(seeds).sum() + 1) / (len(seeds) - _labels(seeds).sum() + 1))
     scores = np.column_stack([models[view].log_odds(held_out[view].combine_chunks()) for view in VIEWS])
     blend = fit_logistic(scores, _labels(held_out), np.array([1.0, 1.0, -base_rate]), _CALIBRATION_PENALTY)
+    for view, known in lessons.items():
+        models[view] = models[view].refitted(pa.concat_tables([known, held_out.select(known.column_names)]), view)
     return CoTrainedModel(models, blend, {view: len(lessons[view]) - len(seeds) for view in VIEWS})
 
 
@@ -216,9 +227,9 @@ def _indicators(sets: pa.Array, features: np.ndarray) -> Indicators:
 
 
 def _telling_features(sets: pa.Array, labels: np.ndarray) -> np.ndarray:
-    features, places = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    n_with = np.bincount(places, minlength=len(features))
-    n_true_with = np.bincount(places, np.repeat(labels, np.diff(list_offsets(sets))), len(features))
+    features, n_with = np.unique(sets.flatten().to_numpy(), return_counts=True)
+    of_true, counts = np.unique(sets.filter(labels > 0).flatten().to_numpy(), return_counts=True)
+    n_true_with = np.bincount(np.searchsorted(features, of_true), counts, len(features))
     n, n_true = len(labels), labels.sum()
     apart = _log_likelihood(n_true_with, n_with) + _log_likelihood(n_true - n_true_with, n - n_with)
     return features[2 * (apart - _log_likelihood(n_true, n)) > _MIN_EVIDENCE]

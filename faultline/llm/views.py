@@ -1,7 +1,8 @@
 """Two independent descriptions of a document, each a set of hashed features.
 
-The content view sees the words. The metadata view sees what a crawler knows without reading them: where the
-page came from, its language, and its size and layout.
+The content view sees the words and their stems, so that what it learns of a word also holds for inflected forms
+that no label shows. The metadata view sees what a crawler knows without reading them: where the page came from,
+its language, and its size and layout.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import math
 import string
 import zlib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +32,12 @@ _CHARACTER_KINDS = {
     "symbols": _PUNCTUATION.translate(None, b".,;:'\"()-"),
 }
 
+# For stems of so many leading bytes, the numbers of distinct words from which their family gives a feature.
+_FAMILY_SIZES = {4: (1, 2, 4), 6: (2, 4)}
+
+# 2^64 divided by the golden ratio, for multiplicative hashing.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Each row's ``key``, ``text_hash``, ``has_words``, and the feature arrays ``content`` and ``metadata``.
@@ -62,7 +69,19 @@ def _content_features(text: str, data: bytes) -> np.ndarray:
     shares["repeated pairs"] = (n_words - 1 - len(set(zip(words, words[1:])))) / n_words
     shares["short words"] = np.count_nonzero(np.fromiter(map(len, words), np.int64) <= 3) / n_words
     levels = {name: 12 * math.sqrt(share) for name, share in shares.items()}
-    return np.concatenate([np.fromiter(map(zlib.crc32, counts), np.uint32).view(np.int32), _steps(levels)])
+    whole_words = np.fromiter(map(zlib.crc32, counts), np.uint32).view(np.int32)
+    return np.concatenate([whole_words, _family_features(counts), _steps(levels)])
+
+
+def _family_features(distinct_words: Iterable[bytes]) -> np.ndarray:
+    """A stem is held in the low bytes of an integer, and the size that its family reaches in the highest."""
+    starts = np.array(list(distinct_words), "S8").view("<u8")
+    families = []
+    for n_bytes, sizes in _FAMILY_SIZES.items():
+        long_enough = starts[starts >= 256 ** (n_bytes - 1)]
+        stems, n_words = np.unique(long_enough % 256**n_bytes, return_counts=True)
+        families += [stems[n_words >= size] | size << 56 for size in sizes]
+    return (np.concatenate(families) * _HASH_FACTOR >> 32).astype(np.uint32).view(np.int32)
 
 
 def _layout_features(data: bytes) -> np.ndarray:

@@ -27,7 +27,7 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, data_root):
     rows = judged.collect()
     assert mean((row.quality_score >= 0.5) == row.quality for row in rows) > 0.98
     assert mean(row.kept for row in rows if row.quality and row.civility) > 0.98
-    assert mean(row.kept for row in rows if not row.civility) < 0.15
+    assert mean(row.kept for row in rows if not row.civility) < 0.1
     assert mean(row.quality_score - row.quality for row in rows) == pytest.approx(0, abs=0.02)
 
 
@@ -50,6 +50,14 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert taught[0] < 0.1 < taught[1]
 
 
+def test_a_word_is_recognised_in_a_form_that_no_label_shows(spark):
+    texts = [f"{prose(60, n)} {'grumbl' if n % 4 == 0 else 'whistl'}{n}" for n in range(200)]
+    unseen = [f"{prose(60, 200)} {word}" for word in ("grumbling", "whistling")]
+    labels = labels_of(spark, [(n, n % 4 != 0) for n in range(200)])
+    judged = classify_documents(documents(spark, texts + unseen), labels, CoTraining(exchanges=0))
+    assert_rows(judged.where("doc_id >= 200").select("doc_id", "kept"), [(200, False), (201, True)])
+
+
 def test_without_usable_labels_only_texts_without_words_go(spark):
     labels = labels_of(spark, [(None, False), (100, None), (101, True), (101, False), (-5, False)])
     docs = odd_documents(spark)
