@@ -16,12 +16,12 @@ from operator import and_
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.names import column
 from faultline.llm.corpus import bounded_sample, without_documents
-from faultline.llm.learning import Indicators, fit_logistic, sigmoid
+from faultline.llm.learning import Indicators, Stacked, fit_logistic, sigmoid
 from faultline.llm.tasks import list_offsets, with_fields
 from faultline.llm.views import VIEWS, document_views
 from faultline.operators.expand import ship_with_tasks
@@ -34,6 +34,10 @@ _WEIGHT_PENALTY = 0.1
 _CALIBRATION_PENALTY = 4.0
 _HELD_OUT_EVERY = 4
 
+# A fit never copies its whole sample: it reads so many examples at a time, and counts features in so many parts.
+_BLOCK_EXAMPLES = 500
+_FEATURE_PARTS = 16
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -61,9 +65,11 @@ class ViewModel:
 
     @classmethod
     def fit(cls, examples: pa.Table, view: str) -> ViewModel:
-        sets, labels = examples[view].combine_chunks(), _labels(examples)
-        features = _telling_features(sets, labels)
-        fitted = fit_logistic(_indicators(sets, features), labels, np.zeros(len(features) + 1), _WEIGHT_PENALTY)
+        blocks = [batch[view] for batch in examples.to_batches(_BLOCK_EXAMPLES)] or [examples[view].combine_chunks()]
+        labels = _labels(examples)
+        features = _telling_features(blocks, labels)
+        matrix = Stacked([_indicators(sets, features) for sets in blocks])
+        fitted = fit_logistic(matrix, labels, np.zeros(len(features) + 1), _WEIGHT_PENALTY)
         return cls(features, fitted[:-1], float(fitted[-1]))
 
     def calibrated(self, held_out: pa.Table, view: str) -> ViewModel:
@@ -124,9 +130,7 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     """Fit a model to the ``document_views`` of a corpus and ``labels`` (``doc_id``, ``label``)."""
     labelled = _labelled_sample(described, labels, settings.max_labelled)
     unlabelled = described.join(F.broadcast(labelled.select("text_hash")), "text_hash", "left_anti")
-    examples = labelled.toArrow().sort_by("text_hash")
-    is_held_out = np.arange(len(examples)) % _HELD_OUT_EVERY == _HELD_OUT_EVERY - 1
-    held_out, seeds = examples.filter(is_held_out), examples.filter(~is_held_out)
+    held_out, seeds = _held_out_and_seeds(labelled)
     lessons = {view: seeds.select(["text_hash", view, "label"]) for view in VIEWS}
 
     def fit_views() -> dict[str, ViewModel]:
@@ -161,10 +165,12 @@ def with_scores(described: DataFrame, **models: CoTrainedModel) -> DataFrame:
 
 def _judged(docs: DataFrame, labels: DataFrame, settings: CoTraining, threshold: float) -> DataFrame:
     described = materialize(document_views(docs, settings.metadata))
-    models = {
-        f"{criterion}_score": co_train(described, labels.select("doc_id", column(criterion).alias("label")), settings)
-        for criterion in labels.drop("doc_id").columns
-    }
+    models = {}
+    for criterion in labels.drop("doc_id").columns:
+        verdicts = labels.select("doc_id", column(criterion).alias("label"))
+        models[f"{criterion}_score"] = co_train(described, verdicts, settings)
+        # Arrow would hold on to the sample's memory for as long as the application runs.
+        pa.default_memory_pool().release_unused()
     kept = reduce(and_, (column(score) >= threshold for score in models), F.col("has_words"))
     return with_scores(described, **models).select("key.doc_id", kept.alias("kept"), *map(column, models), "key")
 
@@ -180,6 +186,13 @@ def _labelled_sample(described: DataFrame, labels: DataFrame, most: int) -> Data
     return materialize(distinct.orderBy("text_hash").limit(most))
 
 
+def _held_out_and_seeds(labelled: DataFrame) -> tuple[pa.Table, pa.Table]:
+    """Spark sorts and splits the bounded sample, so that this machine holds it only once."""
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("text_hash"))
+    ranked = labelled.coalesce(1).withColumn("is_held_out", rank % _HELD_OUT_EVERY == 0)
+    return ranked.where("is_held_out").toArrow(), ranked.where("NOT is_held_out").toArrow()
+
+
 def _confident_sample(scored: DataFrame, sure: float, most: int, seed: int) -> pa.Table:
     """A sample of all documents of which a view is sure, unless the other is as sure of the opposite."""
     odds = list(map(_odds, VIEWS))
@@ -226,13 +239,20 @@ def _indicators(sets: pa.Array, features: np.ndarray) -> Indicators:
     return Indicators(rows, places[found].astype(np.intp), (len(sets), len(features)))
 
 
-def _telling_features(sets: pa.Array, labels: np.ndarray) -> np.ndarray:
-    features, n_with = np.unique(sets.flatten().to_numpy(), return_counts=True)
-    of_true, counts = np.unique(sets.filter(labels > 0).flatten().to_numpy(), return_counts=True)
-    n_true_with = np.bincount(np.searchsorted(features, of_true), counts, len(features))
+def _telling_features(blocks: Sequence[pa.Array], labels: np.ndarray) -> np.ndarray:
     n, n_true = len(labels), labels.sum()
-    apart = _log_likelihood(n_true_with, n_with) + _log_likelihood(n_true - n_true_with, n - n_with)
-    return features[2 * (apart - _log_likelihood(n_true, n)) > _MIN_EVIDENCE]
+    values = [sets.flatten().to_numpy() for sets in blocks]
+    is_true = np.repeat(labels > 0, np.concatenate([np.diff(list_offsets(sets)) for sets in blocks]))
+
+    def telling(part: int) -> np.ndarray:
+        masks = [block.astype(np.uint8) & (_FEATURE_PARTS - 1) == part for block in values]
+        found = np.concatenate([block[mask] for block, mask in zip(values, masks)])
+        features, places, n_with = np.unique(found, return_inverse=True, return_counts=True)
+        n_true_with = np.bincount(places, is_true[np.concatenate(masks)], len(features))
+        apart = _log_likelihood(n_true_with, n_with) + _log_likelihood(n_true - n_true_with, n - n_with)
+        return features[2 * (apart - _log_likelihood(n_true, n)) > _MIN_EVIDENCE]
+
+    return np.sort(np.concatenate([telling(part) for part in range(_FEATURE_PARTS)]))
 
 
 def _log_likelihood(n_true: np.ndarray, n: np.ndarray) -> np.ndarray:

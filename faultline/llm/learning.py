@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +24,32 @@ class Indicators:
         return Indicators(self.columns, self.rows, self.shape[::-1])
 
 
+@dataclass(frozen=True)
+class Stacked:
+    """A matrix held as ``blocks`` of its rows or, if it ``is_transposed``, of its columns.
+
+    A product needs working memory for one block only.
+    """
+
+    blocks: Sequence[Indicators]
+    is_transposed: bool = False
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        if not self.is_transposed:
+            return np.concatenate([block @ vector for block in self.blocks])
+        parts = np.split(vector, np.cumsum([block.shape[1] for block in self.blocks]))
+        return sum(block @ part for block, part in zip(self.blocks, parts))
+
+    def transpose(self) -> Stacked:
+        return Stacked([block.transpose() for block in self.blocks], not self.is_transposed)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def fit_logistic(
-    features: np.ndarray | Indicators,
+    features: np.ndarray | Stacked,
     labels: np.ndarray,
     prior: np.ndarray,
     strength: float,
