@@ -18,7 +18,7 @@ from faultline import limits
 from faultline.functions.clock import DAY, period_index
 from faultline.operators.joins import join_lookup, pair_join, with_group_totals
 from faultline.operators.percentiles import bracketed_percentiles, percentile_of_sorted
-from faultline.operators.sizing import spread
+from faultline.operators.sizing import portioned, spread
 from faultline.operators.windows import OrderedWindow, SlicedWindow
 from faultline.workspace import materialize
 
@@ -123,21 +123,33 @@ def by_key_size(
     The rows are counted in ``sized_by`` if it is given: a table that is cheaper to read than ``rows``
     and has at least as many rows of every key.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    return _route(rows, sizes.where(F.col("count") > limit.of(rows.sparkSession)).select(*keys), small, large)
+    sizes = _key_sizes(rows if sized_by is None else sized_by, keys, limit)
+    return _route(rows, keys, sizes, small=lambda part, _: small(part), large=lambda part, _: large(part))
+
+
+def _key_sizes(rows: DataFrame, keys: Sequence[str], limit: limits.Limit) -> DataFrame:
+    n_rows = F.count("*")
+    return rows.groupBy(*keys).agg(n_rows.alias("_n_rows"), (n_rows > limit.of(rows.sparkSession)).alias("_is_large"))
 
 
 def _route(
     rows: DataFrame,
-    large_keys: DataFrame,
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    sizes: DataFrame,
+    small: Callable[[DataFrame, int], DataFrame],
+    large: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
-    keys, large_keys = large_keys.columns, materialize(large_keys)
-    if large_keys.isEmpty():
-        return small(rows)
+    """Hand each side its rows and their number. ``sizes`` has ``_n_rows`` and ``_is_large`` for every key."""
+    is_large, n_rows = F.col("_is_large"), F.col("_n_rows")
+    # Only the large keys are kept by name. The small ones are summed up in a single row.
+    named = (F.when(is_large, F.col(key)).alias(key) for key in keys)
+    tally = materialize(sizes.groupBy(is_large, *named).agg(F.sum(n_rows).alias("_n_rows")))
+    n_few, n_many = tally.agg(*(F.zeroifnull(F.sum(F.when(side, n_rows))) for side in (~is_large, is_large))).first()
+    if not n_many:
+        return small(rows, n_few)
+    large_keys = tally.where(is_large).select(*keys)
     few, many = (join_lookup(rows, large_keys, keys, how) for how in ("left_anti", "left_semi"))
-    return small(few).unionByName(large(many))
+    return small(few, n_few).unionByName(large(many, n_many))
 
 
 def per_group(
@@ -147,12 +159,18 @@ def per_group(
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Run an analysis that treats each value of ``keys`` on its own. All its groupings must include the keys."""
-    return by_key_size(
+    return _analysed(rows, keys, _key_sizes(rows if sized_by is None else sized_by, keys, limits.GROUP_ROWS), analyse)
+
+
+def _analysed(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame, analyse: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    return _route(
         rows,
         keys,
-        small=lambda part: analyse(part.repartition(*keys), WholeGroups()),
-        large=lambda part: analyse(part, SplitGroups()),
-        sized_by=sized_by,
+        sizes,
+        small=lambda part, n_rows: analyse(portioned(part, *keys, n_rows=n_rows), WholeGroups()),
+        large=lambda part, _: analyse(part, SplitGroups()),
     )
 
 
@@ -166,10 +184,12 @@ def per_group_in_pairs(
     spark, n_rows = rows.sparkSession, F.col("count").cast("double")
     most_rows, most_pairs = limits.GROUP_ROWS.of(spark), limits.PAIRS_PER_TASK.of(spark)
     is_large = (F.sum(n_rows) > most_rows) | (F.sum(n_rows * n_rows) > most_pairs)
-    sizes = rows.groupBy(*paired_by).count().groupBy(*keys).agg(is_large.alias("_is_large"))
+    crowds = rows.groupBy(*paired_by).count()
+    sizes = crowds.groupBy(*keys).agg(F.sum("count").alias("_n_rows"), is_large.alias("_is_large"))
     return _route(
         rows,
-        sizes.where("_is_large").select(*keys),
-        small=lambda part: analyse(part.repartition(*keys), WholeGroups()),
-        large=lambda part: analyse(part, SplitGroups()),
+        keys,
+        sizes,
+        small=lambda part, _: analyse(part.repartition(*keys), WholeGroups()),
+        large=lambda part, _: analyse(part, SplitGroups()),
     )

@@ -112,6 +112,7 @@ def stopped_before_commit_to(table_name: str) -> Iterator[None]:
 def counted_work(spark: SparkSession) -> Iterator[Counter]:
     """After the block, the counter holds the rows that its tasks have ``read`` and ``shuffled``.
 
+    ``task_rows`` is the most rows that one task got from a shuffle, and ``task_memory`` the most bytes that one held.
     They are taken from an event log that is kept for the block alone.
     """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
@@ -135,3 +136,5 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
         if metrics := event.get("Task Metrics"):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["task_rows"] = max(work["task_rows"], metrics["Shuffle Read Metrics"]["Total Records Read"])
+            work["task_memory"] = max(work["task_memory"], metrics["Peak Execution Memory"])
