@@ -107,7 +107,8 @@ def rolling_baseline(log: DataFrame, span: timedelta = WEEK) -> DataFrame:
             .select("*", offset.alias("offset"), F.explode(F.lit([False, True])).alias("is_echo"))
             .withColumn("block", period_index("event_timestamp", span) + F.col("is_echo").cast("int"))
         )
-        return groups.arranged(placed, [*CHANNEL, "block"]).withColumns(running).where(~F.col("is_echo"))
+        blocks = groups.arranged(placed, [*CHANNEL, "block"], fan_out=2 * len(MEASURES))
+        return blocks.withColumns(running).where(~F.col("is_echo"))
 
     return per_group(log, ["sensor_id"], roll).select(
         *CHANNEL,

@@ -27,8 +27,11 @@ class Groups(ABC):
     """Operations on the groups of rows with equal ``keys``, which must not be null."""
 
     @abstractmethod
-    def arranged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows, partitioned for windows over ``keys``, whose groups the caller knows to be of bounded size."""
+    def arranged(self, rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFrame:
+        """The rows, partitioned for windows over ``keys``, whose groups the caller knows to be of bounded size.
+
+        ``fan_out`` is how many of them the analysis has made of each row that it was given.
+        """
 
     @abstractmethod
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -63,7 +66,7 @@ class Groups(ABC):
 class WholeGroups(Groups):
     """For keys that are known to be small. Once the rows are partitioned by key, nothing here shuffles."""
 
-    def arranged(self, rows, keys):
+    def arranged(self, rows, keys, fan_out=1):
         return rows
 
     def with_totals(self, rows, keys, **aggregates):
@@ -86,10 +89,13 @@ class WholeGroups(Groups):
 
 
 class SplitGroups(Groups):
-    """For keys of any size. No step brings the rows of a group together."""
+    """For keys of any size, with ``n_rows`` in all. No step brings the rows of a group together."""
 
-    def arranged(self, rows, keys):
-        return spread(rows, *keys)
+    def __init__(self, n_rows: int = 0):
+        self._n_rows = n_rows
+
+    def arranged(self, rows, keys, fan_out=1):
+        return spread(rows, *keys, n_rows=self._n_rows * fan_out)
 
     def with_totals(self, rows, keys, **aggregates):
         return with_group_totals(rows, keys, **aggregates)
@@ -170,7 +176,7 @@ def _analysed(
         keys,
         sizes,
         small=lambda part, n_rows: analyse(portioned(part, *keys, n_rows=n_rows), WholeGroups()),
-        large=lambda part, _: analyse(part, SplitGroups()),
+        large=lambda part, n_rows: analyse(part, SplitGroups(n_rows)),
     )
 
 

@@ -34,3 +34,12 @@ def assert_small_tasks(spark, analysis, log, most=2 * TASK_ROWS):
 
 def test_stuck_sensors(spark):
     assert_small_tasks(spark, sensors.stuck_sensors, long_log(spark))
+
+
+def test_rolling_baseline(spark):
+    assert_small_tasks(spark, sensors.rolling_baseline, long_log(spark))
+
+
+def test_rolling_baseline_of_chattering_sensors(spark):
+    """Whole weeks are dealt out, so the tasks are less even."""
+    assert_small_tasks(spark, sensors.rolling_baseline, long_log(spark, n_machines=1), most=5 * TASK_ROWS)
