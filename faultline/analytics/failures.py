@@ -16,6 +16,7 @@ from faultline.functions.measures import finite, per_measure
 from faultline.operators.groups import by_key_size
 from faultline.operators.joins import skew_join
 from faultline.operators.percentiles import bracketed_percentiles, percentile_of_sorted
+from faultline.operators.sizing import portioned
 from faultline.operators.windows import SlicedWindow
 from faultline.schemas import FAILURE, MEASURES
 from faultline.workspace import materialize
@@ -45,7 +46,7 @@ def memberships(equipment: DataFrame) -> DataFrame:
 def failure_events(log: DataFrame) -> DataFrame:
     """One row per failure, with the range and mean of each measure over its distinct readings."""
     statistics = {"min": F.min, "mean": F.mean, "max": F.max}
-    rows = dated(log).repartition(*FAILURE)
+    rows = portioned(dated(log), *FAILURE, n_rows=log.count())
     readings = rows.groupBy(*FAILURE, "sensor_id", *(finite(name).alias(name) for name in MEASURES)).count()
     return readings.groupBy(*FAILURE).agg(
         F.sum("count").alias("n_rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from faultline import limits
-from faultline.analytics import sensors
+from faultline.analytics import failures, sensors
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import counted_work, settings, utc
 
@@ -43,3 +43,7 @@ def test_rolling_baseline(spark):
 def test_rolling_baseline_of_chattering_sensors(spark):
     """Whole weeks are dealt out, so the tasks are less even."""
     assert_small_tasks(spark, sensors.rolling_baseline, long_log(spark, n_machines=1), most=5 * TASK_ROWS)
+
+
+def test_failure_events(spark):
+    assert_small_tasks(spark, failures.failure_events, long_log(spark))
