@@ -192,10 +192,4 @@ def per_group_in_pairs(
     is_large = (F.sum(n_rows) > most_rows) | (F.sum(n_rows * n_rows) > most_pairs)
     crowds = rows.groupBy(*paired_by).count()
     sizes = crowds.groupBy(*keys).agg(F.sum("count").alias("_n_rows"), is_large.alias("_is_large"))
-    return _route(
-        rows,
-        keys,
-        sizes,
-        small=lambda part, _: analyse(part.repartition(*keys), WholeGroups()),
-        large=lambda part, _: analyse(part, SplitGroups()),
-    )
+    return _analysed(rows, keys, sizes, analyse)

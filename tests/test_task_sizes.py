@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from faultline import limits
-from faultline.analytics import failures, sensors
+from faultline.analytics import failures, machines, sensors
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import counted_work, settings, utc
 
@@ -47,3 +47,8 @@ def test_rolling_baseline_of_chattering_sensors(spark):
 
 def test_failure_events(spark):
     assert_small_tasks(spark, failures.failure_events, long_log(spark))
+
+
+def test_sensor_correlations(spark):
+    """No task gets more than the one that adds up the sizes of the 2,000 failures."""
+    assert_small_tasks(spark, machines.sensor_correlations, long_log(spark), most=2000)
