@@ -13,10 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline import limits
+from faultline.functions.names import column
 from faultline.operators.as_of import join_as_of
 from faultline.operators.enrich import Lookups
 from faultline.operators.groups import Groups, per_group
 from faultline.operators.joins import join_lookup, skew_join
+from faultline.operators.sizing import fits_broadcast
 from faultline.schemas import MACHINE
 from faultline.sources.exports import LookupExports, Sieve
 from faultline.sources.table import Table
@@ -104,11 +107,30 @@ class LookupHistory:
     exports: LookupExports
 
     def enrich(self, readings: DataFrame) -> DataFrame:
-        """Join each reading to the lookups in force at its ``uploaded_at``. ``readings`` is read twice.
+        """Join each reading to the lookups in force at its ``uploaded_at``. ``readings`` is read more than once.
 
-        The history is resolved once per sensor and upload time, and not once per reading. Lookups and exports
-        are scanned, but only their entries for these sensors and their machines are shuffled.
+        The history is folded into periods in which an entry stayed the same, so its size follows the changes
+        and not the uploads. Lookups and exports are scanned, but only their entries for these sensors and their
+        machines are shuffled.
         """
+        at, on = F.unix_micros("uploaded_at"), ["sensor_id", "uploaded_at"]
+        span = [F.timestamp_micros(F.lit(bound or 0)) for bound in readings.agg(F.min(at), F.max(at)).first()]
+        pairs = self.initial.sensor_map.select("equipment_id", "sensor_id")
+        equipment = self.initial.equipment.select(*MACHINE)
+        mounts = _periods(readings, "sensor_id", pairs, self.exports.sensor_pairs, *span)
+        machines = _periods(mounts, "equipment_id", equipment, self.exports.machines, *span)
+
+        restless = materialize(_restless_sensors(mounts, machines))
+        if restless.isEmpty():
+            rows = _by_periods(readings, mounts, machines)
+        else:
+            steady = join_lookup(mounts, restless, ["sensor_id"], "left_anti")
+            others = self._by_upload_time(join_lookup(readings, restless, ["sensor_id"], "left_semi"))
+            rows = _by_periods(readings, steady, machines).unionByName(others)
+        return rows.select(*on, *map(column, readings.drop(*on).columns), *MACHINE)
+
+    def _by_upload_time(self, readings: DataFrame) -> DataFrame:
+        """Resolve the history once per sensor and upload time. The work is the sum of uploads and changes."""
         probes = materialize(readings.select("sensor_id", "uploaded_at").dropna().distinct())
         pairs = self.initial.sensor_map.select("equipment_id", "sensor_id")
         mapped = _in_force(probes, "sensor_id", pairs, self.exports.sensor_pairs)
@@ -116,16 +138,89 @@ class LookupHistory:
         return join_lookup(readings, catalog, ["sensor_id", "uploaded_at"])
 
 
-def _in_force(
-    probes: DataFrame, key: str, initial: DataFrame, read_exported: Callable[[Sieve], DataFrame]
-) -> DataFrame:
-    """Join each probe to the entries that its ``key`` had at its ``uploaded_at``."""
-    wanted = materialize(probes.select(key).distinct())
+def _entries_for(
+    rows: DataFrame, key: str, initial: DataFrame, read_exported: Callable[[Sieve], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The initial and the exported entries whose ``key`` occurs in ``rows``."""
+    wanted = materialize(rows.select(key).distinct())
 
     def sieve(entries: DataFrame) -> DataFrame:
         return join_lookup(entries, wanted, [key], "left_semi")
 
-    initial, exported = sieve(initial), materialize(read_exported(sieve))
+    return sieve(initial), read_exported(sieve)
+
+
+def _periods(
+    rows: DataFrame,
+    key: str,
+    initial: DataFrame,
+    read_exported: Callable[[Sieve], DataFrame],
+    first: Column,
+    last: Column,
+) -> DataFrame:
+    """The entries that the keys of ``rows`` had from ``first`` to ``last``, each with ``_since`` and ``_until``.
+
+    ``_until`` is exclusive, and null in a key's last period. An export that changes nothing starts no period.
+    """
+    initial, exported = _entries_for(rows, key, initial, read_exported)
+    exported = materialize(exported.where(F.col("uploaded_at") <= last).select(*initial.columns, *_EXPORT))
+    listed = F.sort_array(F.collect_list(F.struct(*initial.drop(key).columns)))
+
+    def fold(entries: DataFrame, groups: Groups) -> DataFrame:
+        versions = (
+            entries.groupBy(key, *_EXPORT)
+            .agg(listed.alias("_entries"))
+            .groupBy(key, F.greatest("uploaded_at", first).alias("_since"))
+            .agg(F.max_by("_entries", F.struct(*_EXPORT)).alias("_entries"))
+        )
+        timeline = groups.timeline([key], "_since")
+        compared = timeline.with_neighbours(versions, F.col("_entries"), before="_earlier")
+        changes = compared.where(~F.col("_entries").eqNullSafe(F.col("_earlier"))).drop("_earlier")
+        return timeline.with_neighbours(changes, F.col("_since"), after="_until")
+
+    periods = per_group(initial.unionByName(exported, allowMissingColumns=True), [key], fold)
+    return materialize(periods.select(key, "_since", "_until", F.inline("_entries")))
+
+
+def _restless_sensors(mounts: DataFrame, machines: DataFrame) -> DataFrame:
+    """The sensors that have more than ``limits.KEY_PERIODS``, or a machine that has."""
+    most = limits.KEY_PERIODS.of(mounts.sparkSession)
+
+    def restless(periods: DataFrame, key: str) -> DataFrame:
+        return periods.groupBy(key).count().where(F.col("count") > most).select(key)
+
+    by_machine = skew_join(mounts, restless(machines, "equipment_id"), ["equipment_id"], "left_semi")
+    return restless(mounts, "sensor_id").union(by_machine.select("sensor_id")).distinct()
+
+
+def _by_periods(readings: DataFrame, mounts: DataFrame, machines: DataFrame) -> DataFrame:
+    """Join readings to the periods that hold their upload time. They are shuffled once at most."""
+    at = F.col("uploaded_at")
+
+    def is_open_at(time: Column) -> Column:
+        return F.isnull("_until") | (time < F.col("_until"))
+
+    def during(rows: DataFrame, periods: DataFrame, key: str) -> DataFrame:
+        joined = join_lookup(rows, periods, [key])
+        return joined.where((at >= F.col("_since")) & is_open_at(at)).drop("_since", "_until")
+
+    # Apart, the lookups are smaller than joined, where every sensor repeats its machine's columns and periods.
+    if fits_broadcast(mounts):
+        return during(during(readings, mounts, "sensor_id"), machines, "equipment_id")
+    overlaps = (
+        skew_join(mounts, machines.withColumnsRenamed({"_since": "_from", "_until": "_to"}), ["equipment_id"])
+        .withColumns({"_since": F.greatest("_since", "_from"), "_until": F.least("_until", "_to")})
+        .where(is_open_at(F.col("_since")))
+    )
+    return during(readings, materialize(overlaps.drop("_from", "_to")), "sensor_id")
+
+
+def _in_force(
+    probes: DataFrame, key: str, initial: DataFrame, read_exported: Callable[[Sieve], DataFrame]
+) -> DataFrame:
+    """Join each probe to the entries that its ``key`` had at its ``uploaded_at``."""
+    initial, exported = _entries_for(probes, key, initial, read_exported)
+    exported = materialize(exported)
     source = F.coalesce(F.col("file_id").cast("string"), F.lit("initial"))
     chosen = join_as_of(probes, exported, [key], at="uploaded_at", since="uploaded_at", version_id="file_id")
     entries = initial.unionByName(exported.select(*initial.columns, "file_id"), allowMissingColumns=True)
