@@ -114,7 +114,7 @@ class SlicedWindow(OrderedWindow):
         return materialize(rows).withColumn("_slice", self.slice_by)
 
     def _spread(self, sliced: DataFrame) -> DataFrame:
-        return spread(sliced, *self._within.keys)
+        return spread(sliced, *self._within.keys, n_rows=sliced.count())
 
     def _place(self) -> Column:
         return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from faultline import limits
 from faultline.analytics import failures, machines, sensors
+from faultline.operators.windows import SlicedWindow
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import counted_work, settings, utc
 
@@ -52,3 +53,16 @@ def test_failure_events(spark):
 def test_sensor_correlations(spark):
     """No task gets more than the one that adds up the sizes of the 2,000 failures."""
     assert_small_tasks(spark, machines.sensor_correlations, long_log(spark), most=2000)
+
+
+def test_filled_holes(spark):
+    assert_small_tasks(spark, sensors.filled_holes, long_log(spark))
+
+
+def test_neighbours_in_a_sliced_timeline(spark):
+    by_day = SlicedWindow(["sensor_id"], ["event_timestamp"], F.to_date("event_timestamp"))
+
+    def neighbours(log):
+        return by_day.with_neighbours(log, F.col("vibration"), "previous", "next")
+
+    assert_small_tasks(spark, neighbours, long_log(spark, n_machines=1))
