@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from faultline import limits
 from faultline.analytics import failures, machines, sensors
+from faultline.models.virtual_sensor import virtual_temperatures
 from faultline.operators.windows import SlicedWindow
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import counted_work, settings, utc
@@ -66,3 +67,7 @@ def test_neighbours_in_a_sliced_timeline(spark):
         return by_day.with_neighbours(log, F.col("vibration"), "previous", "next")
 
     assert_small_tasks(spark, neighbours, long_log(spark, n_machines=1))
+
+
+def test_virtual_temperatures(spark):
+    assert_small_tasks(spark, lambda log: virtual_temperatures(log, utc(2023, 12, 1)), long_log(spark))
