@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from faultline.functions.measures import finite, per_measure
 from faultline.operators.joins import join_lookup
 from faultline.operators.parse import dated_readings, parse_lines
+from faultline.operators.sizing import portioned
 from faultline.plans.maintenance import insert_missing
 from faultline.schemas import LINE, LINE_SCHEMA, MEASURES, READING
 from faultline.sources.day_table import DayTable
@@ -71,7 +72,7 @@ def _newest_per_sensor(states: DataFrame) -> DataFrame:
 def known_ranges(history: DataFrame, min_instants: int = 20) -> DataFrame:
     """Per sensor, ``<measure>_range``: its lowest and highest value, if it has values at enough instants."""
     instants = (
-        history.dropna(subset="event_timestamp")
+        portioned(history.dropna(subset="event_timestamp"), "sensor_id", "event_timestamp", n_rows=history.count())
         .groupBy("sensor_id", "event_timestamp")
         .agg(
             *(F.min(finite(measure)).alias(f"{measure}_low") for measure in MEASURES),

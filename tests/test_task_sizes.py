@@ -6,17 +6,18 @@ from faultline import limits
 from faultline.analytics import failures, machines, sensors
 from faultline.models.virtual_sensor import virtual_temperatures
 from faultline.operators.windows import SlicedWindow
+from faultline.streaming.readings import known_ranges
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import counted_work, settings, utc
 
 TASK_ROWS = 500
 
 
-def long_log(spark, n_machines=200):
+def long_log(spark, n_machines=200, n_partitions=1):
     """6,000 made-up rows over four months, three to a failure. Temperatures vary; vibrations stick or are missing."""
     failure = F.floor(F.col("id") / 3)
     machine = failure % n_machines
-    return spark.range(6000, numPartitions=1).select(
+    return spark.range(6000, numPartitions=n_partitions).select(
         machine.alias("equipment_id"),
         (machine * 3 + F.col("id") % 3).alias("sensor_id"),
         F.timestamp_seconds(failure * 5000 + int(utc(2023, 9, 1).timestamp())).alias("event_timestamp"),
@@ -71,3 +72,10 @@ def test_neighbours_in_a_sliced_timeline(spark):
 
 def test_virtual_temperatures(spark):
     assert_small_tasks(spark, lambda log: virtual_temperatures(log, utc(2023, 12, 1)), long_log(spark))
+
+
+def test_known_ranges(spark):
+    def ranges(log):
+        return known_ranges(log).select("sensor_id", "temperature_range.*")
+
+    assert_small_tasks(spark, ranges, long_log(spark, n_machines=10, n_partitions=2))
