@@ -1,16 +1,26 @@
 """A longer log makes more tasks, not larger ones, and the same rows."""
 
+from collections import Counter
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from faultline import limits
 from faultline.analytics import failures, machines, sensors
 from faultline.models.virtual_sensor import virtual_temperatures
 from faultline.operators.windows import SlicedWindow
+from faultline.schemas import LOG_LINES_SCHEMA
+from faultline.sources.day_table import DayTable
+from faultline.sources.logs import watch_parquet
+from faultline.streaming.batches import catch_up
+from faultline.streaming.ingest import ingest_stream
 from faultline.streaming.readings import known_ranges
 from tests.comparison import assert_rows, rows_of
-from tests.helpers import counted_work, settings, utc
+from tests.helpers import counted_work, log_line, lookups, settings, upload, utc
 
 TASK_ROWS = 500
+SMALL_WRITES = {limits.WRITE_BYTES.key: str(TASK_ROWS * 50)}
 
 
 def long_log(spark, n_machines=200, n_partitions=1):
@@ -79,3 +89,29 @@ def test_known_ranges(spark):
         return known_ranges(log).select("sensor_id", "temperature_range.*")
 
     assert_small_tasks(spark, ranges, long_log(spark, n_machines=10, n_partitions=2))
+
+
+def test_a_streamed_load_is_written_in_small_tasks(spark, tmp_path):
+    """The made-up upload has 100 lines on each of 20 days, and one line 4,000 times on another."""
+    times = [f"2024-01-{day:02} 03:04:05" for day in range(1, 21)] * 100 + ["2024-01-31 03:04:05"] * 4000
+    lines = upload(spark, [log_line(7, time) for time in times])
+    lines.write.parquet(f"{tmp_path}/lines")
+    stream, log = watch_parquet(spark, f"{tmp_path}/lines", LOG_LINES_SCHEMA), DayTable(spark, f"{tmp_path}/log")
+    with settings(spark, SMALL_WRITES), counted_work(spark) as work:
+        catch_up(ingest_stream(stream, lambda: lookups(spark), log, f"{tmp_path}/progress"))
+    assert 0 < work["task_rows"] <= TASK_ROWS
+    expected = lookups(spark).equipment_log(lines)
+    assert_rows(log.read().select(*expected.columns), rows_of(expected))
+    n_files = Counter(Path(name).parent.name for name in log.read().inputFiles())
+    assert n_files.pop("event_date=2024-01-31") > 1
+    assert list(n_files.values()) == [1] * 20
+
+
+@pytest.mark.parametrize("time", [utc(2024, 1, 2), None], ids=["one day", "no time"])
+def test_a_rewrite_deals_out_the_equal_rows_of_one_partition(spark, tmp_path, time):
+    log = DayTable(spark, str(tmp_path), "at")
+    log.append(spark.range(6000).select(F.lit(time).cast("timestamp").alias("at")))
+    with settings(spark, SMALL_WRITES), counted_work(spark) as work:
+        log.rewrite(lambda stored: stored)
+    assert 0 < work["task_rows"] <= 2 * TASK_ROWS
+    assert_rows(log.read().select("at"), [(time,)] * 6000)
