@@ -13,7 +13,9 @@ from faultline.operators.windows import SlicedWindow
 from faultline.schemas import LOG_LINES_SCHEMA
 from faultline.sources.day_table import DayTable
 from faultline.sources.logs import watch_parquet
+from faultline.sources.manifests import Load
 from faultline.streaming.batches import catch_up
+from faultline.streaming.failures import HourlyFailures
 from faultline.streaming.ingest import ingest_stream
 from faultline.streaming.readings import known_ranges
 from tests.comparison import assert_rows, rows_of
@@ -115,3 +117,14 @@ def test_a_rewrite_deals_out_the_equal_rows_of_one_partition(spark, tmp_path, ti
         log.rewrite(lambda stored: stored)
     assert 0 < work["task_rows"] <= 2 * TASK_ROWS
     assert_rows(log.read().select("at"), [(time,)] * 6000)
+
+
+def test_hourly_failures_store_a_busy_day_in_portions(spark, tmp_path):
+    """6,000 made-up machines fail at once. Each file holds what one task has sorted."""
+    hour, live = utc(2024, 1, 2, 3), HourlyFailures(spark, str(tmp_path))
+    reading = {"group_name": F.lit("NORTH"), "event_timestamp": F.lit(hour), "temperature": F.lit(20.5)}
+    with settings(spark, SMALL_WRITES):
+        live.add(spark.range(6000).toDF("equipment_id").withColumns(reading), Load("stream", 0))
+    assert_rows(live.read(), [("NORTH", hour, 6000, 6000, 20.5)])
+    files = live.seen.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(n_rows for _, n_rows in rows_of(files)) <= 2 * TASK_ROWS
