@@ -27,10 +27,13 @@ def peak_sensors(log: DataFrame, n_places: int = 3) -> DataFrame:
     """Per machine and measure, the sensors that most often ran hottest or shook hardest in a failure."""
     strength = {"temperature": finite("temperature"), "vibration": F.abs(finite("vibration"))}
 
-    def count_peaks(rows: DataFrame, groups: Groups) -> DataFrame:
+    def with_peaks(rows: DataFrame, groups: Groups) -> DataFrame:
         values = rows.groupBy(*FAILURE, "sensor_id").agg(*(F.max(strength[name]).alias(name) for name in MEASURES))
+        return groups.with_totals(values, FAILURE, **{f"{name}_peak": F.max(name) for name in MEASURES})
+
+    def count_peaks(rows: DataFrame, groups: Groups) -> DataFrame:
         return (
-            groups.with_totals(values, FAILURE, **{f"{name}_peak": F.max(name) for name in MEASURES})
+            groups.per_subgroup(rows, FAILURE, with_peaks)
             .select(*MOUNTED_SENSOR, per_measure(is_peak=lambda name: F.col(name) == F.col(f"{name}_peak")))
             .groupBy(*MOUNTED_SENSOR, "measure")
             .agg(F.count_if("is_peak").alias("n_peaks"), F.count("is_peak").alias("n_failures"))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.analytics.failures import dated
 from faultline.analytics.machines import MOUNTED_SENSOR
 from faultline.analytics.sensors import highest_values
 from faultline.functions.clock import instant
@@ -38,14 +39,20 @@ def virtual_temperatures(log: DataFrame, cutoff: datetime) -> DataFrame:
     is_plausible = F.col("measured").between(*_plausible_range(log.where(is_training)))
     witness = F.when(is_plausible, F.rint((F.col("measured") - F.col("offset")) * _UNITS_PER_DEGREE)).try_cast("long")
 
-    def with_witnesses(rows: DataFrame, groups: Groups) -> DataFrame:
+    def with_level(rows: DataFrame, groups: Groups) -> DataFrame:
         points = highest_values(rows, *MOUNTED_SENSOR).withColumnRenamed("temperature", "measured").drop("vibration")
         points = groups.with_median(points, FAILURE, trained, "level")
-        points = groups.with_totals(points, FAILURE, n_trained=F.count(trained))
+        return groups.with_totals(points, FAILURE, n_trained=F.count(trained))
+
+    def with_witness_totals(points: DataFrame, groups: Groups) -> DataFrame:
+        return groups.with_totals(points, FAILURE, sum_of_all=F.try_sum("witness"), n_of_all=F.count("witness"))
+
+    def with_witnesses(rows: DataFrame, groups: Groups) -> DataFrame:
+        points = groups.per_subgroup(dated(rows), FAILURE, with_level)
         points = groups.with_median(points, MOUNTED_SENSOR, deviation, "offset")
         points = groups.with_median(points, MOUNTED_SENSOR, trained, "usual")
         later = points.where(~is_training & F.isnotnull("usual")).withColumn("witness", witness)
-        return groups.with_totals(later, FAILURE, sum_of_all=F.try_sum("witness"), n_of_all=F.count("witness"))
+        return groups.per_subgroup(later, FAILURE, with_witness_totals)
 
     level_by_others = F.try_divide(
         F.try_subtract("sum_of_all", F.zeroifnull("witness")),

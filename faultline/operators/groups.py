@@ -18,7 +18,7 @@ from faultline import limits
 from faultline.functions.clock import DAY, period_index
 from faultline.operators.joins import join_lookup, pair_join, with_group_totals
 from faultline.operators.percentiles import bracketed_percentiles, percentile_of_sorted
-from faultline.operators.sizing import portioned, spread
+from faultline.operators.sizing import hash_bucket, portioned, spread
 from faultline.operators.windows import OrderedWindow, SlicedWindow
 from faultline.workspace import materialize
 
@@ -33,6 +33,12 @@ class Groups(ABC):
         ``fan_out`` is how many of them the analysis has made of each row that it was given.
         """
 
+    @abstractmethod
+    def per_subgroup(
+        self, rows: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame, Groups], DataFrame]
+    ) -> DataFrame:
+        """``per_group`` for some steps that group by finer ``keys``. Even a large group mostly has small subgroups."""
+
     @abstractmethod
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's group."""
@@ -69,6 +75,9 @@ class WholeGroups(Groups):
     def arranged(self, rows, keys, fan_out=1):
         return rows
 
+    def per_subgroup(self, rows, keys, analyse):
+        return analyse(rows, self)
+
     def with_totals(self, rows, keys, **aggregates):
         return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in aggregates.items()})
 
@@ -97,6 +106,17 @@ class SplitGroups(Groups):
     def arranged(self, rows, keys, fan_out=1):
         return spread(rows, *keys, n_rows=self._n_rows * fan_out)
 
+    def per_subgroup(self, rows, keys, analyse):
+        crowded = limits.GROUP_ROWS.of(rows.sparkSession)
+        bucketed = rows.withColumn("_bucket", hash_bucket(*keys, n_rows=self._n_rows, crowded=crowded))
+        return _route(
+            bucketed,
+            ["_bucket"],
+            _key_sizes(bucketed, ["_bucket"], limits.GROUP_ROWS),
+            small=lambda part, n_rows: analyse(portioned(part.drop("_bucket"), *keys, n_rows=n_rows), WholeGroups()),
+            large=lambda part, n_rows: analyse(part.drop("_bucket"), SplitGroups(n_rows)),
+        )
+
     def with_totals(self, rows, keys, **aggregates):
         return with_group_totals(rows, keys, **aggregates)
 

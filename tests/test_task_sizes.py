@@ -86,6 +86,18 @@ def test_virtual_temperatures(spark):
     assert_small_tasks(spark, lambda log: virtual_temperatures(log, utc(2023, 12, 1)), long_log(spark))
 
 
+def test_virtual_temperatures_of_a_chattering_machine(spark):
+    assert_small_tasks(spark, lambda log: virtual_temperatures(log, utc(2023, 12, 1)), long_log(spark, n_machines=1))
+
+
+def test_virtual_temperatures_of_failures_that_are_too_wide_for_a_task(spark):
+    """Beside the narrow failures, 150 made-up sensors report at once, before the cutoff and after it."""
+    time = F.when(F.col("id") < 150, F.lit(utc(2023, 10, 1))).otherwise(F.lit(utc(2023, 12, 2)))
+    wide = spark.range(300).select(F.lit(0), F.col("id") % 150, time, F.cos("id"), F.lit(1.5))
+    log = long_log(spark, n_machines=1).union(wide)
+    assert_small_tasks(spark, lambda log: virtual_temperatures(log, utc(2023, 12, 1)), log)
+
+
 def test_known_ranges(spark):
     def ranges(log):
         return known_ranges(log).select("sensor_id", "temperature_range.*")
