@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline import limits
+from faultline.operators.sizing import folded
 
 # The memory that one hash takes in a broadcast table.
 _HASH_BYTES = 32
@@ -17,17 +18,20 @@ _HASH_BYTES = 32
 def unseen_rows(incoming: DataFrame, stored: DataFrame, n_incoming: int | None = None) -> DataFrame:
     """One copy of each incoming row that no stored row equals in the incoming columns. Nulls are equal.
 
-    The sides meet in one aggregation, so copies collapse before they are shuffled. If the incoming rows are
+    The sides meet in one aggregation, which takes as many tasks as the rows need. If the incoming rows are
     few, their hashes first sieve the stored rows, nearly all of which then need no shuffle. ``incoming``
-    is read twice, and counted first unless ``n_incoming`` is given.
+    is read twice, so it should be materialized. It is counted first unless ``n_incoming`` is given.
     """
     columns = incoming.columns
     hashes = incoming.select(F.xxhash64(*columns).alias("_hash"))
     n_incoming = incoming.count() if n_incoming is None else n_incoming
     if n_incoming * _HASH_BYTES <= limits.BROADCAST_BYTES.of(incoming.sparkSession):
         stored = stored.withColumn("_hash", F.xxhash64(*columns)).join(F.broadcast(hashes), "_hash", "left_semi")
+        n_rows = n_incoming
+    else:
+        n_rows = n_incoming + stored.count()
     both = incoming.withColumn("_stored", F.lit(False)).union(stored.select(*columns, F.lit(True)))
-    return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+    return folded(both, columns, n_rows, _stored=F.max).where(~F.col("_stored")).drop("_stored")
 
 
 def count_side_by_side(keys: Sequence[str], **tables: DataFrame) -> DataFrame:

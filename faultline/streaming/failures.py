@@ -21,6 +21,7 @@ from faultline.functions.fields import SENSOR, TEMPERATURE, TIMESTAMP
 from faultline.operators.enrich import Lookups
 from faultline.operators.merge import unseen_rows
 from faultline.operators.parse import dated_readings
+from faultline.operators.sizing import folded
 from faultline.schemas import FAILURE
 from faultline.sources.day_table import DayTable
 from faultline.sources.manifests import Load
@@ -50,23 +51,20 @@ class HourlyFailures:
     def add(self, rows: DataFrame, load: Load) -> None:
         """Count further equipment log rows, all of which have a time."""
         failure = ["group_name", *FAILURE]
-        arrived = materialize(
-            rows.groupBy(*failure).agg(F.count("*").alias("n_rows"), F.max("temperature").alias("max_temperature"))
-        )
-        days = self.seen.partitions_of(arrived)
-        new = materialize(unseen_rows(arrived.select(*failure), self.seen.read(days)))
+        rows = materialize(rows.select(*failure, "temperature"))
+        singles = rows.select(*failure, F.lit(1).alias("n_rows"), F.col("temperature").alias("max_temperature"))
+        arrived = materialize(folded(singles, failure, rows.count(), n_rows=F.sum, max_temperature=F.max))
+        days, n_arrived = self.seen.partitions_of(arrived), arrived.count()
+        new = materialize(unseen_rows(arrived.select(*failure), self.seen.read(days), n_arrived))
         increments = arrived.unionByName(new.withColumn("n_failures", F.lit(1)), allowMissingColumns=True)
-        added = _add_up(increments.withColumn("hour_start", period_start("event_timestamp", HOUR)))
+        added = increments.withColumn("hour_start", period_start("event_timestamp", HOUR)).drop(*FAILURE)
         self.counts.rewrite(lambda stored: _add_up(stored.drop("event_date").unionByName(added)), days, load)
         self.seen.append(new, load)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("group_name", "hour_start").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_failures").alias("n_failures"),
-        F.max("max_temperature").alias("max_temperature"),
-    )
+    hour = ["group_name", "hour_start"]
+    return folded(counts, hour, counts.count(), n_rows=F.sum, n_failures=F.sum, max_temperature=F.max)
 
 
 class LiveEpisodes:
@@ -117,6 +115,6 @@ def _for_each_enriched(
     readings: DataFrame, read_lookups: Callable[[], Lookups], checkpoint: str, add: Callable[[DataFrame, Load], None]
 ) -> DataStreamWriter:
     def handle(batch: DataFrame, load: Load) -> None:
-        add(read_lookups().narrowed_to(batch).enrich(batch), load)
+        add(read_lookups().narrowed_to(batch).enrich(batch, in_portions=True), load)
 
     return for_each_load(readings, checkpoint, handle)

@@ -140,3 +140,21 @@ def test_hourly_failures_store_a_busy_day_in_portions(spark, tmp_path):
     assert_rows(live.read(), [("NORTH", hour, 6000, 6000, 20.5)])
     files = live.seen.read().select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(n_rows for _, n_rows in rows_of(files)) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [limits.BROADCAST_BYTES.default, -1], ids=["broadcast", "shuffled"])
+def test_hourly_failures_are_counted_in_small_tasks(spark, tmp_path, broadcast_bytes):
+    """A made-up upload comes twice. 300 machines fail ten times each, and then the first one 3,000 times."""
+    known = lookups(spark, [(n, "CODE", f"G{n}") for n in range(300)], [(n, n) for n in range(300)])
+    lines = [log_line(n, f"2024-01-02 03:04:{second:02}") for n in range(300) for second in range(10)]
+    lines += [log_line(0, f"2024-01-02 04:{second // 60:02}:{second % 60:02}") for second in range(3000)]
+    small = {limits.TASK_ROWS.key: str(TASK_ROWS // 2), limits.BROADCAST_BYTES.key: str(broadcast_bytes)}
+    live = HourlyFailures(spark, f"{tmp_path}/live")
+    with settings(spark, SMALL_WRITES | small), counted_work(spark) as work:
+        for _ in range(2):
+            upload(spark, lines).write.mode("append").parquet(f"{tmp_path}/lines")
+            stream = watch_parquet(spark, f"{tmp_path}/lines", LOG_LINES_SCHEMA)
+            catch_up(live.follow(stream, lambda: known, f"{tmp_path}/progress"))
+    quiet = [(f"G{n}", utc(2024, 1, 2, 3), 20, 10, 20.5) for n in range(300)]
+    assert_rows(live.read(), [*quiet, ("G0", utc(2024, 1, 2, 4), 6000, 3000, 20.5)])
+    assert 0 < work["task_rows"] <= 2 * TASK_ROWS
