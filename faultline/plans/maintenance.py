@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faultline.functions.measures import finite
 from faultline.operators.joins import join_lookup
 from faultline.operators.merge import unseen_rows
+from faultline.operators.sizing import collect_sizes, size_totals
 from faultline.schemas import LINE, MACHINE, MEASURES, UPLOAD
 from faultline.sources.day_table import DayTable
 from faultline.sources.manifests import Load, Partitions
@@ -113,20 +114,23 @@ def retract_uploads(table: DayTable, uploads: DataFrame) -> DataFrame:
     """Remove the rows that ``uploads`` added, and report each day's rows before and after and the uploads it lost.
 
     Rows are known by the ``file_name`` and ``uploaded_at`` that they were loaded with, so equal rows from elsewhere
-    stay. Only days that hold a retracted row are rewritten.
+    stay. Only days that hold a retracted row are rewritten. The scan that finds them also measures what they keep.
     """
     if not set(UPLOAD) <= set(table.read([]).columns):
         raise ValueError(f"No row of {table.path} names its upload; load through an inbox or a stream to record that")
     retracted = materialize(uploads.select(*UPLOAD).distinct().withColumn("_is_retracted", F.lit(True)))
-    loads = materialize(table.read().groupBy("event_date", *UPLOAD).count())
+    rows = table.read()
+    loads = materialize(rows.groupBy("event_date", *UPLOAD).agg(*size_totals(rows)))
+    kept = (F.sum(F.when(F.isnull("_is_retracted"), F.col(name))).alias(name) for name in ("n_rows", "n_bytes"))
     before = materialize(
         join_lookup(loads, retracted, UPLOAD, "left")
         .groupBy("event_date")
-        .agg(F.sum("count").alias("n_before"), F.count("_is_retracted").alias("n_uploads"))
+        .agg(F.sum("n_rows").alias("n_before"), F.count("_is_retracted").alias("n_uploads"), *kept)
     )
-    days = [day for (day,) in before.where(F.col("n_uploads") > 0).select(F.col("event_date").cast("string")).collect()]
+    affected = collect_sizes(before.where(F.col("n_uploads") > 0), "event_date")
+    days, remaining = [day.key for day in affected], [day for day in affected if day.n_rows]
     if days:
-        table.rewrite(lambda stored: join_lookup(stored, retracted, UPLOAD, "left_anti"), days)
+        table.rewrite(lambda stored: join_lookup(stored, retracted, UPLOAD, "left_anti"), days, sizes=remaining)
     rewritten = table.read(days).groupBy(F.col("event_date").alias("day")).count()
     n_after = F.when(F.col("n_uploads") > 0, F.zeroifnull("count")).otherwise(F.col("n_before"))
     n_removed = F.col("n_before") - n_after

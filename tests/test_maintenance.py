@@ -6,17 +6,29 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from faultline import limits
 from faultline.plans import lookups as lookup_jobs
 from faultline.plans import maintenance
 from faultline.plans.quarantine import Quarantine
-from faultline.schemas import EQUIPMENT_SCHEMA, LINE, MACHINE, UPLOAD
+from faultline.schemas import EQUIPMENT_SCHEMA, LINE, MACHINE, UPLOAD, UPLOAD_SCHEMA
 from faultline.sources.dataset import Dataset
 from faultline.sources.day_table import DayTable
 from faultline.sources.exports import LookupExports
 from faultline.sources.table import Table
 from faultline.specs import sql_spec
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.helpers import MACHINES, frame, log_line, log_rows, lookups, stopped_before_commit_to, upload, utc
+from tests.helpers import (
+    MACHINES,
+    counted_work,
+    frame,
+    log_line,
+    log_rows,
+    lookups,
+    settings,
+    stopped_before_commit_to,
+    upload,
+    utc,
+)
 
 FIRST, SECOND = utc(2024, 1, 1), utc(2024, 1, 2, 3, 4, 5)
 STORED = [(2, 9, FIRST, 1.0, 1.0), (1, 7, SECOND, 0.0, None), (1, 7, SECOND, 0.0, None), (1, 7, None, math.nan, 1.0)]
@@ -146,3 +158,25 @@ def test_retracting_removes_the_rows_of_one_upload_and_no_equal_ones(spark, log)
     )
     assert first_day_files(log) == untouched and log.read().count() == 6
     assert maintenance.retract_uploads(log, mistake).where("n_removed > 0").isEmpty()
+
+
+def test_retracting_reads_a_busy_day_to_count_rewrite_and_recount_it_in_small_tasks(spark, log):
+    mistake = upload(spark, [log_line(7)], day=2)
+    log.append(lookups(spark).equipment_log(upload(spark, [log_line(7)] * 3000).union(mistake), keep=UPLOAD))
+    with settings(spark, {limits.WRITE_BYTES.key: "50000"}), counted_work(spark) as work:
+        report = maintenance.retract_uploads(log, mistake)
+        assert_rows(report.where("n_uploads > 0"), [(date(2024, 1, 2), 3003, 1, 3002, 1)])
+    assert work["read"] < 3.1 * 3000
+    assert work["task_rows"] <= 600
+
+
+@pytest.mark.parametrize("broadcast_bytes", [limits.BROADCAST_BYTES.default, -1], ids=["broadcast", "shuffled"])
+def test_retracting_empties_days_and_keeps_rows_whose_upload_is_not_fully_named(spark, tmp_path, broadcast_bytes):
+    mistake, unnamed, undated, other = ("a.log", FIRST), (None, FIRST), ("a.log", None), ("a.log", SECOND)
+    rows = [(*mistake, FIRST), (*mistake, None), (*unnamed, None), (*undated, None), (*other, SECOND)] * 2
+    table = DayTable(spark, str(tmp_path))
+    table.append(frame(spark, f"{UPLOAD_SCHEMA}, event_timestamp timestamp", rows))
+    with settings(spark, {limits.WRITE_BYTES.key: "100", limits.BROADCAST_BYTES.key: str(broadcast_bytes)}):
+        report = maintenance.retract_uploads(table, frame(spark, UPLOAD_SCHEMA, [mistake, mistake, unnamed, undated]))
+    assert_rows(report, [(date(2024, 1, 1), 2, 2, 0, 1), (date(2024, 1, 2), 2, 0, 2, 0), (None, 6, 2, 4, 1)])
+    assert_rows(table.read().drop("event_date"), [row for row in rows if row[:2] != mistake])

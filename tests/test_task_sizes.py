@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from faultline import limits
 from faultline.analytics import failures, machines, sensors
 from faultline.models.virtual_sensor import virtual_temperatures
+from faultline.operators.sizing import packed, part_sizes
 from faultline.operators.windows import SlicedWindow
 from faultline.schemas import LOG_LINES_SCHEMA
 from faultline.sources.day_table import DayTable
@@ -18,6 +19,7 @@ from faultline.streaming.batches import catch_up
 from faultline.streaming.failures import HourlyFailures
 from faultline.streaming.ingest import ingest_stream
 from faultline.streaming.readings import known_ranges
+from faultline.workspace import materialize, rereadable
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import counted_work, log_line, lookups, settings, upload, utc
 
@@ -131,6 +133,27 @@ def test_a_rewrite_deals_out_the_equal_rows_of_one_partition(spark, tmp_path, ti
     assert_rows(log.read().select("at"), [(time,)] * 6000)
 
 
+def test_stored_rows_are_written_in_small_tasks_without_a_copy(spark, tmp_path):
+    rows, log = materialize(long_log(spark)), DayTable(spark, str(tmp_path))
+    with settings(spark, SMALL_WRITES), counted_work(spark) as work:
+        log.append(rows)
+    assert work["read"] == 2 * 6000
+    assert 0 < work["task_rows"] <= TASK_ROWS
+    assert_rows(log.read().drop("event_date"), rows_of(rows))
+
+
+def test_parsed_shuffled_and_random_rows_are_not_computed_again(spark):
+    lines = materialize(upload(spark, [log_line(7)]))
+    for rows in (lookups(spark).equipment_log(lines), lines.distinct(), lines.withColumn("draw", F.rand())):
+        assert set(rereadable(rows).inputFiles()).isdisjoint(lines.inputFiles())
+
+
+def test_outdated_sizes_lose_no_rows(spark):
+    rows = spark.range(6000).withColumn("part", F.nullif(F.col("id") % 3, F.lit(0)))
+    with settings(spark, SMALL_WRITES):
+        assert_rows(packed(rows, "part", part_sizes(rows.where("part = 1"), F.col("part"))), rows_of(rows))
+
+
 def test_hourly_failures_store_a_busy_day_in_portions(spark, tmp_path):
     """6,000 made-up machines fail at once. Each file holds what one task has sorted."""
     hour, live = utc(2024, 1, 2, 3), HourlyFailures(spark, str(tmp_path))
