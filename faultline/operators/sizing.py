merge_new_readings: write the missing rows in one pass

Symptom: After finding the missing rows, a merge stored them and read them twice more to append them.
Evidence: On 3.9M lines and 2.9M history rows, the 3.4M new rows took a scratch write and two scans only to size the write tasks. The query read 33.9M rows in 15 scans and 26 stages.
Fix: The scan that finds the incoming days also measures them, which bounds the write. The missing rows are distinct, so a large day is dealt out by their hash and needs no stored copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1562 -> 1491 s, shuffle 5.18 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.54 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7295 -> 6373 s, shuffle 36.45 -> 36.26 GB, spill 8.43 -> 4.34 GB, read 30.56 -> 18.47 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1376 -> 973 MB; with hot keys, at 1 GB of input CPU 1533 -> 1329 s, shuffle 5.03 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.62 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -117,14 +117,19 @@ def folded(rows: DataFrame, keys: Sequence[str], n_rows: int, /, **folds: Callab
     return rows.groupBy(*keys).agg(*totals)
 
 
-def packed(rows: DataFrame, key: str, sizes: Sequence[PartSize] | None = None) -> DataFrame:
+def packed(
+    rows: DataFrame, key: str, sizes: Sequence[PartSize] | None = None, unique_by: Sequence[str] = ()
+) -> DataFrame:
     """Partition ``rows`` by a ``key`` with few values, at about ``limits.WRITE_BYTES`` or less per task.
 
     A value's rows stay together unless they are more than that. The rows are measured first, because adaptive
     execution goes by compressed bytes, which say little about the memory that a sort of them needs. A caller that
-    knows their ``sizes``, or upper bounds of them, spares that scan.
+    knows their ``sizes``, or upper bounds of them, spares that scan. If it also names columns that the rows are
+    ``unique_by``, those deal out a large value evenly in any order, and the rows need not be stored.
     """
-    spark, rows = rows.sparkSession, rereadable(rows)
+    spark = rows.sparkSession
+    if sizes is None or not unique_by:
+        rows = rereadable(rows)
     if sizes is None:
         sizes = part_sizes(rows, F.col(key))
     n_bytes = {part.key_hash: part.n_bytes for part in sizes}
@@ -137,7 +142,8 @@ def packed(rows: DataFrame, key: str, sizes: Sequence[PartSize] | None = None) -
     ranges = spark.createDataFrame(pa.table({"_key_hash": list(n_bytes), "_first_task": firsts, "_n_tasks": widths}))
     # Sizes only choose the task. Rows with a value that they do not list go to the first one.
     placed = rows.withColumn("_key_hash", F.xxhash64(key)).join(F.broadcast(ranges), "_key_hash", "left")
-    task = F.zeroifnull(F.col("_first_task") + _turn(F.col("_n_tasks")))
+    turn = F.pmod(F.xxhash64(*unique_by), F.col("_n_tasks")) if unique_by else _turn(F.col("_n_tasks"))
+    task = F.zeroifnull(F.col("_first_task") + turn)
     dealt = placed.withColumn("_task", task.cast("int"))
     return dealt.repartitionById(firsts[-1] + widths[-1], "_task").select(*map(column, rows.columns))
 

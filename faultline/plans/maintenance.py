@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faultline.functions.measures import finite
 from faultline.operators.joins import join_lookup
 from faultline.operators.merge import unseen_rows
-from faultline.operators.sizing import collect_sizes, size_totals
+from faultline.operators.sizing import collect_sizes, part_sizes, size_totals
 from faultline.schemas import LINE, MACHINE, MEASURES, UPLOAD
 from faultline.sources.day_table import DayTable
 from faultline.sources.manifests import Load, Partitions
@@ -42,12 +42,16 @@ def append_and_count(table: DayTable, rows: DataFrame) -> DataFrame:
 def insert_missing(
     table: Table, rows: DataFrame, marks: Mapping[str, Column] | None = None, load: Load | None = None
 ) -> None:
-    """Append one copy of each row that the table lacks, with the further columns in ``marks``."""
-    rows = materialize(rows)
+    """Append one copy of each row that the table lacks, with the further columns in ``marks``.
+
+    The missing rows are distinct and among the incoming ones, so one measurement of those also serves the write.
+    """
+    rows, marks = materialize(rows), dict(marks or {})
     table.ensure_columns(rows)
-    sizes = dict(rows.groupBy(table.partition_value().cast("string")).count().collect())
-    missing = unseen_rows(rows, table.read(sizes if table.partition_by else None), sum(sizes.values()))
-    table.append(missing.withColumns(dict(marks or {})), load)
+    sizes = part_sizes(rows.withColumns(marks), table.partition_value())
+    stored = table.read([part.key for part in sizes] if table.partition_by else None)
+    missing = unseen_rows(rows, stored, sum(part.n_rows for part in sizes))
+    table.append(missing.withColumns(marks), load, sizes, unique_by=rows.columns)
 
 
 def start_current_readings(table: DayTable, history: DataFrame) -> None:

@@ -107,10 +107,19 @@ class Table:
         marked = self._scan(manifest, new).withColumn(mark, F.lit(True))
         return marked.union(self._scan(manifest, old).withColumn(mark, F.lit(False)))
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows``. New columns widen the table and are null in the rows already stored."""
+    def append(
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        sizes: Sequence[PartSize] | None = None,
+        unique_by: Sequence[str] = (),
+    ) -> None:
+        """Add ``rows``. New columns widen the table and are null in the rows already stored.
+
+        Rows of known ``sizes`` that are ``unique_by`` some columns are written in a single pass (see ``packed``).
+        """
         if self._lacks(self.manifest(), load):
-            self._write(rows, [], load)
+            self._write(rows, [], load, sizes, unique_by)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, load: Load | None = None) -> None:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
@@ -170,25 +179,30 @@ class Table:
         return reader.option("basePath", self._loads).load(paths).to(schema)
 
     def _write(
-        self, rows: DataFrame, replaced: list[str], load: Load | None, sizes: Sequence[PartSize] | None = None
+        self,
+        rows: DataFrame,
+        replaced: list[str],
+        load: Load | None,
+        sizes: Sequence[PartSize] | None = None,
+        unique_by: Sequence[str] = (),
     ) -> None:
         rows = self.with_partition(rows)
         schema = StructType.fromJson(_widened(self.manifest().schema, rows.schema))
         target = OwnFolder(self.spark, self._loads, prefix="load_id=")
-        self._save(rows, target.uri, sizes)
+        self._save(rows, target.uri, sizes, unique_by)
         added = self._folders_in(target.name)
         try:
             self._commit(schema, added, replaced, load)
         finally:
             self._written |= dict.fromkeys(added, target)
 
-    def _save(self, rows: DataFrame, folder: str, sizes: Sequence[PartSize] | None) -> None:
+    def _save(self, rows: DataFrame, folder: str, sizes: Sequence[PartSize] | None, unique_by: Sequence[str]) -> None:
         """A partitioned write sorts all rows of a task, so they are dealt out by their size."""
         if not self.partition_by:
             rows.hint("rebalance").write.save(folder, self.file_format)
             return
         with temporary_scratch(self.spark):
-            writer = packed(rows, self.partition_by, sizes).write
+            writer = packed(rows, self.partition_by, sizes, unique_by).write
             writer.partitionBy(self.partition_by).save(folder, self.file_format)
 
     def _folders_in(self, load_folder: str) -> list[str]:

@@ -57,6 +57,18 @@ def test_merging_inserts_each_new_row_once(spark, log):
     assert first_day_files(log) == untouched
 
 
+@pytest.mark.parametrize("time", [SECOND, None], ids=["one day", "no time"])
+def test_merging_writes_a_busy_day_in_small_tasks_without_reading_the_new_rows_again(spark, log, time):
+    new = [(1, 8, time, float(n), None) for n in range(3000)] + [(None, None, time, None, None)]
+    incoming = log_rows(spark, [*new, *[new[0]] * 1000, *STORED])
+    with settings(spark, {limits.WRITE_BYTES.key: "50000"}), counted_work(spark) as work:
+        maintenance.insert_missing(log, incoming, marks={"inserted": F.lit(True)})
+    assert work["read"] < 3.1 * 4000
+    assert_rows(log.read().drop("event_date", "inserted"), rows_of(log_rows(spark, STORED + new)))
+    per_file = [n for _, n in rows_of(log.read().where("inserted").groupBy(F.input_file_name()).count())]
+    assert sum(per_file) == len(new) and max(per_file) <= 600
+
+
 def test_the_latest_upload_wins_in_whatever_order_uploads_are_applied(spark, tmp_path):
     table, undated = DayTable(spark, str(tmp_path / "current")), Table(spark, str(tmp_path / "undated"))
     maintenance.start_current_readings(table, log_rows(spark, [*STORED, (2, 9, FIRST, None, 9.0)]))
