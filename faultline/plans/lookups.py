@@ -18,7 +18,7 @@ from faultline.functions.names import column
 from faultline.operators.as_of import join_as_of
 from faultline.operators.enrich import Lookups
 from faultline.operators.groups import Groups, per_group
-from faultline.operators.joins import join_lookup, skew_join
+from faultline.operators.joins import join_lookup, lookup_joiner, skew_join
 from faultline.operators.sizing import fits_broadcast
 from faultline.schemas import MACHINE
 from faultline.sources.exports import LookupExports, Sieve
@@ -113,12 +113,12 @@ class LookupHistory:
         and not the uploads. Lookups and exports are scanned, but only their entries for these sensors and their
         machines are shuffled.
         """
-        at, on = F.unix_micros("uploaded_at"), ["sensor_id", "uploaded_at"]
-        span = [F.timestamp_micros(F.lit(bound or 0)) for bound in readings.agg(F.min(at), F.max(at)).first()]
+        on, seen = ["sensor_id", "uploaded_at"], _sensors_and_span(readings)
+        span = [F.timestamp_micros(F.lit(bound or 0)) for bound in seen.agg(F.min("first"), F.max("last")).first()]
         pairs = self.initial.sensor_map.select("equipment_id", "sensor_id")
         equipment = self.initial.equipment.select(*MACHINE)
-        mounts = _periods(readings, "sensor_id", pairs, self.exports.sensor_pairs, *span)
-        machines = _periods(mounts, "equipment_id", equipment, self.exports.machines, *span)
+        mounts = _periods(seen.select("sensor_id").dropna(), "sensor_id", pairs, self.exports.sensor_pairs, *span)
+        machines = _periods(_keys_of(mounts, "equipment_id"), "equipment_id", equipment, self.exports.machines, *span)
 
         restless = materialize(_restless_sensors(mounts, machines))
         if restless.isEmpty():
@@ -138,32 +138,42 @@ class LookupHistory:
         return join_lookup(readings, catalog, ["sensor_id", "uploaded_at"])
 
 
-def _entries_for(
-    rows: DataFrame, key: str, initial: DataFrame, read_exported: Callable[[Sieve], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The initial and the exported entries whose ``key`` occurs in ``rows``."""
-    wanted = materialize(rows.select(key).distinct())
+def _sensors_and_span(readings: DataFrame) -> DataFrame:
+    """From one scan, a row for each ``sensor_id``, and one without for the ``first`` and ``last`` upload time.
+
+    The times are in microseconds. They are kept apart so that they are not shuffled for every sensor.
+    """
+    apart = F.stack(F.lit(2), "sensor_id", F.lit(None), F.lit(None), F.unix_micros("uploaded_at"))
+    by_sensor = readings.select(apart.alias("sensor_id", "at")).groupBy("sensor_id")
+    return materialize(by_sensor.agg(F.min("at").alias("first"), F.max("at").alias("last")))
 
-    def sieve(entries: DataFrame) -> DataFrame:
-        return join_lookup(entries, wanted, [key], "left_semi")
 
+def _keys_of(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.select(key).distinct())
+
+
+def _entries_for(
+    wanted: DataFrame, key: str, initial: DataFrame, read_exported: Callable[[Sieve], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The initial and the exported entries whose ``key`` is among the ``wanted`` ones, which are stored."""
+    sieve = lookup_joiner(wanted, [key], "left_semi")
     return sieve(initial), read_exported(sieve)
 
 
 def _periods(
-    rows: DataFrame,
+    wanted: DataFrame,
     key: str,
     initial: DataFrame,
     read_exported: Callable[[Sieve], DataFrame],
     first: Column,
     last: Column,
 ) -> DataFrame:
-    """The entries that the keys of ``rows`` had from ``first`` to ``last``, each with ``_since`` and ``_until``.
+    """The entries that the ``wanted`` keys had from ``first`` to ``last``, each with ``_since`` and ``_until``.
 
     ``_until`` is exclusive, and null in a key's last period. An export that changes nothing starts no period.
     """
-    initial, exported = _entries_for(rows, key, initial, read_exported)
-    exported = materialize(exported.where(F.col("uploaded_at") <= last).select(*initial.columns, *_EXPORT))
+    initial, exported = _entries_for(wanted, key, initial, read_exported)
+    exported = exported.where(F.col("uploaded_at") <= last).select(*initial.columns, *_EXPORT)
     listed = F.sort_array(F.collect_list(F.struct(*initial.drop(key).columns)))
 
     def fold(entries: DataFrame, groups: Groups) -> DataFrame:
@@ -178,7 +188,7 @@ def _periods(
         changes = compared.where(~F.col("_entries").eqNullSafe(F.col("_earlier"))).drop("_earlier")
         return timeline.with_neighbours(changes, F.col("_since"), after="_until")
 
-    periods = per_group(initial.unionByName(exported, allowMissingColumns=True), [key], fold)
+    periods = per_group(materialize(initial.unionByName(exported, allowMissingColumns=True)), [key], fold)
     return materialize(periods.select(key, "_since", "_until", F.inline("_entries")))
 
 
@@ -200,26 +210,26 @@ def _by_periods(readings: DataFrame, mounts: DataFrame, machines: DataFrame) ->
     def is_open_at(time: Column) -> Column:
         return F.isnull("_until") | (time < F.col("_until"))
 
-    def during(rows: DataFrame, periods: DataFrame, key: str) -> DataFrame:
-        joined = join_lookup(rows, periods, [key])
+    def during(joined: DataFrame) -> DataFrame:
         return joined.where((at >= F.col("_since")) & is_open_at(at)).drop("_since", "_until")
 
     # Apart, the lookups are smaller than joined, where every sensor repeats its machine's columns and periods.
     if fits_broadcast(mounts):
-        return during(during(readings, mounts, "sensor_id"), machines, "equipment_id")
+        mounted = during(readings.join(F.broadcast(mounts), "sensor_id"))
+        return during(join_lookup(mounted, machines, ["equipment_id"]))
     overlaps = (
         skew_join(mounts, machines.withColumnsRenamed({"_since": "_from", "_until": "_to"}), ["equipment_id"])
         .withColumns({"_since": F.greatest("_since", "_from"), "_until": F.least("_until", "_to")})
         .where(is_open_at(F.col("_since")))
     )
-    return during(readings, materialize(overlaps.drop("_from", "_to")), "sensor_id")
+    return during(join_lookup(readings, materialize(overlaps.drop("_from", "_to")), ["sensor_id"]))
 
 
 def _in_force(
     probes: DataFrame, key: str, initial: DataFrame, read_exported: Callable[[Sieve], DataFrame]
 ) -> DataFrame:
     """Join each probe to the entries that its ``key`` had at its ``uploaded_at``."""
-    initial, exported = _entries_for(probes, key, initial, read_exported)
+    initial, exported = _entries_for(_keys_of(probes, key), key, initial, read_exported)
     exported = materialize(exported)
     source = F.coalesce(F.col("file_id").cast("string"), F.lit("initial"))
     chosen = join_as_of(probes, exported, [key], at="uploaded_at", since="uploaded_at", version_id="file_id")

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline import limits
+from faultline.operators.enrich import Lookups
 from faultline.plans.lookups import LookupHistory
 from faultline.schemas import EXPORTS_SCHEMA
 from faultline.sources.exports import LookupExports
+from faultline.workspace import materialize
 from tests.comparison import assert_rows
 from tests.helpers import counted_work, frame, lookups, settings, utc
 
@@ -33,6 +35,20 @@ def test_readings_are_not_shuffled_for_lookups_that_seldom_change(spark):
     assert work["shuffled"] < n_uploads / 10
 
 
+@pytest.mark.parametrize(
+    ("n_readings", "n_sensors"), [(3000, 10), (10, 3000), (0, 10)], ids=["large batch", "large map", "empty batch"]
+)
+def test_readings_are_scanned_twice_and_the_sensor_map_once(spark, n_readings, n_sensors):
+    sent = {"sensor_id": F.nullif(F.col("id") % 2 * 7, F.lit(0)), "uploaded_at": F.lit(utc(2024, 2, 3))}
+    readings = materialize(spark.range(n_readings).withColumns(sent))
+    sensor_map = materialize(spark.range(n_sensors).selectExpr("1L AS equipment_id", "id AS sensor_id"))
+    exports = LookupExports(frame(spark, EXPORTS_SCHEMA, [sensor_export(1, 2, "2;7")]))
+    with counted_work(spark) as work:
+        rows = LookupHistory(Lookups(lookups(spark).equipment, sensor_map), exports).enrich(readings)
+        assert_rows(rows.select("sensor_id", "equipment_id"), [(7, 2)] * (n_readings // 2))
+    assert work["read"] < 2 * n_readings + n_sensors + 100
+
+
 @pytest.mark.parametrize(
     "lowered",
     [{}, {limits.BROADCAST_BYTES.key: "-1", limits.GROUP_ROWS.key: "2"}, {limits.KEY_PERIODS.key: "2"}],
